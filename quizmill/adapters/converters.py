@@ -1,6 +1,8 @@
 """Converters from uploaded bytes to Markdown."""
 
-from quizmill.operators.conversion import Converter
+import io
+
+from quizmill.operators.conversion import Converted, Converter
 
 
 def _read_text_layer(content: bytes) -> str:
@@ -13,3 +15,28 @@ def _read_text_layer(content: bytes) -> str:
 def text_layer_converter() -> Converter:
     """For files that are a ``%PDF-`` line followed by UTF-8 page texts between form feeds."""
     return _read_text_layer
+
+
+def _as_png(image) -> bytes:
+    buffer = io.BytesIO()
+    image.save(buffer, format="PNG")
+    return buffer.getvalue()
+
+
+def layout_converter() -> Converter:
+    """For scanned PDFs: recognises layout, text and formulas and cuts out the figures.
+
+    Executors need the ``marker-pdf`` package and its model weights.
+    """
+    try:
+        from marker import models, output
+        from marker.converters import pdf
+    except ImportError as missing:
+        raise RuntimeError("converting scans needs the marker-pdf package") from missing
+    recognise = pdf.PdfConverter(models.create_model_dict())
+
+    def convert(content: bytes) -> Converted:
+        markdown, _, images = output.text_from_rendered(recognise(io.BytesIO(content)))
+        return Converted(markdown, {name: _as_png(image) for name, image in images.items()})
+
+    return convert

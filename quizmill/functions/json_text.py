@@ -15,7 +15,7 @@ _END = uuid.uuid4().hex
 
 # from_json also turns numbers into strings, so the shape of flat JSON is checked by pattern.
 _GAP = r"[ \t\r\n]*+"
-_STRING = rf'{_GAP}"(?:[^"\\]++|\\.)*+"{_GAP}'
+_STRING = rf'{_GAP}"(?>[^"\\]*)(?:\\.[^"\\]*)*+"{_GAP}'
 _ARRAY_OF_STRINGS = rf"\A{_GAP}\[{_STRING}(?:,{_STRING})*+\]{_GAP}\z"
 _OBJECT_OF_STRINGS = rf"\A{_GAP}\{{{_STRING}:{_STRING}(?:,{_STRING}:{_STRING})*+\}}{_GAP}\z"
 

@@ -1,12 +1,12 @@
 """Expressions that read the Markdown of an exam paper: header, blocks, options and figures.
 
-Repetitions are possessive, so matching neither backtracks nor recurses on very long questions.
+Patterns skip ordinary text in plain character runs and repeat groups possessively, so matching is
+linear and does not recurse on very long questions. Where a byte search can do, it does.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quizmill.functions.binding import let
 from quizmill.functions.text import SPACE, first_match, normalize_newlines, strip
 from quizmill.vocabulary import LETTERS
 
@@ -17,12 +17,12 @@ CODE = rf"(?iu)m[ãâ]{SPACE}++đề(?:{SPACE}++thi)?[-:{SPACE}]*+([0-9]{{3}})"
 
 # A question starts at "Câu 12." in any case, wherever it stands.
 MARKER = rf"[cC][âÂ][uU]{SPACE}++([0-9]++)[:.{SPACE}]"
-_UP_TO_MARKER = rf"(?:[^cC]++|(?!{MARKER})[cC])*+"
+_UP_TO_MARKER = rf"[^cC]*(?:(?!{MARKER})[cC][^cC]*)*+"
 
-# Options start at the first "A." after white space. An option ends at a label or a blank line.
+# Options start at the first "A." after white space.
 _FIRST_LABEL = rf"A(?<={SPACE}A)\."
-_STEM = rf"\A(?:Câu{SPACE}++[0-9]++[:.{SPACE}]++)?+((?:[^A]++|(?!{_FIRST_LABEL})A)*+)"
-_OPTION_VALUE = rf"{SPACE}*+((?:[^A-D\n]++|[A-D](?!\.)|\n(?!\n))*+)"
+_UP_TO_OPTIONS = rf"[^A]*(?:(?!{_FIRST_LABEL})A[^A]*)*+"
+_OWN_MARKER = rf"\ACâu{SPACE}++[0-9]++[:.{SPACE}]++"
 
 IMAGE_LINK = r"!\[(?>[^\n]*?\]\()([^)\n]*+)\)"
 
@@ -52,7 +52,7 @@ def question_blocks(text: Column | str) -> Column:
 
 def marker_digits(text: Column | str) -> Column:
     """The digits of every question marker: the cheap way to learn what a document asks."""
-    return F.regexp_extract_all(text, F.lit(MARKER), 1)
+    return F.regexp_extract_all(text, F.lit(MARKER + _UP_TO_MARKER), 1)
 
 
 def question_number(block: Column | str) -> Column:
@@ -60,25 +60,33 @@ def question_number(block: Column | str) -> Column:
     return F.regexp_extract(block, MARKER, 1).try_cast("int")
 
 
-def question_stem(block: Column | str) -> Column:
-    """A block's wording before its options. Only a marker spelt "Câu" is taken off."""
-    return strip(F.regexp_extract(block, _STEM, 1))
+def block_head(block: Column | str) -> Column:
+    """A block up to its option A; all of it if it has none."""
+    guess = F.substring_index(block, "A.", 1)
+    searched = F.regexp_extract(block, rf"\A{_UP_TO_OPTIONS}", 0)
+    return F.when(guess.endswith("\n"), guess).otherwise(searched)
 
 
-def has_options(block: Column) -> Column:
-    """Whether a block has an option A."""
-    return block.rlike(_FIRST_LABEL)
+def question_stem(head: Column | str) -> Column:
+    """The wording in a block's head. Only a marker spelt "Câu" is taken off."""
+    return strip(F.regexp_replace(head, _OWN_MARKER, ""))
 
 
-def options_text(block: Column | str) -> Column:
-    """A block from its option A on; empty if it has none."""
-    return F.regexp_extract(block, rf"(?s){_FIRST_LABEL}.*", 0)
+def options_text(block: Column | str, head: Column | str) -> Column:
+    """What follows a block's head; empty if it has no options."""
+    return F.substr(block, F.length(head) + 1)
 
 
 def option_value(options: Column, label: str) -> Column:
-    """The value of a label's last occurrence in an options text; null if it does not occur."""
-    value = F.regexp_extract(options, rf"(?s)\A.*{label}\.{_OPTION_VALUE}", 1)
-    return F.when(options.contains(f"{label}."), strip(value))
+    """The value of a label's last occurrence in an options text; null if it does not occur.
+
+    A value ends at the next label, even inside a word, or at a blank line after its start.
+    """
+    value = F.substring_index(options, f"{label}.", -1)
+    for other in LETTERS:
+        if other != label:
+            value = F.substring_index(value, f"{other}.", 1)
+    return F.when(options.contains(f"{label}."), strip(F.substring_index(strip(value), "\n\n", 1)))
 
 
 def option_count(options: Column) -> Column:
@@ -88,14 +96,12 @@ def option_count(options: Column) -> Column:
 
 def parse_options(options: Column) -> Column:
     """An options text as a map from label to value, in label order."""
-
-    def by_label(text: Column) -> Column:
-        values = F.array(*(option_value(text, label) for label in LETTERS))
-        return F.map_from_arrays(F.lit(list(LETTERS)), values)
-
-    return F.map_filter(let(options, by_label), lambda _, value: value.isNotNull())
+    values = F.array(*(option_value(options, label) for label in LETTERS))
+    by_label = F.map_from_arrays(F.lit(list(LETTERS)), values)
+    return F.map_filter(by_label, lambda _, value: value.isNotNull())
 
 
 def image_refs(block: Column | str) -> Column:
     """The targets of a block's Markdown image links, in order and with repeats."""
-    return F.regexp_extract_all(block, F.lit(IMAGE_LINK), 1)
+    links = F.regexp_extract_all(block, F.lit(IMAGE_LINK), 1)
+    return F.when(F.contains(block, F.lit("![")), links).otherwise(F.array())

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from quizmill.functions.text import SPACE, first_match, strip
 
-# Where a reply's JSON is looked for, in this order: a code fence, an object that opens with the
-# answer key, the outermost braces.
-_FENCED = r"```(?:json)?+((?:[^`]++|`(?!``))*+)```"
+# A reply's JSON is looked for in a code fence, else from an object that opens with the answer,
+# else between the outermost braces.
+_FENCED = r"```(?:json)?+((?>[^`]*)(?:`(?!``)[^`]*)*+)```"
 _KEYED = rf"""\{{{SPACE}*+["']correct_answer["']"""
-_BRACED = r"(?s)\A[^{]*+(\{.*\})"
+_BRACED = r"(?s)\A(?>[^{]*)(\{.*\})"
 
-# A valid JSON escape, or else a backslash on its own.
-_BACKSLASH = r'(\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})|(\\)'
+# An escaped backslash, or one that starts no JSON escape.
+_BACKSLASH = r'\\(?:\\|(?!["/bfnrt]|u[0-9a-fA-F]{4}))'
 
 # Control characters that a LaTeX command such as \frac or \neq turns into when it is read as
 # JSON, by the letter that they swallowed.
@@ -28,7 +28,7 @@ _SWALLOWED = {
 def extraction_strategy(response: Column) -> Column:
     """How :func:`extract_json` finds the payload: 'fence', 'keyed', 'braces' or 'none'."""
     return (
-        F.when(response.rlike(_FENCED), "fence")
+        F.when(response.contains("```") & response.rlike(_FENCED), "fence")
         .when(response.rlike(_KEYED), "keyed")
         .when(response.rlike(_BRACED), "braces")
         .otherwise("none")
@@ -37,16 +37,18 @@ def extraction_strategy(response: Column) -> Column:
 
 def extract_json(response: Column) -> Column:
     """The payload found by the first strategy that applies, valid JSON or not; else null."""
+    fenced = strip(F.get(F.regexp_extract_all(response, F.lit(_FENCED), 1), 0))
     return F.coalesce(
-        strip(F.get(F.regexp_extract_all(response, F.lit(_FENCED), 1), 0)),
+        F.when(response.contains("```"), fenced),
         F.when(response.rlike(_KEYED), F.regexp_extract(response, rf"(?s){_KEYED}.*\}}", 0)),
         first_match(response, _BRACED),
     )
 
 
-def double_stray_backslashes(payload: Column | str) -> Column:
+def double_stray_backslashes(payload: Column) -> Column:
     """Escape every backslash that starts no JSON escape. Valid JSON comes back unchanged."""
-    return F.regexp_replace(payload, _BACKSLASH, "$1$2$2")
+    has_single = F.replace(payload, F.lit("\\\\")).contains("\\")
+    return F.when(has_single, F.regexp_replace(payload, _BACKSLASH, r"\\\\")).otherwise(payload)
 
 
 def requote(payload: Column | str) -> Column:

@@ -10,9 +10,9 @@ WHITE_SPACE = (
 )
 SPACE = r"\p{IsWhite_Space}"
 
-# Text made only of Latin letters with built-in accents, Vietnamese included, is already in NFC.
-_MAY_NEED_COMPOSING = r"[^\x00-\u02ff\u1e00-\u1eff]"
-_IRREGULAR_SPACE = rf"{SPACE}{{2,}}|[{SPACE}&&[^ ]]"
+# Latin letters with built-in accents, Vietnamese included, and no white space but the space. Such
+# text is in NFC already.
+_PLAIN_LATIN = r"\A(?>[ -~\xa1-\u02ff\u1e00-\u1eff]*)\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -22,7 +22,9 @@ def strip(text: Column | str) -> Column:
 
 def normalize_newlines(text: Column | str) -> Column:
     """Turn CRLF and a lone CR into LF."""
-    return F.regexp_replace(text, r"\r\n?", "\n")
+    cr, lf = F.lit("\r"), F.lit("\n")
+    replaced = F.replace(F.replace(text, F.lit("\r\n"), lf), cr, lf)
+    return F.coalesce(F.when(F.contains(text, cr), replaced), text)
 
 
 def first_match(text: Column | str, pattern: str) -> Column:
@@ -32,15 +34,14 @@ def first_match(text: Column | str, pattern: str) -> Column:
 
 def compose_accents(text: Column) -> Column:
     """Unicode NFC, by the ICU library that Spark ships for its collations."""
-    composed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
-    )
-    return F.when(text.rlike(_MAY_NEED_COMPOSING), composed).otherwise(text)
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    return F.when(text.isNotNull(), F.java_method(normalizer, F.lit("compose"), text, F.lit(False)))
 
 
 def tidy(text: Column) -> Column:
     """Compose accents, turn each run of white space into one space and strip the ends."""
-    return F.trim(F.regexp_replace(compose_accents(text), _IRREGULAR_SPACE, " "))
+    tidied = F.regexp_replace(compose_accents(text), f"{SPACE}+", " ")
+    return F.trim(F.when(text.rlike(_PLAIN_LATIN) & ~text.contains("  "), text).otherwise(tidied))
 
 
 def digest(value: Column | str) -> Column:
@@ -55,4 +56,4 @@ def format_percent(percent: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-case runs of two or more letters in a text. LaTeX commands count as words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}\p{L}+"), 0)

@@ -25,18 +25,18 @@ def precedence() -> list[Column | str]:
 
 def _key_files(files: DataFrame) -> DataFrame:
     """Key files with their lines, the header's line and field positions, or a ``defect``."""
-    lines = F.split(F.regexp_replace("text", r"\A\ufeff", ""), r"\r?\n")
-    header = F.regexp_extract("text", r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+    text = F.replace(F.regexp_replace("text", r"\A\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
     names = F.transform(split_fields(F.col("header")), lambda name: F.lower(field_value(name)))
     positions = {
         f"{field}_at": F.expr(f"int(array_position(names, '{heading}')) - 1")
         for field, heading in HEADINGS.items()
     }
-    defect = f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN header = '' THEN 'empty'
+    defect = f"""CASE WHEN lines IS NULL THEN 'unreadable' WHEN header IS NULL THEN 'empty'
         WHEN least({", ".join(positions)}) < 0 THEN 'missing_column' END"""
     return (
         files.where(file_name("path").isin(*KEY_FILE_NAMES))
-        .select("path", "modified_at", computed_once(lines=lines, header=header))
+        .select("path", "modified_at", computed_once(lines=F.split(text, "\n")))
+        .withColumn("header", F.expr("get(array_remove(lines, ''), 0)"))
         .withColumn("names", names)
         .select(
             "*",
@@ -64,21 +64,18 @@ def key_lines(files: DataFrame) -> DataFrame:
     values = {
         field: field_value(F.expr(f"coalesce(get(fields, {field}_at), '')")) for field in HEADINGS
     }
-    return (
-        lines.select("*", computed_once(**values))
-        .withColumn("number", F.regexp_extract("number", r"\A[0-9]++\z", 0).try_cast("int"))
-        .selectExpr(
-            "academic_year",
-            "code",
-            "number AS question_number",
-            "nullif(answer, '') AS correct_answer",
-            "path",
-            "modified_at",
-            "coalesce(place + 1, 0) AS line_no",
-            "line",
-            """CASE WHEN defect IS NOT NULL THEN defect WHEN code = '' THEN 'no_code'
-                WHEN number IS NULL THEN 'bad_number' END AS reason""",
-        )
+    values["number"] = F.regexp_extract(values["number"], r"\A[0-9]++\z", 0).try_cast("int")
+    return lines.select("*", computed_once(**values)).selectExpr(
+        "academic_year",
+        "code",
+        "number AS question_number",
+        "nullif(answer, '') AS correct_answer",
+        "path",
+        "modified_at",
+        "coalesce(place + 1, 0) AS line_no",
+        "line",
+        """CASE WHEN defect IS NOT NULL THEN defect WHEN code = '' THEN 'no_code'
+            WHEN number IS NULL THEN 'bad_number' END AS reason""",
     )
 
 

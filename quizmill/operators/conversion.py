@@ -2,16 +2,37 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType
 
 from quizmill.functions.paths import file_name, safe_stem
 from quizmill.functions.text import digest
+from quizmill.schemas import BINARY, STRING, schema_of
 from quizmill.vocabulary import MAX_UPLOAD_BYTES, UPLOAD_EXTENSIONS
 
-Converter = Callable[[bytes], str]
+CONVERTED = schema_of(
+    path=STRING,
+    stem=STRING,
+    status=STRING,
+    markdown=STRING,
+    error=STRING,
+    figures=MapType(STRING, BINARY),
+)
+
+
+class Converted(NamedTuple):
+    """What a converter may return instead of plain Markdown: that and the figures it links to."""
+
+    markdown: str
+    figures: dict[str, bytes]
+
+
+Converter = Callable[[bytes], str | Converted]
 
 
 def admit_files(
@@ -25,11 +46,13 @@ def admit_files(
     return files.withColumns({"reject_reason": reason, "stem": F.when(allowed, safe_stem("path"))})
 
 
-def _outcome(convert: Converter, content: bytes | None) -> dict[str, str]:
+def _outcome(convert: Converter, content: bytes | None) -> dict[str, Any]:
     if content is None:
         return {"status": "failed", "error": "the file could not be read"}
     try:
-        return {"status": "converted", "markdown": convert(content).encode().decode()}
+        result = convert(content)
+        markdown, figures = (result, {}) if isinstance(result, str) else result
+        return {"status": "converted", "markdown": markdown.encode(), "figures": dict(figures)}
     except Exception as failure:
         return {"status": "failed", "error": f"{type(failure).__name__}: {failure}"}
 
@@ -40,13 +63,12 @@ def convert_documents(
     extensions: Sequence[str] = UPLOAD_EXTENSIONS,
     max_bytes: int = MAX_UPLOAD_BYTES,
 ) -> DataFrame:
-    """One row per file: path, stem, status, markdown and error.
+    """One row per file: path, stem, status, markdown, error and figures.
 
     The factory runs once per task, so a recognition model is loaded once. The bytes of refused
     files never reach Python, and an exception fails only the file that raised it.
     """
-    columns = ["path", "stem", "status", "markdown", "error"]
-    layout = pa.schema(dict.fromkeys(columns, pa.string()))
+    layout = to_arrow_schema(CONVERTED)
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = None
@@ -59,7 +81,7 @@ def convert_documents(
     converted = (
         checked.where("reject_reason IS NULL")
         .select("path", "stem", "content")
-        .mapInArrow(convert_all, ", ".join(f"{name} string" for name in columns))
+        .mapInArrow(convert_all, CONVERTED)
     )
     refusal = F.when(F.expr("reject_reason = 'too_large'"), f"larger than {max_bytes} bytes")
     refused = checked.where("reject_reason IS NOT NULL").select(

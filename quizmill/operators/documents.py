@@ -79,31 +79,39 @@ def segment_questions(documents: DataFrame) -> DataFrame:
     )
 
 
+def split_stems(blocks: DataFrame) -> DataFrame:
+    """Add each block's question_content and the ``options_text`` that follows it."""
+    return (
+        blocks.withColumn("head", markup.block_head("block"))
+        .withColumns(
+            {
+                "question_content": markup.question_stem("head"),
+                "options_text": markup.options_text("block", "head"),
+            }
+        )
+        .drop("head")
+    )
+
+
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Replace each block by its question_content, its ``options`` map and its ``images``."""
-    return blocks.withColumns(
-        {
-            "question_content": markup.question_stem("block"),
-            "options": markup.parse_options(markup.options_text("block")),
-            "images": markup.image_refs("block"),
-        }
-    ).drop("block")
+    options, images = markup.parse_options(F.col("options_text")), markup.image_refs("block")
+    parsed = split_stems(blocks).withColumns({"options": options, "images": images})
+    return parsed.drop("block", "options_text")
 
 
 def question_stems(blocks: DataFrame) -> DataFrame:
     """Each block's wording, and whether options follow it."""
-    return blocks.select(
-        *BLOCK_COLUMNS,
-        markup.question_stem("block").alias("question_content"),
-        markup.has_options(F.col("block")).alias("has_options"),
+    return split_stems(blocks).selectExpr(
+        *BLOCK_COLUMNS, "question_content", "options_text != '' AS has_options"
     )
 
 
 def question_options(blocks: DataFrame) -> DataFrame:
     """One row per block and option label."""
-    values = (markup.option_value(F.col("options"), label).alias(label) for label in LETTERS)
+    values = (markup.option_value(F.col("options_text"), label).alias(label) for label in LETTERS)
     return (
-        blocks.withColumn("options", markup.options_text("block"))
+        split_stems(blocks)
         .select(*BLOCK_COLUMNS, *values)
         .unpivot(BLOCK_COLUMNS, list(LETTERS), "label", "option_text")
         .where("option_text IS NOT NULL")

@@ -150,4 +150,5 @@ def infer(
                 policy.sleep(policy.pause_seconds)
             yield pa.RecordBatch.from_pylist(calls, layout)
 
-    return requests.repartition(workers, F.col("id")).mapInArrow(ask_all, MODEL_CALLS)
+    # Partitioning by id itself could be merged with an earlier join's, losing the worker count.
+    return requests.repartition(workers, F.xxhash64("id")).mapInArrow(ask_all, MODEL_CALLS)

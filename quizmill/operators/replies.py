@@ -46,7 +46,7 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     requoted = F.when(mended.contains("'"), object_members(reply_text.requote(mended)))
     parsed = (
         calls.withColumn("payload", reply_text.extract_json(F.col("response")))
-        .withColumn("mended", reply_text.double_stray_backslashes("payload"))
+        .withColumn("mended", reply_text.double_stray_backslashes(F.col("payload")))
         .withColumn("first_try", object_members(mended))
         .select(
             *kept,

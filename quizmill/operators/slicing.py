@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizmill.functions import markup
+from quizmill.operators.documents import split_stems
 from quizmill.operators.groups import combine, join_summary, last_per_group
 from quizmill.sources.scratch import checkpoint, measured_checkpoint
 from quizmill.vocabulary import DEFAULT_YEAR
@@ -196,14 +197,14 @@ def _blocks_of_long_slices(pages: DataFrame, pages_per_part: int) -> DataFrame:
 
 
 def _as_questions(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
+    return split_stems(blocks).select(
         "slice_id",
         F.expr("int(earlier + place + 1) AS block_no"),
         F.coalesce("academic_year", F.lit(DEFAULT_YEAR)).alias("academic_year"),
         "code",
         "question_number",
-        markup.question_stem("block").alias("question_content"),
-        markup.option_count(markup.options_text("block")).alias("option_count"),
+        "question_content",
+        markup.option_count(F.col("options_text")).alias("option_count"),
         F.expr("repeated IS TRUE AS repeated"),
     )
 

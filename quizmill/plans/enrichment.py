@@ -6,16 +6,19 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quizmill.adapters.hosted import HostedModel
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
 from quizmill.functions.retry import will_retry
 from quizmill.operators import figures, replies, requests
 from quizmill.operators.groups import bucket_of
 from quizmill.operators.inference import CallPolicy, Model, infer
-from quizmill.sources.scratch import fresh_folder, measured_checkpoint
+from quizmill.schemas import INT, LONG, schema_of
+from quizmill.sources.scratch import fresh_folder, measured_checkpoint, small_frame
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import BANK_TABLES, Workspace
 from quizmill.vocabulary import REPLY_COLUMNS
 
+_PASSES = schema_of(pass_no=INT, asked=LONG, attempts=LONG, answered=LONG, still_pending=LONG)
 _PASSES_PREPARED = 16
 
 
@@ -152,6 +155,21 @@ def enrich_pending_questions(
     return asked.join(work.questions.read().select("id", "correct_answer", *REPLY_COLUMNS), "id")
 
 
+def solve_with_live_model(
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str,
+    url: str,
+    model_name: str,
+    policy: CallPolicy | None = None,
+) -> DataFrame:
+    """Send every pending question with its figures to a hosted model, within its rate limit.
+
+    ``url`` is a chat-completions endpoint. Executors read the key from QUIZMILL_API_KEY.
+    """
+    return enrich_pending_questions(spark, data_dir, bank_dir, HostedModel(url, model_name), policy)
+
+
 def resume_enrichment(
     spark: SparkSession,
     data_dir: str,
@@ -222,6 +240,4 @@ def drain_backlog(
     if passes:
         enrichment.merge(enrichment.new_records())
     work.table("left_pending").replace(waiting.selectExpr("id", "earlier_attempts AS attempts"))
-    return spark.createDataFrame(
-        passes, "pass_no int, asked long, attempts long, answered long, still_pending long"
-    )
+    return small_frame(spark, passes, _PASSES)

@@ -11,6 +11,10 @@ from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import LETTERS
 
 
+def _key_files(work: Workspace) -> DataFrame:
+    return work.read("answer_key_files", for_parsing=True)
+
+
 def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
     """Append the papers that headers name and the bank lacks; return the whole paper table."""
     stored, last_id = work.papers.read(), work.papers.highest("id").scalar()
@@ -29,7 +33,7 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
 
 
 def _screen(work: Workspace, delivered: DataFrame) -> DataFrame:
-    keys = answer_keys.read_answer_keys(work.read("answer_key_files"))
+    keys = answer_keys.read_answer_keys(_key_files(work))
     screened = loading.screen_documents(delivered, keys, work.papers.read(), work.questions.read())
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
@@ -62,7 +66,7 @@ def load_answer_keys(spark: SparkSession, data_dir: str, bank_dir: str | None =
     Files and lines that cannot be used are listed in ``answer_key_rejects``.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    lines = answer_keys.key_lines(work.read("answer_key_files"))
+    lines = answer_keys.key_lines(_key_files(work))
     work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
     keys = answer_keys.latest_answer_keys(answer_keys.valid_lines(lines))
     return keys.select(*ANSWER_KEY, "correct_answer", "path")
@@ -73,7 +77,7 @@ def answer_key_rejects(
 ) -> DataFrame:
     """Quarantine the key files and lines that cannot be used, each with its reason."""
     work = Workspace(spark, data_dir, bank_dir)
-    lines = answer_keys.key_lines(work.read("answer_key_files"))
+    lines = answer_keys.key_lines(_key_files(work))
     return work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
 
 
@@ -140,7 +144,7 @@ def apply_key_corrections(
 ) -> DataFrame:
     """Write late or corrected keys into stored questions and show how their grades change."""
     work = Workspace(spark, data_dir, bank_dir)
-    keys = answer_keys.read_answer_keys(work.read("answer_key_files"))
+    keys = answer_keys.read_answer_keys(_key_files(work))
     changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
     work.questions.upsert(changed)
     return changed.selectExpr(

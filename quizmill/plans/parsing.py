@@ -12,6 +12,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).read("exam_documents", for_parsing=True)
 
 
+def _key_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace(spark, data_dir).read("answer_key_files", for_parsing=True)
+
+
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.segment_questions(_documents(spark, data_dir).select("path", "text"))
 
@@ -50,11 +54,11 @@ def extract_image_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the questions on which key files disagree, and show which answer wins."""
-    lines = answer_keys.key_lines(Workspace(spark, data_dir).read("answer_key_files"))
+    lines = answer_keys.key_lines(_key_files(spark, data_dir))
     return answer_keys.conflicts(answer_keys.valid_lines(lines))
 
 
 def answer_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per paper, the delivered questions without a key and the keys without a question."""
-    keys = answer_keys.read_answer_keys(Workspace(spark, data_dir).read("answer_key_files"))
+    keys = answer_keys.read_answer_keys(_key_files(spark, data_dir))
     return answer_keys.coverage(_documents(spark, data_dir), keys)

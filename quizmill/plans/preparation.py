@@ -3,11 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quizmill.adapters.converters import text_layer_converter
+from quizmill.adapters.converters import layout_converter, text_layer_converter
 from quizmill.operators import conversion, slicing
+from quizmill.sources.scratch import measured_checkpoint
 from quizmill.sources.workspace import Workspace
 
+_SCANS_PER_TASK = 20
+
 
 def slice_source_papers(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
@@ -46,7 +50,29 @@ def convert_source_files(
     """Convert the admitted uploads to Markdown and store every file's status in ``converted``."""
     work = Workspace(spark, data_dir, bank_dir)
     results = conversion.convert_documents(work.read("source_files"), converter)
-    return work.table("converted", key=["path"]).upsert(results)
+    return work.table("converted", key=["path"]).upsert(results).drop("figures")
+
+
+def convert_scanned_pdfs(
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str | None = None,
+    converter: Callable[[], conversion.Converter] = layout_converter,
+) -> DataFrame:
+    """Recognise the scans that are not converted yet, and keep their Markdown and figures.
+
+    Recognition takes far longer than reading, so files are dealt out in small tasks, and those
+    that ``converted`` already holds as converted are not done again.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    converted = work.table("converted", key=["path"]).create(conversion.CONVERTED)
+    done = converted.read().where("status = 'converted'")
+    due, seen = measured_checkpoint(
+        work.read("source_files").join(done, "path", "left_anti"), count=F.count("*")
+    )
+    due = due.repartition(1 + seen["count"] // _SCANS_PER_TASK, "path")
+    stored = converted.upsert(conversion.convert_documents(due, converter))
+    return stored.withColumn("figures", F.map_keys("figures"))
 
 
 def output_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

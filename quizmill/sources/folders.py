@@ -40,15 +40,15 @@ class Folder:
         """The absolute path, percent-encoded."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
-    def finished(self) -> list[str]:
-        """The sorted names of the subfolders that hold a ``_SUCCESS`` marker."""
+    def marked(self, marker: str = "_SUCCESS") -> list[str]:
+        """The sorted names of the subfolders that hold a marker file."""
         jvm = self.spark._jvm
-        markers = self._fs.globStatus(self._hadoop_path(self / "*/_SUCCESS"))
+        markers = self._fs.globStatus(self._hadoop_path(self / f"*/{marker}"))
         if not markers:
             return []
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(path.rpartition("/")[2] for path in listing.split("/_SUCCESS")[:-1])
+        return sorted(path.rpartition("/")[2] for path in listing.split(f"/{marker}")[:-1])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

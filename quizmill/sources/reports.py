@@ -15,7 +15,7 @@ def publish_report(
 ) -> Folder:
     """Write the tables as a new edition under ``path`` and return the edition's folder."""
     root = Folder(spark, path)
-    editions = root.finished()
+    editions = root.marked()
     number = int(editions[-1].partition("-")[0]) + 1 if editions else 1
     edition = Folder(spark, root / f"{number:09d}-{uuid.uuid4().hex[:8]}")
     writes = (
@@ -29,7 +29,7 @@ def publish_report(
 def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table of the latest complete edition under ``path``."""
     root = Folder(spark, path)
-    editions = root.finished()
+    editions = root.marked()
     if not editions:
         raise FileNotFoundError(f"no report has been published at {path}")
     return spark.read.parquet(root / f"{editions[-1]}/{name}")

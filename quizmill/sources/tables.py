@@ -8,6 +8,7 @@ writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -17,9 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import Folder
+from quizmill.sources.scratch import small_frame
 
 _DEFINITION = "_table.json"
 
+# Every read pays for the upserts since the last snapshot, so this many trigger a new one.
+MAX_UPSERTS = 64
+
+
+def table_names(folder: Folder) -> list[str]:
+    """The tables directly under a folder."""
+    return folder.marked(_DEFINITION)
+
 
 class _Commit(NamedTuple):
     number: str
@@ -32,6 +42,11 @@ class _Commit(NamedTuple):
         return "commit=" + "-".join(self)
 
 
+def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
+    snapshots = (at for at, commit in enumerate(commits) if commit.kind == "snapshot")
+    return commits[max(snapshots, default=0) :]
+
+
 class Table:
     """A table at ``path``. ``key`` names the columns by which rows are updated and deleted.
 
@@ -106,16 +121,14 @@ class Table:
         return StructType.fromJson(self._definition["schema"]).toNullable()
 
     def _commits(self) -> list[_Commit]:
-        names = (name.removeprefix("commit=") for name in self.folder.finished())
+        names = (name.removeprefix("commit=") for name in self.folder.marked())
         return [_Commit(*name.split("-", 3)) for name in names]
 
     def _live(self) -> tuple[list[_Commit], str | None]:
         """The commits from the last snapshot on, and the base if no snapshot has replaced it."""
-        commits = self._commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
-        if snapshots:
-            return commits[snapshots[-1] :], None
-        return commits, self._definition["base"]
+        commits = _since_snapshot(self._commits())
+        replaced = commits and commits[0].kind == "snapshot"
+        return commits, None if replaced else self._definition["base"]
 
     def _scan(self, commits: list[_Commit], base: str | None = None) -> DataFrame:
         schema = StructType(list(self._schema)).add("_deleted", "boolean").add("commit", "string")
@@ -127,7 +140,7 @@ class Table:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
             parts.append(reader.parquet(*(self.folder / commit.folder for commit in commits)))
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_frame(self.spark, [], schema)
         return reduce(lambda rows, more: rows.unionByName(more), parts)
 
     def _current(self) -> DataFrame:
@@ -163,6 +176,10 @@ class Table:
         commits = self._commits()
         commit = next((done for done in commits if tag and done.tag == tag), None)
         if commit is None:
+            earlier = Counter(done.kind for done in _since_snapshot(commits))
+            if kind == "upsert" and earlier["upsert"] >= MAX_UPSERTS:
+                self.compact()
+                commits = self._commits()
             number = int(commits[-1].number) + 1 if commits else 1
             commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(

@@ -23,7 +23,7 @@ _TREE_READERS = {
 
 # Spark gives a scan no more than one task for this many bytes.
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-_BYTES_WORTH_SPREADING = 512 * 1024
+_BYTES_WORTH_SPREADING = 256 * 1024
 
 
 class Workspace:
@@ -87,19 +87,25 @@ class Workspace:
         if name in _TREE_READERS and not self.data.has(file):
             return _TREE_READERS[name](self.spark, self.data.path).select(*schema.names)
         rows = self.spark.read.schema(schema).parquet(self.data / file)
-        if for_parsing:
-            cores = self.spark.sparkContext.defaultParallelism
-            if _BYTES_WORTH_SPREADING < self.data.size(file) < cores * _BYTES_PER_SCAN_TASK / 2:
-                return rows.repartition(cores, schema.names[0])
-        return rows
+        return self._spread(rows, name) if for_parsing else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, name: str, files_per_batch: int | None = None, for_parsing: bool = False
+    ) -> DataFrame:
         """A dataset of the input folder as a stream of its Parquet files, oldest first."""
         reader = self.spark.readStream.schema(DATASETS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob the name may be a single file or a folder of files. No file is too old.
-        return reader.option("maxFileAge", "36500d").parquet(self.data / f"{{{name}.parquet}}")
+        rows = reader.option("maxFileAge", "36500d").parquet(self.data / f"{{{name}.parquet}}")
+        return self._spread(rows, name) if for_parsing else rows
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        file, cores = f"{name}.parquet", self.spark.sparkContext.defaultParallelism
+        size = self.data.size(file) if self.data.has(file) else 0
+        if _BYTES_WORTH_SPREADING < size < cores * _BYTES_PER_SCAN_TASK / 2:
+            return rows.repartition(cores, DATASETS[name].names[0])
+        return rows
 
     def _bank_table(self, name: str, key: str) -> Table:
         file = f"{name}.parquet"

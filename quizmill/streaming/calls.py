@@ -35,6 +35,10 @@ ALERTS = schema_of(
 )
 
 
+def _calls_to_parse(work: Workspace, pace: Pace) -> DataFrame:
+    return work.stream("model_calls", pace.files_per_batch, for_parsing=True)
+
+
 def stream_merge_replies(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -70,8 +74,7 @@ def stream_merge_replies(
             lambda: quarantine.upsert(records.where(f"NOT {replies.IS_ANSWERED}"), tag),
         )
 
-    calls = work.stream("model_calls", pace.files_per_batch)
-    wait_for(start(work, "merge_replies", calls, merge, pace))
+    wait_for(start(work, "merge_replies", _calls_to_parse(work, pace), merge, pace))
     return answers.read().select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
 
 
@@ -101,7 +104,7 @@ def stream_model_accuracy(
         figures.upsert(totals.withColumn("accuracy", F.expr(percent("correct", "answered"))), tag)
 
     answered = (
-        replies.route_replies(work.stream("model_calls", pace.files_per_batch))
+        replies.route_replies(_calls_to_parse(work, pace))
         .where(replies.IS_ANSWERED)
         .withColumn("call_date", times.utc_date("called_at"))
         .select("call_id", *day, "question_id", "ai_answer")
@@ -178,7 +181,7 @@ def stream_stuck_alerts(
         alerts.append(raised, tag)
         streaks.upsert(changed, tag)
 
-    routed = replies.route_replies(work.stream("model_calls", pace.files_per_batch))
+    routed = replies.route_replies(_calls_to_parse(work, pace))
     outcomes = routed.select("question_id", "logged_at", "call_id", "status")
     wait_for(start(work, "stuck_alerts", outcomes, watch, pace))
     return alerts.read()

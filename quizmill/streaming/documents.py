@@ -100,7 +100,7 @@ def stream_load_documents(
             lambda: work.table("live_skipped_documents").append(skipped, tag),
         )
 
-    arrivals = work.stream("exam_documents", pace.files_per_batch)
+    arrivals = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
     wait_for(start(work, "load_documents", arrivals, load, pace))
     return questions.read().selectExpr(
         *QUESTION_KEY,
@@ -143,7 +143,7 @@ def stream_regrade_papers(
         due = papers if scores.is_new() else papers.join(changed, PAPER_KEY, "left_semi")
         scores.upsert(_paper_grades(with_paper(answers, due), keys.read()), tag)
 
-    arrivals = work.stream("answer_key_files", pace.files_per_batch)
+    arrivals = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)
     wait_for(start(work, "regrade_papers", arrivals, regrade, pace))
     if scores.is_new():
         scores.upsert(_paper_grades(with_paper(answers, papers), keys.read()))
@@ -177,8 +177,8 @@ def stream_questions_with_keys(
         rekeyed = _paired(questions.read(), changed, "inner")
         questions.upsert(combine(_paired(blocks, keys.read(), "left"), rekeyed), tag)
 
-    documents = work.stream("exam_documents", pace.files_per_batch)
-    key_files = work.stream("answer_key_files", pace.files_per_batch)
+    documents = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
+    key_files = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)
     arrivals = combine(
         documents.selectExpr("*", "false AS is_key_file"),
         key_files.selectExpr("*", "true AS is_key_file"),

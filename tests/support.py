@@ -1,8 +1,11 @@
 """Helpers to write small datasets and to compare results."""
 
+from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quizmill.schemas import DATASETS
+from quizmill.sources.tables import Table
 
 
 def arrow_table(name, rows):
@@ -38,6 +42,31 @@ def read_tables(folder):
     )
 
 
+def stored(spark, bank_dir, name):
+    """The current rows of one of a bank's tables."""
+    return Table(spark, f"{bank_dir}/{name}").read()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(table, write=1, after=False):
+    """Stop the job inside just before, or just after, its nth write to a table."""
+    real, writes = Table._write, count(1)
+
+    def guarded(self, *arguments):
+        due = self.folder.path.endswith(f"/{table}") and next(writes) == write
+        rows = real(self, *arguments) if after or not due else None
+        if due:
+            raise Stopped("stopped for the test")
+        return rows
+
+    with patch.object(Table, "_write", guarded), pytest.raises(Exception, match="stopped for the"):
+        yield
+
+
 def tuples(table):
     """The rows of a Spark or Arrow table, with timestamps in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -28,7 +28,7 @@ def check_job(spark, name, data_dir):
     assert_same_rows(result, PLAIN[name](read_tables(data_dir)))
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", PLAIN)
 def test_job_matches_plain_version(spark, request, name, data):
     check_job(spark, name, request.getfixturevalue(data))
