@@ -39,6 +39,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for field, convert in fields.items():
             group.add_argument(_flag(field), type=convert)
         return
+    if parameter.default is False:
+        command.add_argument(_flag(parameter.name), action="store_true")
+        return
     required = parameter.default is parameter.empty
     has_value = not required and parameter.default is not None
     plain = (type(parameter.default), f"default: {parameter.default}") if has_value else (str, None)

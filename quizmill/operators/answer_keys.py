@@ -106,7 +106,14 @@ def attach_answer_keys(questions: DataFrame, keys: DataFrame) -> DataFrame:
 
 def conflicts(keys: DataFrame) -> DataFrame:
     """The questions whose valid key lines give different answers, and the answer that wins."""
-    per_file = keys.groupBy(*ANSWER_KEY, "path").agg(
+    disputed = (
+        keys.where("correct_answer IS NOT NULL")
+        .groupBy(*ANSWER_KEY)
+        .agg(F.expr("min(xxhash64(correct_answer)) < max(xxhash64(correct_answer)) AS differ"))
+        .where("differ")
+    )
+    lines = join_summary(keys, disputed, ANSWER_KEY, "left_semi")
+    per_file = lines.groupBy(*ANSWER_KEY, "path").agg(
         F.count("*").alias("lines"),
         F.collect_set("correct_answer").alias("answers"),
         F.max(F.struct(*precedence(), "correct_answer")).alias("last_line"),

@@ -18,19 +18,22 @@ MIME_TYPE = "image/png"
 SIGNATURES = {"png": "89504E470D0A1A0A", "jpeg": "FFD8FF"}
 
 
+def _links(items: DataFrame) -> DataFrame:
+    links = F.posexplode(decode_image_refs(F.col("image_urls"))).alias("place", "name")
+    return items.where("image_urls IS NOT NULL").select("id", *PAPER_KEY, links)
+
+
 def resolve_links(items: DataFrame, figures: DataFrame, **facts: Column) -> DataFrame:
     """One row per question and link: id, link_no, name, found, and ``facts`` about the figure.
 
     Items need id, image_urls, academic_year and code. Facts are computed before the join, so
-    image bytes are shuffled only if they are asked for. Names are never treated as paths.
+    image bytes are not shuffled. Names are never treated as paths.
     """
-    links = F.posexplode(decode_image_refs(F.col("image_urls"))).alias("place", "name")
     files = figures.where("content IS NOT NULL").select(
         *FIGURE_KEY, F.lit(True).alias("found"), *(fact.alias(name) for name, fact in facts.items())
     )
     return (
-        items.where("image_urls IS NOT NULL")
-        .select("id", *PAPER_KEY, links)
+        _links(items)
         .join(files, FIGURE_KEY, "left")
         .selectExpr("id", "place + 1 AS link_no", "name", "found IS TRUE AS found", *facts)
     )
@@ -49,17 +52,18 @@ def describe_links(items: DataFrame, figures: DataFrame) -> DataFrame:
 
 def attach_images(items: DataFrame, figures: DataFrame) -> DataFrame:
     """Add ``images``, the found figures in link order, and the number of ``missing`` ones."""
-    found = f"if(found, struct(link_no, name, '{MIME_TYPE}' AS mime_type, data), NULL)"
+    image = f"struct(place, name, '{MIME_TYPE}' AS mime_type, content AS data)"
     per_question = (
-        resolve_links(items, figures, data=F.col("content"))
+        _links(items)
+        .join(figures.where("content IS NOT NULL"), FIGURE_KEY)
         .groupBy("id")
-        .agg(
-            F.expr(f"sort_array(collect_list({found})) AS images"),
-            F.expr("int(count_if(NOT found)) AS missing"),
-        )
+        .agg(F.expr(f"sort_array(collect_list({image})) AS images"))
     )
-    return items.join(per_question, "id", "left").withColumns(
-        {"images": F.expr("coalesce(images, array())"), "missing": F.expr("coalesce(missing, 0)")}
+    linked = F.coalesce(F.array_size(decode_image_refs(F.col("image_urls"))), F.lit(0))
+    return (
+        items.join(per_question, "id", "left")
+        .withColumn("images", F.expr("coalesce(images, array())"))
+        .withColumn("missing", linked - F.size("images"))
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quizmill.functions.retry import MAX_ATTEMPTS, PAUSE_SECONDS, seconds_before_retry
 from quizmill.schemas import MODEL_CALLS
 
+_MAX_TASKS = 2**24
+
 
 class Request(NamedTuple):
     """What a client gets for one attempt. It never holds the answer key.
@@ -46,9 +48,9 @@ class CallFailed(Exception):
 class CallPolicy:
     """How fast a model is asked.
 
-    ``workers`` tasks, one per core by default, each pause between questions, so at most
-    ``workers / pause_seconds`` questions start per second. Replies are stored after every
-    ``wave_size`` questions, which bounds the paid calls that a stop or a lost executor repeats.
+    ``workers`` tasks each pause between questions, so at most ``workers / pause_seconds``
+    questions start per second. Replies are stored after about every ``wave_size`` questions, which
+    bounds the paid calls that a stop or a lost executor repeats. None lifts either limit.
     """
 
     workers: int | None = 1
@@ -62,7 +64,7 @@ def _skip_wait(seconds: float) -> None:
     """Stands in for sleeping where calls cost nothing."""
 
 
-# For models that run on the executors themselves: all cores, one wave and no waiting.
+# For models that run on the executors themselves: any number of tasks, one wave and no waiting.
 UNTHROTTLED = CallPolicy(workers=None, wave_size=None, sleep=_skip_wait)
 
 
@@ -133,10 +135,9 @@ def infer(
     """Ask the model about each request and return every attempt as a row of the call log.
 
     Every action on the result asks again, so store it once and work from the stored copy. Call
-    ids lie above ``last_call_id``; workers interleave theirs, so none is used twice.
+    ids lie above ``last_call_id``; tasks interleave theirs, so none is used twice.
     """
-    workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
-    layout = to_arrow_schema(MODEL_CALLS)
+    stride, layout = policy.workers or _MAX_TASKS, to_arrow_schema(MODEL_CALLS)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, call_id = None, last_call_id + 1 + TaskContext.get().partitionId()
@@ -146,9 +147,13 @@ def infer(
                 client = client or model.connect()
                 for call in _ask(client, row, policy):
                     calls.append(call | {"call_id": call_id, "run_id": run_id, "model": model.name})
-                    call_id += workers
+                    call_id += stride
                 policy.sleep(policy.pause_seconds)
             yield pa.RecordBatch.from_pylist(calls, layout)
 
-    # Partitioning by id itself could be merged with an earlier join's, losing the worker count.
-    return requests.repartition(workers, F.xxhash64("id")).mapInArrow(ask_all, MODEL_CALLS)
+    if policy.workers:
+        # Partitioning by id itself could be merged with an earlier join's and lose the count.
+        shared_out = requests.repartition(policy.workers, F.xxhash64("id"))
+    else:
+        shared_out = requests.hint("rebalance", "id")
+    return shared_out.mapInArrow(ask_all, MODEL_CALLS)

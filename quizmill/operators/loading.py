@@ -175,7 +175,16 @@ def revised_questions(revisions: DataFrame, last_id: Column | int) -> DataFrame:
 
 
 def key_corrections(questions: DataFrame, papers: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored questions that a one-character key changes, with their ``old_answer``."""
-    usable = keys.where("length(correct_answer) = 1").select(*ANSWER_KEY, "correct_answer")
-    located = with_paper(questions.withColumnRenamed("correct_answer", "old_answer"), papers)
-    return join_summary(located, usable, ANSWER_KEY).where("NOT old_answer <=> correct_answer")
+    """The stored questions that a one-character key changes, with their grades before and after."""
+    usable = keys.selectExpr(*ANSWER_KEY, "correct_answer AS new_answer")
+    return (
+        join_summary(with_paper(questions, papers), usable, ANSWER_KEY)
+        .where("length(new_answer) = 1 AND NOT new_answer <=> correct_answer")
+        .selectExpr(
+            "id",
+            "correct_answer AS old_answer",
+            "new_answer",
+            "if(ai_answer IS NULL, NULL, ai_answer <=> correct_answer) AS was_correct",
+            "ai_answer = new_answer AS is_correct",
+        )
+    )

@@ -42,10 +42,11 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest features that some other set has too, after its ``lone`` ones."""
     occurrences = sets.selectExpr("id", "size(features) AS size", "explode(features) AS feature")
     shared = occurrences.groupBy("feature").count().where("count > 1")
+    with_counts = "collect_list(struct(count, feature)) FILTER (WHERE count IS NOT NULL)"
     return (
-        join_summary(occurrences, shared, ["feature"])
+        join_summary(occurrences, shared, ["feature"], "left")
         .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, feature))).feature AS ranked"))
+        .agg(F.expr(f"sort_array({with_counts}).feature AS ranked"))
         .selectExpr("*", "size - size(ranked) AS lone")
         .where(f"lone <= {_may_differ(threshold)}")
         .selectExpr(

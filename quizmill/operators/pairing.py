@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizmill.operators.groups import combine
-from quizmill.sources.scratch import measured_checkpoint
+from quizmill.sources.scratch import checkpoint
 
-# A signature with more rows than this on a side is joined in tiles of about this edge.
+# A signature with more left rows than this is joined in tiles that each hold about so many.
 TILE = 512
 
 
@@ -14,21 +13,11 @@ def join_on_signature(left: DataFrame, right: DataFrame, tile: int = TILE) -> Da
     """Equi-join on ``signature``, spreading crowded signatures over a grid of tasks.
 
     Adaptive execution judges skew by input size and so misses a small input with a large output.
-    Both sides are read twice and should be cheap or checkpointed.
+    ``left`` is read twice and should be cheap or checkpointed.
     """
-    sides = combine(
-        left.selectExpr("signature", "1 AS is_left"), right.selectExpr("signature", "0 AS is_left")
-    )
-    crowded, seen = measured_checkpoint(
-        sides.groupBy("signature")
-        .agg(
-            F.expr(f"ceil(sum(is_left) / {tile}) AS bands"),
-            F.expr(f"ceil(sum(1 - is_left) / {tile}) AS lanes"),
-        )
-        .where("bands * lanes > 1"),
-        count=F.count("*"),
-    )
-    if not seen["count"]:
+    crowded = left.groupBy("signature").agg(F.expr(f"ceil(count(*) / {tile}) AS edge"))
+    crowded = checkpoint(crowded.where("edge > 1"))
+    if crowded.isEmpty():
         return left.join(right, "signature")
 
     cell = ["signature", "band", "lane"]
@@ -37,10 +26,10 @@ def join_on_signature(left: DataFrame, right: DataFrame, tile: int = TILE) -> Da
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         spread = side.join(crowded, "signature", "left").selectExpr(
             *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
-            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce(edge, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce(edge, 1) - 1)) AS {other}",
         )
         return spread.repartition(tasks, *cell)
 
-    tiled = placed(left, "band", "lane").join(placed(right, "lane", "band"), cell)
+    tiled = placed(left, "band", "lane").join(placed(right, "lane", "band").hint("merge"), cell)
     return tiled.drop("band", "lane")

@@ -105,6 +105,7 @@ def reply_records(routed: DataFrame) -> DataFrame:
     """Routed calls as they are filed: ``outcome`` 'update', or 'failure' with the raw response."""
     return routed.selectExpr(
         "call_id",
+        "run_id",
         "question_id",
         "model",
         "attempt",

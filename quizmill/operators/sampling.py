@@ -12,7 +12,7 @@ from quizmill.operators.groups import bucket_of, top_per_group
 
 STRATUM = ["category", "difficulty_level", "is_correct"]
 
-_SHARDS = 32
+_SHARDS = 8
 _RESAMPLED = "category string, resample long, papers long, solved long, correct long"
 
 
@@ -92,7 +92,8 @@ def accuracy_intervals(questions: DataFrame, resamples: int = 2000, seed: int =
         )
     )
     return (
-        shards.mapInArrow(resample, _RESAMPLED)
+        shards.repartition(_SHARDS, "category", "place")
+        .mapInArrow(resample, _RESAMPLED)
         .groupBy("category", "resample")
         .agg(*(F.sum(name).alias(name) for name in ("papers", "solved", "correct")))
         .withColumn("accuracy", F.expr(percent("correct", "solved")))

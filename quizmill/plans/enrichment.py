@@ -10,13 +10,13 @@ from quizmill.adapters.hosted import HostedModel
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
 from quizmill.functions.retry import will_retry
 from quizmill.operators import figures, replies, requests
-from quizmill.operators.groups import bucket_of
+from quizmill.operators.groups import MAX_BROADCAST_ROWS, bucket_of
 from quizmill.operators.inference import CallPolicy, Model, infer
 from quizmill.schemas import INT, LONG, schema_of
 from quizmill.sources.scratch import fresh_folder, measured_checkpoint, small_frame
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import BANK_TABLES, Workspace
-from quizmill.vocabulary import REPLY_COLUMNS
+from quizmill.vocabulary import MODEL_COLUMNS, REPLY_COLUMNS
 
 _PASSES = schema_of(pass_no=INT, asked=LONG, attempts=LONG, answered=LONG, still_pending=LONG)
 _PASSES_PREPARED = 16
@@ -39,7 +39,7 @@ class Enrichment:
         self._resumes = not work.calls.is_new()
         marks = work.calls.highest("call_id", "run_id").first() if self._resumes else (0, 0)
         self._last_call_id, self._last_run_id = marks
-        self._earlier_calls = self._last_call_id
+        self._first_run_id, self._last_wave = self._last_run_id + 1, None
 
     def items(self) -> DataFrame:
         """The questions that need an answer now."""
@@ -50,12 +50,20 @@ class Enrichment:
         return requests.build_requests(self.items(), self.work.read("figures"))
 
     def recover(self) -> None:
-        """File and merge the replies to pending questions that earlier runs left in the log."""
-        if self._resumes:
-            waiting = self.items().selectExpr("id AS question_id")
-            calls = self.work.calls.read().join(waiting, "question_id", "left_semi")
-            records = replies.reply_records(replies.route_replies(replies.distinct_calls(calls)))
-            self.merge(reply_table(self.work).upsert(records))
+        """Merge the replies to pending questions that earlier runs left in the log.
+
+        While few questions are pending, only their calls are parsed. Otherwise the log is reduced
+        to one reply per question first, so that raw replies are never shuffled.
+        """
+        if not self._resumes:
+            return
+        waiting, calls = self.items().select("id"), self.work.calls.read()
+        if waiting.count() <= MAX_BROADCAST_ROWS:
+            calls = calls.join(F.broadcast(waiting.toDF("question_id")), "question_id", "left_semi")
+            chosen = replies.to_enrichments(replies.route_replies(calls))
+        else:
+            chosen = replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id")
+        self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
 
     def ask(self, prepared: DataFrame) -> DataFrame:
         """Ask about each request once, with retries; return each one's last attempt as filed."""
@@ -63,27 +71,23 @@ class Enrichment:
         if self.policy.wave_size is None:
             calls = self._store_wave(prepared)
         else:
-            before = self._last_call_id
             for wave in self._waves(prepared):
                 self._store_wave(wave)
-            calls = self.work.calls.read().where(f"call_id > {before}")
+            calls = self.work.calls.read().where(f"run_id = {self._last_run_id}")
         filed = reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
-        return filed.where(~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts))
-
-    def merge(self, records: DataFrame) -> None:
-        """Write the usable ones of these filed replies into the bank."""
-        waiting = requests.pending(self.work.questions.read())
-        self.work.questions.upsert(replies.enriched_rows(waiting, replies.to_enrichments(records)))
+        ended = ~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts)
+        return filed.where(ended).withColumnRenamed("question_id", "id")
 
-    def new_records(self) -> DataFrame:
-        """All replies that this enrichment has filed for calls of its own."""
-        return reply_table(self.work).read().where(f"call_id > {self._earlier_calls}")
+    def merge_all(self) -> None:
+        """Write the best reply that this enrichment got for each question into the bank."""
+        filed = reply_table(self.work).read().where(f"run_id >= {self._first_run_id}")
+        self.work.questions.update(replies.to_enrichments(filed).select("id", *MODEL_COLUMNS))
 
     def run(self) -> DataFrame:
         """Recover, ask about all that is still pending, merge, and return the last attempts."""
         self.recover()
         ended = self.ask(self.model.prepare(self.requests(), self.policy.max_attempts))
-        self.merge(ended)
+        self.work.questions.update(ended.where(replies.IS_USABLE).select("id", *MODEL_COLUMNS))
         return ended
 
     def _waves(self, prepared: DataFrame) -> Iterator[DataFrame]:
@@ -99,10 +103,12 @@ class Enrichment:
         yield from (stored.where(f"wave = {wave}") for wave in range(waves))
 
     def _store_wave(self, wave: DataFrame) -> DataFrame:
+        if self._last_wave is not None:
+            highest = self._last_wave.agg(F.max("call_id")).collect()[0][0]
+            self._last_call_id = highest or self._last_call_id
         calls = infer(wave, self.model, self.policy, self._last_run_id, self._last_call_id)
-        stored = self.work.calls.append(calls)
-        self._last_call_id = stored.agg(F.max("call_id")).first()[0] or self._last_call_id
-        return stored
+        self._last_wave = self.work.calls.append(calls)
+        return self._last_wave
 
 
 def _work_items(work: Workspace) -> DataFrame:
@@ -151,7 +157,7 @@ def enrich_pending_questions(
     """
     work = Workspace(spark, data_dir, bank_dir)
     ended = Enrichment(work, model or ReplayModel(work.delivered("model_calls")), policy).run()
-    asked = ended.selectExpr("question_id AS id", "attempt AS attempts", "status")
+    asked = ended.selectExpr("id", "attempt AS attempts", "status")
     return asked.join(work.questions.read().select("id", "correct_answer", *REPLY_COLUMNS), "id")
 
 
@@ -185,7 +191,7 @@ def resume_enrichment(
     work = Workspace(spark, data_dir, bank_dir, adopt=[*BANK_TABLES, "model_calls"])
     enrichment = Enrichment(work, model or LongestOptionModel(), policy)
     waiting = enrichment.items().select("id")
-    asked = enrichment.run().selectExpr("question_id AS id", "attempt")
+    asked = enrichment.run().select("id", "attempt")
     return (
         waiting.join(work.questions.read(), "id")
         .join(asked, "id", "left")
@@ -232,12 +238,12 @@ def drain_backlog(
             waiting, seen = measured_checkpoint(prepared, left=F.count("*"))
         if not (asked := seen["left"]):
             break
-        ended = enrichment.ask(waiting).selectExpr("question_id AS id", "attempt", "status")
+        ended = enrichment.ask(waiting).select("id", "attempt", "status")
         waiting, seen = _still_waiting(waiting, ended)
         passes.append((pass_no, asked, seen["attempts"], asked - seen["left"], seen["left"]))
         if seen["left"] == asked:
             break
     if passes:
-        enrichment.merge(enrichment.new_records())
+        enrichment.merge_all()
     work.table("left_pending").replace(waiting.selectExpr("id", "earlier_attempts AS attempts"))
     return small_frame(spark, passes, _PASSES)

@@ -146,11 +146,5 @@ def apply_key_corrections(
     work = Workspace(spark, data_dir, bank_dir)
     keys = answer_keys.read_answer_keys(_key_files(work))
     changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
-    work.questions.upsert(changed)
-    return changed.selectExpr(
-        "id",
-        "old_answer",
-        "correct_answer AS new_answer",
-        "if(ai_answer IS NULL, NULL, ai_answer <=> old_answer) AS was_correct",
-        "ai_answer = correct_answer AS is_correct",
-    )
+    work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
+    return changed

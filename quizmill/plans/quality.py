@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.operators import figures, near_variants, overlap, quality, variants
 from quizmill.operators.overlap import MIN_SHARED
 from quizmill.operators.requests import with_paper
+from quizmill.sources.scratch import checkpoint
 from quizmill.sources.workspace import Workspace
 
 
@@ -46,10 +47,18 @@ def variant_conflicts(spark: SparkSession, data_dir: str, bank_dir: str | None =
 
 
 def reuse_variant_answers(
-    spark: SparkSession, data_dir: str, bank_dir: str | None = None
+    spark: SparkSession, data_dir: str, bank_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Propose answers for pending questions from answered variants, which saves model calls."""
-    return variants.reuse_answers(_questions(spark, data_dir, bank_dir))
+    """Propose answers for pending questions from answered variants, which saves model calls.
+
+    With ``apply`` they are also written into the bank.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    proposed = variants.reuse_answers(work.read("questions", for_parsing=True))
+    if apply:
+        proposed = checkpoint(proposed)
+        work.questions.update(proposed.drop("donor_id"))
+    return proposed
 
 
 def match_misread_variants(

@@ -55,7 +55,14 @@ def merge_replies(spark: SparkSession, data_dir: str, bank_dir: str | None = Non
 
 
 def repair_latex_escapes(
-    spark: SparkSession, data_dir: str, bank_dir: str | None = None
+    spark: SparkSession, data_dir: str, bank_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Mend the stored explanations in which LaTeX commands became control characters."""
-    return replies.repair_explanations(Workspace(spark, data_dir, bank_dir).read("questions"))
+    """Mend the stored explanations in which LaTeX commands became control characters.
+
+    The repair is a guess, so the bank is changed only with ``apply``.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    repaired = replies.repair_explanations(work.read("questions"))
+    if apply:
+        work.questions.update(repaired.drop("repairs"))
+    return repaired

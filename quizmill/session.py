@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording call sites costs a dozen JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default cache of compiled code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -100,6 +100,12 @@ class Table:
             rows = rows.unionByName(self._tombstones(clear), allowMissingColumns=True)
         return self._write("upsert", rows, tag)
 
+    def update(self, changes: DataFrame, tag: str = "") -> DataFrame:
+        """Set the columns of ``changes``, nulls included, in the stored rows with the same key."""
+        key = self._definition["key"]
+        kept = self.read().drop(*(name for name in changes.columns if name not in key))
+        return self.upsert(kept.join(changes, key), tag)
+
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""
         self._write("upsert", self._tombstones(keys))

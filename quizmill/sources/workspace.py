@@ -23,7 +23,7 @@ _TREE_READERS = {
 
 # Spark gives a scan no more than one task for this many bytes.
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-_BYTES_WORTH_SPREADING = 256 * 1024
+_BYTES_WORTH_SPREADING = 64 * 1024
 
 
 class Workspace:

@@ -55,15 +55,14 @@ def stream_merge_replies(
         valid = records.where(replies.IS_ANSWERED).selectExpr(
             "question_id AS id", "call_id", "model", "called_at AS answered_at", *MODEL_COLUMNS
         )
-        questions = work.questions.read()
         held = answers.read().selectExpr("id", "struct(answered_at, call_id) AS held")
         winners = (
             first_per_group(valid, ["id"], ["answered_at", "call_id"])
-            .join(questions.selectExpr("id", "ai_answer IS NULL AS pending"), "id")
+            .join(work.questions.read().selectExpr("id", "ai_answer IS NULL AS pending"), "id")
             .join(held, "id", "left")
             .where("if(held IS NULL, pending, struct(answered_at, call_id) < held)")
         )
-        work.questions.upsert(replies.enriched_rows(questions, answers.upsert(winners, tag)), tag)
+        work.questions.update(answers.upsert(winners, tag).select("id", *MODEL_COLUMNS), tag)
 
     def merge(batch: DataFrame, tag: str) -> None:
         routed = replies.route_replies(replies.distinct_calls(batch))

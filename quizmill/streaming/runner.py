@@ -1,9 +1,10 @@
 """Run streams into the bank's tables so that a restart loses and repeats nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quizmill.sources.workspace import Workspace
@@ -11,6 +12,15 @@ from quizmill.sources.workspace import Workspace
 # Takes a micro-batch and the tag under which all of its writes are made.
 BatchHandler = Callable[[DataFrame, str], None]
 
+_STREAM_DEFAULTS = {
+    # State on disk, since the ids kept to recognise repeated calls outgrow any heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Nothing waits for the watermark in update mode, so a batch without data has no output.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,6 +33,19 @@ class Pace:
     every: str | None = None
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start(
     work: Workspace, name: str, stream: DataFrame, handle: BatchHandler, pace: Pace
 ) -> StreamingQuery:
@@ -37,12 +60,9 @@ def start(
         handle(batch, f"{stream_id}.{number}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=work.path(f"streams/{name}"))
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    with _defaults(work.spark, _STREAM_DEFAULTS):
+        return writer.start(checkpointLocation=work.path(f"streams/{name}"))
 
 
 def wait_for(*queries: StreamingQuery) -> None:
