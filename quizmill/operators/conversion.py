@@ -69,28 +69,29 @@ def convert_documents(
     files never reach Python, and an exception fails only the file that raised it.
     """
     layout = to_arrow_schema(CONVERTED)
+    refusals = {
+        "bad_extension": f"not a {' or '.join(extensions)} file",
+        "too_large": f"larger than {max_bytes} bytes",
+    }
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = None
         for batch in batches:
-            convert = convert or converter_factory()
-            results = [file | _outcome(convert, file["content"]) for file in batch.to_pylist()]
+            results = batch.to_pylist()
+            for file in results:
+                if reason := file["reject_reason"]:
+                    file.update(status=reason, error=refusals[reason])
+                else:
+                    convert = convert or converter_factory()
+                    file.update(_outcome(convert, file["content"]))
             yield pa.RecordBatch.from_pylist(results, layout)
 
-    checked = admit_files(files, extensions, max_bytes)
-    converted = (
-        checked.where("reject_reason IS NULL")
-        .select("path", "stem", "content")
+    content = "if(reject_reason IS NULL, content, NULL) AS content"
+    return (
+        admit_files(files, extensions, max_bytes)
+        .selectExpr("path", "stem", "reject_reason", content)
         .mapInArrow(convert_all, CONVERTED)
     )
-    refusal = F.when(F.expr("reject_reason = 'too_large'"), f"larger than {max_bytes} bytes")
-    refused = checked.where("reject_reason IS NOT NULL").select(
-        "path",
-        "stem",
-        F.col("reject_reason").alias("status"),
-        refusal.otherwise(f"not a {' or '.join(extensions)} file").alias("error"),
-    )
-    return converted.unionByName(refused, allowMissingColumns=True)
 
 
 def name_collisions(files: DataFrame) -> DataFrame:

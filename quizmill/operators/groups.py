@@ -12,19 +12,12 @@ Order = Sequence[Column | str]
 _TRIMMED_RANKS = 1000
 _SALTS = 256
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def combine(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None) -> DataFrame:
-    """Mark slim rows for broadcast if their measured count allows it; else they are shuffled."""
-    return F.broadcast(rows) if (count or 0) <= MAX_BROADCAST_ROWS else rows
-
-
 def bucket_of(columns: Order, buckets: int) -> Column:
     """A stable bucket number that spreads distinct values evenly."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))

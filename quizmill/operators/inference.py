@@ -39,9 +39,9 @@ Client = Callable[[Request], str | None]
 class CallFailed(Exception):
     """A failed call that may still have produced some text, which is logged with the error."""
 
-    def __init__(self, message: str, response: str | None = None):
+    def __init__(self, message: str, partial_reply: str | None = None):
         super().__init__(message)
-        self.response = response
+        self.partial_reply = partial_reply
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,8 @@ def _attempt(client: Client, request: Request) -> dict[str, Any]:
     started = time.time_ns()
     try:
         response, error = client(request), None
-    except CallFailed as failure:
-        response, error = failure.response, str(failure)
     except Exception as failure:
-        response, error = None, str(failure)
+        response, error = getattr(failure, "partial_reply", None), str(failure)
     ended = time.time_ns()
     return {
         "question_id": request.question_id,

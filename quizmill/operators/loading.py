@@ -8,10 +8,11 @@ from quizmill.functions.json_text import decode_options, encode_json
 from quizmill.operators import documents as docs
 from quizmill.operators.answer_keys import attach_answer_keys
 from quizmill.operators.claims import granted_claims
-from quizmill.operators.groups import broadcast_if_small, first_per_group, join_summary
+from quizmill.operators.groups import first_per_group, join_summary
 from quizmill.operators.integrity import assign_ids, to_question_rows
 from quizmill.operators.requests import with_paper
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
+from quizmill.sources.lookups import broadcast_if_small
 from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS
 
 
@@ -116,7 +117,7 @@ def load_totals(outcomes: DataFrame) -> DataFrame:
 def new_questions(documents: DataFrame, outcomes: DataFrame, last_id: Column | int) -> DataFrame:
     """The question rows of the documents that load. Each document gets one range of ids."""
     loading = outcomes.where("status = 'loaded'").select("path", "paper_id", "blocks", "answers")
-    answers = loading.agg(F.sum("blocks")).collect()[0][0]
+    answers = loading.agg(F.sum("blocks")).collect()[0][0] or 0
     ranges = broadcast_if_small(assign_ids(loading, last_id, ["path"], F.col("blocks")), answers)
     blocks = docs.segment_questions(documents.select("path", "text").join(ranges, "path"))
     keyed = blocks.selectExpr(

@@ -20,17 +20,16 @@ _STREAK = ["question_id", "opened_by"]
 
 
 def advance_streaks(
-    routed: DataFrame, state: DataFrame, length: int
+    calls: DataFrame, state: DataFrame, length: int
 ) -> tuple[DataFrame, DataFrame]:
     """The alerts that the next calls of the log raise, and the state rows that they change.
 
-    An answered call opens a new, empty streak. Calls at or before a question's last one are
-    repeats. A question with very many calls is ordered minute by minute, and only the first
-    ``length`` failures of a streak are gathered.
+    ``calls`` are distinct, have a status and should be checkpointed. An answered call opens a new,
+    empty streak. Calls at or before a question's last one are repeats. A question with very many
+    calls is ordered minute by minute, and only a streak's first ``length`` failures are gathered.
     """
-    calls = routed.select("question_id", *_ORDER, "status").distinct()
     seen = state.select("question_id", F.struct("seen_at", "seen_call_id").alias("seen"))
-    fresh = checkpoint(
+    fresh = (
         calls.join(seen, "question_id", "left")
         .where("seen IS NULL OR struct(logged_at, call_id) > seen")
         .drop("seen")

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizmill.adapters.offline import LongestOptionModel
 from quizmill.operators.grading import paper_scores
 from quizmill.operators.inference import CallPolicy, Model
-from quizmill.plans.enrichment import Enrichment
+from quizmill.plans.enrichment import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
 from quizmill.plans.ingestion import append_documents, register_papers
 from quizmill.sources.workspace import Workspace
@@ -21,14 +20,15 @@ def documents_to_scores(
     """Register papers, load questions and keys, have a model answer, and score each paper.
 
     A new bank starts empty. Every stage skips what the bank already holds, so the same call
-    continues a stopped run or takes in a new delivery. Without a model, the longest option is
-    guessed.
+    continues a stopped run or takes in a new delivery. A trial run without a model guesses the
+    longest option.
     """
     work = Workspace(spark, data_dir, bank_dir, adopt=())
+    model = model or guess_for_trial(work)
     delivered = work.read("exam_documents", for_parsing=True)
     register_papers(work, delivered)
     append_documents(work, delivered)
-    Enrichment(work, model or LongestOptionModel(), policy).run()
+    Enrichment(work, model, policy).run()
     questions = work.questions.read()
     publish_evaluation(work, questions)
     scores = paper_scores(questions, work.papers.read())

@@ -10,9 +10,10 @@ from quizmill.adapters.hosted import HostedModel
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
 from quizmill.functions.retry import will_retry
 from quizmill.operators import figures, replies, requests
-from quizmill.operators.groups import MAX_BROADCAST_ROWS, bucket_of
+from quizmill.operators.groups import bucket_of, combine
 from quizmill.operators.inference import CallPolicy, Model, infer
 from quizmill.schemas import INT, LONG, schema_of
+from quizmill.sources.lookups import narrowed
 from quizmill.sources.scratch import fresh_folder, measured_checkpoint, small_frame
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import BANK_TABLES, Workspace
@@ -27,6 +28,23 @@ def reply_table(work: Workspace) -> Table:
     return work.table("routed_replies", key=["call_id"], partition_by=["outcome"])
 
 
+def _require_trial(work: Workspace) -> None:
+    if not work.is_trial:
+        raise ValueError("name the model whose answers should be written into this bank")
+
+
+def replay_for_trial(work: Workspace) -> Model:
+    """A stand-in that replays the input folder's calls. A real bank never gets it by default."""
+    _require_trial(work)
+    return ReplayModel(work.delivered("model_calls"))
+
+
+def guess_for_trial(work: Workspace) -> Model:
+    """A stand-in that picks the longest option. A real bank never gets it by default."""
+    _require_trial(work)
+    return LongestOptionModel()
+
+
 class Enrichment:
     """The steps of an enrichment: ask, store the raw replies, file them by outcome, merge.
 
@@ -39,7 +57,7 @@ class Enrichment:
         self._resumes = not work.calls.is_new()
         marks = work.calls.highest("call_id", "run_id").first() if self._resumes else (0, 0)
         self._last_call_id, self._last_run_id = marks
-        self._first_run_id, self._last_wave = self._last_run_id + 1, None
+        self._last_wave: DataFrame | None = None
 
     def items(self) -> DataFrame:
         """The questions that need an answer now."""
@@ -55,15 +73,10 @@ class Enrichment:
         While few questions are pending, only their calls are parsed. Otherwise the log is reduced
         to one reply per question first, so that raw replies are never shuffled.
         """
-        if not self._resumes:
-            return
-        waiting, calls = self.items().select("id"), self.work.calls.read()
-        if waiting.count() <= MAX_BROADCAST_ROWS:
-            calls = calls.join(F.broadcast(waiting.toDF("question_id")), "question_id", "left_semi")
-            chosen = replies.to_enrichments(replies.route_replies(calls))
-        else:
-            chosen = replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id")
-        self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
+        if self._resumes:
+            waiting = self.items().select("id")
+            calls = narrowed(self.work.calls.read(), waiting.toDF("question_id"))
+            self.merge(replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id"))
 
     def ask(self, prepared: DataFrame) -> DataFrame:
         """Ask about each request once, with retries; return each one's last attempt as filed."""
@@ -76,18 +89,17 @@ class Enrichment:
             calls = self.work.calls.read().where(f"run_id = {self._last_run_id}")
         filed = reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
         ended = ~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts)
-        return filed.where(ended).withColumnRenamed("question_id", "id")
+        return filed.where(ended).withColumn("id", F.col("question_id"))
 
-    def merge_all(self) -> None:
-        """Write the best reply that this enrichment got for each question into the bank."""
-        filed = reply_table(self.work).read().where(f"run_id >= {self._first_run_id}")
-        self.work.questions.update(replies.to_enrichments(filed).select("id", *MODEL_COLUMNS))
+    def merge(self, chosen: DataFrame) -> None:
+        """Write one usable reply per question ``id`` into the bank."""
+        self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
 
     def run(self) -> DataFrame:
         """Recover, ask about all that is still pending, merge, and return the last attempts."""
         self.recover()
         ended = self.ask(self.model.prepare(self.requests(), self.policy.max_attempts))
-        self.work.questions.update(ended.where(replies.IS_USABLE).select("id", *MODEL_COLUMNS))
+        self.merge(ended.where(replies.IS_USABLE))
         return ended
 
     def _waves(self, prepared: DataFrame) -> Iterator[DataFrame]:
@@ -152,11 +164,11 @@ def enrich_pending_questions(
 ) -> DataFrame:
     """Ask a model about every pending question once, with retries, and merge the valid replies.
 
-    Without a model, the input folder's ``model_calls`` are replayed. The result has one row per
-    question asked: its attempts, how the last one ended, and its values in the bank afterwards.
+    A trial run without a model replays the input folder's ``model_calls``. The result has one row
+    per question asked: its attempts, how the last one ended, and its values in the bank afterwards.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    ended = Enrichment(work, model or ReplayModel(work.delivered("model_calls")), policy).run()
+    ended = Enrichment(work, model or replay_for_trial(work), policy).run()
     asked = ended.selectExpr("id", "attempt AS attempts", "status")
     return asked.join(work.questions.read().select("id", "correct_answer", *REPLY_COLUMNS), "id")
 
@@ -185,11 +197,11 @@ def resume_enrichment(
 ) -> DataFrame:
     """Merge the replies that stopped runs left in the call log, then ask only for the rest.
 
-    A new bank takes over the input folder's ``model_calls`` as its log. Without a model, the
-    longest option is guessed. Each question that was pending is 'recovered', 'asked' or 'failed'.
+    A new bank takes over the input folder's ``model_calls`` as its log. A trial run without a model
+    guesses. Each question that was pending comes back as 'recovered', 'asked' or 'failed'.
     """
     work = Workspace(spark, data_dir, bank_dir, adopt=[*BANK_TABLES, "model_calls"])
-    enrichment = Enrichment(work, model or LongestOptionModel(), policy)
+    enrichment = Enrichment(work, model or guess_for_trial(work), policy)
     waiting = enrichment.items().select("id")
     asked = enrichment.run().select("id", "attempt")
     return (
@@ -228,9 +240,10 @@ def drain_backlog(
     Questions that stay pending are listed in ``left_pending``. The result has one row per pass.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    enrichment = Enrichment(work, model or ReplayModel(work.delivered("model_calls")), policy)
+    enrichment = Enrichment(work, model or replay_for_trial(work), policy)
     enrichment.recover()
-    waiting, passes = enrichment.requests().withColumn("earlier_attempts", F.lit(0)), []
+    waiting = enrichment.requests().withColumn("earlier_attempts", F.lit(0))
+    passes, endings = [], []
     for pass_no in count(1):
         if pass_no % _PASSES_PREPARED == 1:
             horizon = (pass_no + _PASSES_PREPARED - 1) * enrichment.policy.max_attempts
@@ -238,12 +251,12 @@ def drain_backlog(
             waiting, seen = measured_checkpoint(prepared, left=F.count("*"))
         if not (asked := seen["left"]):
             break
-        ended = enrichment.ask(waiting).select("id", "attempt", "status")
-        waiting, seen = _still_waiting(waiting, ended)
+        endings.append(enrichment.ask(waiting))
+        waiting, seen = _still_waiting(waiting, endings[-1].select("id", "attempt", "status"))
         passes.append((pass_no, asked, seen["attempts"], asked - seen["left"], seen["left"]))
         if seen["left"] == asked:
             break
-    if passes:
-        enrichment.merge_all()
+    if endings:
+        enrichment.merge(replies.to_enrichments(combine(*endings)))
     work.table("left_pending").replace(waiting.selectExpr("id", "earlier_attempts AS attempts"))
     return small_frame(spark, passes, _PASSES)

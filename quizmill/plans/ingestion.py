@@ -41,14 +41,15 @@ def _screen(work: Workspace, delivered: DataFrame) -> DataFrame:
 def append_documents(work: Workspace, delivered: DataFrame) -> DataFrame:
     """Append the questions of all documents that load, in one write, and return those rows."""
     outcomes = _screen(work, delivered)
-    rows = loading.new_questions(delivered, outcomes, work.questions.highest("id").scalar())
-    skipped = outcomes.where("status != 'loaded'").select("path", "paper_id", "status", "reasons")
-    added, _ = concurrently(
-        work.spark,
-        lambda: work.questions.append(rows),
-        lambda: work.table("skipped_documents").replace(skipped),
-    )
-    return added
+    ledger = work.table("document_loads", key=["path"], partition_by=["status"])
+    entries = outcomes.drop("answers")
+    if not ledger.is_new():
+        # A document that loaded earlier now finds its numbers taken, but it is no reject.
+        loaded = ledger.read().where("status = 'loaded'")
+        entries = entries.join(loaded, ["path", "paper_id"], "left_anti")
+    ledger.upsert(entries)
+    last_id = work.questions.highest("id").scalar()
+    return work.questions.append(loading.new_questions(delivered, outcomes, last_id))
 
 
 def load_exam_papers(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
@@ -84,8 +85,8 @@ def answer_key_rejects(
 def load_questions(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Parse documents into questions, give them their keys and append them to the bank.
 
-    A document loads whole or not at all. The others are listed in ``skipped_documents`` with the
-    reason. The result is the new questions; a second run finds their numbers taken and adds none.
+    A document loads whole or not at all. ``document_loads`` files each one under its status, with
+    the reasons for a rejection. The result is the new questions; a second run adds none.
     """
     work = Workspace(spark, data_dir, bank_dir)
     added = append_documents(work, work.read("exam_documents", for_parsing=True))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import Folder
+from quizmill.sources.lookups import join_stored
 from quizmill.sources.scratch import small_frame
 
 _DEFINITION = "_table.json"
@@ -104,7 +105,7 @@ class Table:
         """Set the columns of ``changes``, nulls included, in the stored rows with the same key."""
         key = self._definition["key"]
         kept = self.read().drop(*(name for name in changes.columns if name not in key))
-        return self.upsert(kept.join(changes, key), tag)
+        return self.upsert(join_stored(changes, kept, key), tag)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""

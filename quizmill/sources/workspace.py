@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.schemas import DATASETS
 from quizmill.sources import trees
 from quizmill.sources.folders import Folder
-from quizmill.sources.scratch import fresh_folder
+from quizmill.sources.scratch import checkpoint, fresh_folder
 from quizmill.sources.tables import Table
 from quizmill.vocabulary import MAX_UPLOAD_BYTES
 
@@ -44,6 +44,7 @@ class Workspace:
     ):
         self.spark = spark
         self.data = Folder(spark, data_dir)
+        self.is_trial = not bank_dir
         self._bank_dir = bank_dir
         self._adopt = adopt
 
@@ -85,7 +86,9 @@ class Workspace:
         """
         schema, file = DATASETS[name], f"{name}.parquet"
         if name in _TREE_READERS and not self.data.has(file):
-            return _TREE_READERS[name](self.spark, self.data.path).select(*schema.names)
+            files = _TREE_READERS[name](self.spark, self.data.path).select(*schema.names)
+            # Loads read their texts several times, and every reading must see the same content.
+            return checkpoint(files) if "text" in schema.names else files
         rows = self.spark.read.schema(schema).parquet(self.data / file)
         return self._spread(rows, name) if for_parsing else rows
 

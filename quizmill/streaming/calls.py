@@ -10,6 +10,7 @@ from quizmill.operators.grading import IS_CORRECT, percent
 from quizmill.operators.groups import first_per_group
 from quizmill.operators.streaks import STREAKS, advance_streaks
 from quizmill.schemas import LONG, STRING, TIMESTAMP, schema_of
+from quizmill.sources.lookups import join_stored, narrowed
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 from quizmill.streaming.runner import Pace, start, wait_for
@@ -55,12 +56,11 @@ def stream_merge_replies(
         valid = records.where(replies.IS_ANSWERED).selectExpr(
             "question_id AS id", "call_id", "model", "called_at AS answered_at", *MODEL_COLUMNS
         )
+        states = work.questions.read().selectExpr("id", "ai_answer IS NULL AS pending")
         held = answers.read().selectExpr("id", "struct(answered_at, call_id) AS held")
-        winners = (
-            first_per_group(valid, ["id"], ["answered_at", "call_id"])
-            .join(work.questions.read().selectExpr("id", "ai_answer IS NULL AS pending"), "id")
-            .join(held, "id", "left")
-            .where("if(held IS NULL, pending, struct(answered_at, call_id) < held)")
+        earliest = first_per_group(valid, ["id"], ["answered_at", "call_id"])
+        winners = join_stored(join_stored(earliest, states, ["id"]), held, ["id"], "left").where(
+            "if(held IS NULL, pending, struct(answered_at, call_id) < held)"
         )
         work.questions.update(answers.upsert(winners, tag).select("id", *MODEL_COLUMNS), tag)
 
@@ -91,9 +91,9 @@ def stream_model_accuracy(
     figures = work.table("daily_accuracy", day).create(DAILY_ACCURACY)
 
     def add(batch: DataFrame, tag: str) -> None:
+        counted = checkpoint(batch.groupBy(*day, "question_id", "ai_answer").count())
         totals = (
-            checkpoint(batch.groupBy(*day, "question_id", "ai_answer").count())
-            .join(keys, "question_id")
+            join_stored(counted, keys, ["question_id"])
             .groupBy(*day)
             .agg(F.sum("count").alias("more"), F.expr(f"sum(if({IS_CORRECT}, count, 0)) AS hits"))
             .join(figures.read(), day, "left")
@@ -176,7 +176,9 @@ def stream_stuck_alerts(
     streaks = work.table("failure_streaks", ["question_id"]).create(STREAKS)
 
     def watch(batch: DataFrame, tag: str) -> None:
-        raised, changed = advance_streaks(batch, streaks.read(), failures)
+        calls = checkpoint(batch.distinct())
+        state = narrowed(streaks.read(), calls.select("question_id"))
+        raised, changed = advance_streaks(calls, state, failures)
         alerts.append(raised, tag)
         streaks.upsert(changed, tag)
 

@@ -13,7 +13,6 @@ from quizmill.operators import answer_keys
 from quizmill.operators import documents as docs
 from quizmill.operators.grading import percent, solved
 from quizmill.operators.groups import Order, combine
-from quizmill.operators.requests import with_paper
 from quizmill.schemas import (
     ANSWER_KEY,
     INT,
@@ -24,6 +23,7 @@ from quizmill.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from quizmill.sources.lookups import join_stored
 from quizmill.sources.scratch import concurrently
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
@@ -66,8 +66,8 @@ def _keep_latest(
     """Upsert the rows that outrank the stored row with their key, and return them."""
     rank = F.struct(*order)
     held = table.read().select(*key, rank.alias("held"))
-    newer = arrived.join(held, key, "left").where(F.isnull("held") | (rank > F.col("held")))
-    return table.upsert(newer, tag)
+    compared = join_stored(arrived, held, key, "left")
+    return table.upsert(compared.where(F.isnull("held") | (rank > F.col("held"))), tag)
 
 
 def _take_keys(table: Table, files: DataFrame, tag: str) -> DataFrame:
@@ -111,10 +111,10 @@ def stream_load_documents(
     )
 
 
-def _paper_grades(answers: DataFrame, keys: DataFrame) -> DataFrame:
+def _paper_grades(papers: DataFrame, answers: DataFrame, keys: DataFrame) -> DataFrame:
     usable = keys.selectExpr(*ANSWER_KEY, "correct_answer AS key").where("length(key) = 1")
     return (
-        answers.join(usable, ANSWER_KEY, "left")
+        join_stored(join_stored(papers, answers, ["paper_id"]), usable, ANSWER_KEY, "left")
         .groupBy("paper_id")
         .agg(
             F.count("*").alias("solved"),
@@ -134,29 +134,31 @@ def stream_regrade_papers(
     regrades only the papers whose keys it changed.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    answers, papers = solved(work.read("questions")), work.read("exam_papers")
+    answers = solved(work.read("questions")).select(*QUESTION_KEY, "correct_answer", "ai_answer")
+    papers = work.read("exam_papers").withColumnRenamed("id", "paper_id")
     keys = work.table("grading_keys", ANSWER_KEY).create(KEYS_IN_FORCE)
     scores = work.table("live_paper_scores", ["paper_id"])
 
     def regrade(batch: DataFrame, tag: str) -> None:
         changed = _take_keys(keys, batch, tag).select(*PAPER_KEY).distinct()
         due = papers if scores.is_new() else papers.join(changed, PAPER_KEY, "left_semi")
-        scores.upsert(_paper_grades(with_paper(answers, due), keys.read()), tag)
+        scores.upsert(_paper_grades(due, answers, keys.read()), tag)
 
     arrivals = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)
     wait_for(start(work, "regrade_papers", arrivals, regrade, pace))
     if scores.is_new():
-        scores.upsert(_paper_grades(with_paper(answers, papers), keys.read()))
+        scores.upsert(_paper_grades(papers, answers, keys.read()))
     return scores.read()
 
 
-def _paired(blocks: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    origin = ["path AS key_path", "modified_at AS keyed_at"]
-    return (
-        blocks.select(*docs.BLOCK_COLUMNS, *PAPER_KEY, "modified_at")
-        .join(keys.selectExpr(*ANSWER_KEY, "correct_answer", *origin), ANSWER_KEY, how)
-        .withColumn("key_lag_seconds", times.elapsed("modified_at", "keyed_at", times.SECOND))
-    )
+def _paired(new: DataFrame, keys: DataFrame, changed: DataFrame, old: DataFrame) -> DataFrame:
+    """New blocks with the keys in force, and old blocks with the keys that just changed."""
+    block = [*docs.BLOCK_COLUMNS, *PAPER_KEY, "modified_at"]
+    key = [*ANSWER_KEY, "correct_answer", "path AS key_path", "modified_at AS keyed_at"]
+    return combine(
+        join_stored(new.select(*block), keys.selectExpr(*key), ANSWER_KEY, "left"),
+        join_stored(changed.selectExpr(*key), old.select(*block), ANSWER_KEY),
+    ).withColumn("key_lag_seconds", times.elapsed("modified_at", "keyed_at", times.SECOND))
 
 
 def stream_questions_with_keys(
@@ -174,8 +176,7 @@ def stream_questions_with_keys(
     def pair(batch: DataFrame, tag: str) -> None:
         changed = _take_keys(keys, batch.where("is_key_file"), tag)
         blocks = docs.segment_questions(docs.with_path_keys(batch.where("NOT is_key_file")))
-        rekeyed = _paired(questions.read(), changed, "inner")
-        questions.upsert(combine(_paired(blocks, keys.read(), "left"), rekeyed), tag)
+        questions.upsert(_paired(blocks, keys.read(), changed, questions.read()), tag)
 
     documents = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
     key_files = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)

@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from quizmill.adapters.offline import LongestOptionModel
 from quizmill.plans import end_to_end, evaluation, ingestion, maintenance, preparation, replies
+from quizmill.plans.quality import reuse_variant_answers
 from quizmill.sources.reports import read_report
 from tests.plain import bank as plain_bank
 from tests.plain import calls as plain_calls
@@ -35,12 +37,12 @@ def test_new_papers_get_the_next_ids_once(spark, awkward_dir, bank_dir):
 
 def test_loading_appends_pending_questions_once(spark, awkward_dir, bank_dir):
     added = ingestion.load_questions(spark, awkward_dir, bank_dir).collect()
-    skipped = stored(spark, bank_dir, "skipped_documents")
-    report = plain_documents.question_load_report(read_tables(awkward_dir))
-    assert_same_rows(skipped.drop("reasons"), [row[:3] for row in report if row[2] != "loaded"])
-    assert all(bool(row.reasons) == (row.status == "rejected") for row in skipped.collect())
-
     assert ingestion.load_questions(spark, awkward_dir, bank_dir).isEmpty()
+
+    ledger = stored(spark, bank_dir, "document_loads")
+    report = plain_documents.question_load_report(read_tables(awkward_dir))
+    assert_same_rows(ledger.drop("reasons"), report)
+    assert all(bool(row.reasons) == (row.status == "rejected") for row in ledger.collect())
     bank = questions_by_id(spark, bank_dir)
     for question in added:
         row = bank.pop(question.id)
@@ -87,6 +89,21 @@ def test_merging_twice_is_merging_once(spark, awkward_dir, bank_dir):
     assert questions_by_id(spark, bank_dir) == expected
 
 
+@pytest.mark.parametrize("job", [replies.repair_latex_escapes, reuse_variant_answers])
+def test_proposals_change_the_bank_only_when_applied(spark, awkward_dir, bank_dir, job):
+    expected, proposed = given_questions(awkward_dir), job(spark, awkward_dir, bank_dir).collect()
+    for row in proposed:
+        expected[row.id] = {name: getattr(row, name, old) for name, old in expected[row.id].items()}
+    assert_same_rows(job(spark, awkward_dir, bank_dir, apply=True), proposed)
+    assert questions_by_id(spark, bank_dir) == expected
+    assert proposed and job(spark, awkward_dir, bank_dir).isEmpty()
+
+
+def test_a_real_bank_gets_no_stand_in_answers(spark, awkward_dir, bank_dir):
+    with pytest.raises(ValueError, match="name the model"):
+        end_to_end.documents_to_scores(spark, awkward_dir, bank_dir)
+
+
 def test_failures_are_filed_apart_with_their_raw_text(spark, awkward_dir, bank_dir):
     replies.route_replies(spark, awkward_dir, bank_dir)
     failures = spark.read.parquet(f"{bank_dir}/routed_replies/*/outcome=failure")
@@ -172,8 +189,8 @@ def test_the_report_holds_every_table(spark, awkward_dir, bank_dir):
 def test_the_whole_run_continues_after_stops_without_repeating_work(spark, awkward_dir, bank_dir):
     for table in ("exam_papers", "questions", "model_calls"):
         with stop_at(table, after=True):
-            end_to_end.documents_to_scores(spark, awkward_dir, bank_dir)
-    scores = end_to_end.documents_to_scores(spark, awkward_dir, bank_dir)
+            end_to_end.documents_to_scores(spark, awkward_dir, bank_dir, LongestOptionModel())
+    scores = end_to_end.documents_to_scores(spark, awkward_dir, bank_dir, LongestOptionModel())
     expected = list(plain_documents.documents_to_scores(read_tables(awkward_dir)))
     assert_same_rows(scores, expected)
     replied = stored(spark, bank_dir, "model_calls").where("error IS NULL")

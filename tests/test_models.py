@@ -12,6 +12,7 @@ import pytest
 
 from quizmill.adapters.converters import layout_converter
 from quizmill.adapters.hosted import HostedModel
+from quizmill.adapters.offline import ReplayModel
 from quizmill.operators.conversion import Converted
 from quizmill.operators.inference import UNTHROTTLED, CallFailed, CallPolicy, Model, Request
 from quizmill.plans import enrichment, preparation
@@ -87,7 +88,8 @@ def test_waves_that_were_stored_are_not_paid_for_again(spark, tmp_path, bank_dir
 def test_draining_stores_answers_and_leftovers(spark, awkward_dir, bank_dir, monkeypatch):
     monkeypatch.setattr(enrichment, "_PASSES_PREPARED", 2)
     passes = plain.drain_backlog(read_tables(awkward_dir))
-    assert_same_rows(enrichment.drain_backlog(spark, awkward_dir, bank_dir), passes)
+    model = ReplayModel(spark.read.parquet(f"{awkward_dir}/model_calls.parquet"))
+    assert_same_rows(enrichment.drain_backlog(spark, awkward_dir, bank_dir, model), passes)
     left = stored(spark, bank_dir, "left_pending").select("id").collect()
     assert len(passes) > 2 and len(left) == passes[-1][-1]
     assert_same_rows(enrichment.build_model_requests(spark, awkward_dir, bank_dir)[["id"]], left)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quizmill.catalog import JOBS
+from quizmill.sources import lookups
 from quizmill.streaming.runner import Pace
 from tests.plain import calls as plain
 from tests.support import arrow_table, assert_same_rows, read_tables, stop_at, stored
@@ -56,7 +57,10 @@ def check_side_outputs(spark, job, data, bank_dir):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_survives_batches_and_a_stop(spark, awkward_dir, tmp_path, bank_dir, job):
+def test_stream_survives_batches_and_a_stop(
+    spark, awkward_dir, tmp_path, bank_dir, monkeypatch, job
+):
+    monkeypatch.setattr(lookups, "FEW_FILES", 1)
     data, (inputs, stopped_at) = read_tables(awkward_dir), STREAMS[job]
     for file in ("exam_papers.parquet", "questions.parquet"):
         (tmp_path / file).write_bytes(Path(awkward_dir, file).read_bytes())
