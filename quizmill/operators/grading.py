@@ -1,6 +1,6 @@
 """Grade the model's stored answers against the keys and summarise the grades."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizmill.functions.text import format_percent
@@ -88,7 +88,7 @@ def headline(graded: DataFrame) -> DataFrame:
     )
 
 
-def order_groups(counts: DataFrame, *order) -> DataFrame:
+def order_groups(counts: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the few rows of a summary and number them from 1 in ``position``."""
     return counts.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
@@ -112,7 +112,7 @@ def confusion_matrix(graded: DataFrame) -> DataFrame:
 
 def outcome_counts(graded: DataFrame) -> DataFrame:
     """The numbers of right and of wrong answers."""
-    return tally(graded, "is_correct_str").coalesce(1).sortWithinPartitions("is_correct_str")
+    return tally(graded, "is_correct_str").orderBy("is_correct_str")
 
 
 def details(graded: DataFrame) -> DataFrame:

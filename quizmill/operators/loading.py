@@ -114,6 +114,19 @@ def load_totals(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def load_report(outcomes: DataFrame) -> DataFrame:
+    """Files, blocks and loaded questions per paper folder and status."""
+    return (
+        docs.with_path_keys(outcomes)
+        .groupBy(*PAPER_KEY, "status")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("blocks").alias("blocks"),
+            F.sum("loaded").alias("loaded"),
+        )
+    )
+
+
 def new_questions(documents: DataFrame, outcomes: DataFrame, last_id: Column | int) -> DataFrame:
     """The question rows of the documents that load. Each document gets one range of ids."""
     loading = outcomes.where("status = 'loaded'").select("path", "paper_id", "blocks", "answers")

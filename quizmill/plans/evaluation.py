@@ -24,7 +24,7 @@ def publish_evaluation(work: Workspace, questions: DataFrame) -> DataFrame:
         "outcomes": grading.outcome_counts(tally),
         "details": grading.detail_listing(graded),
     }
-    edition = publish_report(work.spark, work.path("evaluation"), tables)
+    edition = publish_report(work.spark, work.bank / "evaluation", tables)
     return work.spark.read.schema(tables["headline"].schema).parquet(edition / "headline")
 
 

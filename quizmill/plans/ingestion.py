@@ -111,6 +111,12 @@ def question_load_report(
     return outcomes.select("path", "paper_id", "status", "blocks", "loaded")
 
 
+def paper_load_report(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
+    """Say per paper how many files a load would take or refuse, and how many questions it adds."""
+    work = Workspace(spark, data_dir, bank_dir)
+    return loading.load_report(_screen(work, work.read("exam_documents", for_parsing=True)))
+
+
 def unregistered_documents(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:

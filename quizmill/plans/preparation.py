@@ -41,6 +41,12 @@ def bundles_to_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.slice_questions(work.read("source_pages"), work.read("slice_manifest"))
 
 
+def admit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which uploads would be converted, and under what name, from path and length alone."""
+    files = Workspace(spark, data_dir).read("source_files").select("path", "length")
+    return conversion.admit_files(files)
+
+
 def convert_source_files(
     spark: SparkSession,
     data_dir: str,

@@ -28,10 +28,6 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
-
     def absolute(self) -> str:
         """The folder's path with its scheme, independent of the working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()

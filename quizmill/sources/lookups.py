@@ -10,8 +10,13 @@ from quizmill.sources.scratch import checkpoint
 # The most keys, or other values of about that size, that are ever broadcast on purpose.
 MAX_BROADCAST_ROWS = 500_000
 
-# A table of up to this many files is cheaper to shuffle than to plan around.
-FEW_FILES = 64
+# A table of up to this size is cheaper to shuffle than to plan around.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a table's files, scaled to the selected columns. No job is run for it."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -30,7 +35,7 @@ def join_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which few rows cost a large table a scan but no shuffle."""
-    if len(stored.inputFiles()) > FEW_FILES:
+    if stored_bytes(stored) > SMALL_TABLE_BYTES:
         rows = checkpoint(rows)
         stored = narrowed(stored, rows.select(*keys))
     return rows.join(stored, list(keys), how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.schemas import DATASETS
 from quizmill.sources import trees
 from quizmill.sources.folders import Folder
+from quizmill.sources.lookups import stored_bytes
 from quizmill.sources.scratch import checkpoint, fresh_folder
 from quizmill.sources.tables import Table
 from quizmill.vocabulary import MAX_UPLOAD_BYTES
@@ -21,8 +22,9 @@ _TREE_READERS = {
     "figures": trees.read_figures,
 }
 
-# Spark gives a scan no more than one task for this many bytes.
+# Spark gives a scan at most one task per 4 MiB, which is many seconds of parsing once unpacked.
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_BYTES_PER_SPREAD_TASK = 16 * 1024
 _BYTES_WORTH_SPREADING = 64 * 1024
 
 
@@ -48,14 +50,15 @@ class Workspace:
         self._bank_dir = bank_dir
         self._adopt = adopt
 
-    def path(self, name: str) -> str:
-        """The location of an output in the bank folder."""
+    @cached_property
+    def bank(self) -> Folder:
+        """The folder that all outputs go to."""
         self._bank_dir = self._bank_dir or fresh_folder(self.spark, "bank")
-        return Folder(self.spark, self._bank_dir) / name
+        return Folder(self.spark, self._bank_dir)
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         """An output table in the bank folder, which its first write creates."""
-        return Table(self.spark, self.path(name), key, partition_by)
+        return Table(self.spark, self.bank / name, key, partition_by)
 
     @cached_property
     def papers(self) -> Table:
@@ -90,24 +93,25 @@ class Workspace:
             # Loads read their texts several times, and every reading must see the same content.
             return checkpoint(files) if "text" in schema.names else files
         rows = self.spark.read.schema(schema).parquet(self.data / file)
-        return self._spread(rows, name) if for_parsing else rows
+        return self._spread(rows, stored_bytes(rows)) if for_parsing else rows
 
     def stream(
         self, name: str, files_per_batch: int | None = None, for_parsing: bool = False
     ) -> DataFrame:
         """A dataset of the input folder as a stream of its Parquet files, oldest first."""
-        reader = self.spark.readStream.schema(DATASETS[name])
+        reader, file = self.spark.readStream.schema(DATASETS[name]), f"{name}.parquet"
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob the name may be a single file or a folder of files. No file is too old.
-        rows = reader.option("maxFileAge", "36500d").parquet(self.data / f"{{{name}.parquet}}")
-        return self._spread(rows, name) if for_parsing else rows
+        rows = reader.option("maxFileAge", "36500d").parquet(self.data / f"{{{file}}}")
+        if for_parsing and self.data.has(file):
+            return self._spread(rows, stored_bytes(self.delivered(name)))
+        return rows
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        file, cores = f"{name}.parquet", self.spark.sparkContext.defaultParallelism
-        size = self.data.size(file) if self.data.has(file) else 0
+    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
         if _BYTES_WORTH_SPREADING < size < cores * _BYTES_PER_SCAN_TASK / 2:
-            return rows.repartition(cores, DATASETS[name].names[0])
+            return rows.repartition(min(cores, size // _BYTES_PER_SPREAD_TASK), rows.columns[0])
         return rows
 
     def _bank_table(self, name: str, key: str) -> Table:

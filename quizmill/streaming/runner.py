@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quizmill.sources.scratch import is_local
 from quizmill.sources.workspace import Workspace
 
 # Takes a micro-batch and the tag under which all of its writes are made.
@@ -61,8 +62,12 @@ def start(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _defaults(work.spark, _STREAM_DEFAULTS):
-        return writer.start(checkpointLocation=work.path(f"streams/{name}"))
+    settings = dict(_STREAM_DEFAULTS)
+    if is_local(work.spark):
+        # Each partition opens a state store of its own, and none are merged at run time.
+        settings["spark.sql.shuffle.partitions"] = str(work.spark.sparkContext.defaultParallelism)
+    with _defaults(work.spark, settings):
+        return writer.start(checkpointLocation=work.bank / f"streams/{name}")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

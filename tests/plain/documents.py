@@ -157,6 +157,11 @@ def convert_source_files(t):
             yield f.path, _stem(f), "failed", None
 
 
+def admit_source_files(t):
+    for f, (_, stem, status, _) in zip(t.source_files, convert_source_files(t)):
+        yield f.path, f.length, None if status in ("converted", "failed") else status, stem
+
+
 def output_name_collisions(t):
     for stem, files in grouped((f for f in t.source_files if f.length <= 52428800), _stem).items():
         if stem and len(files) > 1:
@@ -289,6 +294,11 @@ def question_load_report(t):
         yield d.path, paper, status, len(keyed), len(keyed) if status == "loaded" else 0
 
 
+def paper_load_report(t):
+    for key, rows in grouped(question_load_report(t), lambda r: (*folders(r[0]), r[2])).items():
+        yield *key, len(rows), sum(row[3] for row in rows), sum(row[4] for row in rows)
+
+
 def load_questions(t):
     for _, paper, status, keyed in _load(t, _paper_ids(t), t.questions):
         for b, answer in keyed if status == "loaded" else []:

@@ -60,7 +60,7 @@ def check_side_outputs(spark, job, data, bank_dir):
 def test_stream_survives_batches_and_a_stop(
     spark, awkward_dir, tmp_path, bank_dir, monkeypatch, job
 ):
-    monkeypatch.setattr(lookups, "FEW_FILES", 1)
+    monkeypatch.setattr(lookups, "SMALL_TABLE_BYTES", 0)
     data, (inputs, stopped_at) = read_tables(awkward_dir), STREAMS[job]
     for file in ("exam_papers.parquet", "questions.parquet"):
         (tmp_path / file).write_bytes(Path(awkward_dir, file).read_bytes())
