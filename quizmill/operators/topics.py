@@ -49,7 +49,8 @@ def discover_topics(
         stages = [
             IDF(inputCol="counts", outputCol="weights", minDocFreq=int(seen["count"] * _MIN_SHARE)),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic"),
+            # The block solver fails if there are fewer different wordings than topics.
+            KMeans(k=topics, seed=seed, maxIter=10, solver="row", predictionCol="topic"),
         ]
         clustered = Pipeline(stages=stages).fit(texts).transform(texts)
         assigned = checkpoint(clustered.select("id", "question_content", "topic"))

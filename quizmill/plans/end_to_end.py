@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quizmill.operators.grading import paper_scores
 from quizmill.operators.inference import CallPolicy, Model
-from quizmill.plans.enrichment import Enrichment, guess_for_trial
+from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
 from quizmill.plans.ingestion import append_documents, register_papers
 from quizmill.sources.workspace import Workspace

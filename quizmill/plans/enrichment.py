@@ -1,126 +1,24 @@
 """Jobs that have a model answer, explain and label the pending questions of the bank."""
 
-from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.adapters.hosted import HostedModel
-from quizmill.adapters.offline import LongestOptionModel, ReplayModel
-from quizmill.functions.retry import will_retry
 from quizmill.operators import figures, replies, requests
-from quizmill.operators.groups import bucket_of, combine
-from quizmill.operators.inference import CallPolicy, Model, infer
+from quizmill.operators.groups import combine
+from quizmill.operators.inference import CallPolicy, Model
+from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial, replay_for_trial
 from quizmill.schemas import INT, LONG, schema_of
-from quizmill.sources.lookups import narrowed
-from quizmill.sources.scratch import fresh_folder, measured_checkpoint, small_frame
-from quizmill.sources.tables import Table
+from quizmill.sources.scratch import measured_checkpoint, small_frame
 from quizmill.sources.workspace import BANK_TABLES, Workspace
-from quizmill.vocabulary import MODEL_COLUMNS, REPLY_COLUMNS
+from quizmill.vocabulary import REPLY_COLUMNS
 
 _PASSES = schema_of(pass_no=INT, asked=LONG, attempts=LONG, answered=LONG, still_pending=LONG)
-_PASSES_PREPARED = 16
-
-
-def reply_table(work: Workspace) -> Table:
-    """Where routed calls are filed, in the folders ``outcome=update`` and ``outcome=failure``."""
-    return work.table("routed_replies", key=["call_id"], partition_by=["outcome"])
-
-
-def _require_trial(work: Workspace) -> None:
-    if not work.is_trial:
-        raise ValueError("name the model whose answers should be written into this bank")
-
 
-def replay_for_trial(work: Workspace) -> Model:
-    """A stand-in that replays the input folder's calls. A real bank never gets it by default."""
-    _require_trial(work)
-    return ReplayModel(work.delivered("model_calls"))
-
-
-def guess_for_trial(work: Workspace) -> Model:
-    """A stand-in that picks the longest option. A real bank never gets it by default."""
-    _require_trial(work)
-    return LongestOptionModel()
-
-
-class Enrichment:
-    """The steps of an enrichment: ask, store the raw replies, file them by outcome, merge.
-
-    Each step reads only what the one before has stored. Wherever a run stops, the next one finds
-    the replies that were paid for and asks only for the rest.
-    """
-
-    def __init__(self, work: Workspace, model: Model, policy: CallPolicy | None = None):
-        self.work, self.model, self.policy = work, model, policy or model.policy
-        self._resumes = not work.calls.is_new()
-        marks = work.calls.highest("call_id", "run_id").first() if self._resumes else (0, 0)
-        self._last_call_id, self._last_run_id = marks
-        self._last_wave: DataFrame | None = None
-
-    def items(self) -> DataFrame:
-        """The questions that need an answer now."""
-        return requests.work_items(self.work.questions.read(), self.work.papers.read())
-
-    def requests(self) -> DataFrame:
-        """Their prompts and figures."""
-        return requests.build_requests(self.items(), self.work.read("figures"))
-
-    def recover(self) -> None:
-        """Merge the replies to pending questions that earlier runs left in the log.
-
-        While few questions are pending, only their calls are parsed. Otherwise the log is reduced
-        to one reply per question first, so that raw replies are never shuffled.
-        """
-        if self._resumes:
-            waiting = self.items().select("id")
-            calls = narrowed(self.work.calls.read(), waiting.toDF("question_id"))
-            self.merge(replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id"))
-
-    def ask(self, prepared: DataFrame) -> DataFrame:
-        """Ask about each request once, with retries; return each one's last attempt as filed."""
-        self._last_run_id += 1
-        if self.policy.wave_size is None:
-            calls = self._store_wave(prepared)
-        else:
-            for wave in self._waves(prepared):
-                self._store_wave(wave)
-            calls = self.work.calls.read().where(f"run_id = {self._last_run_id}")
-        filed = reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
-        ended = ~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts)
-        return filed.where(ended).withColumn("id", F.col("question_id"))
-
-    def merge(self, chosen: DataFrame) -> None:
-        """Write one usable reply per question ``id`` into the bank."""
-        self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
-
-    def run(self) -> DataFrame:
-        """Recover, ask about all that is still pending, merge, and return the last attempts."""
-        self.recover()
-        ended = self.ask(self.model.prepare(self.requests(), self.policy.max_attempts))
-        self.merge(ended.where(replies.IS_USABLE))
-        return ended
-
-    def _waves(self, prepared: DataFrame) -> Iterator[DataFrame]:
-        spark = self.work.spark
-        staged, seen = measured_checkpoint(prepared, count=F.count("*"))
-        waves, folder = -(-seen["count"] // self.policy.wave_size), fresh_folder(spark, "requests")
-        if waves <= 1:
-            yield staged
-            return
-        numbered = staged.withColumn("wave", bucket_of(["id"], waves))
-        numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
-        stored = spark.read.schema(numbered.schema).parquet(folder)
-        yield from (stored.where(f"wave = {wave}") for wave in range(waves))
-
-    def _store_wave(self, wave: DataFrame) -> DataFrame:
-        if self._last_wave is not None:
-            highest = self._last_wave.agg(F.max("call_id")).collect()[0][0]
-            self._last_call_id = highest or self._last_call_id
-        calls = infer(wave, self.model, self.policy, self._last_run_id, self._last_call_id)
-        self._last_wave = self.work.calls.append(calls)
-        return self._last_wave
+# A model prepares its requests for this many passes at a time.
+_PASSES_PREPARED = 16
 
 
 def _work_items(work: Workspace) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quizmill.operators import replies
 from quizmill.operators.requests import pending
-from quizmill.plans.enrichment import reply_table
+from quizmill.plans.enrichment_steps import reply_table
 from quizmill.sources.scratch import checkpoint
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import REPLY_COLUMNS, REPLY_KEYS

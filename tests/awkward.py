@@ -250,7 +250,40 @@ def _uploads(rng):
     return {"source_files": files, "source_pages": pages + pages[:20], "slice_manifest": manifest}
 
 
+def _borderline_questions():
+    """Papers 0, 3 and 15 chained by exactly ten questions, and paper 18 one short of joining."""
+    shared = {0: range(10), 3: range(20), 15: range(10, 29), 18: range(20, 29), 999: range(19, 29)}
+    places = [(paper, item) for paper, items in shared.items() for item in items]
+    return [
+        {
+            "id": 1000 + n,
+            "paper_id": paper,
+            "question_number": 100 + item,
+            "question_content": f"bài {item}",
+            "options": '{"A": "1", "B": "2"}',
+            "correct_answer": ("A", "B", None)[n % 3],
+            "category": "Đại số",
+        }
+        for n, (paper, item) in enumerate(places)
+    ]
+
+
+def _borderline_votes():
+    """Majorities just above and just below what casts doubt on a key."""
+    ballots = enumerate(["AAA", "AAAB", "AAABB", "AA"] * 3)
+    votes = [(n, model, letter) for n, ballot in ballots for model, letter in enumerate(ballot)]
+    call = {"run_id": 9, "attempt": 1, "called_at": START, "logged_at": START}
+    return [
+        call
+        | {"call_id": 9000 + place, "question_id": 1000 + n, "model": f"model {model}"}
+        | {"response": json.dumps({"correct_answer": letter})}
+        for place, (n, model, letter) in enumerate(votes)
+    ]
+
+
 def awkward_tables(seed=0):
     """Every input table as a list of dicts, the same for the same seed."""
     rng = random.Random(seed)
-    return {**_bank(rng), **_deliveries(rng), **_uploads(rng), "model_calls": _calls(rng)}
+    tables = {**_bank(rng), **_deliveries(rng), **_uploads(rng)}
+    tables["questions"] += _borderline_questions()
+    return tables | {"model_calls": _calls(rng) + _borderline_votes()}

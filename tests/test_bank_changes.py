@@ -151,7 +151,8 @@ def test_copying_a_bank_sets_orphans_aside_and_compaction_keeps_all(spark, awkwa
     maintenance.create_bank_tables(spark, awkward_dir, bank_dir)
     sizes = dict(maintenance.compact_bank(spark, bank_dir).collect())
     kept = {n: q for n, q in given_questions(awkward_dir).items() if q["paper_id"] != 999}
-    assert sizes == {"exam_papers": 10, "questions": len(kept), "orphan_questions": 17}
+    orphans = len(given_questions(awkward_dir)) - len(kept)
+    assert sizes == {"exam_papers": 10, "questions": len(kept), "orphan_questions": orphans}
     assert questions_by_id(spark, bank_dir) == kept
 
 

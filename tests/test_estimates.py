@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quizmill.operators import learning as learners
 from quizmill.operators import sampling
+from quizmill.operators.topics import discover_topics
 from quizmill.plans import comparison, evaluation, learning, monitoring
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import DIFFICULTIES
@@ -161,6 +162,13 @@ def test_topics_are_finer_than_categories(spark, sample_dir):
     assert all(len({row.topic for row in same}) == 1 for same in by_content.values())
 
 
+@pytest.mark.parametrize("contents", [["hàm"], ["", "", ""], ["hàm số", "hàm số", "mặt cầu"]])
+def test_topics_of_very_few_wordings(spark, contents):
+    rows = ({"id": n, "question_content": content} for n, content in enumerate(contents))
+    found = discover_topics(frame(spark, "questions", rows))
+    assert_same_rows(found["id", "topic_size"], enumerate(map(contents.count, contents)))
+
+
 @pytest.mark.parametrize("job", PREDICTIONS)
 def test_predictions_cover_awkward_and_empty_banks(spark, awkward_dir, empty_dir, job):
     data, rows = read_tables(awkward_dir), job(spark, awkward_dir).collect()

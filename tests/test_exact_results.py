@@ -32,3 +32,7 @@ def check_job(spark, name, data_dir):
 @pytest.mark.parametrize("name", PLAIN)
 def test_job_matches_plain_version(spark, request, name, data):
     check_job(spark, name, request.getfixturevalue(data))
+
+
+def test_awkward_rows_give_every_job_something_to_find(awkward_dir):
+    assert [name for name, job in PLAIN.items() if not list(job(read_tables(awkward_dir)))] == []
