@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Any join that loses its condition fails.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that a result that leans on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,3 +76,25 @@ def test_stream_survives_batches_and_a_stop(
     assert_same_rows(result, PLAIN[job](data))
     check_side_outputs(spark, job, data, bank_dir)
     assert not spark.streams.active
+
+
+def test_a_running_stream_picks_up_later_deliveries(spark, awkward_dir, tmp_path, bank_dir):
+    data, papers = read_tables(awkward_dir), "exam_papers.parquet"
+    (tmp_path / papers).write_bytes(Path(awkward_dir, papers).read_bytes())
+    (tmp_path / "outbox").mkdir()
+    deliver_in_parts(tmp_path / "outbox", "exam_documents", data.exam_documents, False)
+    job, pace = JOBS["stream_load_documents"], Pace(every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), bank_dir, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                for delivery in (tmp_path / "outbox").iterdir():
+                    delivery.rename(tmp_path / delivery.name)
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), PLAIN["stream_load_documents"](data))
