@@ -10,6 +10,8 @@ from quizmill.functions.paths import file_name, parent_folder
 from quizmill.operators.documents import readable, with_path_keys
 from quizmill.operators.groups import combine, join_summary, last_per_group
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY
+from quizmill.sources.lookups import broadcast_if_small, never_broadcast
+from quizmill.sources.scratch import checkpoint
 
 # Key files: the original and its corrections.
 KEY_FILE_NAMES = ("result.csv", "result.cdv")
@@ -101,18 +103,19 @@ def read_answer_keys(files: DataFrame) -> DataFrame:
 
 def attach_answer_keys(questions: DataFrame, keys: DataFrame) -> DataFrame:
     """Add correct_answer by year, code and number; null without a key."""
-    return join_summary(questions, keys.select(*ANSWER_KEY, "correct_answer"), ANSWER_KEY, "left")
+    answers = never_broadcast(keys.select(*ANSWER_KEY, "correct_answer"))
+    return join_summary(questions, answers, ANSWER_KEY, "left")
 
 
 def conflicts(keys: DataFrame) -> DataFrame:
     """The questions whose valid key lines give different answers, and the answer that wins."""
-    disputed = (
+    disputed = checkpoint(
         keys.where("correct_answer IS NOT NULL")
         .groupBy(*ANSWER_KEY)
         .agg(F.expr("min(xxhash64(correct_answer)) < max(xxhash64(correct_answer)) AS differ"))
         .where("differ")
     )
-    lines = join_summary(keys, disputed, ANSWER_KEY, "left_semi")
+    lines = keys.join(broadcast_if_small(disputed, disputed.count()), ANSWER_KEY, "left_semi")
     per_file = lines.groupBy(*ANSWER_KEY, "path").agg(
         F.count("*").alias("lines"),
         F.collect_set("correct_answer").alias("answers"),

@@ -12,7 +12,7 @@ from quizmill.operators.groups import first_per_group, join_summary
 from quizmill.operators.integrity import assign_ids, to_question_rows
 from quizmill.operators.requests import with_paper
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
-from quizmill.sources.lookups import broadcast_if_small
+from quizmill.sources.lookups import broadcast_if_small, never_broadcast
 from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS
 
 
@@ -190,7 +190,7 @@ def revised_questions(revisions: DataFrame, last_id: Column | int) -> DataFrame:
 
 def key_corrections(questions: DataFrame, papers: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored questions that a one-character key changes, with their grades before and after."""
-    usable = keys.selectExpr(*ANSWER_KEY, "correct_answer AS new_answer")
+    usable = never_broadcast(keys.selectExpr(*ANSWER_KEY, "correct_answer AS new_answer"))
     return (
         join_summary(with_paper(questions, papers), usable, ANSWER_KEY)
         .where("length(new_answer) = 1 AND NOT new_answer <=> correct_answer")

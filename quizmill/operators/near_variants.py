@@ -10,10 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizmill.operators.groups import first_per_group, join_summary
+from quizmill.operators.groups import first_per_group
 from quizmill.operators.pairing import join_on_signature
 from quizmill.operators.variants import fingerprinted
-from quizmill.sources.scratch import checkpoint
+from quizmill.sources.lookups import broadcast_if_small
+from quizmill.sources.scratch import checkpoint, measured_checkpoint
 
 # Larger sets meet under single features, because their pairs would be too many.
 MAX_SIZE_FOR_PAIRS = 100
@@ -41,10 +42,10 @@ def _may_differ(share: Fraction) -> str:
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest features that some other set has too, after its ``lone`` ones."""
     occurrences = sets.selectExpr("id", "size(features) AS size", "explode(features) AS feature")
-    shared = occurrences.groupBy("feature").count().where("count > 1")
+    shared = checkpoint(occurrences.groupBy("feature").count().where("count > 1"))
     with_counts = "collect_list(struct(count, feature)) FILTER (WHERE count IS NOT NULL)"
     return (
-        join_summary(occurrences, shared, ["feature"], "left")
+        occurrences.join(broadcast_if_small(shared, shared.count()), "feature", "left")
         .groupBy("id", "size")
         .agg(F.expr(f"sort_array({with_counts}).feature AS ranked"))
         .selectExpr("*", "size - size(ranked) AS lone")
@@ -81,8 +82,9 @@ def similar_sets(
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     part, whole = least.numerator, least.denominator
-    sets = checkpoint(sets)
+    sets, seen = measured_checkpoint(sets, features=F.sum(F.size("features")))
     prefixes = checkpoint(_prefixes(sets, least))
+    whole_sets = broadcast_if_small(sets, seen["features"] or 0)
 
     # The smaller set of a pair decides which kind of signature they meet under. Tiny sets may be
     # similar with a single feature in common.
@@ -103,8 +105,8 @@ def similar_sets(
         .where(f"{most_common} * {part + whole}L >= (size_a + size_b) * {part}L")
         .select("id_a", "id_b")
         .distinct()
-        .join(sets.toDF("id_a", "a"), "id_a")
-        .join(sets.toDF("id_b", "b"), "id_b")
+        .join(whole_sets.toDF("id_a", "a"), "id_a")
+        .join(whole_sets.toDF("id_b", "b"), "id_b")
         .selectExpr("*", "size(array_intersect(a, b)) AS common", "size(a) + size(b) AS sizes")
         .where(f"common * {part + whole}L >= sizes * {part}L")
         .selectExpr(

@@ -44,7 +44,7 @@ def discover_topics(
         count=F.count("*"),
     )
     if seen["count"] < 2 or topics < 2:
-        assigned = texts.withColumn("topic", F.lit(0))
+        clustered = texts.withColumn("topic", F.lit(0))
     else:
         stages = [
             IDF(inputCol="counts", outputCol="weights", minDocFreq=int(seen["count"] * _MIN_SHARE)),
@@ -53,7 +53,7 @@ def discover_topics(
             KMeans(k=topics, seed=seed, maxIter=10, solver="row", predictionCol="topic"),
         ]
         clustered = Pipeline(stages=stages).fit(texts).transform(texts)
-        assigned = checkpoint(clustered.select("id", "question_content", "topic"))
+    assigned = checkpoint(clustered.select("id", "question_content", "topic"))
     described = (
         assigned.groupBy("topic")
         .agg(F.count("*").alias("topic_size"))

@@ -19,9 +19,18 @@ def stored_bytes(stored: DataFrame) -> int:
     return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join, for rows that are far larger than their files.
+
+    Spark sizes rows by the files behind them. A few megabytes of answer keys unpack into millions
+    of rows, which it would otherwise broadcast.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark slim rows for broadcast if their measured count allows it; else they are shuffled."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,8 +43,11 @@ def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
 def join_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which few rows cost a large table a scan but no shuffle."""
+    """An inner or left join in which few rows cost a large table a scan but no shuffle.
+
+    Only counted keys are broadcast, never either side as a whole.
+    """
     if stored_bytes(stored) > SMALL_TABLE_BYTES:
         rows = checkpoint(rows)
         stored = narrowed(stored, rows.select(*keys))
-    return rows.join(stored, list(keys), how)
+    return rows.join(never_broadcast(stored), list(keys), how)
