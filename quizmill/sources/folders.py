@@ -28,6 +28,11 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def create(self) -> "Folder":
+        """Create the folder and its parents if they are absent."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+        return self
+
     def absolute(self) -> str:
         """The folder's path with its scheme, independent of the working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()

@@ -80,6 +80,11 @@ def _list_files(
         folders = entries.where("is_folder").select("path").repartition(tasks, "path")
 
 
+def list_files(spark: SparkSession, root: str, names: str = ".*") -> DataFrame:
+    """The relative path and the length of each file under ``root`` whose name matches ``names``."""
+    return _list_files(spark, Folder(spark, root).uri(), names, FOLDERS_PER_TASK)[0].drop("micros")
+
+
 def read_binary(
     spark: SparkSession,
     root: str,
