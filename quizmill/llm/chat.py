@@ -129,6 +129,7 @@ def expand_conversations(
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(
             "conv_id",
+            F.size("entries").alias("total"),
             F.transform("entries", written).alias("written"),
             F.filter(F.sequence(F.lit(1), F.size("entries")), ends_example).alias("ends"),
             (F.element_at("entries", -1).role == template.target_role).alias("answered"),
@@ -153,19 +154,23 @@ def _prefixes(conversations: DataFrame) -> DataFrame:
     """
     size = EXAMPLES_PER_BATCH
     last_end = f"coalesce(get(ends, first_example + {size - 1}), size(written))"
-    batches = conversations.selectExpr(
-        "*", f"explode(sequence(0, size(ends), {size})) AS first_example"
-    ).selectExpr(
-        "conv_id",
-        "answered",
-        "first_example",
-        "size(written) AS total",
-        f"slice(ends, first_example + 1, {size}) AS ends",
-        f"slice(written, 1, {last_end}) AS written",
-    )
     tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = conversations.where(f"size(ends) <= {size}").withColumn("first_example", F.lit(0))
+    batches = (
+        conversations.where(f"size(ends) > {size}")
+        .selectExpr("*", f"explode(sequence(0, size(ends) - 1, {size})) AS first_example")
+        .selectExpr(
+            "conv_id",
+            "answered",
+            "total",
+            "first_example",
+            f"slice(ends, first_example + 1, {size}) AS ends",
+            f"slice(written, 1, {last_end}) AS written",
+        )
+        .repartition(tasks, "conv_id", "first_example")
+    )
     return (
-        batches.repartition(tasks, "conv_id", "first_example")
+        short.unionByName(batches)
         .selectExpr("*", "posexplode(ends) AS (place, n_turns)")
         .selectExpr(
             "conv_id",
