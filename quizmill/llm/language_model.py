@@ -7,7 +7,7 @@ size. The counts cover every word of the corpus and stay a table that is joined,
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ class Training:
 
     Training is one pass over all documents in ``phases``, each with four times the documents of all
     before it. In a phase every task learns from its own documents, and the weights are averaged.
-    Tasks get the counts of the ``frequent_words``; that spares joining most tokens.
+    Tasks get the counts of at most ``frequent_words``; that spares joining most tokens.
     """
 
     hidden: int = 16
@@ -74,11 +74,9 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     for shape, tokens, distinct in by_shape.collect():
         shape_mass[shape] = tokens + distinct
         n_tokens, n_distinct = n_tokens + tokens, n_distinct + distinct
-    ranked = counts.orderBy(F.col("key") != END_KEY, F.desc("count"), "key")
-    frequent = ranked.limit(settings.frequent_words).toArrow()
-    keys, frequencies = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     if not n_tokens:
-        keys, frequencies, shape_mass[END_KEY] = np.array([END_KEY]), np.array([0]), 1
+        shape_mass[END_KEY] = 1
+    keys, frequencies = _frequent_tokens(counts, settings.frequent_words)
     lexicon = Lexicon(keys, frequencies, shape_mass, settings.classes * settings.members)
 
     unigram = (lexicon.mass / lexicon.mass.sum()).reshape(settings.classes, settings.members)
@@ -104,6 +102,23 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _frequent_tokens(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of the end and of up to ``most`` words, by descending count.
+
+    Words are taken in whole levels of like counts, which spares sorting the vocabulary.
+    """
+    levelled = counts.withColumn("level", F.floor(4 * F.log2("count")))
+    levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in levels)
+    too_low = next((level for (level, _), total in zip(levels, totals) if total > most), -1)
+    chosen = levelled.where(f"level > {too_low} OR key = {END_KEY}").drop("level").toArrow()
+    keys, frequencies = chosen["key"].to_numpy(), chosen["count"].to_numpy()
+    words = np.flatnonzero(keys != END_KEY)
+    words = words[np.lexsort((keys[words], -frequencies[words]))]
+    n_ends = frequencies[keys == END_KEY].sum()
+    return np.append(END_KEY, keys[words]), np.append(n_ends, frequencies[words])
+
+
 def _learn(texts: DataFrame, lexicon: Lexicon, weights: Weights, settings: Training) -> Weights:
     """One phase: the mean of the tasks' weights, by their tokens (McDonald et al., NAACL 2010)."""
 
