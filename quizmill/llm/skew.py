@@ -1,5 +1,6 @@
 """Joins and numberings that stay spread over the cluster when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,9 +44,12 @@ def salted_join(
 def number_within(rows: DataFrame, name: str, key: str, identity: Sequence[str]) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in an order that ``identity`` fixes.
 
-    ``rows`` is read twice, and the key must not be null.
+    Keys are numbered in as many parts as the largest needs. ``rows`` should be stored, as it is
+    read three times, and the key must not be null.
     """
-    return sum_before(rows, name, F.lit(1), [key], bucket_of(identity, MAX_PARTS), identity)
+    largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 1
+    parts = min(math.ceil(largest / ROWS_PER_SALT), MAX_PARTS)
+    return sum_before(rows, name, F.lit(1), [key], bucket_of(identity, parts), identity)
 
 
 def deal_to_runs(rows: DataFrame, runs: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
