@@ -19,6 +19,11 @@ def stored_bytes(stored: DataFrame) -> int:
     return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_large(stored: DataFrame) -> bool:
+    """Whether a table is worth an extra job to keep it out of a shuffle."""
+    return stored_bytes(stored) > SMALL_TABLE_BYTES
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join a shuffle join, for rows that are far larger than their files.
 
@@ -40,6 +45,24 @@ def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of these stored keys. They are not shuffled if the keys are few."""
+    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have none of these stored keys. They are not shuffled if the keys are few."""
+    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_anti")
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows after a keyed update in which nulls overwrite too. Nothing is inserted."""
+    names = [name for name in changes.columns if name not in keys]
+    packed = never_broadcast(changes.select(*keys, F.struct(*names).alias("_change")))
+    values = {name: F.expr(f"if(_change IS NULL, {name}, _change.{name})") for name in names}
+    return rows.join(packed, list(keys), "left").withColumns(values).select(*rows.columns)
+
+
 def join_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,7 +70,7 @@ def join_stored(
 
     Only counted keys are broadcast, never either side as a whole.
     """
-    if stored_bytes(stored) > SMALL_TABLE_BYTES:
+    if is_large(stored):
         rows = checkpoint(rows)
         stored = narrowed(stored, rows.select(*keys))
     return rows.join(never_broadcast(stored), list(keys), how)

@@ -1,14 +1,13 @@
 """Parquet tables that can be appended to, updated and replaced without a half-written state.
 
 Every write goes to a new numbered subfolder and counts once Spark has marked it ``_SUCCESS``, so
-a stopped job leaves the table as it was. An update writes only the rows that change; readers
-drop the older rows with the same key. Files are never overwritten or removed. A table has one
-writer at a time.
+a stopped job leaves the table as it was. A small update writes only the rows that change, and
+readers drop the older rows with the same key; a large one writes a new snapshot. Files are never
+overwritten or removed. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -18,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import join_stored
-from quizmill.sources.scratch import small_frame
+from quizmill.sources.lookups import join_stored, with_changes
+from quizmill.sources.scratch import checkpoint, small_frame
 
 _DEFINITION = "_table.json"
 
 # Every read pays for the upserts since the last snapshot, so this many trigger a new one.
 MAX_UPSERTS = 64
 
+# An update of at least this share of the rows rewrites the table instead.
+REWRITE_SHARE = 0.05
+
 
 def table_names(folder: Folder) -> list[str]:
     """The tables directly under a folder."""
@@ -43,11 +45,6 @@ class _Commit(NamedTuple):
         return "commit=" + "-".join(self)
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = (at for at, commit in enumerate(commits) if commit.kind == "snapshot")
-    return commits[max(snapshots, default=0) :]
-
-
 class Table:
     """A table at ``path``. ``key`` names the columns by which rows are updated and deleted.
 
@@ -65,6 +62,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._layout = {"key": list(key), "partition_by": list(partition_by)}
+        self._last_number: int | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -85,6 +83,10 @@ class Table:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         return self._visible(self._current())
 
+    def deleted(self) -> DataFrame:
+        """The keys of the rows that have been removed."""
+        return self._current().where("_deleted").select(*self._definition["key"])
+
     def highest(self, *columns: str) -> DataFrame:
         """One row with each column's maximum, at least 0. Keys of deleted rows count too."""
         maxima = (f"greatest(max({column}), 0) AS {column}" for column in columns)
@@ -99,13 +101,20 @@ class Table:
         rows = self._conform(rows)
         if clear is not None:
             rows = rows.unionByName(self._tombstones(clear), allowMissingColumns=True)
+        if sum(commit.kind == "upsert" for commit in self._live()[0]) >= MAX_UPSERTS:
+            self.compact()
         return self._write("upsert", rows, tag)
 
-    def update(self, changes: DataFrame, tag: str = "") -> DataFrame:
+    def update(self, changes: DataFrame, tag: str = "") -> None:
         """Set the columns of ``changes``, nulls included, in the stored rows with the same key."""
-        key = self._definition["key"]
-        kept = self.read().drop(*(name for name in changes.columns if name not in key))
-        return self.upsert(join_stored(changes, kept, key), tag)
+        key, changes = self._definition["key"], checkpoint(changes)
+        if not (changed := changes.count()):
+            return
+        if changed >= REWRITE_SHARE * self._scan(*self._live()).count():
+            self._write("snapshot", with_changes(self._current().drop("commit"), changes, key), tag)
+        else:
+            kept = self.read().drop(*(name for name in changes.columns if name not in key))
+            self.upsert(join_stored(changes, kept, key), tag)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""
@@ -129,13 +138,15 @@ class Table:
 
     def _commits(self) -> list[_Commit]:
         names = (name.removeprefix("commit=") for name in self.folder.marked())
-        return [_Commit(*name.split("-", 3)) for name in names]
+        commits = [_Commit(*name.split("-", 3)) for name in names]
+        self._last_number = int(commits[-1].number) if commits else 0
+        return commits
 
     def _live(self) -> tuple[list[_Commit], str | None]:
         """The commits from the last snapshot on, and the base if no snapshot has replaced it."""
-        commits = _since_snapshot(self._commits())
-        replaced = commits and commits[0].kind == "snapshot"
-        return commits, None if replaced else self._definition["base"]
+        commits = self._commits()
+        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
+        return commits[max(snapshots, default=0) :], None if snapshots else self._definition["base"]
 
     def _scan(self, commits: list[_Commit], base: str | None = None) -> DataFrame:
         schema = StructType(list(self._schema)).add("_deleted", "boolean").add("commit", "string")
@@ -180,15 +191,12 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, tag: str = "") -> DataFrame:
         if kind == "upsert" and not self._definition["key"]:
             raise ValueError(f"the table at {self.folder.path} has no key to change rows by")
-        commits = self._commits()
-        commit = next((done for done in commits if tag and done.tag == tag), None)
+        # Only a table's first write, and one that may be a repeat, looks at the earlier ones.
+        earlier = self._commits() if tag or self._last_number is None else []
+        commit = next((done for done in earlier if tag and done.tag == tag), None)
         if commit is None:
-            earlier = Counter(done.kind for done in _since_snapshot(commits))
-            if kind == "upsert" and earlier["upsert"] >= MAX_UPSERTS:
-                self.compact()
-                commits = self._commits()
-            number = int(commits[-1].number) + 1 if commits else 1
-            commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
+            self._last_number += 1
+            commit = _Commit(f"{self._last_number:09d}", kind, uuid.uuid4().hex[:8], tag)
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
                 self.folder / commit.folder, partitionBy=self._definition["partition_by"] or None
             )
