@@ -13,9 +13,6 @@ from quizmill.sources.scratch import checkpoint, measured_checkpoint
 # Only words that stand between spaces describe a topic; fragments of formulas do not.
 _PLAIN_WORD = r"(?<!\S)\p{L}{2,}+(?!\S)"
 
-# Words in a smaller share of the questions are mostly scanning slips and get no weight.
-_MIN_SHARE = 0.002
-
 
 def _topic_terms(assigned: DataFrame, terms: int) -> DataFrame:
     """Each topic's words that most of its questions use and few others do."""
@@ -34,9 +31,12 @@ def _topic_terms(assigned: DataFrame, terms: int) -> DataFrame:
 
 
 def discover_topics(
-    questions: DataFrame, topics: int = 20, terms: int = 5, seed: int = 0
+    questions: DataFrame, topics: int = 20, terms: int = 5, seed: int = 0, min_questions: int = 0
 ) -> DataFrame:
-    """Every question with its topic, the topic's size and the words that are typical of it."""
+    """Every question with its topic, the topic's size and the words that are typical of it.
+
+    By default all words count. Those in fewer than ``min_questions`` questions get no weight.
+    """
     texts, seen = measured_checkpoint(
         HashingTF(inputCol="words", outputCol="counts", numFeatures=2**13, binary=True)
         .transform(questions.withColumn("words", words("question_content")))
@@ -47,7 +47,7 @@ def discover_topics(
         clustered = texts.withColumn("topic", F.lit(0))
     else:
         stages = [
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=int(seen["count"] * _MIN_SHARE)),
+            IDF(inputCol="counts", outputCol="weights", minDocFreq=min_questions),
             Normalizer(inputCol="weights", outputCol="features"),
             # The block solver fails if there are fewer different wordings than topics.
             KMeans(k=topics, seed=seed, maxIter=10, solver="row", predictionCol="topic"),

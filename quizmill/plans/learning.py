@@ -33,7 +33,15 @@ def predict_wrong_answers(
 
 
 def discover_topics(
-    spark: SparkSession, data_dir: str, bank_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str | None = None,
+    seed: int = 0,
+    min_questions: int = 0,
 ) -> DataFrame:
-    """Group questions into up to twenty topics by their wording alone."""
-    return topics.discover_topics(_questions(spark, data_dir, bank_dir), seed=seed)
+    """Group questions into up to twenty topics by their wording alone.
+
+    Words in fewer than ``min_questions`` questions, such as scanning slips, can be left out.
+    """
+    questions = _questions(spark, data_dir, bank_dir)
+    return topics.discover_topics(questions, seed=seed, min_questions=min_questions)
