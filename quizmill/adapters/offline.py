@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quizmill.operators.groups import top_per_group
 from quizmill.operators.inference import UNTHROTTLED, CallFailed, Client, Model, Request
 from quizmill.operators.replies import distinct_calls
+from quizmill.sources.lookups import narrowed
 from quizmill.vocabulary import ALGEBRA, GEOMETRY, LETTERS
 
 
@@ -25,7 +26,8 @@ class ReplayModel(Model):
     """Answers a question's nth attempt as its nth recorded call went.
 
     Use it to rehearse a run, or a change of policy, without paying again. The recordings reach
-    the tasks through a join, and only as many per question as can be asked for.
+    the tasks through a join. They are cut to as many per question as can be asked for before they
+    are shuffled by question, so one with very many calls burdens no task.
     """
 
     name = "replay"
@@ -37,16 +39,16 @@ class ReplayModel(Model):
     def __getstate__(self) -> dict:
         return {}
 
-    def prepare(self, requests: DataFrame, attempts: int) -> DataFrame:
+    def prepare(self, items: DataFrame, attempts: int) -> DataFrame:
         order = ["called_at", "call_id"]
         calls = self._calls.selectExpr("question_id AS id", *order, "response", "error")
-        wanted = distinct_calls(calls.join(requests.select("id"), "id", "left_semi"))
+        wanted = distinct_calls(narrowed(calls, items.select("id")))
         recordings = (
             top_per_group(wanted, ["id"], order, attempts)
             .groupBy("id")
             .agg(F.expr("sort_array(collect_list(struct(place, response, error))) AS context"))
         )
-        return requests.drop("context").join(recordings, "id", "left")
+        return items.drop("context").join(recordings, "id", "left")
 
     def connect(self) -> Client:
         return _replay

@@ -23,7 +23,7 @@ _OPTIONS = {
 
 # Parameters that are put together from several options.
 _GROUPS = {
-    "policy": (CallPolicy, {"workers": int, "pause_seconds": float, "wave_size": int}),
+    "policy": (CallPolicy, {"rate": float, "pause_seconds": float, "questions_per_task": int}),
     "pace": (Pace, {"files_per_batch": int, "every": str}),
 }
 

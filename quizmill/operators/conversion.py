@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import MapType
 
+from quizmill.functions import markup
+from quizmill.functions.binding import computed_once
 from quizmill.functions.paths import file_name, safe_stem
 from quizmill.functions.text import digest
 from quizmill.schemas import BINARY, STRING, schema_of
-from quizmill.vocabulary import MAX_UPLOAD_BYTES, UPLOAD_EXTENSIONS
+from quizmill.vocabulary import DEFAULT_YEAR, MAX_UPLOAD_BYTES, UPLOAD_EXTENSIONS
 
 CONVERTED = schema_of(
     path=STRING,
@@ -94,6 +96,24 @@ def convert_documents(
     )
 
 
+def file_documents(converted: DataFrame) -> DataFrame:
+    """The converted uploads that name a paper, as documents in that paper's folder.
+
+    Rows have path, text, upload_path, academic_year and code. A document is named after its whole
+    upload path in hexadecimal, so that names never collide and sort as the uploads do.
+    """
+    named = converted.where("status = 'converted'").select(
+        F.col("path").alias("upload_path"),
+        F.col("markdown").alias("text"),
+        computed_once(
+            academic_year=F.coalesce(markup.header_year("markdown"), F.lit(DEFAULT_YEAR)),
+            code=markup.header_code("markdown"),
+        ),
+    )
+    path = F.format_string("%s/%s/%s.md", "academic_year", "code", F.hex("upload_path"))
+    return named.where("code IS NOT NULL").withColumn("path", path)
+
+
 def name_collisions(files: DataFrame) -> DataFrame:
     """The output stems that several admitted files share, and whose output would survive."""
     return (

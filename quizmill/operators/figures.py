@@ -1,5 +1,8 @@
 """Resolve the image links of questions against the figure files of their paper."""
 
+import re
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from quizmill.functions.text import digest
 from quizmill.operators import documents as docs
 from quizmill.operators.groups import combine, join_summary
 from quizmill.schemas import FIGURE_KEY, PAPER_KEY
+from quizmill.sources.lookups import broadcast_if_small, never_broadcast
 from quizmill.sources.scratch import checkpoint
 
 # Every figure is announced to the model under this type, whatever its bytes are.
@@ -17,8 +21,15 @@ MIME_TYPE = "image/png"
 # The bytes that files of each format start with.
 SIGNATURES = {"png": "89504E470D0A1A0A", "jpeg": "FFD8FF"}
 
+# What a file's name may have before and after the target that refers to it.
+NAME_PREFIXES = ("", "images/")
+NAME_SUFFIXES = ("", ".png", ".jpg")
+
+_LATEX_TARGET = re.escape(LATEX_FIGURE) + r"(?:\[[^\]]*+\])?\{([^}]*+)\}"
+
 
-def _links(items: DataFrame) -> DataFrame:
+def figure_links(items: DataFrame) -> DataFrame:
+    """One row per question and link: id, academic_year, code, place and name."""
     links = F.posexplode(decode_image_refs(F.col("image_urls"))).alias("place", "name")
     return items.where("image_urls IS NOT NULL").select("id", *PAPER_KEY, links)
 
@@ -33,7 +44,7 @@ def resolve_links(items: DataFrame, figures: DataFrame, **facts: Column) -> Data
         *FIGURE_KEY, F.lit(True).alias("found"), *(fact.alias(name) for name, fact in facts.items())
     )
     return (
-        _links(items)
+        figure_links(items)
         .join(files, FIGURE_KEY, "left")
         .selectExpr("id", "place + 1 AS link_no", "name", "found IS TRUE AS found", *facts)
     )
@@ -51,17 +62,21 @@ def describe_links(items: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def attach_images(items: DataFrame, figures: DataFrame) -> DataFrame:
-    """Add ``images``, the found figures in link order, and the number of ``missing`` ones."""
+    """Add ``images``, the found figures in link order, and the number of ``missing`` ones.
+
+    Unless the links are very many they go to the figures, so that only linked bytes are shuffled.
+    """
+    links = figure_links(items)
     image = f"struct(place, name, '{MIME_TYPE}' AS mime_type, content AS data)"
     per_question = (
-        _links(items)
-        .join(figures.where("content IS NOT NULL"), FIGURE_KEY)
+        figures.where("content IS NOT NULL")
+        .join(broadcast_if_small(links, links.count()), FIGURE_KEY)
         .groupBy("id")
         .agg(F.expr(f"sort_array(collect_list({image})) AS images"))
     )
     linked = F.coalesce(F.array_size(decode_image_refs(F.col("image_urls"))), F.lit(0))
     return (
-        items.join(per_question, "id", "left")
+        items.join(never_broadcast(per_question), "id", "left")
         .withColumn("images", F.expr("coalesce(images, array())"))
         .withColumn("missing", linked - F.size("images"))
     )
@@ -81,6 +96,59 @@ def with_figure_state(items: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def _resolve_targets(targets: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per id, place and target, the ``name`` of the figure that it means, if there is one."""
+
+    def folded(name: str) -> Column:
+        return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+    spellings = [
+        F.concat(F.lit(prefix), folded("target"), F.lit(suffix))
+        for prefix in NAME_PREFIXES
+        for suffix in NAME_SUFFIXES
+    ]
+    names = figures.where("content IS NOT NULL").select(*FIGURE_KEY, folded("name").alias("spelt"))
+    return (
+        targets.withColumn("spelt", F.explode(F.array(*spellings)))
+        .join(never_broadcast(names), [*PAPER_KEY, "spelt"], "left")
+        .groupBy("id", "answered", "place", "is_link", "target")
+        .agg(F.expr("coalesce(min(name) FILTER (WHERE name = target), min(name)) AS name"))
+    )
+
+
+def repair_links(questions: DataFrame, figures: DataFrame) -> DataFrame:
+    """The questions whose links can be mended: id, the new ``links``, repairs and answered.
+
+    A link takes the name of the file that differs from it only in ASCII case, folder or extension.
+    Files that only a LaTeX command in the content names are appended.
+    """
+    links = F.coalesce(decode_image_refs(F.col("image_urls")), F.array())
+    named = F.coalesce(F.regexp_extract_all("question_content", F.lit(_LATEX_TARGET)), F.array())
+    targets = (
+        questions.withColumns({"links": links, "answered": F.isnotnull("ai_answer")})
+        .select("*", F.posexplode(F.concat("links", named)).alias("place", "target"))
+        .withColumn("is_link", F.expr("place < size(links)"))
+    )
+    entry = "struct(place, coalesce(name, target) AS name)"
+    return (
+        _resolve_targets(targets, figures)
+        .where("is_link OR name IS NOT NULL")
+        .groupBy("id", "answered")
+        .agg(
+            F.expr(f"sort_array(collect_list(if(is_link, {entry}, NULL))).name AS linked"),
+            F.expr(f"sort_array(collect_list(if(is_link, NULL, {entry}))).name AS named"),
+            F.expr("count_if(is_link AND name != target) AS renamed"),
+        )
+        .selectExpr(
+            "id",
+            "concat(linked, array_except(named, linked)) AS links",
+            "int(renamed + size(array_except(named, linked))) AS repairs",
+            "answered",
+        )
+        .where("repairs > 0")
+    )
+
+
 def audit(figures: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
     """Every figure with its real format, its identical copies and the links that point to it."""
     formats = " ".join(

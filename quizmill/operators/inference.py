@@ -48,24 +48,35 @@ class CallFailed(Exception):
 class CallPolicy:
     """How fast a model is asked.
 
-    ``workers`` tasks each pause between questions, so at most ``workers / pause_seconds``
-    questions start per second. Replies are stored after about every ``wave_size`` questions, which
-    bounds the paid calls that a stop or a lost executor repeats. None lifts either limit.
+    At most ``rate`` questions start per second over the whole cluster. Each task pauses for
+    ``pause_seconds`` after a question, and as many tasks run as the rate then allows. Replies are
+    stored in waves of about ``questions_per_task`` for every task, which bounds the paid calls that
+    a stop or a lost executor repeats. Without a rate there is one wave in any number of tasks.
     """
 
-    workers: int | None = 1
+    rate: float | None = 5.0
     pause_seconds: float = PAUSE_SECONDS
     max_attempts: int = MAX_ATTEMPTS
-    wave_size: int | None = 100
+    questions_per_task: int = 100
     sleep: Callable[[float], None] = time.sleep
 
+    @property
+    def tasks(self) -> int | None:
+        """How many tasks may ask at the same time."""
+        return self.rate and max(1, int(self.rate * self.pause_seconds))
+
+    @property
+    def pause(self) -> float:
+        """A task's wait after each question. It is longer if even one task would be too fast."""
+        return max(self.pause_seconds, 1 / self.rate) if self.rate else self.pause_seconds
+
 
 def _skip_wait(seconds: float) -> None:
     """Stands in for sleeping where calls cost nothing."""
 
 
 # For models that run on the executors themselves: any number of tasks, one wave and no waiting.
-UNTHROTTLED = CallPolicy(workers=None, wave_size=None, sleep=_skip_wait)
+UNTHROTTLED = CallPolicy(rate=None, sleep=_skip_wait)
 
 
 class Model(ABC):
@@ -81,9 +92,9 @@ class Model(ABC):
     def connect(self) -> Client:
         """Open a client. This runs once per task, on a pickled copy of the model."""
 
-    def prepare(self, requests: DataFrame, attempts: int) -> DataFrame:
-        """Optionally add a ``context`` column that serves each request's first ``attempts``."""
-        return requests
+    def prepare(self, items: DataFrame, attempts: int) -> DataFrame:
+        """Optionally add a ``context`` column that serves each question's first ``attempts``."""
+        return items
 
 
 def _storable(text: Any) -> bytes | None:
@@ -135,7 +146,7 @@ def infer(
     Every action on the result asks again, so store it once and work from the stored copy. Call
     ids lie above ``last_call_id``; tasks interleave theirs, so none is used twice.
     """
-    stride, layout = policy.workers or _MAX_TASKS, to_arrow_schema(MODEL_CALLS)
+    stride, layout = policy.tasks or _MAX_TASKS, to_arrow_schema(MODEL_CALLS)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, call_id = None, last_call_id + 1 + TaskContext.get().partitionId()
@@ -146,12 +157,10 @@ def infer(
                 for call in _ask(client, row, policy):
                     calls.append(call | {"call_id": call_id, "run_id": run_id, "model": model.name})
                     call_id += stride
-                policy.sleep(policy.pause_seconds)
+                policy.sleep(policy.pause)
             yield pa.RecordBatch.from_pylist(calls, layout)
 
-    if policy.workers:
+    if policy.tasks:
         # Partitioning by id itself could be merged with an earlier join's and lose the count.
-        shared_out = requests.repartition(policy.workers, F.xxhash64("id"))
-    else:
-        shared_out = requests.hint("rebalance", "id")
-    return shared_out.mapInArrow(ask_all, MODEL_CALLS)
+        requests = requests.repartition(policy.tasks, F.xxhash64("id"))
+    return requests.mapInArrow(ask_all, MODEL_CALLS)

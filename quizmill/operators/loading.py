@@ -12,8 +12,11 @@ from quizmill.operators.groups import first_per_group, join_summary
 from quizmill.operators.integrity import assign_ids, to_question_rows
 from quizmill.operators.requests import with_paper
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
-from quizmill.sources.lookups import broadcast_if_small, never_broadcast
-from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS
+from quizmill.sources.lookups import broadcast_if_small, is_large, narrowed, never_broadcast
+from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS, LETTERS
+
+_NO_KEY = "\n"
+_ANSWERS_PER_SLIM_ROW = 64
 
 
 def named_papers(documents: DataFrame) -> DataFrame:
@@ -37,9 +40,10 @@ def _stem_too_long(block: Column) -> Column:
 def screen_documents(
     documents: DataFrame, keys: DataFrame, papers: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """One slim row per document: its paper, its numbers with their ``answers``, its ``reasons``.
+    """One slim row per document: its paper, ``numbers``, ``answers`` and ``reasons``.
 
     Only markers are read here. Stems and options are parsed later, for the documents that load.
+    The answers are one character per question, in order, with a line feed where there is no key.
     """
     long_stem = F.exists(markup.question_blocks("text"), _stem_too_long)
     outlines = documents.select(
@@ -50,9 +54,12 @@ def screen_documents(
     )
     slots = (
         docs.resolve_papers(outlines, papers, "left")
-        .selectExpr("*", "explode_outer(markers) AS digits")
+        .selectExpr("*", "posexplode_outer(markers) AS (place, digits)")
         .withColumn("question_number", F.expr("try_cast(digits AS int)"))
     )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "correct_answer")))
+    if is_large(stored):
+        stored = narrowed(stored, docs.resolve_papers(documents, papers).select("paper_id"))
     taken = stored.selectExpr(*QUESTION_KEY, "true AS taken").dropna().distinct()
     per_document = (
         join_summary(attach_answer_keys(slots, keys), taken, QUESTION_KEY, "left")
@@ -62,21 +69,19 @@ def screen_documents(
             F.count("question_number").alias("numbered"),
             F.bool_or("taken").alias("taken"),
             F.bool_or(rules.answer_too_long("correct_answer")).alias("long_answer"),
-            F.expr(
-                """map_from_entries(collect_set(struct(question_number, correct_answer))
-                    FILTER (WHERE question_number IS NOT NULL)) AS answers"""
-            ),
+            F.collect_set("question_number").alias("numbers"),
+            F.array_join(in_order.correct_answer, "", _NO_KEY).alias("answers"),
         )
     )
     reasons = rules.broken_rules(
         bad_number=F.expr("numbered < blocks"),
-        repeated_number=F.expr("size(answers) < numbered"),
+        repeated_number=F.expr("size(numbers) < numbered"),
         number_taken=F.col("taken"),
         long_content=F.col("long_stem"),
         long_answer=F.col("long_answer"),
     )
     return per_document.select(
-        "path", "paper_id", "readable", "blocks", "answers", reasons.alias("reasons")
+        "path", "paper_id", "readable", "blocks", "numbers", "answers", reasons.alias("reasons")
     )
 
 
@@ -86,7 +91,7 @@ def load_outcomes(screened: DataFrame) -> DataFrame:
     ``screened`` is read several times and should be checkpointed.
     """
     claims = screened.where("paper_id IS NOT NULL AND blocks > 0 AND reasons IS NULL")
-    granted = granted_claims(claims.selectExpr("paper_id", "path", "map_keys(answers) AS numbers"))
+    granted = granted_claims(claims.select("paper_id", "path", "numbers"))
     status = """CASE WHEN paper_id IS NULL THEN 'unregistered' WHEN NOT readable THEN 'unreadable'
         WHEN blocks = 0 THEN 'no_questions' WHEN granted THEN 'loaded' ELSE 'rejected' END"""
     return (
@@ -99,6 +104,7 @@ def load_outcomes(screened: DataFrame) -> DataFrame:
             "blocks",
             "if(granted, blocks, 0) AS loaded",
             "if(status = 'rejected', coalesce(reasons, 'number_taken'), NULL) AS reasons",
+            "numbers",
             "answers",
         )
     )
@@ -130,19 +136,32 @@ def load_report(outcomes: DataFrame) -> DataFrame:
 def new_questions(documents: DataFrame, outcomes: DataFrame, last_id: Column | int) -> DataFrame:
     """The question rows of the documents that load. Each document gets one range of ids."""
     loading = outcomes.where("status = 'loaded'").select("path", "paper_id", "blocks", "answers")
-    answers = loading.agg(F.sum("blocks")).collect()[0][0] or 0
-    ranges = broadcast_if_small(assign_ids(loading, last_id, ["path"], F.col("blocks")), answers)
+    weight = loading.agg(F.sum(F.ceil(F.col("blocks") / _ANSWERS_PER_SLIM_ROW))).first()[0] or 0
+    ranges = broadcast_if_small(assign_ids(loading, last_id, ["path"], F.col("blocks")), weight)
     blocks = docs.segment_questions(documents.select("path", "text").join(ranges, "path"))
     keyed = blocks.selectExpr(
         "id + block_no - 1 AS id",
         *QUESTION_KEY,
-        "answers[question_number] AS correct_answer",
+        f"nullif(substr(answers, block_no, 1), '{_NO_KEY}') AS correct_answer",
         "block",
     )
     encoded = {"options": encode_json(F.col("options")), "image_urls": encode_json(F.col("images"))}
     return to_question_rows(docs.parse_blocks(keyed).withColumns(encoded))
 
 
+def spell_out(questions: DataFrame) -> DataFrame:
+    """Stored questions for reading: a column per option, and image links on lines of their own."""
+    return questions.withColumn("options", F.from_json("options", "map<string,string>")).selectExpr(
+        *QUESTION_KEY,
+        "id",
+        "question_content",
+        *(f"options['{label}'] AS option_{label.lower()}" for label in LETTERS),
+        r"array_join(from_json(image_urls, 'array<string>'), '\n') AS image_urls",
+        "correct_answer",
+        "category",
+    )
+
+
 def compare_revisions(documents: DataFrame, papers: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest delivered version of each question, with ``action`` insert, update or keep."""
     blocks = docs.segment_questions(docs.resolve_papers(documents, papers))

@@ -12,7 +12,6 @@ from quizmill.functions import rules
 from quizmill.functions.binding import computed_once
 from quizmill.functions.json_text import member, object_members
 from quizmill.operators.groups import first_per_group
-from quizmill.operators.requests import pending
 from quizmill.vocabulary import ALGEBRA, MODEL_COLUMNS, REPLY_COLUMNS, REPLY_KEYS
 
 IS_ANSWERED = "status = 'answered'"
@@ -132,17 +131,6 @@ def to_enrichments(routed: DataFrame) -> DataFrame:
     return first_per_group(usable, ["id"], order).select("id", "call_id", *MODEL_COLUMNS)
 
 
-def enriched_rows(questions: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """The questions that have an enrichment, with its five model columns, nulls included."""
-    return questions.drop(*MODEL_COLUMNS).join(enrichments, "id")
-
-
-def apply_enrichments(questions: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """All questions after a keyed update of the pending ones. Nothing is inserted."""
-    changed = enriched_rows(pending(questions), enrichments).select(*questions.columns)
-    return questions.join(changed, "id", "left_anti").unionByName(changed)
-
-
 def repair_explanations(questions: DataFrame) -> DataFrame:
     """The explanations whose LaTeX was decoded into control characters, mended."""
     counted = computed_once(repairs=reply_text.latex_damage_count("answer_explanation"))

@@ -33,10 +33,9 @@ def next_batch(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 
 def build_requests(items: DataFrame, figures: DataFrame, template: str = TEMPLATE) -> DataFrame:
-    """One request per work item: id, prompt, options, images and the count of missing figures."""
+    """Add to each work item its prompt, its images and the count of ``missing`` figures."""
     prompt = build_prompt(
         F.col("question_content"), F.col("options"), F.expr("size(images) > 0"), template
     )
-    return attach_images(items, figures).select(
-        "id", prompt.alias("prompt"), "options", "images", "missing"
-    )
+    requests = attach_images(items, figures).withColumn("prompt", prompt)
+    return requests.drop("question_number", "question_content", "image_urls", *PAPER_KEY)

@@ -19,24 +19,25 @@ _ORDER = ["logged_at", "call_id"]
 _STREAK = ["question_id", "opened_by"]
 
 
+def out_of_order(calls: DataFrame, state: DataFrame) -> DataFrame:
+    """The questions that have a call at or before the last one that their state has seen."""
+    earliest = calls.groupBy("question_id").agg(F.min(F.struct(*_ORDER)).alias("earliest"))
+    behind = earliest.join(state, "question_id").where("earliest <= struct(seen_at, seen_call_id)")
+    return behind.select("question_id")
+
+
 def advance_streaks(
     calls: DataFrame, state: DataFrame, length: int
 ) -> tuple[DataFrame, DataFrame]:
     """The alerts that the next calls of the log raise, and the state rows that they change.
 
-    ``calls`` are distinct, have a status and should be checkpointed. An answered call opens a new,
-    empty streak. Calls at or before a question's last one are repeats. A question with very many
-    calls is ordered minute by minute, and only a streak's first ``length`` failures are gathered.
+    ``calls`` are distinct and stored, have a status, and come after all that the state has seen. An
+    answered call opens a new, empty streak. A question with very many calls is ordered minute by
+    minute, and only a streak's first ``length`` failures are gathered.
     """
-    seen = state.select("question_id", F.struct("seen_at", "seen_call_id").alias("seen"))
-    fresh = (
-        calls.join(seen, "question_id", "left")
-        .where("seen IS NULL OR struct(logged_at, call_id) > seen")
-        .drop("seen")
-    )
     answer = F.expr(f"if({IS_ANSWERED}, struct(logged_at, call_id), NULL)")
     minute = times.period_no("logged_at", times.MINUTE)
-    placed = max_before(fresh, "opened_by", answer, ["question_id"], minute, _ORDER)
+    placed = max_before(calls, "opened_by", answer, ["question_id"], minute, _ORDER)
     placed = placed.withColumn("opened_by", F.coalesce(answer, "opened_by"))
     failure = f"if({IS_ANSWERED}, NULL, struct(logged_at AS alerted_at, call_id, status))"
     streaks = checkpoint(
@@ -60,7 +61,7 @@ def advance_streaks(
     lengths = streaks.selectExpr(
         *_STREAK, "first_call_id", f"least(carried + size(failed), {length}) AS failures"
     )
-    ends = fresh.groupBy("question_id").agg(F.max(F.struct(*_ORDER)).alias("last"))
+    ends = calls.groupBy("question_id").agg(F.max(F.struct(*_ORDER)).alias("last"))
     changed = (
         last_per_group(lengths, ["question_id"], ["opened_by"])
         .join(ends, "question_id")

@@ -7,7 +7,7 @@ from quizmill.sources.workspace import Workspace
 
 
 def _votes(work: Workspace) -> DataFrame:
-    return votes.cast_votes(work.read("model_calls", for_parsing=True))
+    return votes.cast_votes(work.current_calls())
 
 
 def model_scoreboard(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:

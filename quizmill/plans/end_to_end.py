@@ -1,14 +1,24 @@
-"""The job that runs every stage, from delivered documents to a score per paper."""
+"""Jobs that chain several stages. The same call continues any of them after a stop."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quizmill.adapters.converters import text_layer_converter
+from quizmill.operators import conversion, loading
 from quizmill.operators.grading import paper_scores
+from quizmill.operators.groups import first_per_group
 from quizmill.operators.inference import CallPolicy, Model
+from quizmill.operators.requests import with_paper
+from quizmill.plans import ingestion
 from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
-from quizmill.plans.ingestion import append_documents, register_papers
+from quizmill.schemas import FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
 from quizmill.sources.workspace import Workspace
 
+_GRADE = "if(ai_answer IS NULL, NULL, ai_answer <=> correct_answer)"
+
 
 def documents_to_scores(
     spark: SparkSession,
@@ -16,20 +26,121 @@ def documents_to_scores(
     bank_dir: str | None = None,
     model: Model | None = None,
     policy: CallPolicy | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Register papers, load questions and keys, have a model answer, and score each paper.
 
     A new bank starts empty. Every stage skips what the bank already holds, so the same call
-    continues a stopped run or takes in a new delivery. A trial run without a model guesses the
-    longest option.
+    continues a stopped run or takes in a new delivery. Questions that the model has failed on are
+    asked again only with ``retry_failed``. A trial run without a model guesses the longest option.
     """
     work = Workspace(spark, data_dir, bank_dir, adopt=())
     model = model or guess_for_trial(work)
     delivered = work.read("exam_documents", for_parsing=True)
-    register_papers(work, delivered)
-    append_documents(work, delivered)
-    Enrichment(work, model, policy).run()
+    ingestion.register_papers(work, delivered)
+    ingestion.append_documents(work, delivered)
+    Enrichment(work, model, policy).run(retry_failed)
     questions = work.questions.read()
     publish_evaluation(work, questions)
     scores = paper_scores(questions, work.papers.read())
     return scores.drop("paper_id").withColumnRenamed("stored", "loaded")
+
+
+def refresh_bank(
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str | None = None,
+    model: Model | None = None,
+    policy: CallPolicy | None = None,
+) -> DataFrame:
+    """Take in revised questions and keys, answer what is then pending, and grade the bank again.
+
+    Logged replies are reused only for questions whose wording stands. The result has every question
+    of a registered paper: what the delivery did to it, where its answer comes from, and its grade
+    before and after. A trial run without a model guesses the longest option.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    model = model or guess_for_trial(work)
+    before = work.questions.read().selectExpr("id", "id AS stored_id", f"{_GRADE} AS was_correct")
+    revisions = ingestion.revise_questions(work, work.read("exam_documents", for_parsing=True))
+    ingestion.correct_keys(work)
+    outcomes = Enrichment(work, model, policy, use_input_log=True).resume()
+    questions = work.questions.read()
+    publish_evaluation(work, questions)
+    return (
+        with_paper(questions, work.papers.read())
+        .join(before, "id", "left")
+        .join(revisions.selectExpr("stored_id AS id", "action"), "id", "left")
+        .join(outcomes.select("id", "outcome"), "id", "left")
+        .selectExpr(
+            *QUESTION_KEY,
+            "stored_id",
+            "coalesce(action, if(stored_id IS NULL, 'insert', 'untouched')) AS action",
+            "coalesce(outcome, 'kept') AS outcome",
+            "question_content",
+            "correct_answer",
+            "ai_answer",
+            "was_correct",
+            f"{_GRADE} AS is_correct",
+        )
+    )
+
+
+def _store_figures(work: Workspace, converted: DataFrame, filed: DataFrame) -> None:
+    """Add the figures whose name is still free in their paper; loaded documents choose first."""
+    table = work.table("figures", FIGURE_KEY).create(FIGURES)
+    files = converted.selectExpr("path AS upload_path", "explode(figures) AS (name, content)")
+    offers = (
+        files.join(filed, "upload_path")
+        .join(work.table("document_loads").read(), "path")
+        .selectExpr(*FIGURE_KEY, "upload_path", "status != 'loaded' AS refused")
+        .join(table.read(), FIGURE_KEY, "left_anti")
+    )
+    chosen = first_per_group(offers, FIGURE_KEY, ["refused", "upload_path"])
+    table.append(files.join(chosen, ["upload_path", "name"]))
+
+
+def uploads_to_questions(
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str | None = None,
+    converter: Callable[[], conversion.Converter] = text_layer_converter,
+) -> DataFrame:
+    """Convert uploads, register the papers that they name, and load their questions and figures.
+
+    The documents are kept in the bank's folder ``uploads``, which every loading job accepts as its
+    input folder. Uploads that fail or name no paper are listed in ``unfiled_uploads``. The result
+    has a row per new question, and one for each upload that gave none.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    uploads = work.read("source_files")
+    converted = conversion.convert_documents(uploads, converter)
+    converted = work.table("converted", ["path"]).upsert(converted)
+    times = uploads.selectExpr("path AS upload_path", "modified_at")
+    documents = conversion.file_documents(converted).join(times, "upload_path")
+    filed = work.table("uploads/exam_documents", ["upload_path"]).upsert(documents)
+    unfiled = work.table("unfiled_uploads").replace(
+        converted.join(filed.selectExpr("upload_path AS path"), "path", "left_anti").selectExpr(
+            "path", "if(status = 'converted', 'no_paper', status) AS status", "error"
+        )
+    )
+
+    papers = ingestion.register_papers(work, filed.select("path", "text"))
+    added, outcomes = ingestion.append_documents(work, filed.select("path", "text"))
+    _store_figures(work, converted, filed)
+
+    questions = loading.spell_out(added).drop("id", "category")
+    return (
+        filed.join(outcomes, "path")
+        .join(papers, PAPER_KEY)
+        .withColumn("question_number", F.expr("explode_outer(if(loaded > 0, numbers, NULL))"))
+        .join(questions, QUESTION_KEY, "left")
+        .selectExpr(
+            "upload_path AS path",
+            "status",
+            *PAPER_KEY,
+            "is_new AS new_paper",
+            *questions.drop("paper_id").columns,
+        )
+        .unionByName(unfiled.drop("error"), allowMissingColumns=True)
+    )

@@ -12,12 +12,12 @@ from quizmill.operators.inference import CallPolicy, Model
 from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial, replay_for_trial
 from quizmill.schemas import INT, LONG, schema_of
 from quizmill.sources.scratch import measured_checkpoint, small_frame
-from quizmill.sources.workspace import BANK_TABLES, Workspace
+from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import REPLY_COLUMNS
 
 _PASSES = schema_of(pass_no=INT, asked=LONG, attempts=LONG, answered=LONG, still_pending=LONG)
 
-# A model prepares its requests for this many passes at a time.
+# A model prepares its work items for this many passes at a time.
 _PASSES_PREPARED = 16
 
 
@@ -35,7 +35,8 @@ def next_pending_batch(
 def attach_figures(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Resolve the image links of pending questions to figure files, showing which are missing."""
     work = Workspace(spark, data_dir, bank_dir)
-    return figures.describe_links(_work_items(work), work.read("figures"))
+    items = _work_items(work)
+    return figures.describe_links(items, work.figures(figures.figure_links(items)))
 
 
 def build_model_requests(
@@ -43,7 +44,8 @@ def build_model_requests(
 ) -> DataFrame:
     """Show the request that each pending question would be sent with: its prompt and figures."""
     work = Workspace(spark, data_dir, bank_dir)
-    return requests.build_requests(_work_items(work), work.read("figures")).selectExpr(
+    items = _work_items(work)
+    return requests.build_requests(items, work.figures(figures.figure_links(items))).selectExpr(
         "id",
         "size(images) AS attached",
         "missing",
@@ -95,28 +97,15 @@ def resume_enrichment(
 ) -> DataFrame:
     """Merge the replies that stopped runs left in the call log, then ask only for the rest.
 
-    A new bank takes over the input folder's ``model_calls`` as its log. A trial run without a model
-    guesses. Each question that was pending comes back as 'recovered', 'asked' or 'failed'.
+    Replies are looked for in the input folder's ``model_calls`` and in the bank's own. A trial run
+    without a model guesses. Each pending question comes back as 'recovered', 'asked' or 'failed'.
     """
-    work = Workspace(spark, data_dir, bank_dir, adopt=[*BANK_TABLES, "model_calls"])
-    enrichment = Enrichment(work, model or guess_for_trial(work), policy)
-    waiting = enrichment.items().select("id")
-    asked = enrichment.run().select("id", "attempt")
-    return (
-        waiting.join(work.questions.read(), "id")
-        .join(asked, "id", "left")
-        .selectExpr(
-            "id",
-            """CASE WHEN attempt IS NULL THEN 'recovered' WHEN ai_answer IS NULL THEN 'failed'
-                ELSE 'asked' END AS outcome""",
-            "ai_answer",
-            "coalesce(attempt, 0) AS new_calls",
-        )
-    )
+    work = Workspace(spark, data_dir, bank_dir)
+    return Enrichment(work, model or guess_for_trial(work), policy, use_input_log=True).resume()
 
 
 def _still_waiting(waiting: DataFrame, ended: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The requests that a pass ``left`` unanswered, and the ``attempts`` that it made."""
+    """The work items that a pass ``left`` unanswered, and the ``attempts`` that it made."""
     unanswered = ~F.expr(replies.IS_ANSWERED)
     joined, seen = measured_checkpoint(
         waiting.join(ended, "id"), attempts=F.sum("attempt"), left=F.count_if(unanswered)
@@ -134,13 +123,13 @@ def drain_backlog(
 ) -> DataFrame:
     """Repeat enrichment passes until nothing is pending or a pass answers nothing.
 
-    Requests are built once and shrink from pass to pass; the bank is updated once, at the end.
+    The work items shrink from pass to pass, without figures; the bank is updated at the end.
     Questions that stay pending are listed in ``left_pending``. The result has one row per pass.
     """
     work = Workspace(spark, data_dir, bank_dir)
     enrichment = Enrichment(work, model or replay_for_trial(work), policy)
     enrichment.recover()
-    waiting = enrichment.requests().withColumn("earlier_attempts", F.lit(0))
+    waiting = enrichment.items().withColumn("earlier_attempts", F.lit(0))
     passes, endings = [], []
     for pass_no in count(1):
         if pass_no % _PASSES_PREPARED == 1:

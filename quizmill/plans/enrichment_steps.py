@@ -1,5 +1,6 @@
 """The restartable steps that all jobs which ask a model are made of."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
 from quizmill.functions.retry import will_retry
 from quizmill.operators import replies, requests
+from quizmill.operators.figures import figure_links
 from quizmill.operators.groups import bucket_of
 from quizmill.operators.inference import CallPolicy, Model, infer
-from quizmill.sources.lookups import narrowed
-from quizmill.sources.scratch import fresh_folder, measured_checkpoint
+from quizmill.sources.lookups import narrowed, without
+from quizmill.sources.scratch import checkpoint, fresh_folder
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import MODEL_COLUMNS
 
+# A bank numbers its own calls and runs from here on, apart from those of any log it is given.
+OWN_IDS_START = 2**62
+
 
 def reply_table(work: Workspace) -> Table:
     """Where routed calls are filed, in the folders ``outcome=update`` and ``outcome=failure``."""
@@ -43,70 +48,107 @@ class Enrichment:
     """The steps of an enrichment: ask, store the raw replies, file them by outcome, merge.
 
     Each step reads only what the one before has stored. Wherever a run stops, the next one finds
-    the replies that were paid for and asks only for the rest.
+    the replies that were paid for and asks only for the rest. It looks in the bank's own log and,
+    with ``use_input_log``, in that of the input folder.
     """
 
-    def __init__(self, work: Workspace, model: Model, policy: CallPolicy | None = None):
+    def __init__(
+        self,
+        work: Workspace,
+        model: Model,
+        policy: CallPolicy | None = None,
+        use_input_log: bool = False,
+    ):
         self.work, self.model, self.policy = work, model, policy or model.policy
         self._resumes = not work.calls.is_new()
+        self._uses_input_log = use_input_log and work.data.has("model_calls.parquet")
         marks = work.calls.highest("call_id", "run_id").first() if self._resumes else (0, 0)
-        self._last_call_id, self._last_run_id = marks
+        self._last_call_id, self._last_run_id = (max(mark, OWN_IDS_START) for mark in marks)
         self._last_wave: DataFrame | None = None
 
     def items(self) -> DataFrame:
         """The questions that need an answer now."""
         return requests.work_items(self.work.questions.read(), self.work.papers.read())
 
-    def requests(self) -> DataFrame:
-        """Their prompts and figures."""
-        return requests.build_requests(self.items(), self.work.read("figures"))
-
     def recover(self) -> None:
-        """Merge the replies to pending questions that earlier runs left in the log.
+        """Merge the logged replies to the present wording of pending questions.
 
         While few questions are pending, only their calls are parsed. Otherwise the log is reduced
-        to one reply per question first, so that raw replies are never shuffled.
+        to one reply per question first, so that raw replies are not shuffled by question.
         """
         if self._resumes:
+            filed, unfiled = reply_table(self.work), self.work.calls.read()
+            self._file(without(unfiled, filed.read()[["call_id"]]) if filed.exists() else unfiled)
+        if self._resumes or self._uses_input_log:
             waiting = self.items().select("id")
-            calls = narrowed(self.work.calls.read(), waiting.toDF("question_id"))
+            logged = self.work.current_calls() if self._uses_input_log else self._own_calls()
+            calls = narrowed(logged, waiting.toDF("question_id"))
             self.merge(replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id"))
 
     def ask(self, prepared: DataFrame) -> DataFrame:
-        """Ask about each request once, with retries; return each one's last attempt as filed."""
+        """Ask about each work item once, with retries; return each one's last attempt as filed.
+
+        Figures are joined only now, so that no earlier step has to carry their bytes.
+        """
         self._last_run_id += 1
-        if self.policy.wave_size is None:
-            calls = self._store_wave(prepared)
+        built = requests.build_requests(prepared, self.work.figures(figure_links(prepared)))
+        wave_size = self.policy.tasks and self.policy.tasks * self.policy.questions_per_task
+        waves = math.ceil(prepared.count() / wave_size) if wave_size else 1
+        if waves <= 1:
+            calls = self._store_wave(built)
         else:
-            for wave in self._waves(prepared):
+            for wave in self._waves(built, waves):
                 self._store_wave(wave)
             calls = self.work.calls.read().where(f"run_id = {self._last_run_id}")
-        filed = reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
         ended = ~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts)
-        return filed.where(ended).withColumn("id", F.col("question_id"))
+        return self._file(calls).where(ended).withColumn("id", F.col("question_id"))
 
     def merge(self, chosen: DataFrame) -> None:
         """Write one usable reply per question ``id`` into the bank."""
         self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
 
-    def run(self) -> DataFrame:
-        """Recover, ask about all that is still pending, merge, and return the last attempts."""
+    def run(self, retry_failed: bool = True) -> DataFrame:
+        """Recover, ask about all that is still pending, merge, and return the last attempts.
+
+        Without ``retry_failed``, a question is not asked again until its wording is revised.
+        """
         self.recover()
-        ended = self.ask(self.model.prepare(self.requests(), self.policy.max_attempts))
+        items = self.items()
+        if self._resumes and not retry_failed:
+            asked = self._own_calls().selectExpr("question_id AS id").distinct()
+            items = items.join(asked, "id", "left_anti")
+        ended = self.ask(self.model.prepare(checkpoint(items), self.policy.max_attempts))
         self.merge(ended.where(replies.IS_USABLE))
         return ended
 
-    def _waves(self, prepared: DataFrame) -> Iterator[DataFrame]:
-        spark = self.work.spark
-        staged, seen = measured_checkpoint(prepared, count=F.count("*"))
-        waves, folder = -(-seen["count"] // self.policy.wave_size), fresh_folder(spark, "requests")
-        if waves <= 1:
-            yield staged
-            return
-        numbered = staged.withColumn("wave", bucket_of(["id"], waves))
+    def resume(self) -> DataFrame:
+        """Run, and say of each pending question whether it was recovered, asked or failed."""
+        waiting = self.items().select("id")
+        asked = self.run().select("id", "attempt")
+        return (
+            waiting.join(self.work.questions.read(), "id")
+            .join(asked, "id", "left")
+            .selectExpr(
+                "id",
+                """CASE WHEN attempt IS NULL THEN 'recovered' WHEN ai_answer IS NULL THEN 'failed'
+                    ELSE 'asked' END AS outcome""",
+                "ai_answer",
+                "coalesce(attempt, 0) AS new_calls",
+            )
+        )
+
+    def _own_calls(self) -> DataFrame:
+        return self.work.revisions.current(self.work.calls.read())
+
+    def _file(self, calls: DataFrame) -> DataFrame:
+        return reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
+
+    def _waves(self, built: DataFrame, waves: int) -> Iterator[DataFrame]:
+        folder = fresh_folder(self.work.spark, "requests")
+        numbered = built.withColumn("wave", bucket_of(["id"], waves))
         numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
-        stored = spark.read.schema(numbered.schema).parquet(folder)
-        yield from (stored.where(f"wave = {wave}") for wave in range(waves))
+        stored = self.work.spark.read.schema(numbered.schema).parquet(folder)
+        return (stored.where(f"wave = {wave}") for wave in range(waves))
 
     def _store_wave(self, wave: DataFrame) -> DataFrame:
         if self._last_wave is not None:

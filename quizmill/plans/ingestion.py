@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from quizmill.operators import answer_keys, documents, loading
 from quizmill.operators.groups import combine
-from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
+from quizmill.schemas import ANSWER_KEY, FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
+from quizmill.sources import trees
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
-from quizmill.vocabulary import LETTERS
 
 
-def _key_files(work: Workspace) -> DataFrame:
-    return work.read("answer_key_files", for_parsing=True)
+def _key_lines(work: Workspace) -> DataFrame:
+    return answer_keys.key_lines(work.read("answer_key_files", for_parsing=True))
+
+
+def _keys_in_force(work: Workspace) -> DataFrame:
+    """The winning keys. Files are parsed once, and what is unusable goes to a reject table."""
+    rejected_line = F.expr("if(reason IS NULL, NULL, line)")
+    lines = checkpoint(_key_lines(work).withColumn("line", rejected_line).drop("modified_at"))
+    work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
+    return answer_keys.latest_answer_keys(answer_keys.valid_lines(lines))
 
 
 def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
@@ -33,23 +41,53 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
 
 
 def _screen(work: Workspace, delivered: DataFrame) -> DataFrame:
-    keys = answer_keys.read_answer_keys(_key_files(work))
+    keys = _keys_in_force(work)
     screened = loading.screen_documents(delivered, keys, work.papers.read(), work.questions.read())
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
 
-def append_documents(work: Workspace, delivered: DataFrame) -> DataFrame:
-    """Append the questions of all documents that load, in one write, and return those rows."""
+def append_documents(work: Workspace, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append the questions of all documents that load; return those rows and all outcomes."""
     outcomes = _screen(work, delivered)
     ledger = work.table("document_loads", key=["path"], partition_by=["status"])
-    entries = outcomes.drop("answers")
+    entries = outcomes.drop("numbers", "answers")
     if not ledger.is_new():
         # A document that loaded earlier now finds its numbers taken, but it is no reject.
         loaded = ledger.read().where("status = 'loaded'")
         entries = entries.join(loaded, ["path", "paper_id"], "left_anti")
     ledger.upsert(entries)
     last_id = work.questions.highest("id").scalar()
-    return work.questions.append(loading.new_questions(delivered, outcomes, last_id))
+    return work.questions.append(loading.new_questions(delivered, outcomes, last_id)), outcomes
+
+
+def revise_questions(work: Workspace, delivered: DataFrame) -> DataFrame:
+    """Upsert the newest version of each delivered question and return what was done with it.
+
+    Earlier calls are voided first, so no stop can leave a new wording with its old replies.
+    """
+    papers = work.papers.read()
+    slim = delivered.selectExpr("path", "text IS NULL AS unreadable")
+    skipped = documents.resolve_papers(slim, papers, "left").selectExpr(
+        "path",
+        """CASE WHEN paper_id IS NULL THEN 'unregistered' WHEN unreadable THEN 'unreadable'
+            END AS status""",
+    )
+    work.table("skipped_documents").replace(skipped.dropna())
+    revisions = checkpoint(loading.compare_revisions(delivered, papers, work.questions.read()))
+    last_id = work.questions.highest("id").scalar()
+    revised = checkpoint(loading.revised_questions(revisions, last_id))
+    if not revised.isEmpty():
+        work.revisions.supersede(revised)
+        work.questions.upsert(revised)
+    return revisions
+
+
+def correct_keys(work: Workspace) -> DataFrame:
+    """Write the keys in force into the stored questions and return those that change."""
+    keys = _keys_in_force(work)
+    changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
+    work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
+    return changed
 
 
 def load_exam_papers(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
@@ -66,10 +104,7 @@ def load_answer_keys(spark: SparkSession, data_dir: str, bank_dir: str | None =
 
     Files and lines that cannot be used are listed in ``answer_key_rejects``.
     """
-    work = Workspace(spark, data_dir, bank_dir)
-    lines = answer_keys.key_lines(_key_files(work))
-    work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
-    keys = answer_keys.latest_answer_keys(answer_keys.valid_lines(lines))
+    keys = _keys_in_force(Workspace(spark, data_dir, bank_dir))
     return keys.select(*ANSWER_KEY, "correct_answer", "path")
 
 
@@ -78,27 +113,19 @@ def answer_key_rejects(
 ) -> DataFrame:
     """Quarantine the key files and lines that cannot be used, each with its reason."""
     work = Workspace(spark, data_dir, bank_dir)
-    lines = answer_keys.key_lines(_key_files(work))
-    return work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
+    return work.table("answer_key_rejects").replace(answer_keys.rejected_lines(_key_lines(work)))
 
 
 def load_questions(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Parse documents into questions, give them their keys and append them to the bank.
 
     A document loads whole or not at all. ``document_loads`` files each one under its status, with
-    the reasons for a rejection. The result is the new questions; a second run adds none.
+    the reasons for a rejection, and ``answer_key_rejects`` the key files and lines that cannot be
+    used. The result is the new questions; a second run adds none.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    added = append_documents(work, work.read("exam_documents", for_parsing=True))
-    return added.withColumn("options", F.from_json("options", "map<string,string>")).selectExpr(
-        *QUESTION_KEY,
-        "id",
-        "question_content",
-        *(f"options['{label}'] AS option_{label.lower()}" for label in LETTERS),
-        r"array_join(from_json(image_urls, 'array<string>'), '\n') AS image_urls",
-        "correct_answer",
-        "category",
-    )
+    added, _ = append_documents(work, work.read("exam_documents", for_parsing=True))
+    return loading.spell_out(added)
 
 
 def question_load_report(
@@ -135,14 +162,13 @@ def unregistered_documents(
 def reload_revised_documents(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the questions of resent documents. Changed ones go back to the model."""
+    """Upsert the questions of resent documents. Changed ones go back to the model.
+
+    The calls that were made about them so far are listed in ``superseded_calls`` and never answer
+    them again. Documents without a paper or without readable text go to ``skipped_documents``.
+    """
     work = Workspace(spark, data_dir, bank_dir)
-    delivered = work.read("exam_documents", for_parsing=True)
-    revisions = checkpoint(
-        loading.compare_revisions(delivered, work.papers.read(), work.questions.read())
-    )
-    last_id = work.questions.highest("id").scalar()
-    work.questions.upsert(loading.revised_questions(revisions, last_id))
+    revisions = revise_questions(work, work.read("exam_documents", for_parsing=True))
     return revisions.select(*QUESTION_KEY, "stored_id", "action", "question_content", "ai_answer")
 
 
@@ -150,8 +176,20 @@ def apply_key_corrections(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:
     """Write late or corrected keys into stored questions and show how their grades change."""
+    return correct_keys(Workspace(spark, data_dir, bank_dir))
+
+
+def load_figure_tree(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
+    """Store the files below every ``<year>/<code>`` folder in the bank's ``figures``.
+
+    Any file but documents and key files is a figure, named by its path below the paper's folder as
+    links name it. Files that cannot be read are listed in ``unreadable_figures``.
+    """
     work = Workspace(spark, data_dir, bank_dir)
-    keys = answer_keys.read_answer_keys(_key_files(work))
-    changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
-    work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
-    return changed
+    listed = trees.list_figures(spark, data_dir, papers_at_root=True)
+    readable = trees.read_listed(listed, data_dir).where("content IS NOT NULL")
+    stored = work.table("figures", FIGURE_KEY).upsert(readable.select(*FIGURES.names))
+    work.table("unreadable_figures").replace(listed.join(stored, FIGURE_KEY, "left_anti"))
+    return stored.selectExpr(
+        *FIGURE_KEY, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
+    )

@@ -22,15 +22,13 @@ def enrichment_backlog(
 ) -> DataFrame:
     """Show per year what is answered, what stored replies can answer and what needs new calls."""
     work = Workspace(spark, data_dir, bank_dir)
-    calls = work.read("model_calls", for_parsing=True)
-    return call_log.backlog(work.read("questions"), work.read("exam_papers"), calls)
+    return call_log.backlog(work.read("questions"), work.read("exam_papers"), work.current_calls())
 
 
 def stuck_questions(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Find pending questions that are asked again and again in vain, and say why."""
     work = Workspace(spark, data_dir, bank_dir)
-    calls = work.read("model_calls", for_parsing=True)
-    return call_log.stuck_questions(work.read("questions"), calls)
+    return call_log.stuck_questions(work.read("questions"), work.current_calls())
 
 
 def outage_episodes(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:

@@ -34,6 +34,21 @@ def audit_figures(spark: SparkSession, data_dir: str, bank_dir: str | None = Non
     return figures.audit(work.read("figures"), documents, questions)
 
 
+def repair_figure_links(
+    spark: SparkSession, data_dir: str, bank_dir: str | None = None
+) -> DataFrame:
+    """Reconnect questions to figures that are spelled differently or named only in LaTeX.
+
+    The mended lists are stored. ``answered`` marks the questions that were solved without them.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    questions = with_paper(work.questions.read(), work.papers.read())
+    repaired = checkpoint(figures.repair_links(questions, work.read("figures")))
+    work.questions.update(repaired.selectExpr("id", "to_json(links) AS image_urls"))
+    listed = r"array_join(links, '\n') AS image_urls"
+    return repaired.selectExpr("id", listed, "repairs", "answered")
+
+
 def match_question_variants(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.operators import replies
 from quizmill.operators.requests import pending
 from quizmill.plans.enrichment_steps import reply_table
+from quizmill.sources.lookups import broadcast_if_small
 from quizmill.sources.scratch import checkpoint
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import REPLY_COLUMNS, REPLY_KEYS
@@ -40,16 +41,16 @@ def route_replies(spark: SparkSession, data_dir: str, bank_dir: str | None = Non
 def merge_replies(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Update pending questions from the call log in one write. Answered ones never change.
 
+    Calls about a wording that has since been revised are passed over.
     The result is the whole bank afterwards, with the call_id that each update came from.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    routed = replies.route_replies(work.read("model_calls", for_parsing=True))
-    waiting = pending(work.questions.read())
-    changed = checkpoint(replies.enriched_rows(waiting, replies.to_enrichments(routed)))
-    work.questions.upsert(changed)
+    usable = replies.to_enrichments(replies.route_replies(work.current_calls()))
+    chosen = checkpoint(usable.join(pending(work.questions.read()), "id", "left_semi"))
+    work.questions.update(chosen.drop("call_id"))
     return (
         work.questions.read()
-        .join(changed.select("id", "call_id"), "id", "left")
+        .join(broadcast_if_small(chosen.select("id", "call_id"), chosen.count()), "id", "left")
         .select("id", "call_id", "correct_answer", "ai_answer", "prompt", *REPLY_COLUMNS[1:])
     )
 

@@ -14,13 +14,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.functions.paths import file_name, grandparent_folder, parent_folder
+from quizmill.functions.paths import file_name
+from quizmill.schemas import FIGURE_KEY
 from quizmill.sources.folders import Folder
 from quizmill.sources.scratch import measured_checkpoint
 
 DOCUMENT_NAMES = r".*\.md"
 KEY_FILE_NAMES = r"result\.(csv|cdv)"
-FIGURE_NAMES = r"(?i).*\.(png|jpe?g|gif|webp|bmp|tiff?|svg)"
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -41,10 +41,11 @@ def open_tree(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, system)
 
 
-def _list_files(
-    spark: SparkSession, uri: str, names: str, folders_per_task: int
-) -> tuple[DataFrame, int]:
-    """The files whose name matches ``names``, and what it costs to read them, in bytes."""
+def list_files(
+    spark: SparkSession, root: str, names: str = ".*", folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """The files under ``root`` whose name matches ``names``: relative path, length, modified_at."""
+    uri = Folder(spark, root).uri()
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, wanted = open_tree(uri), re.compile(names, re.DOTALL)
@@ -65,38 +66,26 @@ def _list_files(
                 yield pa.RecordBatch.from_pylist(files, _ENTRY)
         yield pa.RecordBatch.from_pylist([{"path": p, "is_folder": True} for p in waiting], _ENTRY)
 
-    folders, files, cost = spark.range(1, numPartitions=1).selectExpr("'' AS path"), None, 0
+    folders, files = spark.range(1, numPartitions=1).selectExpr("'' AS path"), None
     while True:
         entries, seen = measured_checkpoint(
-            folders.mapInArrow(visit, _ENTRY_DDL),
-            folders=F.count("is_folder"),
-            cost=F.sum(F.col("length") + _OPEN_COST_BYTES),
+            folders.mapInArrow(visit, _ENTRY_DDL), folders=F.count("is_folder")
         )
-        found = entries.where("is_folder IS NULL").drop("is_folder")
-        files, cost = found if files is None else files.union(found), cost + (seen["cost"] or 0)
+        found = entries.where("is_folder IS NULL")
+        files = found if files is None else files.union(found)
         if not seen["folders"]:
-            return files, cost
+            return files.selectExpr("path", "length", "timestamp_micros(micros) AS modified_at")
         tasks = max(spark.sparkContext.defaultParallelism, seen["folders"] // folders_per_task)
         folders = entries.where("is_folder").select("path").repartition(tasks, "path")
 
 
-def list_files(spark: SparkSession, root: str, names: str = ".*") -> DataFrame:
-    """The relative path and the length of each file under ``root`` whose name matches ``names``."""
-    return _list_files(spark, Folder(spark, root).uri(), names, FOLDERS_PER_TASK)[0].drop("micros")
-
-
-def read_binary(
-    spark: SparkSession,
-    root: str,
-    names: str = ".*",
-    max_bytes: int | None = None,
-    folders_per_task: int = FOLDERS_PER_TASK,
-) -> DataFrame:
-    """The files under ``root`` whose name matches ``names``: path, length, content, modified_at.
+def read_listed(files: DataFrame, root: str, max_bytes: int | None = None) -> DataFrame:
+    """Add the ``content`` of listed files, so that only files that were chosen are opened.
 
-    Paths are relative to the root. The content is null if the file is over ``max_bytes``, has
-    gone or may not be read. Other faults fail the task, so that Spark tries it again.
+    The content is null if the file is over ``max_bytes``, has gone or may not be read. Other faults
+    fail the task, so that Spark tries it again.
     """
+    spark = files.sparkSession
     uri = Folder(spark, root).uri()
 
     def content_of(tree: fs.FileSystem, path: str, length: int) -> bytes | None:
@@ -112,21 +101,29 @@ def read_binary(
         tree = open_tree(uri)
         for batch in batches:
             contents, held = [], 0
-            for done, file in enumerate(batch.to_pylist(), 1):
+            for done, file in enumerate(batch.select(["path", "length"]).to_pylist(), 1):
                 contents.append(content_of(tree, file["path"], file["length"]))
                 held += file["length"]
                 if held >= _BATCH_BYTES or done == len(batch):
-                    files = batch.slice(done - len(contents), len(contents))
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    part = batch.slice(done - len(contents), len(contents))
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    listing, cost = _list_files(spark, uri, names, folders_per_task)
+    cost = files.agg(F.sum(F.col("length") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    return (
-        listing.repartition(tasks, "path")
-        .mapInArrow(load, "path string, length long, micros long, content binary")
-        .selectExpr("path", "length", "content", "timestamp_micros(micros) AS modified_at")
-    )
+    schema = f"{files.schema.toNullable().toDDL()}, content binary"
+    return files.repartition(tasks, "path").mapInArrow(load, schema)
+
+
+def read_binary(
+    spark: SparkSession,
+    root: str,
+    names: str = ".*",
+    max_bytes: int | None = None,
+    folders_per_task: int = FOLDERS_PER_TASK,
+) -> DataFrame:
+    """The files under ``root`` whose name matches ``names``: path, length, modified_at, content."""
+    return read_listed(list_files(spark, root, names, folders_per_task), root, max_bytes)
 
 
 def read_text_files(spark: SparkSession, root: str, names: str) -> DataFrame:
@@ -149,15 +146,43 @@ def read_key_files(spark: SparkSession, root: str) -> DataFrame:
     return read_text_files(spark, root, KEY_FILE_NAMES)
 
 
-def read_figures(spark: SparkSession, root: str) -> DataFrame:
-    """The images in ``<year>/<code>`` folders. Of several deliveries, the last by path wins."""
-    return (
-        read_binary(spark, root, FIGURE_NAMES)
-        .groupBy(
-            grandparent_folder("path").alias("academic_year"),
-            parent_folder("path").alias("code"),
-            file_name("path").alias("name"),
+def list_figures(spark: SparkSession, root: str, papers_at_root: bool = False) -> DataFrame:
+    """Every file below a ``<year>/<code>`` folder but documents and keys, whatever its extension.
+
+    Rows have academic_year, code, name, path and length; the name is the rest of the path. With
+    ``papers_at_root``, year and code are the first two folders. Otherwise deliveries may lie above
+    them: a file then belongs to the nearest folder with a document, else to the nearest that lies
+    in a folder named like a year, else to its own. Of several deliveries the last by path wins.
+    """
+    is_document = file_name("path").rlike(rf"(?s)\A(?:{DOCUMENT_NAMES})\z")
+    is_key_file = file_name("path").rlike(rf"\A(?:{KEY_FILE_NAMES})\z")
+    files = list_files(spark, root).withColumn("parts", F.split("path", "/"))
+    deepest = "1" if papers_at_root else "size(parts) - 2"
+    readings = (
+        files.where(~is_document & ~is_key_file & (F.size("parts") > 2))
+        .selectExpr("*", f"explode(sequence(1, {deepest})) AS level")
+        .selectExpr(
+            "path",
+            "length",
+            "level",
+            "slice(parts, 1, level + 1) AS folder",
+            "parts[level - 1] AS academic_year",
+            "parts[level] AS code",
+            "array_join(slice(parts, level + 2, size(parts)), '/') AS name",
         )
-        .agg(F.max_by("content", "path").alias("content"))
-        .where("academic_year IS NOT NULL")
+    )
+    if papers_at_root:
+        return readings.select(*FIGURE_KEY, "path", "length")
+    homes = files.where(is_document).selectExpr(
+        "slice(parts, 1, size(parts) - 1) AS folder", "true AS has_document"
+    )
+    likelihood = F.expr("struct(has_document, academic_year RLIKE '^[0-9]{4,}$', level)")
+    return (
+        readings.join(homes.distinct(), "folder", "left")
+        .groupBy("path", "length")
+        .agg(F.max_by(F.struct(*FIGURE_KEY), likelihood).alias("key"))
+        .select("key.*", F.struct("path", "length").alias("file"))
+        .groupBy(*FIGURE_KEY)
+        .agg(F.max("file").alias("file"))
+        .select(*FIGURE_KEY, "file.*")
     )

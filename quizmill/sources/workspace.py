@@ -5,10 +5,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizmill.schemas import DATASETS
+from quizmill.schemas import DATASETS, FIGURE_KEY, FIGURES
 from quizmill.sources import trees
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import stored_bytes
+from quizmill.sources.lookups import stored_bytes, without
+from quizmill.sources.revisions import Revisions
 from quizmill.sources.scratch import checkpoint, fresh_folder
 from quizmill.sources.tables import Table
 from quizmill.vocabulary import MAX_UPLOAD_BYTES
@@ -19,7 +20,6 @@ _TREE_READERS = {
     "source_files": partial(trees.read_binary, max_bytes=MAX_UPLOAD_BYTES),
     "exam_documents": trees.read_documents,
     "answer_key_files": trees.read_key_files,
-    "figures": trees.read_figures,
 }
 
 # Spark gives a scan at most one task per 4 MiB, which is many seconds of parsing once unpacked.
@@ -68,18 +68,52 @@ class Workspace:
     @cached_property
     def questions(self) -> Table:
         """The bank's questions, created if absent."""
+        if self.data.has("model_calls.parquet"):
+            self.revisions.watch_log(self.data.absolute())
         return self._bank_table("questions", "id")
 
     @cached_property
     def calls(self) -> Table:
-        """The bank's log of model calls with their raw replies, created if absent."""
+        """The calls that this bank's own jobs made, with their raw replies; created if absent."""
         return self._bank_table("model_calls", "call_id")
 
+    @cached_property
+    def revisions(self) -> Revisions:
+        """The record of which logged calls asked about wordings that have been replaced."""
+        return Revisions(self.bank)
+
     def read(self, name: str, for_parsing: bool = False) -> DataFrame:
-        """A dataset from the bank if it is kept there, else from the input folder."""
-        if self._bank_dir and (table := self.table(name)).exists():
-            return table.read()
-        return self.delivered(name, for_parsing)
+        """A dataset from the bank if it is kept there, else from the input folder.
+
+        Figures and model calls come from both.
+        """
+        if name == "figures":
+            return self.figures()
+        kept = self._kept(name)
+        if kept is None:
+            return self.delivered(name, for_parsing)
+        if name == "model_calls" and self.data.has("model_calls.parquet"):
+            return kept.unionByName(self.delivered(name, for_parsing))
+        return kept
+
+    def current_calls(self) -> DataFrame:
+        """The calls of both logs, less those that a revision of their question has superseded."""
+        return self.revisions.current(self.read("model_calls", for_parsing=True))
+
+    def figures(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The bank's figures and, under other names, those of the input folder.
+
+        Of a tree, only the files with a ``wanted`` year, code and name are opened.
+        """
+        kept, is_tree = self._kept("figures"), not self.data.has("figures.parquet")
+        root = self.data.path
+        rows = trees.list_figures(self.spark, root) if is_tree else self.delivered("figures")
+        if kept is not None:
+            rows = without(rows, kept.select(*FIGURE_KEY))
+        if is_tree:
+            chosen = rows if wanted is None else rows.join(wanted, FIGURE_KEY, "left_semi")
+            rows = trees.read_listed(checkpoint(chosen), root).select(*FIGURES.names)
+        return rows if kept is None else rows.unionByName(kept)
 
     def delivered(self, name: str, for_parsing: bool = False) -> DataFrame:
         """A dataset of the input folder, with its declared schema.
@@ -89,6 +123,8 @@ class Workspace:
         """
         schema, file = DATASETS[name], f"{name}.parquet"
         if name in _TREE_READERS and not self.data.has(file):
+            if (filed := Table(self.spark, self.data / name)).exists():
+                return filed.read().select(*schema.names)
             files = _TREE_READERS[name](self.spark, self.data.path).select(*schema.names)
             # Loads read their texts several times, and every reading must see the same content.
             return checkpoint(files) if "text" in schema.names else files
@@ -108,6 +144,9 @@ class Workspace:
             return self._spread(rows, stored_bytes(self.delivered(name)))
         return rows
 
+    def _kept(self, name: str) -> DataFrame | None:
+        return table.read() if self._bank_dir and (table := self.table(name)).exists() else None
+
     def _spread(self, rows: DataFrame, size: int) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         if _BYTES_WORTH_SPREADING < size < cores * _BYTES_PER_SCAN_TASK / 2:

@@ -8,9 +8,9 @@ from quizmill.functions import retry, times
 from quizmill.operators import replies
 from quizmill.operators.grading import IS_CORRECT, percent
 from quizmill.operators.groups import first_per_group
-from quizmill.operators.streaks import STREAKS, advance_streaks
+from quizmill.operators.streaks import STREAKS, advance_streaks, out_of_order
 from quizmill.schemas import LONG, STRING, TIMESTAMP, schema_of
-from quizmill.sources.lookups import join_stored, narrowed
+from quizmill.sources.lookups import join_stored, narrowed, only, without
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 from quizmill.streaming.runner import Pace, start, wait_for
@@ -46,18 +46,20 @@ def stream_merge_replies(
     """Write each pending question's earliest valid answer into the bank as replies are logged.
 
     ``streamed_answers`` remembers which call answered a question, so an earlier call that is
-    logged late still wins. Failed calls are kept in ``quarantined_replies``.
+    logged late still wins. Once a question is revised, only calls logged afterwards count. Failed
+    calls are kept in ``quarantined_replies``.
     """
     work = Workspace(spark, data_dir, bank_dir)
     answers = work.table("streamed_answers", ["id"]).create(STREAMED_ANSWERS)
     quarantine = work.table("quarantined_replies", ["call_id"])
+    current = work.revisions.current
 
     def answer(records: DataFrame, tag: str) -> None:
-        valid = records.where(replies.IS_ANSWERED).selectExpr(
+        valid = current(records.where(replies.IS_ANSWERED)).selectExpr(
             "question_id AS id", "call_id", "model", "called_at AS answered_at", *MODEL_COLUMNS
         )
         states = work.questions.read().selectExpr("id", "ai_answer IS NULL AS pending")
-        held = answers.read().selectExpr("id", "struct(answered_at, call_id) AS held")
+        held = current(answers.read()).selectExpr("id", "struct(answered_at, call_id) AS held")
         earliest = first_per_group(valid, ["id"], ["answered_at", "call_id"])
         winners = join_stored(join_stored(earliest, states, ["id"]), held, ["id"], "left").where(
             "if(held IS NULL, pending, struct(answered_at, call_id) < held)"
@@ -74,7 +76,7 @@ def stream_merge_replies(
         )
 
     wait_for(start(work, "merge_replies", _calls_to_parse(work, pace), merge, pace))
-    return answers.read().select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
+    return current(answers.read()).select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
 
 
 def stream_model_accuracy(
@@ -114,26 +116,20 @@ def stream_model_accuracy(
 
 
 def stream_call_health(
-    spark: SparkSession,
-    data_dir: str,
-    bank_dir: str | None = None,
-    pace: Pace = Pace(),
-    disorder: str = "3 days",
+    spark: SparkSession, data_dir: str, bank_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep calls, errors and rate limiting per model and sliding hour current in ``call_health``.
 
-    Calls logged more than an hour after they were made go to ``late_calls`` instead. The log must
-    arrive in logged_at order, give or take ``disorder``, which bounds the state kept to recognise
-    repeats. The watermark follows logged_at, so a worker's wrong clock cannot advance it.
+    Calls logged more than an hour after they were made go to ``late_calls`` instead. Files may
+    arrive in any order, so the state store keeps every call id and no window is ever closed.
     """
     work = Workspace(spark, data_dir, bank_dir)
     calls = work.stream("model_calls", pace.files_per_batch)
     is_late = times.elapsed("called_at", "logged_at") > times.HOUR
     windows = (
         calls.where(~is_late)
-        .select("call_id", "model", "called_at", "logged_at", "error", "latency_ms")
-        .withWatermark("logged_at", disorder)
-        .dropDuplicates(["call_id", "logged_at"])
+        .select("call_id", "model", "called_at", "error", "latency_ms")
+        .dropDuplicates(["call_id"])
         .groupBy("model", F.window("called_at", "1 hour", "15 minutes").start.alias("window_start"))
         .agg(
             F.count("*").alias("calls"),
@@ -168,18 +164,29 @@ def stream_stuck_alerts(
 ) -> DataFrame:
     """Append an alert to ``stuck_alerts`` as soon as a question has failed five times in a row.
 
-    The log must arrive in the order of logged_at, then call_id. Open streaks are kept in
-    ``failure_streaks``, which is written after the alerts, so a restart cannot lose one.
+    Calls count in the order of logged_at, then call_id. While they arrive so, the open streaks in
+    ``failure_streaks`` are enough. A question that gets an earlier or a repeated call is followed
+    again through ``call_outcomes``, and an alert that no longer holds is withdrawn.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    alerts = work.table("stuck_alerts").create(ALERTS)
+    alerts = work.table("stuck_alerts", ["call_id"]).create(ALERTS)
     streaks = work.table("failure_streaks", ["question_id"]).create(STREAKS)
+    history = work.table("call_outcomes")
 
     def watch(batch: DataFrame, tag: str) -> None:
-        calls = checkpoint(batch.distinct())
+        calls = history.append(batch.distinct(), tag)
         state = narrowed(streaks.read(), calls.select("question_id"))
-        raised, changed = advance_streaks(calls, state, failures)
-        alerts.append(raised, tag)
+        redone = checkpoint(out_of_order(calls, state))
+        if redone.isEmpty():
+            raised, changed = advance_streaks(calls, state, failures)
+            alerts.append(raised, tag)
+        else:
+            whole = only(history.read(), redone).distinct()
+            calls = checkpoint(without(calls, redone).unionByName(whole))
+            raised, changed = advance_streaks(calls, without(state, redone), failures)
+            standing = only(alerts.read(), redone)
+            withdrawn = standing.join(raised, "call_id", "left_anti")
+            alerts.upsert(raised.join(standing, ALERTS.names, "left_anti"), tag, clear=withdrawn)
         streaks.upsert(changed, tag)
 
     routed = replies.route_replies(_calls_to_parse(work, pace))
