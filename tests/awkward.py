@@ -4,6 +4,7 @@ import json
 import random
 import unicodedata
 from datetime import datetime, timedelta, timezone
+from itertools import product
 
 START = datetime(2031, 5, 4, 23, 0, tzinfo=timezone.utc)
 YEARS, CODES = ("2025", "2031"), ("001", "101", "102", "103", "104", "205")
@@ -281,9 +282,38 @@ def _borderline_votes():
     ]
 
 
+def _uploaded_papers(documents):
+    upload = {"length": 9, "modified_at": START}
+    return [
+        upload | {"path": f"scans/{n}/đề.pdf", "content": f"%PDF-1\n{document['text']}".encode()}
+        for n, document in enumerate(documents)
+    ]
+
+
+def _misspelt_links(paper):
+    names = ("images/Ảnh.JPG", "Ảnh.png", "ảnh.png", "graph", "GRAPH.png", "x]")
+    folder = {"academic_year": paper["academic_year"], "code": paper["code"]}
+    commands = (
+        *("\\includegraphics[a}]{Ảnh}\\includegraphics{Ảnh.PNG}", "\\includegraphics[]]{graph}"),
+        *("\\includegraphics{\\includegraphics{graph}\\includegraphics{x]}", "no command"),
+    )
+    lists = (None, '["Ảnh.jpg", "absent", "Ảnh.jpg"]', '["graph", "Graph", "Ảnh"]', '["graph"]')
+    questions = [
+        {"id": 5000 + n, "paper_id": paper["id"], "category": "Đại số"}
+        | {"question_content": content, "image_urls": links}
+        for n, (content, links) in enumerate(product(commands, lists))
+    ]
+    return questions, [folder | {"name": name, "content": b""} for name in names]
+
+
 def awkward_tables(seed=0):
     """Every input table as a list of dicts, the same for the same seed."""
     rng = random.Random(seed)
     tables = {**_bank(rng), **_deliveries(rng), **_uploads(rng)}
     tables["questions"] += _borderline_questions()
-    return tables | {"model_calls": _calls(rng) + _borderline_votes()}
+    tables["model_calls"] = _calls(rng) + _borderline_votes()
+    tables["source_files"] += _uploaded_papers(tables["exam_documents"])
+    questions, figures = _misspelt_links(tables["exam_papers"][0])
+    tables["questions"] += questions
+    tables["figures"] += figures
+    return tables

@@ -256,6 +256,34 @@ def question_defects(t):
         yield from ((q.id, defect, q.paper_id) for defect in filter(checks.get, checks))
 
 
+def _latex_targets(text):
+    while "\\includegraphics" in text:
+        text = rest = text.partition("\\includegraphics")[2]
+        if rest.startswith("["):
+            rest = rest.partition("]")[2]
+        if rest.startswith("{") and "}" in rest:
+            target, _, text = rest[1:].partition("}")
+            yield target
+
+
+def _resolved(target, names):
+    spellings = [a + target + b for a, b in product(("", "images/"), ("", ".png", ".jpg"))]
+    alike = [n for n in names if n.encode().lower() in (s.encode().lower() for s in spellings)]
+    return target if target in names else min(alike, default=None)
+
+
+def repair_figure_links(t):
+    papers, files = _papers(t), grouped(figure_bytes(t), lambda key: key[:2])
+    for q in (q for q in t.questions if q.paper_id in papers):
+        names, old = [key[2] for key in files[papers[q.paper_id]]], stored_links(q.image_urls)
+        links = [_resolved(link, names) or link for link in old]
+        for name in (_resolved(target, names) for target in _latex_targets(q.question_content)):
+            if name is not None and name not in links:
+                links.append(name)
+        if repairs := len(links) - sum(a == b for a, b in zip(links, old)):
+            yield q.id, "\n".join(links), repairs, q.ai_answer is not None
+
+
 def _variant_groups(t):
     members = []
     for q in sorted(t.questions, key=lambda q: q.id):

@@ -269,7 +269,7 @@ def unregistered_documents(t):
             yield d.path, *folders(d.path), ids.get(named.get(d.path))
 
 
-def _load(t, paper_ids, stored):
+def load(t, paper_ids, stored):
     """Each document with its paper, its status and its blocks paired with their answers."""
     taken, answers = {(q.paper_id, q.question_number) for q in stored}, _answers(t)
     for d in _markdown(t):
@@ -290,7 +290,7 @@ def _load(t, paper_ids, stored):
 
 
 def question_load_report(t):
-    for d, paper, status, keyed in _load(t, _paper_ids(t), t.questions):
+    for d, paper, status, keyed in load(t, _paper_ids(t), t.questions):
         yield d.path, paper, status, len(keyed), len(keyed) if status == "loaded" else 0
 
 
@@ -300,7 +300,7 @@ def paper_load_report(t):
 
 
 def load_questions(t):
-    for _, paper, status, keyed in _load(t, _paper_ids(t), t.questions):
+    for _, paper, status, keyed in load(t, _paper_ids(t), t.questions):
         for b, answer in keyed if status == "loaded" else []:
             links = "\n".join(b.links) if b.links else None
             yield paper, b.number, b.stem, *map(b.options.get, "ABCD"), links, answer, "Đại số"
@@ -318,7 +318,7 @@ def figure_bytes(t):
 
 def documents_to_scores(t):
     papers, figures = {paper: [] for paper in _named_papers(t)}, figure_bytes(t)
-    for _, paper, status, keyed in _load(t, {paper: paper for paper in papers}, []):
+    for _, paper, status, keyed in load(t, {paper: paper for paper in papers}, []):
         if status == "loaded":
             papers[paper] += keyed
     for paper, keyed in papers.items():
@@ -345,10 +345,14 @@ def _newest(t, usable):
     return newest.items()
 
 
+def newest_storable(t):
+    return _newest(t, lambda b: not too_long(b.stem))
+
+
 def reload_revised_documents(t):
     by_id = sorted(t.questions, key=lambda q: -q.id)
     stored = {(q.paper_id, q.question_number): q for q in by_id}
-    for slot, (_, b) in _newest(t, lambda b: not too_long(b.stem)):
+    for slot, (_, b) in newest_storable(t):
         if (q := stored.get(slot)) is None:
             yield *slot, None, "insert", b.stem, None
         elif (q.question_content, stored_options(q.options)) == (b.stem, b.options):

@@ -67,6 +67,17 @@ def stop_at(table, write=1, after=False):
         yield
 
 
+@cache
+def _result_columns():
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines)
+
+
+def assert_columns(result, job):
+    """The names, order and types of a job's result are those that its users rely on."""
+    assert ", ".join(map(" ".join, result.dtypes)) == _result_columns()[job]
+
+
 def tuples(table):
     """The rows of a Spark or Arrow table, with timestamps in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

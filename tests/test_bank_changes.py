@@ -1,6 +1,7 @@
 """What the writing jobs leave in the bank, and what happens when they stop or run again."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -49,6 +50,29 @@ def test_loading_appends_pending_questions_once(spark, awkward_dir, bank_dir):
         assert json.loads(row["options"] or "{}").get("A") == question.option_a
         assert row["options"] != "{}" and row["image_urls"] != "[]" and row["ai_answer"] is None
     assert added and bank == given_questions(awkward_dir)
+    rejects = plain_documents.answer_key_rejects(read_tables(awkward_dir))
+    assert_same_rows(stored(spark, bank_dir, "answer_key_rejects"), rejects)
+
+
+def test_side_outputs_can_be_read_back(spark, awkward_dir, bank_dir):
+    data = read_tables(awkward_dir)
+    ingestion.load_answer_keys(spark, awkward_dir, bank_dir)
+    rejects = plain_documents.answer_key_rejects(data)
+    assert_same_rows(stored(spark, bank_dir, "answer_key_rejects"), rejects)
+
+    ingestion.question_load_report(spark, awkward_dir, bank_dir)
+    report = list(plain_documents.question_load_report(data))
+    totals = {"files_found": len(report), "questions_loaded": sum(row[4] for row in report)}
+    totals |= Counter(f"files_{row[2]}" for row in report)
+    assert stored(spark, bank_dir, "load_totals").first().asDict() == totals
+
+    evaluation.graded_question_details(spark, awkward_dir, bank_dir)
+    listing = [row[1:] for row in plain_bank.graded_question_details(data)]
+    assert_same_rows(stored(spark, bank_dir, "graded_listing"), listing)
+
+    ingestion.reload_revised_documents(spark, awkward_dir, bank_dir)
+    skipped = [(row[0], row[2]) for row in report if row[2] in ("unregistered", "unreadable")]
+    assert_same_rows(stored(spark, bank_dir, "skipped_documents"), skipped)
 
 
 def test_revisions_keep_id_and_key_and_lose_the_answer(spark, tmp_path, bank_dir):
@@ -125,6 +149,19 @@ def test_imports_get_fresh_ids_and_the_rest_is_set_aside(spark, awkward_dir, ban
     )
 
 
+def test_an_import_without_paper_or_number_is_added_once(spark, tmp_path, bank_dir):
+    def deliver(content):
+        imports = [{"import_id": n, "question_content": content} for n in (1, 2)]
+        data_dir = write_tables(tmp_path / content, question_imports=imports)
+        result = maintenance.append_question_imports(spark, data_dir, bank_dir)
+        return {row.outcome for row in result.collect()}
+
+    with stop_at("questions"):
+        deliver("x")
+    assert [deliver("x"), deliver("x"), deliver("y")] == [{"inserted"}, {"exists"}, {"inserted"}]
+    assert len(questions_by_id(spark, bank_dir)) == 4
+
+
 @pytest.mark.parametrize(
     ("numbers", "expected"), [((1, 2), {"inserted"}), ((1, 1, 2), {"duplicate", "batch_rejected"})]
 )
@@ -196,3 +233,5 @@ def test_the_whole_run_continues_after_stops_without_repeating_work(spark, awkwa
     assert_same_rows(scores, expected)
     replied = stored(spark, bank_dir, "model_calls").where("error IS NULL")
     assert replied.count() == sum(paper[3] for paper in expected) > 0
+    for table in ("model_calls", "routed_replies"):
+        assert stored(spark, bank_dir, table).count() == sum(paper[2] for paper in expected)

@@ -28,7 +28,7 @@ def test_stages_run_one_by_one_over_a_tree_of_files(spark, run, tmp_path, bank_d
     (paper / "1.png").write_bytes(b"figure")
     (paper.parent / "result.csv").write_text("ma_de,cau_hoi,dap_an\n101,1,B\n101,2,B\n")
     folders = (tmp_path / "tree", "--bank-dir", bank_dir)
-    model = ("--model", "quizmill.adapters.offline:LongestOptionModel", "--workers", 2)
+    model = ("--model", "quizmill.adapters.offline:LongestOptionModel", "--rate", 0.2)
 
     run("load_exam_papers", *folders)
     run("load_questions", *folders)

@@ -3,16 +3,22 @@
 import pytest
 
 from quizmill.catalog import JOBS
-from tests.plain import bank, calls, documents
-from tests.support import assert_same_rows, read_tables
+from tests.plain import bank, calls, chains, documents
+from tests.support import assert_columns, assert_same_rows, read_tables
 
 PLAIN = {
     name: getattr(module, name)
-    for module in (documents, calls, bank)
+    for module in (documents, calls, bank, chains)
     for name in JOBS
     if hasattr(module, name)
 }
 
+ESTIMATES = (
+    *("accuracy_intervals", "approx_questions_called", "calibrate_difficulty"),
+    *("call_latency_quantiles", "discover_topics", "review_sample"),
+    *("predict_category", "predict_difficulty", "predict_wrong_answers"),
+)
+
 # Columns whose values are a matter of choice. Other tests check what must hold for them.
 FREE_COLUMNS = {
     "append_question_imports": ["id"],
@@ -24,8 +30,9 @@ FREE_COLUMNS = {
 
 
 def check_job(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
-    assert_same_rows(result, PLAIN[name](read_tables(data_dir)))
+    result = JOBS[name](spark, data_dir)
+    assert_columns(result, name)
+    assert_same_rows(result.drop(*FREE_COLUMNS.get(name, [])), PLAIN[name](read_tables(data_dir)))
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
@@ -34,5 +41,10 @@ def test_job_matches_plain_version(spark, request, name, data):
     check_job(spark, name, request.getfixturevalue(data))
 
 
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_estimates_have_their_columns(spark, empty_dir, name):
+    assert_columns(JOBS[name](spark, empty_dir), name)
+
+
 def test_awkward_rows_give_every_job_something_to_find(awkward_dir):
     assert [name for name, job in PLAIN.items() if not list(job(read_tables(awkward_dir)))] == []

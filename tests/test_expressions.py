@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quizmill.functions import paths, prompts, replies, retry, text
 from quizmill.operators import documents, grading, integrity
-from quizmill.operators.replies import apply_enrichments, parse_replies
+from quizmill.operators.replies import parse_replies
+from quizmill.sources.lookups import with_changes
 from tests.support import assert_same_rows, frame
 
 BLOCKS = {
@@ -114,9 +115,9 @@ def test_a_missing_key_is_wrong_but_not_in_the_matrix(spark):
 
 def test_enrichments_overwrite_with_nulls_and_never_insert(spark):
     before = [{"id": 1, "difficulty_level": "Khó"}, {"id": 2, "ai_answer": "D"}]
-    updates = frame(spark, "questions", ({"id": n, "ai_answer": "A"} for n in (1, 2, 3)))
+    updates = frame(spark, "questions", ({"id": n, "ai_answer": "A"} for n in (1, 3)))
     updates = updates.select("id", "ai_answer", "prompt", *updates.columns[8:11])
-    after = apply_enrichments(frame(spark, "questions", before), updates)
+    after = with_changes(frame(spark, "questions", before), updates, ["id"])
     assert_same_rows(after["id", "ai_answer", "difficulty_level"], [(1, "A", None), (2, "D", None)])
 
 

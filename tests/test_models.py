@@ -6,9 +6,11 @@ import sys
 import urllib.error
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark import TaskContext
 
 from quizmill.adapters.converters import layout_converter
 from quizmill.adapters.hosted import HostedModel
@@ -72,7 +74,7 @@ def test_requests_carry_figures_in_link_order_and_never_the_key(spark, tmp_path,
 
 def test_waves_that_were_stored_are_not_paid_for_again(spark, tmp_path, bank_dir):
     data_dir = scripted_bank(tmp_path, *[[]] * 29, ["400"])
-    policy = CallPolicy(workers=3, wave_size=10, sleep=UNTHROTTLED.sleep)
+    policy = CallPolicy(rate=0.3, questions_per_task=3, sleep=UNTHROTTLED.sleep)
     run = partial(enrichment.resume_enrichment, spark, data_dir, bank_dir, Scripted(), policy)
     with stop_at("model_calls", write=3):
         run()
@@ -85,6 +87,25 @@ def test_waves_that_were_stored_are_not_paid_for_again(spark, tmp_path, bank_dir
     assert len({call.call_id for call in calls}) == len(calls)
 
 
+def test_the_default_policy_shares_its_rate_among_many_tasks(spark, tmp_path, bank_dir):
+    data_dir = scripted_bank(tmp_path, *[[]] * 1000)
+
+    def note_wait(seconds):
+        note(tmp_path / f"waits-{TaskContext.get().partitionId()}", seconds)
+
+    policy = CallPolicy(sleep=note_wait)
+    enrichment.enrich_pending_questions(spark, data_dir, bank_dir, Scripted(), policy)
+    tasks = [list(map(float, file.read_text().split())) for file in tmp_path.glob("waits-*")]
+    assert len(tasks) == 50 and sum(len(waits) / sum(waits) for waits in tasks) <= policy.rate
+    assert len(list(Path(bank_dir, "model_calls").glob("commit=*"))) == 1
+
+
+@pytest.mark.parametrize("rate", [0.01, 0.1, 0.25, 5, 1234.5])
+def test_tasks_follow_the_rate_and_never_exceed_it(rate):
+    policy = CallPolicy(rate)
+    assert rate / 2 < policy.tasks / policy.pause <= rate
+
+
 def test_draining_stores_answers_and_leftovers(spark, awkward_dir, bank_dir, monkeypatch):
     monkeypatch.setattr(enrichment, "_PASSES_PREPARED", 2)
     passes = plain.drain_backlog(read_tables(awkward_dir))

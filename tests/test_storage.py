@@ -1,18 +1,20 @@
 """Tables, reports, folder trees and the shared scratch folder."""
 
+from hashlib import sha256
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
-from quizmill.plans.ingestion import load_questions
+from quizmill.plans.ingestion import load_figure_tree, load_questions
 from quizmill.plans.parsing import scan_document_tree
 from quizmill.sources import tables, trees
 from quizmill.sources.reports import publish_report, read_report
 from quizmill.sources.scratch import shared_folder
 from quizmill.sources.tables import Table
+from quizmill.sources.workspace import Workspace
 from tests.plain import documents as plain
-from tests.support import assert_same_rows, read_tables
+from tests.support import assert_columns, assert_same_rows, read_tables
 
 
 def rows(spark, **values):
@@ -79,6 +81,24 @@ def test_many_upserts_are_compacted_and_deleted_keys_stay_known(spark, table, mo
     assert (numbered.read().count(), numbered.highest("id").first().id) == (4, 4)
 
 
+@pytest.mark.parametrize("changed", [2, 50])
+def test_only_a_small_update_leaves_a_join_to_readers(spark, bank_dir, changed):
+    table = Table(spark, bank_dir, key=["id"])
+    table.append(spark.range(100).selectExpr("id", "'old' AS value"))
+    table.delete(spark.range(1, 2))
+    table.update(spark.range(-1, changed).selectExpr("id", "CAST(NULL AS string) AS value"))
+    assert contents(table) == {n: None if n < changed else "old" for n in range(100) if n != 1}
+    assert ("Join" in table.read()._jdf.queryExecution().toString()) == (changed == 2)
+    assert table.deleted().collect() == [(1,)]
+
+
+def test_further_appends_do_not_list_the_earlier_ones(spark, table):
+    table.append(rows(spark, a=1))
+    with patch.object(table.folder, "marked", side_effect=AssertionError):
+        table.append(rows(spark, b=2))
+    assert contents(table) == {"a": 1, "b": 2}
+
+
 def test_a_report_appears_whole_or_not_at_all(spark, bank_dir):
     publish_report(spark, bank_dir, {"a": spark.range(1), "b": spark.range(1)})
     broken = spark.range(1).selectExpr("int(raise_error('lost')) AS id")
@@ -121,10 +141,28 @@ def test_listing_is_shared_out_and_oversized_files_stay_unread(spark, tmp_path):
     assert_same_rows(found.drop("modified_at"), expected)
 
 
-def test_figures_of_the_last_delivery_win(spark, tmp_path):
+def test_every_file_below_a_paper_is_a_figure_and_the_last_delivery_wins(spark, tmp_path):
     files = {"a/2031/101/1.png": b"old", "b/2031/101/1.png": b"new", "1.png": b"", "a/b/c.md": b""}
-    figures = trees.read_figures(spark, lay_out(tmp_path, files))
-    assert_same_rows(figures, [("2031", "101", "1.png", b"new")])
+    files |= {f"a/2031/101/{name}": b"x" for name in ("f.jfif", "g", "images/h.png", "result.csv")}
+    files |= {"mock/2032/a.md": b"", "mock/2032/scans/page 1/i": b"x"}
+    work = Workspace(spark, lay_out(tmp_path, files))
+    others = [("2031", "101", name, b"x") for name in ("f.jfif", "g", "images/h.png")]
+    others.append(("mock", "2032", "scans/page 1/i", b"x"))
+    assert_same_rows(work.read("figures"), [("2031", "101", "1.png", b"new"), *others])
+    wanted = spark.sql("SELECT '2031' AS academic_year, '101' AS code, 'f.jfif' AS name")
+    assert_same_rows(work.figures(wanted), others[:1])
+
+
+def test_a_loaded_figure_tree_joins_the_figures_of_later_inputs(spark, tmp_path, bank_dir):
+    files = {"2031/001/images/hình %20.MD": b"1", "2031/001/_empty": b""}
+    skipped = dict.fromkeys(("2031/001/a.md", "2031/001/x/result.cdv", "2031/loose.png"), b"")
+    loaded = load_figure_tree(spark, lay_out(tmp_path / "tree", files | skipped), bank_dir)
+    assert_columns(loaded, "load_figure_tree")
+    figures = [(*path.split("/", 2), data) for path, data in files.items()]
+    assert_same_rows(loaded, [(*f[:3], len(f[3]), sha256(f[3]).hexdigest()) for f in figures])
+    later = lay_out(tmp_path / "later", {"2031/001/_empty": b"other", "2031/001/new": b"2"})
+    both = Workspace(spark, later, bank_dir).read("figures")
+    assert_same_rows(both, [*figures, ("2031", "001", "new", b"2")])
 
 
 def test_a_tree_loads_like_its_tables(spark, awkward_dir, tmp_path):

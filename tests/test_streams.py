@@ -26,13 +26,10 @@ STREAMS = {
     "stream_call_health": (["model_calls"], "call_health"),
     "stream_stuck_alerts": (["model_calls"], "stuck_alerts"),
 }
-IN_LOG_ORDER = ("stream_call_health", "stream_stuck_alerts")
 
 
-def deliver_in_parts(folder, name, rows, in_log_order, parts=3):
+def deliver_in_parts(folder, name, rows, parts=4):
     rows = random.Random(1).sample([vars(row) for row in rows], len(rows))
-    if in_log_order:
-        rows.sort(key=lambda call: (call["logged_at"], call["call_id"]))
     size, resent = len(rows) // parts + 1, 20 if name == "model_calls" else 0
     (folder / f"{name}.parquet").mkdir()
     for part in range(parts):
@@ -67,7 +64,7 @@ def test_stream_survives_batches_and_a_stop(
     for file in ("exam_papers.parquet", "questions.parquet"):
         (tmp_path / file).write_bytes(Path(awkward_dir, file).read_bytes())
     for name in inputs:
-        deliver_in_parts(tmp_path, name, getattr(data, name), job in IN_LOG_ORDER)
+        deliver_in_parts(tmp_path, name, getattr(data, name))
 
     with stop_at(stopped_at, write=2, after=True):
         JOBS[job](spark, str(tmp_path), bank_dir, Pace(files_per_batch=1))
@@ -78,11 +75,28 @@ def test_stream_survives_batches_and_a_stop(
     assert not spark.streams.active
 
 
+def test_a_streak_spans_batches_and_a_late_answer_withdraws_its_alert(spark, tmp_path, bank_dir):
+    log = tmp_path / "model_calls.parquet"
+    log.mkdir()
+
+    def alerts_after(*moments, response=None):
+        call = {"question_id": 1, "response": response}
+        calls = (call | {"call_id": moment, "logged_at": moment} for moment in moments)
+        pq.write_table(arrow_table("model_calls", calls), log / f"{moments[0]}.parquet")
+        alerts = JOBS["stream_stuck_alerts"](spark, str(tmp_path), bank_dir)
+        return alerts["first_call_id", "call_id"].collect()
+
+    assert alerts_after(10, 20, 30) == []
+    assert alerts_after(40, 50, 60) == [(10, 50)]
+    # A made-up reply that was logged between the first two failures.
+    assert alerts_after(15, response='{"correct_answer": "A"}') == [(20, 60)]
+
+
 def test_a_running_stream_picks_up_later_deliveries(spark, awkward_dir, tmp_path, bank_dir):
     data, papers = read_tables(awkward_dir), "exam_papers.parquet"
     (tmp_path / papers).write_bytes(Path(awkward_dir, papers).read_bytes())
     (tmp_path / "outbox").mkdir()
-    deliver_in_parts(tmp_path / "outbox", "exam_documents", data.exam_documents, False)
+    deliver_in_parts(tmp_path / "outbox", "exam_documents", data.exam_documents)
     job, pace = JOBS["stream_load_documents"], Pace(every="100 milliseconds")
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job, spark, str(tmp_path), bank_dir, pace)
