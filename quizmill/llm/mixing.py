@@ -25,12 +25,13 @@ class MixTarget:
     """How much to draw, and how even to make it.
 
     The budget is ``budget_share`` times the tokens of the corpus. The mix is flattened until its
-    entropy is ``entropy_share`` of the highest possible, or until some source would be read more
-    than ``max_epochs`` times. Sources are shuffled in blocks of about ``block_tokens``.
+    entropy has gone ``evenness`` of the way from the natural one to the highest possible, or until
+    some source would be read more than ``max_epochs`` times. Sources are shuffled in blocks of
+    about ``block_tokens``.
     """
 
     budget_share: float = 1.0
-    entropy_share: float = 0.95
+    evenness: float = 0.8
     max_epochs: float = 4.0
     block_tokens: int = 65_536
     seed: int = 0
@@ -48,8 +49,7 @@ def word_tokens() -> Column:
 def source_weights(sources: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
     """Add exponent, weight and quota (in tokens) to one row per source with its ``source_tokens``.
 
-    The exponent is the lowest that stays within both limits, to a millionth. A corpus that is
-    already more even than the target keeps its mix.
+    The exponent is the lowest that stays within both limits, to a millionth.
     """
     n_sources, total = sources.agg(F.count("*"), F.sum("source_tokens")).first()
     share = F.col("source_tokens") / F.lit(total or 1)
@@ -70,7 +70,8 @@ def _bisect_exponent(shares: DataFrame, n_sources: int, target: MixTarget) -> fl
     if n_sources < 2:
         return 1.0
     low, high, parts = 0.0, 1.0, 2**_HALVINGS_PER_PASS
-    most_entropy = target.entropy_share * math.log(n_sources)
+    natural = shares.agg(F.expr("-sum(share * ln(share))")).first()[0]
+    most_entropy = natural + target.evenness * (math.log(n_sources) - natural)
     for _ in range(_PASSES):
         step = (high - low) / parts
         midpoints = [low + step * part for part in range(1, parts)]

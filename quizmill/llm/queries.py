@@ -40,7 +40,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw as many tokens as the corpus has, from sources evened out to 95% of full entropy."""
+    """Draw as many tokens as the corpus has, from sources that are largely evened out."""
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 

@@ -22,11 +22,12 @@ def weights_for(spark, **target):
 
 
 def test_the_exponent_meets_whichever_limit_comes_first(spark):
-    _, entropy, epochs = weights_for(spark, entropy_share=0.8, max_epochs=1000)
-    assert entropy == pytest.approx(0.8, abs=1e-5) and epochs < 1000
-    _, entropy, epochs = weights_for(spark, entropy_share=0.8, max_epochs=4)
-    assert entropy < 0.8 and 3.99 < epochs <= 4
-    assert weights_for(spark, entropy_share=0.1)[0] == 1
+    exponent, natural, _ = weights_for(spark, evenness=0)
+    assert exponent == 1
+    _, halfway, epochs = weights_for(spark, evenness=0.5, max_epochs=1000)
+    assert halfway == pytest.approx((natural + 1) / 2, abs=1e-5) and epochs < 1000
+    _, entropy, epochs = weights_for(spark, evenness=0.5, max_epochs=4)
+    assert natural < entropy < halfway and 3.99 < epochs <= 4
     with pytest.raises(ValueError, match="repetition limit"):
         MixTarget(budget_share=2, max_epochs=1)
 
@@ -35,7 +36,7 @@ def test_each_source_is_read_in_whole_epochs_up_to_its_quota(spark):
     sources = ["web"] * 3000 + ["books"] * 400 + [None] * 150 + [""] * 100
     rows = [(at, prose(at, at % 40) or None, source) for at, source in enumerate(sources)]
     docs = table(spark, rows, clashing=["block", "epoch", "quota"])
-    target = MixTarget(entropy_share=0.9, max_epochs=3.5, block_tokens=500)
+    target = MixTarget(evenness=0.9, max_epochs=3.5, block_tokens=500)
     mix = records(mix_sources(docs, target).orderBy("progress", "source", "source_offset"))
     assert {(row["block"], row["quota"]) for row in mix} == {("block", "quota")}
 
