@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizmill.sources.lookups import broadcast_if_small
 from quizmill.sources.scratch import checkpoint
 
-# A signature with more left rows than this is joined in tiles that each hold about so many.
+# A signature with more rows than this on a side is joined in tiles that each hold about so many.
 TILE = 512
 
 
@@ -13,21 +14,27 @@ def join_on_signature(left: DataFrame, right: DataFrame, tile: int = TILE) -> Da
     """Equi-join on ``signature``, spreading crowded signatures over a grid of tasks.
 
     Adaptive execution judges skew by input size and so misses a small input with a large output.
-    ``left`` is read twice and should be cheap or checkpointed.
+    Both sides are read twice and should be cheap or checkpointed.
     """
-    crowded = left.groupBy("signature").agg(F.expr(f"ceil(count(*) / {tile}) AS edge"))
-    crowded = checkpoint(crowded.where("edge > 1"))
-    if crowded.isEmpty():
+    sides = left.selectExpr("signature", "true AS is_left").union(
+        right.selectExpr("signature", "false")
+    )
+    grids = sides.groupBy("signature").agg(
+        F.expr(f"greatest(ceil(count_if(is_left) / {tile}), 1) AS bands"),
+        F.expr(f"greatest(ceil(count_if(NOT is_left) / {tile}), 1) AS lanes"),
+    )
+    crowded = checkpoint(grids.where("bands > 1 OR lanes > 1"))
+    if not (n_crowded := crowded.count()):
         return left.join(right, "signature")
 
     cell = ["signature", "band", "lane"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        spread = side.join(crowded, "signature", "left").selectExpr(
+        spread = side.join(broadcast_if_small(crowded, n_crowded), "signature", "left").selectExpr(
             *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), coalesce(edge, 1)) AS {own}",
-            f"explode(sequence(0L, coalesce(edge, 1) - 1)) AS {other}",
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
         )
         return spread.repartition(tasks, *cell)
 
