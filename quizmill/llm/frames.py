@@ -6,6 +6,19 @@ from pyspark.sql import functions as F
 from quizmill.sources.lookups import broadcast_if_small
 from quizmill.sources.scratch import fresh_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the batches that go to Python workers, unless the session has a limit of its own.
+
+    Spark's default lets each task hold several copies of tens of megabytes of text outside the
+    heap. The limit stays set, because Spark reads it only when the rows are computed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back without their lineage."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizmill.llm.frames import materialize, text_bytes
+from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.gru import Learner, Weights, initial_weights, log10_likelihoods
 from quizmill.llm.lexicon import END_KEY, SHAPES, Lexicon, token_keys
 from quizmill.llm.words import text_slices
@@ -67,7 +67,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     Words are told apart by 64-bit keys. A null text is empty, a repeated row counts again, and ids
     only decide the phase. Without any rows the model is the untrained one.
     """
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = _texts(docs)
     counts = materialize(_count_tokens(texts), "counts")
     shape_mass, n_tokens, n_distinct = np.zeros(SHAPES), 0, 0
     by_shape = counts.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("count"), F.count("*"))
@@ -88,6 +88,10 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     return LanguageModel(settings, counts, n_tokens, n_distinct, lexicon, weights)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs).select("doc_id", text_bytes().alias("text"))
+
+
 def _tokens(batch: pa.RecordBatch) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     return (token_keys(part["text"].to_pylist()) for part in text_slices([batch]))
 
@@ -156,7 +160,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end alone. Rows are scored one by one, whether or not ids are null
     or repeated. Further columns are ignored, and no rows give no rows.
     """
-    read = _read(docs.select("doc_id", text_bytes().alias("text")), model)
+    read = _read(_texts(docs), model)
     read = materialize(read.withColumn("row_id", F.monotonically_increasing_id()), "scores")
     rare = (
         read.select("row_id", F.explode("rare_keys").alias("key"))

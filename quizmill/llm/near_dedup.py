@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizmill.llm.frames import keep_rows, materialize, row_key, text_bytes
+from quizmill.llm.frames import in_small_batches, keep_rows, materialize, row_key, text_bytes
 from quizmill.llm.skew import salted_join
 from quizmill.llm.superminhash import band_keys, overlap, shingle_sets, signatures
 from quizmill.llm.words import text_slices
@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     share an id are judged by their own texts. A null id is kept only if its group has no other.
     Further columns are ignored, and no rows give no rows.
     """
-    texts = docs.select("doc_id", row_key(), text_bytes().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", row_key(), text_bytes().alias("text"))
     sketches = materialize(_sketch(texts, rule), "sketches")
     nodes = materialize(
         sketches.where("n_shingles > 0")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.llm.bin_completion import SEARCH_STEPS, Packing, pack_histogram
-from quizmill.llm.frames import materialize, text_or_empty
+from quizmill.llm.frames import in_small_batches, materialize, text_or_empty
 from quizmill.llm.skew import deal_to_runs
 from quizmill.llm.tokens import Encoder, read_tokenizer
 from quizmill.llm.words import text_slices
@@ -66,7 +66,8 @@ def cut_pieces(
                     }
                 )
 
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
+    texts = in_small_batches(docs).select("doc_id", text)
     identity = texts.select("doc_id").schema.toDDL()
     return texts.mapInArrow(cut, f"{identity}, piece int, start long, length long, ids binary")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quizmill.llm.frames import text_bytes, unpack, whole_row
+from quizmill.llm.frames import in_small_batches, text_bytes, unpack, whole_row
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -142,10 +142,10 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     null text is empty, has ratio 1 and is too short. A ratio right at a limit passes. Columns with
     the name of an added one are replaced.
     """
-    measured = docs.select(whole_row(), _measures(rules).alias("measures"))
+    measured = in_small_batches(docs).select(whole_row(), _measures(rules).alias("measures"))
     return unpack(measured.select("row", "measures.*"), *(field.name for field in _MEASURES))
 
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`measure_quality` keeps, with their columns unchanged."""
-    return docs.where(_measures(rules)["kept"])
+    return in_small_batches(docs).where(_measures(rules)["kept"])

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quizmill.llm import warc_format
-from quizmill.llm.frames import materialize, text_bytes
+from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.skew import salted_join
 from quizmill.llm.warc_format import PIECE_BYTES, base32, gzip_member, read_records, record_id
 from quizmill.llm.words import text_slices
@@ -81,7 +81,7 @@ def write_archives(
                 file.writelines(gzip_member(chain([first], records), level))
             yield pa.record_batch({"archive": [name]})
 
-    records = _mark_revisits(pages, min_revisit_bytes)
+    records = _mark_revisits(in_small_batches(pages), min_revisit_bytes)
     return materialize(records.mapInArrow(write, "archive string"), "archives")
 
 

@@ -1,8 +1,9 @@
 """A key with a third of the rows is spread over tasks, and no row is lost on the way."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quizmill.llm.frames import keep_rows, row_key
+from quizmill.llm.frames import in_small_batches, keep_rows, row_key
 from quizmill.llm.skew import number_within, salted_join
 from quizmill.sources import lookups
 from tests.llm.corpus import table
@@ -30,3 +31,12 @@ def test_verdicts_apply_alike_when_they_are_too_many_to_broadcast(spark, monkeyp
     kept = keep_rows(docs, docs.select(row_key(), F.expr("NOT text <=> 'drop' AS kept")))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select(docs.columns[:3]), [(1, "a", "s"), (None, None, None)])
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.newSession().range(40, numPartitions=1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = [size for (size,) in in_small_batches(texts).mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) >= 40_000_000 and max(sizes) < 10_000_000
