@@ -83,7 +83,8 @@ class Enrichment:
             waiting = self.items().select("id")
             logged = self.work.current_calls() if self._uses_input_log else self._own_calls()
             calls = narrowed(logged, waiting.toDF("question_id"))
-            self.merge(replies.to_enrichments(replies.route_replies(calls)).join(waiting, "id"))
+            usable = replies.to_enrichments(replies.route_replies(calls))
+            self.merge(checkpoint(usable.join(waiting, "id")))
 
     def ask(self, prepared: DataFrame) -> DataFrame:
         """Ask about each work item once, with retries; return each one's last attempt as filed.

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import join_stored, with_changes
-from quizmill.sources.scratch import checkpoint, small_frame
+from quizmill.sources.scratch import small_frame
 
 _DEFINITION = "_table.json"
 
@@ -106,8 +106,11 @@ class Table:
         return self._write("upsert", rows, tag)
 
     def update(self, changes: DataFrame, tag: str = "") -> None:
-        """Set the columns of ``changes``, nulls included, in the stored rows with the same key."""
-        key, changes = self._definition["key"], checkpoint(changes)
+        """Set the columns of ``changes``, nulls included, in the stored rows with the same key.
+
+        ``changes`` is read twice and should be stored or cheap.
+        """
+        key = self._definition["key"]
         if not (changed := changes.count()):
             return
         if changed >= REWRITE_SHARE * self._scan(*self._live()).count():
