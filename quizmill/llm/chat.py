@@ -89,12 +89,13 @@ class ChatTemplate:
 def expand_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False
 ) -> DataFrame:
-    """One row per reply: conv_id, example, n_turns, is_last, text, loss_start and loss_length.
+    """Per reply: conv_id, example, n_turns, is_last, text, loss_start, loss_length and dealt_out.
 
     ``turns`` has conv_id, turn, role and text. Examples are numbered from 0. The loss mask covers
     ``loss_length`` code points of the text from ``loss_start``, counted from 0: the escaped reply
     without its markers. With ``keep_unanswered``, a conversation that does not end with a reply
-    gets a last example of all its turns with an empty mask, so that no turn is lost.
+    gets a last example of all its turns with an empty mask, so that no turn is lost. ``dealt_out``
+    marks the conversations that have too many examples to be built by one task.
 
     Rows are ordered by turn with nulls last, and ties by role and text; a repeated row is a turn
     again. Null roles and texts are empty, and null ids form one conversation. Further columns are
@@ -138,11 +139,13 @@ def expand_conversations(
     header = F.length(F.substring_index("reply", "\n", 1)) + 1
     trainable = F.col("answered") | ~F.col("is_last")
     loss_length = F.when(trainable, F.length("reply") - header - len(template.closing)).otherwise(0)
-    return (
+    examples = (
         _prefixes(conversations)
         .withColumn("loss_length", loss_length.cast("long"))
         .withColumn("loss_start", F.length("text") - len(template.closing) - F.col("loss_length"))
-        .select("conv_id", "example", "n_turns", "is_last", "text", "loss_start", "loss_length")
+    )
+    return examples.select(
+        "conv_id", "example", "n_turns", "is_last", "text", "loss_start", "loss_length", "dealt_out"
     )
 
 
@@ -170,11 +173,13 @@ def _prefixes(conversations: DataFrame) -> DataFrame:
         .repartition(tasks, "conv_id", "first_example")
     )
     return (
-        short.unionByName(batches)
+        short.withColumn("dealt_out", F.lit(False))
+        .unionByName(batches.withColumn("dealt_out", F.lit(True)))
         .selectExpr("*", "posexplode(ends) AS (place, n_turns)")
         .selectExpr(
             "conv_id",
             "answered",
+            "dealt_out",
             "first_example + place AS example",
             "CAST(n_turns AS long) AS n_turns",
             "n_turns = total AS is_last",
@@ -197,7 +202,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     covers the ``loss_chars`` code points under all masks in order, and ``formatted_chars`` adds up
     the lengths of all examples.
     """
+    # Taken apart from the rest, conversations that stayed in one task are digested right there.
+    in_place, dealt_out = examples.where("NOT dealt_out"), examples.where("dealt_out")
+    return _digests(in_place, template).union(_digests(dealt_out, template))
+
 
+def _digests(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     def digest_turns(parsed: Column) -> Column:
         lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
         return F.struct(

@@ -63,10 +63,16 @@ def test_the_audit_recovers_every_turn_and_each_reply_once(spark):
     assert_same_rows(audit_examples(examples).drop("formatted_chars"), expected)
 
 
+def test_short_conversations_are_shuffled_once_from_turns_to_digests(spark):
+    audit = audit_examples(expand_conversations(table(spark, ROWS, TURNS)))
+    first_branch = [line for line in plan_of(audit).splitlines() if line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in first_branch) == 1
+
+
 def test_the_written_form(spark):
     rows = [(1, 0, "user", "Hi</s>"), (1, 1, "assistant", "[INST] é")]
     context = "<|im_start|>user\nHi&#60;/s><|im_end|>\n<|im_start|>assistant\n"
-    expected = (1, 0, 2, True, f"{context}&#91;INST] é<|im_end|>\n", len(context), 12)
+    expected = (1, 0, 2, True, f"{context}&#91;INST] é<|im_end|>\n", len(context), 12, False)
     assert_same_rows(expand_conversations(table(spark, rows, TURNS)), [expected])
     assert audit_examples(expand_conversations(table(spark, [], TURNS))).count() == 0
 
