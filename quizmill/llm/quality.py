@@ -2,25 +2,29 @@
 
 Repetitive text compresses far better than prose and encoded noise far worse. What is normal
 depends on the length, so the limits do too. Chunks are judged as well as the whole, because junk
-of both kinds can average out to a normal ratio.
+of both kinds can average out to a normal ratio. Fixed bands have to suit any prose and so are wide;
+:func:`fit_floors` narrows them to what is normal in one corpus.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quizmill.llm.frames import in_small_batches, text_bytes, unpack, whole_row
 
 SYMBOLS = b"#*$%&|<>"
-_NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + _CONTINUATION_BYTES
+
+_PROFILE = pa.struct({"peers": pa.int32(), "n_bytes": pa.int64(), "ratio": pa.float64()})
 
 _MEASURES = pa.struct(
     {
@@ -45,6 +49,7 @@ class QualityRules:
     ``bands`` lists a length in bytes with the lowest and the highest ratio allowed there. Between
     entries the limits follow the logarithm of the length, and beyond them they stay. The defaults
     leave wide room around prose, which has about 0.5 at one kilobyte; base64 noise has 0.8.
+    ``floors`` adds a lowest ratio for the whole texts of each :func:`peer_class` that it lists.
     """
 
     min_words: int = 50
@@ -61,6 +66,18 @@ class QualityRules:
         (65_536, 0.12, 0.68),
         (1_048_576, 0.08, 0.66),
     )
+    floors: Mapping[int, float] = field(default_factory=dict)
+
+
+def peer_class(text: bytes) -> int:
+    """A number below 256 that texts share if they can be expected to compress alike.
+
+    Peers have lengths in the same half octave and about as many bytes per character, so that a
+    corpus's main script sets no limits for the others.
+    """
+    characters = len(text.translate(None, _CONTINUATION_BYTES))
+    width = min(round(len(text) / characters), 4) if characters else 1
+    return 4 * (len(text) ** 2).bit_length() + width - 1
 
 
 class _Judge:
@@ -96,6 +113,7 @@ class _Judge:
             "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * len(words),
             out_of_band: out_of_band is not None,
             "odd_chunks": odd_bytes > rules.max_odd_chunk_share * len(text),
+            "below_peers": ratio < rules.floors.get(peer_class(text), 0.0),
         }
         return {
             "n_words": len(words),
@@ -131,6 +149,58 @@ def _measures(rules: QualityRules) -> Column:
     return measure(text_bytes())
 
 
+def _profile(rules: QualityRules) -> Column:
+    @F.arrow_udf(from_arrow_type(_PROFILE))
+    def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = _Judge(rules)
+        for batch in batches:
+            texts = (text.as_py() for text in batch)
+            rows = [(peer_class(text), len(text), judge.compress(text)[0]) for text in texts]
+            yield pa.array(rows, _PROFILE)
+
+    return profile(text_bytes())
+
+
+def fit_floors(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fence: float = 2.0,
+    min_gap: float = 0.07,
+    min_lengths: int = 20,
+) -> QualityRules:
+    """The rules with a lowest ratio per :func:`peer_class`, taken from all texts of a corpus.
+
+    A floor lies ``fence`` interquartile ranges under the lower quartile (Tukey's fence), and at
+    least the share ``min_gap`` under the median. All texts of one exact length share one vote, so
+    repeated rows and large groups of copies cannot make their own ratio the norm.
+
+    Classes with fewer than ``min_lengths`` votes keep the fixed bands alone. So do null and empty
+    texts, and all classes if there are no rows. Only ``text`` is read, whole at any length.
+    """
+    profiles = in_small_batches(docs).select(_profile(rules).alias("profile")).select("profile.*")
+    counts = profiles.groupBy("peers", "n_bytes", F.round("ratio", 3).alias("ratio")).count()
+    # Ratios are in thousandths, so no window below has more than 1001 rows.
+    vote = F.col("count") / F.sum("count").over(Window.partitionBy("peers", "n_bytes"))
+    histogram = (
+        counts.withColumn("vote", vote.cast("decimal(20, 18)"))
+        .groupBy("peers", "ratio")
+        .agg(F.sum("vote").cast("double").alias("votes"))
+    )
+    peers = Window.partitionBy("peers")
+    quartiles = (
+        histogram.withColumn("reached", F.sum("votes").over(peers.orderBy("ratio")))
+        .withColumn("lengths", F.round(F.sum("votes").over(peers)))
+        .where(F.col("lengths") >= min_lengths)
+        .groupBy("peers")
+        .agg(*(F.expr(f"min(if(4 * reached >= {n} * lengths, ratio, NULL))") for n in (1, 2, 3)))
+    )
+    floors = {
+        key: min(lower - fence * (upper - lower), median * (1 - min_gap))
+        for key, lower, median, upper in quartiles.collect()
+    }
+    return replace(rules, floors=floors)
+
+
 def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add to every row the measures of its whole ``text``, the verdict ``kept`` and its ``reason``.
 
@@ -143,7 +213,7 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     the name of an added one are replaced.
     """
     measured = in_small_batches(docs).select(whole_row(), _measures(rules).alias("measures"))
-    return unpack(measured.select("row", "measures.*"), *(field.name for field in _MEASURES))
+    return unpack(measured.select("row", "measures.*"), *_MEASURES.names)
 
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -13,7 +13,7 @@ from quizmill.llm.line_dedup import remove_boilerplate
 from quizmill.llm.mixing import mix_sources
 from quizmill.llm.near_dedup import near_duplicate_groups
 from quizmill.llm.packing import cut_pieces, place_pieces
-from quizmill.llm.quality import measure_quality
+from quizmill.llm.quality import fit_floors, measure_quality
 from quizmill.llm.sharding import assign_shards
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import stored_bytes
@@ -108,4 +108,4 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document's words and compression, and say whether and why it is rejected."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return measure_quality(docs).drop("text")
+    return measure_quality(docs, fit_floors(docs)).drop("text")

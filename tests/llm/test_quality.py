@@ -4,7 +4,7 @@ import base64
 import random
 from collections import Counter
 
-from quizmill.llm.quality import filter_quality, measure_quality
+from quizmill.llm.quality import filter_quality, fit_floors, measure_quality
 from tests.llm.corpus import prose, records, table, words_of
 from tests.support import assert_same_rows
 
@@ -57,3 +57,28 @@ def test_junk_is_rejected_for_its_reason_and_prose_of_any_length_stays(spark):
         assert (row["reason"], row["kept"]) == (row["expected"], row["expected"] is None)
     clean = [(*case, "KEPT", "row", "a.b") for case in cases if case[1] is None]
     assert_same_rows(filter_quality(docs), clean)
+
+
+def rejected(docs):
+    measured = measure_quality(docs, fit_floors(docs)).where("NOT kept")
+    return {row["doc_id"]: row["reason"] for row in records(measured.select("doc_id", "reason"))}
+
+
+def test_fitted_floors_catch_padding_that_the_fixed_bands_allow(spark):
+    padded = " ".join(f"{word}$$$$" for word in prose(-1, 300).split())
+    rows = [(at, prose(at, 300 + at)) for at in range(400)]
+    rows += [(-1, padded), (-2, None), (-3, ""), (None, prose(0, 200_000)), rows[0]]
+    docs = table(spark, rows, "doc_id long, text string", ["peers", "ratio", "profile", "count"])
+    assert filter_quality(docs).where("doc_id = -1").count() == 1
+    assert rejected(docs) == {-1: "below_peers", -2: "too_short", -3: "too_short"}
+    assert fit_floors(docs.repartition(5)) == fit_floors(docs)
+    assert fit_floors(docs.limit(0)).floors == {}
+
+
+def test_neither_copies_nor_the_main_script_set_the_norm_for_others(spark):
+    dense = f"{prose(-1, 400)} {base64.b64encode(random.Random(0).randbytes(500)).decode()}"
+    cyrillic = {ord("a") + at: 0x430 + at for at in range(26)}
+    rows = [(at, prose(at, 300 + at)) for at in range(400)]
+    rows += [(1000 + at, f"{dense} {at}") for at in range(2000)]
+    rows += [(-at, prose(at, 280).translate(cyrillic)) for at in range(1, 4)]
+    assert rejected(table(spark, rows, "doc_id long, text string")) == {}
