@@ -16,7 +16,7 @@ from quizmill.llm.frames import materialize, whole_row
 from quizmill.llm.mixing import MixTarget, mix_sources
 from quizmill.llm.near_dedup import drop_near_duplicates
 from quizmill.llm.packing import cut_pieces, place_pieces
-from quizmill.llm.quality import filter_quality
+from quizmill.llm.quality import filter_quality, fit_floors
 from quizmill.llm.queries import read_table
 from quizmill.session import build_session
 from quizmill.sources.scratch import fresh_folder
@@ -26,8 +26,8 @@ MIX = MixTarget(budget_share=0.8, max_epochs=1.0)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or incompressible."""
-    return filter_quality(docs)
+    """Drop documents that are short, incompressible, or repetitive for their length."""
+    return filter_quality(docs, fit_floors(docs))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
