@@ -25,8 +25,10 @@ from quizmill.operators.components import connected_components
 from quizmill.operators.pairing import join_on_signature
 from quizmill.sources.lookups import broadcast_if_small
 
-# One call verifies at most so many pairs, and so holds at most twice as many texts.
+# One call verifies at most so many pairs, and so holds at most twice as many texts. It takes fewer
+# pairs of long texts, down to one, so that their sizes add up to at most so many shingles.
 PAIRS_PER_CELL = 512
+SHINGLES_PER_CELL = 1 << 21
 _NODES_PER_TILE = 16
 
 
@@ -67,6 +69,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
             F.count("*").alias("n_docs"),
             F.min("doc_id").alias("first_id"),
             F.min("row_key").alias("row_key"),
+            F.first("n_shingles").alias("size"),
             F.first("buckets").alias("buckets"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
@@ -125,7 +128,7 @@ def _group_nodes(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFr
     candidates = materialize(candidates.select("node", "text").dropDuplicates(["node"]), "texts")
 
     spokes = members.where("node != pivot")
-    links = _verify(_pivot_pairs(spokes), candidates, rule)
+    links = _verify(_pivot_pairs(spokes, nodes), candidates, rule)
     groups = _label(links)
     unsettled = _attach(candidates, _unsettled_nodes(spokes, groups), "node")
     more_links = _verify(_possible_links(unsettled, rule), candidates, rule)
@@ -148,17 +151,35 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(members.drop("n_members"), "members")
 
 
-def _pivot_pairs(spokes: DataFrame) -> DataFrame:
+def _pivot_pairs(spokes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node with each of its pivots, of which it has at most one per band."""
     pivots = spokes.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
-    return pivots.selectExpr("array_min(pivots) AS home", "node", "explode(pivots) AS partner")
+    return pivots.join(nodes.select("node", "size"), "node").selectExpr(
+        "array_min(pivots) AS home", "node", "explode(pivots) AS partner", "size"
+    )
+
+
+def fill_cells(pairs: DataFrame) -> DataFrame:
+    """Give each pair (home, node, partner, size) the ``cell`` in which it is verified.
+
+    Pairs with the same ``home`` tend to share texts and fill cells together, so that a text travels
+    once for many pairs. ``size`` is the shingle count of one text of the pair; candidates are
+    rarely of very different sizes. Pairs that allow the same number in a cell go together.
+    """
+    fitting = f"least(greatest({SHINGLES_PER_CELL} div size, 1), {PAIRS_PER_CELL})"
+    return (
+        pairs.orderBy("home", "node", "partner")
+        .withColumn("bits", F.expr(f"length(bin({fitting})) - 1"))
+        .selectExpr(
+            "64 * shiftright(monotonically_increasing_id(), bits) + bits AS cell", "node", "partner"
+        )
+    )
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Links (a, b) that connect the same nodes as the similar ones among (node, partner) do.
 
-    Pairs with the same ``home`` tend to share texts and fill cells together, so that a text travels
-    once for many pairs. A union-find forest per cell spares comparing nodes that are connected.
+    A union-find forest per cell spares comparing nodes that are connected.
     """
 
     def spanning_links(cell: pa.Table) -> pa.Table:
@@ -181,11 +202,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
                     links.append({"a": node, "b": partner})
         return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    cell = F.expr(f"monotonically_increasing_id() div {PAIRS_PER_CELL}")
-    cells = materialize(pairs.orderBy("home", "node", "partner").withColumn("cell", cell), "pairs")
-    ends = cells.select("cell", "node", "partner").union(
-        cells.selectExpr("cell", "partner AS node", "NULL AS partner")
-    )
+    cells = materialize(fill_cells(pairs), "pairs")
+    ends = cells.union(cells.selectExpr("cell", "partner AS node", "NULL AS partner"))
     requests = ends.groupBy("cell", "node").agg(F.collect_list("partner").alias("partners"))
     needed = texts.join(broadcast_if_small(requests, 2 * cells.count()), "node")
     links = needed.groupBy("cell").applyInArrow(spanning_links, "a long, b long")
@@ -240,8 +258,10 @@ def _possible_links(nodes: DataFrame, rule: Similarity) -> DataFrame:
         join_on_signature(smaller, larger)
         .where("label != other_label AND other_size <= size")
         .where(f"{100 + rule.percent} * least(reach, other_reach) >= {needed}")
-        .select(F.least(one, other).alias("small"), F.greatest(one, other).alias("big"))
-        .selectExpr(f"xxhash64(big.label, {tile}) AS home", "small.node", "big.node AS partner")
+        .select(F.least(one, other).alias("small"), F.greatest(one, other).alias("big"), "size")
+        .selectExpr(
+            f"xxhash64(big.label, {tile}) AS home", "small.node", "big.node AS partner", "size"
+        )
         .distinct()
     )
 

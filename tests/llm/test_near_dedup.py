@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from quizmill.llm import near_dedup
 from quizmill.llm.near_dedup import near_duplicate_groups
-from tests.llm.corpus import prose, table, words_of
+from tests.llm.corpus import prose, records, table, words_of
 from tests.support import assert_same_rows
 
 
@@ -55,3 +55,15 @@ def test_groups_equal_those_of_all_pairs_at_a_fraction_of_the_comparisons(spark)
     assert_same_rows(result.drop("row_key"), plain_groups(rows))
     pairs_in_crowds = 600 * 599 // 2 + 400 * 399 // 2
     assert sum(call.args[0].count() for call in verify.call_args_list) < pairs_in_crowds / 3
+
+
+def test_a_cell_takes_fewer_pairs_the_longer_their_texts_are(spark):
+    sizes = [10, 4096, 5000, 300_000, 9_000_000]
+    rows = [(0, at, -1, sizes[at // 1500]) for at in range(7500)]
+    pairs = table(spark, rows, "home long, node long, partner long, size long")
+    placed = near_dedup.fill_cells(pairs).join(pairs, ["node", "partner"])
+    cells = records(placed.groupBy("cell").agg({"*": "count", "size": "sum"}))
+    assert sum(cell["count(1)"] for cell in cells) == len(rows)
+    assert max(cell["count(1)"] for cell in cells) == near_dedup.PAIRS_PER_CELL
+    for cell in cells:
+        assert cell["count(1)"] == 1 or cell["sum(size)"] <= near_dedup.SHINGLES_PER_CELL
