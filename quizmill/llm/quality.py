@@ -24,6 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + _CONTINUATION_BYTES
 
+# The interquartile range of n normal values has a relative standard error of 1.17 / sqrt(n).
+_SPREAD_DOUBT = 3 * 1.17
+
 _PROFILE = pa.struct({"peers": pa.int32(), "n_bytes": pa.int64(), "ratio": pa.float64()})
 
 _MEASURES = pa.struct(
@@ -172,7 +175,8 @@ def fit_floors(
 
     A floor lies ``fence`` interquartile ranges under the lower quartile (Tukey's fence), and at
     least the share ``min_gap`` under the median. All texts of one exact length share one vote, so
-    repeated rows and large groups of copies cannot make their own ratio the norm.
+    repeated rows and large groups of copies cannot make their own ratio the norm. The range is
+    widened by three standard errors, as that of a class with few votes may be narrow by chance.
 
     Classes with fewer than ``min_lengths`` votes keep the fixed bands alone. So do null and empty
     texts, and all classes if there are no rows. Only ``text`` is read, whole at any length.
@@ -191,13 +195,13 @@ def fit_floors(
         histogram.withColumn("reached", F.sum("votes").over(peers.orderBy("ratio")))
         .withColumn("lengths", F.round(F.sum("votes").over(peers)))
         .where(F.col("lengths") >= min_lengths)
-        .groupBy("peers")
+        .groupBy("peers", "lengths")
         .agg(*(F.expr(f"min(if(4 * reached >= {n} * lengths, ratio, NULL))") for n in (1, 2, 3)))
     )
-    floors = {
-        key: min(lower - fence * (upper - lower), median * (1 - min_gap))
-        for key, lower, median, upper in quartiles.collect()
-    }
+    floors = {}
+    for key, lengths, lower, median, upper in quartiles.collect():
+        spread = (upper - lower) * (1 + _SPREAD_DOUBT / math.sqrt(lengths))
+        floors[key] = min(lower - fence * spread, median * (1 - min_gap))
     return replace(rules, floors=floors)
 
 
