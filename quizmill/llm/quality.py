@@ -52,7 +52,7 @@ class QualityRules:
     ``bands`` lists a length in bytes with the lowest and the highest ratio allowed there. Between
     entries the limits follow the logarithm of the length, and beyond them they stay. The defaults
     leave wide room around prose, which has about 0.5 at one kilobyte; base64 noise has 0.8.
-    ``floors`` adds a lowest ratio for the whole texts of each :func:`peer_class` that it lists.
+    ``floors`` adds a lowest ratio for the single-spaced texts of each :func:`peer_class` in it.
     """
 
     min_words: int = 50
@@ -103,11 +103,17 @@ class _Judge:
             return ratio, "incompressible"
         return ratio, None
 
+    def profile(self, words: list[bytes]) -> tuple[int, int, float]:
+        """Peer class, length and ratio of the single-spaced words: layout is no sign of junk."""
+        plain = b" ".join(words)
+        return peer_class(plain), len(plain), self.compress(plain)[0]
+
     def measure(self, text: bytes) -> dict:
         rules, words = self.rules, text.split()
         lines = [line for line in text.split(b"\n") if line.strip()]
         n_repeat_words = _repeated_words(words)
         ratio, out_of_band = self.compress(text)
+        peers, _, plain_ratio = self.profile(words)
         step = rules.chunk_bytes
         chunks = (text[start : start + step] for start in range(0, len(text), step))
         odd_bytes = sum(len(chunk) for chunk in chunks if self.compress(chunk)[1])
@@ -116,7 +122,7 @@ class _Judge:
             "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * len(words),
             out_of_band: out_of_band is not None,
             "odd_chunks": odd_bytes > rules.max_odd_chunk_share * len(text),
-            "below_peers": ratio < rules.floors.get(peer_class(text), 0.0),
+            "below_peers": plain_ratio < rules.floors.get(peers, 0.0),
         }
         return {
             "n_words": len(words),
@@ -156,10 +162,8 @@ def _profile(rules: QualityRules) -> Column:
     @F.arrow_udf(from_arrow_type(_PROFILE))
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judge = _Judge(rules)
-        for batch in batches:
-            texts = (text.as_py() for text in batch)
-            rows = [(peer_class(text), len(text), judge.compress(text)[0]) for text in texts]
-            yield pa.array(rows, _PROFILE)
+        for texts in batches:
+            yield pa.array([judge.profile(text.as_py().split()) for text in texts], _PROFILE)
 
     return profile(text_bytes())
 

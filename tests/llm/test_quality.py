@@ -68,6 +68,7 @@ def test_fitted_floors_catch_padding_that_the_fixed_bands_allow(spark):
     padded = " ".join(f"{word}$$$$" for word in prose(-1, 300).split())
     rows = [(at, prose(at, 300 + at)) for at in range(400)]
     rows += [(-1, padded), (-2, None), (-3, ""), (None, prose(0, 200_000)), rows[0]]
+    rows += [(-4, prose(-4, 400).replace(" ", "  \r\n"))]
     docs = table(spark, rows, "doc_id long, text string", ["peers", "ratio", "profile", "count"])
     assert filter_quality(docs).where("doc_id = -1").count() == 1
     assert rejected(docs) == {-1: "below_peers", -2: "too_short", -3: "too_short"}
