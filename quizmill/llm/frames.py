@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizmill.sources.lookups import broadcast_if_small
+from quizmill.llm.sieve import join_few
 from quizmill.sources.scratch import fresh_folder
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
@@ -58,7 +58,7 @@ def unpack(rows: DataFrame, *added: str) -> DataFrame:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict (``row_key``, ``kept``) lets them stay, a repeated row once.
 
-    Only the exceptions are looked up, so texts are not shuffled as long as those are few.
+    Only the exceptions are looked up, so most texts are not shuffled as long as those are few.
     """
     exceptions = materialize(
         verdicts.groupBy("row_key")
@@ -66,12 +66,10 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("copies > 1 OR NOT kept"),
         "exceptions",
     )
-    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
-    rows = docs.select(row_key(), whole_row())
-    kept = rows.join(broadcast_if_small(exceptions, n_exceptions), "row_key", "left_anti")
-    if n_repeated:
-        repeated = broadcast_if_small(exceptions.where("kept"), n_repeated)
+    rows, repeated = docs.select(row_key(), whole_row()), exceptions.where("kept")
+    kept = join_few(rows, exceptions, "row_key", "left_anti")
+    if not repeated.isEmpty():
         lowest = F.min_by("row", F.col("row").cast("string")).alias("row")
-        once = rows.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(lowest)
+        once = join_few(rows, repeated, "row_key", "left_semi").groupBy("row_key").agg(lowest)
         kept = kept.union(once)
     return unpack(kept)

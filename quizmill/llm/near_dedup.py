@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.llm.frames import in_small_batches, keep_rows, materialize, row_key, text_bytes
+from quizmill.llm.sieve import join_few
 from quizmill.llm.skew import salted_join
 from quizmill.llm.superminhash import band_keys, overlap, shingle_sets, signatures
 from quizmill.llm.words import text_slices
@@ -124,22 +125,17 @@ def _group_nodes(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFr
     """The ``label`` and ``group_size`` of every node that has a link."""
     members = _bucket_members(nodes)
     involved = members.select("node").distinct().join(nodes.select("node", "row_key"), "node")
-    candidates = _attach(texts, materialize(involved, "involved"), "row_key")
+    candidates = join_few(texts, materialize(involved, "involved"), "row_key")
     candidates = materialize(candidates.select("node", "text").dropDuplicates(["node"]), "texts")
 
     spokes = members.where("node != pivot")
     links = _verify(_pivot_pairs(spokes, nodes), candidates, rule)
     groups = _label(links)
-    unsettled = _attach(candidates, _unsettled_nodes(spokes, groups), "node")
+    unsettled = join_few(candidates, _unsettled_nodes(spokes, groups), "node")
     more_links = _verify(_possible_links(unsettled, rule), candidates, rule)
     return groups if more_links.isEmpty() else _label(links.union(more_links))
 
 
-def _attach(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join texts to a stored slim table, without shuffling them if that is small."""
-    return texts.join(broadcast_if_small(wanted, wanted.count()), key)
-
-
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The ``bucket``, ``node`` and ``pivot`` of every entry in a bucket of two or more."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))

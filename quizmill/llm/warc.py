@@ -28,11 +28,11 @@ from pyspark.sql.types import StructType
 
 from quizmill.llm import warc_format
 from quizmill.llm.frames import in_small_batches, materialize, text_bytes
+from quizmill.llm.sieve import join_few
 from quizmill.llm.skew import salted_join
 from quizmill.llm.warc_format import PIECE_BYTES, base32, gzip_member, read_records, record_id
 from quizmill.llm.words import text_slices
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import broadcast_if_small
 from quizmill.sources.trees import list_files, open_tree
 
 ARCHIVE_NAMES = r".*\.warc\.gz"
@@ -102,7 +102,7 @@ def _mark_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         .distinct(),
         "revisits",
     )
-    marked = rows.join(broadcast_if_small(revisits, revisits.count()), "page_key", "left")
+    marked = join_few(rows, revisits, "page_key", "left")
     return marked.withColumn("text", F.expr("if(original IS NULL, text, X'')")).drop("page_key")
 
 
