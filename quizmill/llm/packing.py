@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.llm.bin_completion import SEARCH_STEPS, Packing, pack_histogram
-from quizmill.llm.frames import in_small_batches, materialize, text_or_empty
+from quizmill.llm.frames import in_small_batches, materialize, text_or_empty, whole_row
 from quizmill.llm.skew import deal_to_runs
 from quizmill.llm.tokens import Encoder, read_tokenizer
 from quizmill.llm.words import text_slices
@@ -84,12 +84,12 @@ def place_pieces(
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Only ``length`` is used, and other columns are carried along. Pieces of equal length are
-    interchangeable and are dealt out in the order of a hash of their columns.
+    Only ``length`` is used. Other columns of any name and type are carried along, unless they have
+    the name of an added one. Pieces of equal length are interchangeable and are dealt out in the
+    order of a hash of their columns.
     """
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    draw, row = F.xxhash64(*columns).alias("draw"), F.struct(*columns).alias("row")
-    rows = materialize(pieces.select("length", draw, row), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select("length", whole_row())
+    rows = materialize(rows.withColumn("draw", F.xxhash64(F.col("row").cast("string"))), "pieces")
     histogram = dict(rows.groupBy("length").count().collect())
     runs = _runs(pack_histogram(histogram, max_tokens, search_steps))
     plan = small_frame(pieces.sparkSession, list(runs), StructType.fromDDL(_RUN))
