@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizmill.llm.frames import materialize, row_key, text_or_empty, unpack, whole_row
-from quizmill.llm.skew import MAX_PARTS, salted_join
+from quizmill.llm.skew import MAX_PARTS, join_groups, salted_join
 from quizmill.operators.groups import bucket_of, sum_before
 from quizmill.sources.lookups import never_broadcast
 
@@ -112,10 +112,70 @@ def mix_sources(
     and text are drawn together, ids may be null, and no rows give no rows. Other columns pass
     through, unless they have the name of an added one.
     """
+    picks = _read_blocks(_blocked_units(docs, target, source, tokens), target.seed).selectExpr(
+        "source_key",
+        "row_key",
+        "unit_tokens div copies AS n_tokens",
+        "epoch",
+        "start + within AS source_offset",
+        "start / quota AS progress",
+    )
+    rows = docs.select(_source_key(source), row_key(), whole_row())
+    mixed = rows.join(never_broadcast(picks), ["source_key", "row_key"])
+    return unpack(mixed, "n_tokens", "epoch", "source_offset", "progress")
+
+
+def draw_mix(
+    docs: DataFrame,
+    target: MixTarget = MixTarget(),
+    source: str = "source",
+    tokens: Column | None = None,
+) -> DataFrame:
+    """The rows of :func:`mix_sources`, odd ones included, with only their own columns.
+
+    A source is read up to some place in its permutations, and a row's places follow from hashes.
+    So one short row per source decides, and texts are not shuffled however many they are, unless
+    the sources are too many to broadcast.
+    """
+    picks = _read_blocks(_blocked_units(docs, target, source, tokens), target.seed)
+    place = F.struct("epoch", *_block_order(target.seed), *_order_in_block(target.seed))
+    source_hash = F.unhex(F.md5("source_key")).alias("source_hash")
+    ends = picks.groupBy(source_hash, "source_tokens", "n_units").agg(F.max(place).alias("end"))
+    rows = docs.select(_source_key(source), row_key(), whole_row()).select("*", source_hash)
+    readings = (
+        join_groups(rows, materialize(ends, "ends"), "source_hash", "n_units", "row_key")
+        .withColumn("block", _block(target))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "end.epoch")))
+    )
+    return unpack(readings.where(place <= F.col("end")))
+
+
+def _source_key(source: str) -> Column:
+    return F.to_json(F.array(source)).alias("source_key")
+
+
+def _block(target: MixTarget) -> Column:
+    n_blocks = F.ceil(F.col("source_tokens") / target.block_tokens)
+    return F.pmod(F.xxhash64(F.lit(target.seed), "row_key"), n_blocks)
+
+
+def _block_order(seed: int) -> list[Column]:
+    """An epoch's permutation of blocks. The first column cuts it into stretches for the tasks."""
+    draw = F.xxhash64(F.lit(seed), "source_key", "epoch", "block")
+    return [bucket_of([draw], MAX_PARTS), draw, F.col("block")]
+
+
+def _order_in_block(seed: int) -> list[Column]:
+    return [F.xxhash64("row_key", F.lit(seed)), F.col("row_key")]
+
+
+def _blocked_units(
+    docs: DataFrame, target: MixTarget, source: str, tokens: Column | None
+) -> DataFrame:
+    """What is drawn as a whole, with its size, its block and its source's quota."""
     size = F.greatest(word_tokens() if tokens is None else tokens, F.lit(1))
-    source_key = F.to_json(F.array(source)).alias("source_key")
     units = materialize(
-        docs.select(source_key, row_key(), size.alias("n_tokens"))
+        docs.select(_source_key(source), row_key(), size.alias("n_tokens"))
         .groupBy("source_key", "row_key")
         .agg(F.sum("n_tokens").alias("unit_tokens"), F.count("*").alias("copies")),
         "sizes",
@@ -124,45 +184,24 @@ def mix_sources(
         F.sum("unit_tokens").alias("source_tokens"), F.count("*").alias("n_units")
     )
     quotas = source_weights(materialize(sources, "sources"), target)
-    n_blocks = F.ceil(F.col("source_tokens") / target.block_tokens)
-    blocked = salted_join(units, quotas, "source_key", "n_units", "row_key").withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(target.seed), "row_key"), n_blocks)
-    )
-    picks = _read_blocks(materialize(blocked, "blocks"), target.seed)
-    rows = docs.select(source_key, row_key(), whole_row())
-    mixed = rows.join(never_broadcast(picks), ["source_key", "row_key"])
-    return unpack(mixed, "n_tokens", "epoch", "source_offset", "progress")
+    allotted = salted_join(units, quotas, "source_key", "n_units", "row_key")
+    return materialize(allotted.withColumn("block", _block(target)), "blocks")
 
 
 def _read_blocks(units: DataFrame, seed: int) -> DataFrame:
     """One row for each time that a unit is read within its source's quota."""
-    draw = F.xxhash64(F.lit(seed), "source_key", "epoch", "block")
+    stretch, *order = _block_order(seed)
     visits = (
         units.groupBy("source_key", "block", "source_tokens", "quota")
         .agg(F.sum("unit_tokens").alias("block_tokens"))
         .withColumn("epoch", F.expr("explode(sequence(0, CAST(quota div source_tokens AS int)))"))
     )
     visits = sum_before(
-        visits,
-        "earlier_blocks",
-        F.col("block_tokens"),
-        ["source_key", "epoch"],
-        bucket_of([draw], MAX_PARTS),
-        [draw, "block"],
+        visits, "earlier_blocks", F.col("block_tokens"), ["source_key", "epoch"], stretch, order
     ).selectExpr("source_key", "block", "epoch", "epoch * source_tokens + earlier_blocks AS start")
-    in_block = Window.partitionBy("source_key", "block").orderBy(
-        F.xxhash64("row_key", F.lit(seed)), "row_key"
-    )
+    in_block = Window.partitionBy("source_key", "block").orderBy(*_order_in_block(seed))
     return (
         units.withColumn("within", F.sum("unit_tokens").over(in_block) - F.col("unit_tokens"))
         .join(never_broadcast(visits), ["source_key", "block"])
         .where("2 * (start + within) + unit_tokens <= 2 * quota")
-        .selectExpr(
-            "source_key",
-            "row_key",
-            "unit_tokens div copies AS n_tokens",
-            "epoch",
-            "start + within AS source_offset",
-            "start / quota AS progress",
-        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.operators.groups import bucket_of, sum_before
-from quizmill.sources.lookups import never_broadcast
+from quizmill.sources import lookups
 
 # So many of the largest keys are salted. Any other key has under a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
@@ -37,8 +37,17 @@ def salted_join(
     right = groups.join(crowded, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
     )
-    joined = left.drop("_salts").join(never_broadcast(right.drop("_salts")), [key, "_salt"], how)
-    return joined.drop("_salt")
+    right = lookups.never_broadcast(right.drop("_salts"))
+    return left.drop("_salts").join(right, [key, "_salt"], how).drop("_salt")
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str
+) -> DataFrame:
+    """An inner :func:`salted_join`, or a broadcast if a count finds the slim, stored groups few."""
+    if groups.count() <= lookups.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key)
+    return salted_join(rows, groups, key, size, spread_by)
 
 
 def number_within(rows: DataFrame, name: str, key: str, identity: Sequence[str]) -> DataFrame:

@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quizmill.llm.mixing import MixTarget, mix_sources, source_weights
-from tests.llm.corpus import prose, records, table, words_of
+from quizmill.llm.mixing import MixTarget, draw_mix, mix_sources, source_weights
+from quizmill.sources import lookups
+from tests.llm.corpus import plan_of, prose, records, table, words_of
+from tests.support import assert_same_rows, tuples
 
 SIZES = {"web": 900_000, "books": 90_000, "code": 9000, "notes": 1000}
 
@@ -69,3 +71,18 @@ def test_one_source_with_odd_rows_is_read_whole(spark):
         (None, 1): 2,
         (1, 100_001): 2,
     }
+
+
+def test_the_same_rows_are_drawn_without_shuffling_them(spark, monkeypatch):
+    sources = ["web"] * 1500 + ["books"] * 200 + [None] * 60 + [""] * 3
+    rows = [(at, prose(at, at % 40) or None, source) for at, source in enumerate(sources)]
+    rows += [*rows[::90], (None, "no id", "books"), (7, "same id", None)]
+    docs = table(spark, rows, clashing=["block", "end", "row", "source_hash"])
+    target = MixTarget(evenness=0.9, max_epochs=3.5, block_tokens=300, seed=5)
+    expected = tuples(mix_sources(docs, target).select(docs.columns).toArrow())
+
+    drawn = draw_mix(docs, target)
+    assert drawn.columns == docs.columns and "Exchange hashpartitioning" not in plan_of(drawn)
+    assert_same_rows(drawn, expected)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 3)
+    assert_same_rows(draw_mix(docs, target), expected)
