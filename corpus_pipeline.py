@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.llm.exact_dedup import DigestIndex, drop_copies
-from quizmill.llm.frames import materialize, whole_row
-from quizmill.llm.mixing import MixTarget, mix_sources
+from quizmill.llm.frames import materialize
+from quizmill.llm.mixing import MixTarget, draw_mix
 from quizmill.llm.near_dedup import drop_near_duplicates
 from quizmill.llm.packing import cut_pieces, place_pieces
 from quizmill.llm.quality import filter_quality, fit_floors
@@ -42,7 +42,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the tokens, as evenly over the sources as is possible without repeats."""
-    return mix_sources(docs.select("doc_id", "text", "source", whole_row()), MIX).select("row.*")
+    return draw_mix(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
