@@ -65,6 +65,8 @@ def cut_pieces(
                         "ids": ids,
                     }
                 )
+        encoder = encoded = None
+        _return_free_memory()
 
     text = F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
     texts = in_small_batches(docs).select("doc_id", text)
@@ -72,6 +74,12 @@ def cut_pieces(
     return texts.mapInArrow(cut, f"{identity}, piece int, start long, length long, ids binary")
 
 
+def _return_free_memory() -> None:
+    """Spark reuses a Python worker, which would otherwise keep a tokenizer's pages for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _pieces(ids: np.ndarray, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
     stops = range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)
     for number, stop in enumerate(stops):
