@@ -1,20 +1,24 @@
 """The operators applied to whole tables of a folder, with the settings meant for production.
 
-The folder has ``documents.parquet`` with doc_id, text and source.
+The folder holds Parquet tables: ``documents`` (doc_id, text, source) and, for the jobs that name
+them, ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quizmill.llm.clustering import cluster_vectors
 from quizmill.llm.exact_dedup import DigestIndex, find_copies
 from quizmill.llm.frames import text_bytes
 from quizmill.llm.language_model import score_documents, train_language_model
+from quizmill.llm.lexical_search import SignatureIndex
 from quizmill.llm.line_dedup import remove_boilerplate
 from quizmill.llm.mixing import mix_sources
 from quizmill.llm.near_dedup import near_duplicate_groups
 from quizmill.llm.packing import cut_pieces, place_pieces
 from quizmill.llm.quality import fit_floors, measure_quality
 from quizmill.llm.sharding import assign_shards
+from quizmill.llm.substring_dedup import find_repeats
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import stored_bytes
 from quizmill.sources.scratch import fresh_folder
@@ -109,3 +113,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document's words and compression, and say whether and why it is rejected."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return measure_quality(docs, fit_floors(docs)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what is left of every document once all passages of 200 bytes that recur are cut out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.length(text_bytes()).cast("long")
+    return find_repeats(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_matches(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Index all documents and rank the fifty that match each ``benchmark`` item best."""
+    index = SignatureIndex.build(read_table(spark, data_dir, "documents"), index_dir)
+    return index.search(read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the ``embeddings`` into forty clusters; centroids come as a digest."""
+    fitted = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    clusters = fitted.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(fitted.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    members = fitted.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])

@@ -35,6 +35,18 @@ def join_few(rows: DataFrame, slim: DataFrame, key: str, how: str = "inner") ->
     return joined.unionByName(cleared, allowMissingColumns=True)
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table of any width, and those where it cannot.
+
+    No row is shuffled. If the keys are too many even for a filter, all rows are of the first kind.
+    """
+    keys = table.select(key)
+    count = keys.count()
+    if count > MAX_WORDS * _MOST_KEYS_PER_WORD:
+        return rows, rows.limit(0)
+    return sift(rows, keys, key, count)
+
+
 def sift(rows: DataFrame, slim: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among the ``count`` of ``slim``, and those where it cannot."""
     n_words = min(max(math.ceil(count / _USUAL_KEYS_PER_WORD), 1), MAX_WORDS)

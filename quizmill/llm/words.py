@@ -27,11 +27,13 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each slice has a bounded amount of ``text``."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

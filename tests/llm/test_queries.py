@@ -20,7 +20,8 @@ STATEMENTS = sorted(Path(queries.__file__).with_name("sql").glob("*.sql"))
 @pytest.mark.parametrize("file", STATEMENTS, ids=lambda file: file.stem)
 def test_query_matches_its_sql(spark, sample_dir, file):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark", "conversations"):
+            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = database.sql(file.read_text(encoding="utf-8")).to_arrow_table()
     result = getattr(queries, file.stem)(spark, sample_dir).toArrow()
     assert result.column_names == expected.column_names
@@ -48,6 +49,7 @@ def test_sample_documents_fill_all_shards_evenly(spark, sample_dir):
         queries.exact_duplicates,
         queries.language_model_scores,
         queries.quality_verdicts,
+        queries.repeated_passages,
     ],
 )
 def test_no_documents_give_no_rows(spark, tmp_path, query):
