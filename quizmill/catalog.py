@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from quizmill.plans import (
     comparison,
+    deliveries,
     end_to_end,
     enrichment,
     evaluation,
@@ -22,7 +23,7 @@ from quizmill.plans import (
 from quizmill.streaming import calls, documents
 
 _MODULES = (
-    *(end_to_end, preparation, parsing, ingestion, enrichment, replies, evaluation),
+    *(end_to_end, deliveries, preparation, parsing, ingestion, enrichment, replies, evaluation),
     *(maintenance, quality, monitoring, comparison, learning, documents, calls),
 )
 

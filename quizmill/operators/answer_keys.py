@@ -9,7 +9,7 @@ from quizmill.functions.csv_text import field_value, split_fields
 from quizmill.functions.paths import file_name, parent_folder
 from quizmill.operators.documents import readable, with_path_keys
 from quizmill.operators.groups import combine, join_summary, last_per_group
-from quizmill.schemas import ANSWER_KEY, PAPER_KEY
+from quizmill.schemas import ANSWER_KEY, INT, PAPER_KEY, STRING, schema_of
 from quizmill.sources.lookups import broadcast_if_small, never_broadcast
 from quizmill.sources.scratch import checkpoint
 
@@ -19,6 +19,16 @@ KEY_FILE_NAMES = ("result.csv", "result.cdv")
 # Header names of the paper code, the question number and the answer.
 HEADINGS = {"code": "ma_de", "number": "cau_hoi", "answer": "dap_an"}
 
+# A key in force, with what decides whether a later one overrides it.
+KEPT_KEYS = schema_of(
+    academic_year=STRING,
+    code=STRING,
+    question_number=INT,
+    correct_answer=STRING,
+    path=STRING,
+    line_no=INT,
+)
+
 
 def precedence() -> list[Column | str]:
     """The order in which key lines override each other: corrections, later path, later line."""

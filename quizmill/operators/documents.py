@@ -15,6 +15,9 @@ from quizmill.vocabulary import DEFAULT_YEAR, LETTERS
 
 BLOCK_COLUMNS = ["path", "block_no", "question_number"]
 
+# Of several documents with the same question, the last in this order counts.
+VERSION_ORDER = ["modified_at", "path"]
+
 
 def markdown_files(documents: DataFrame) -> DataFrame:
     """The files that count as exam documents, readable or not."""
@@ -63,6 +66,16 @@ def unregistered_documents(documents: DataFrame, papers: DataFrame) -> DataFrame
     return resolve_papers(documents, papers, "left_anti")
 
 
+def skipped_documents(documents: DataFrame, papers: DataFrame) -> DataFrame:
+    """The path of each document that gives no questions as 'unregistered' or 'unreadable'."""
+    slim = documents.selectExpr("path", "text IS NULL AS unreadable")
+    return (
+        resolve_papers(slim, papers, "left")
+        .where("paper_id IS NULL OR unreadable")
+        .selectExpr("path", "if(paper_id IS NULL, 'unregistered', 'unreadable') AS status")
+    )
+
+
 def segment_questions(documents: DataFrame) -> DataFrame:
     """One row per question marker: block_no, question_number and block in place of the text."""
     kept = [name for name in documents.columns if name != "text"]
@@ -138,6 +151,6 @@ def image_links(blocks: DataFrame) -> DataFrame:
 
 def newest_versions(blocks: DataFrame) -> DataFrame:
     """Per paper and number, the first block of the latest document by modified_at, then path."""
-    numbered = blocks.select(*QUESTION_KEY, "modified_at", "path", "block_no", "block")
-    order = ["modified_at", "path", -F.col("block_no")]
+    numbered = blocks.select(*QUESTION_KEY, *VERSION_ORDER, "block_no", "block")
+    order = [*VERSION_ORDER, -F.col("block_no")]
     return last_per_group(numbered.where("question_number IS NOT NULL"), QUESTION_KEY, order)

@@ -34,7 +34,7 @@ def documents_to_scores(
     continues a stopped run or takes in a new delivery. Questions that the model has failed on are
     asked again only with ``retry_failed``. A trial run without a model guesses the longest option.
     """
-    work = Workspace(spark, data_dir, bank_dir, adopt=())
+    work = Workspace(spark, data_dir, bank_dir, start_empty=True)
     model = model or guess_for_trial(work)
     delivered = work.read("exam_documents", for_parsing=True)
     ingestion.register_papers(work, delivered)
@@ -63,7 +63,7 @@ def refresh_bank(
     model = model or guess_for_trial(work)
     before = work.questions.read().selectExpr("id", "id AS stored_id", f"{_GRADE} AS was_correct")
     revisions = ingestion.revise_questions(work, work.read("exam_documents", for_parsing=True))
-    ingestion.correct_keys(work)
+    ingestion.correct_keys(work, ingestion.keys_in_force(work))
     outcomes = Enrichment(work, model, policy, use_input_log=True).resume()
     questions = work.questions.read()
     publish_evaluation(work, questions)

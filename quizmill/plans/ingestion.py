@@ -11,21 +11,30 @@ from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 
 
-def _key_lines(work: Workspace) -> DataFrame:
-    return answer_keys.key_lines(work.read("answer_key_files", for_parsing=True))
+def _key_files(work: Workspace) -> DataFrame:
+    return work.read("answer_key_files", for_parsing=True)
 
 
-def _keys_in_force(work: Workspace) -> DataFrame:
-    """The winning keys. Files are parsed once, and what is unusable goes to a reject table."""
+def delivered_keys(work: Workspace, files: DataFrame) -> DataFrame:
+    """The winning keys of these files, which are parsed once. The unusable go to a reject table."""
     rejected_line = F.expr("if(reason IS NULL, NULL, line)")
-    lines = checkpoint(_key_lines(work).withColumn("line", rejected_line).drop("modified_at"))
+    lines = answer_keys.key_lines(files).withColumn("line", rejected_line)
+    lines = checkpoint(lines.drop("modified_at"))
     work.table("answer_key_rejects").replace(answer_keys.rejected_lines(lines))
     return answer_keys.latest_answer_keys(answer_keys.valid_lines(lines))
 
 
+def keys_in_force(work: Workspace) -> DataFrame:
+    """The winning keys among those of the input folder and those that the bank keeps."""
+    keys = delivered_keys(work, _key_files(work))
+    if work.kept_keys.exists():
+        return answer_keys.latest_answer_keys(combine(keys, work.kept_keys.read()))
+    return keys
+
+
 def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
     """Append the papers that headers name and the bank lacks; return the whole paper table."""
-    stored, last_id = work.papers.read(), work.papers.highest("id").scalar()
+    stored, last_id = work.papers.read(), work.bank_tables.last_paper_id()
     unreadable = documents.markdown_files(delivered).where("text IS NULL").select("path")
     named, _ = concurrently(
         work.spark,
@@ -40,15 +49,17 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _screen(work: Workspace, delivered: DataFrame) -> DataFrame:
-    keys = _keys_in_force(work)
+def _screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    keys = keys_in_force(work) if keys is None else keys
     screened = loading.screen_documents(delivered, keys, work.papers.read(), work.questions.read())
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
 
-def append_documents(work: Workspace, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_documents(
+    work: Workspace, delivered: DataFrame, keys: DataFrame | None = None, tag: str = ""
+) -> tuple[DataFrame, DataFrame]:
     """Append the questions of all documents that load; return those rows and all outcomes."""
-    outcomes = _screen(work, delivered)
+    outcomes = _screen(work, delivered, keys)
     ledger = work.table("document_loads", key=["path"], partition_by=["status"])
     entries = outcomes.drop("numbers", "answers")
     if not ledger.is_new():
@@ -57,7 +68,8 @@ def append_documents(work: Workspace, delivered: DataFrame) -> tuple[DataFrame,
         entries = entries.join(loaded, ["path", "paper_id"], "left_anti")
     ledger.upsert(entries)
     last_id = work.questions.highest("id").scalar()
-    return work.questions.append(loading.new_questions(delivered, outcomes, last_id)), outcomes
+    added = work.questions.append(loading.new_questions(delivered, outcomes, last_id), tag)
+    return added, outcomes
 
 
 def revise_questions(work: Workspace, delivered: DataFrame) -> DataFrame:
@@ -66,13 +78,7 @@ def revise_questions(work: Workspace, delivered: DataFrame) -> DataFrame:
     Earlier calls are voided first, so no stop can leave a new wording with its old replies.
     """
     papers = work.papers.read()
-    slim = delivered.selectExpr("path", "text IS NULL AS unreadable")
-    skipped = documents.resolve_papers(slim, papers, "left").selectExpr(
-        "path",
-        """CASE WHEN paper_id IS NULL THEN 'unregistered' WHEN unreadable THEN 'unreadable'
-            END AS status""",
-    )
-    work.table("skipped_documents").replace(skipped.dropna())
+    work.table("skipped_documents").replace(documents.skipped_documents(delivered, papers))
     revisions = checkpoint(loading.compare_revisions(delivered, papers, work.questions.read()))
     last_id = work.questions.highest("id").scalar()
     revised = checkpoint(loading.revised_questions(revisions, last_id))
@@ -82,9 +88,8 @@ def revise_questions(work: Workspace, delivered: DataFrame) -> DataFrame:
     return revisions
 
 
-def correct_keys(work: Workspace) -> DataFrame:
-    """Write the keys in force into the stored questions and return those that change."""
-    keys = _keys_in_force(work)
+def correct_keys(work: Workspace, keys: DataFrame) -> DataFrame:
+    """Write these keys into the stored questions and return those that change."""
     changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
     work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
     return changed
@@ -104,7 +109,7 @@ def load_answer_keys(spark: SparkSession, data_dir: str, bank_dir: str | None =
 
     Files and lines that cannot be used are listed in ``answer_key_rejects``.
     """
-    keys = _keys_in_force(Workspace(spark, data_dir, bank_dir))
+    keys = keys_in_force(Workspace(spark, data_dir, bank_dir))
     return keys.select(*ANSWER_KEY, "correct_answer", "path")
 
 
@@ -113,7 +118,8 @@ def answer_key_rejects(
 ) -> DataFrame:
     """Quarantine the key files and lines that cannot be used, each with its reason."""
     work = Workspace(spark, data_dir, bank_dir)
-    return work.table("answer_key_rejects").replace(answer_keys.rejected_lines(_key_lines(work)))
+    rejects = answer_keys.rejected_lines(answer_keys.key_lines(_key_files(work)))
+    return work.table("answer_key_rejects").replace(rejects)
 
 
 def load_questions(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
@@ -176,7 +182,8 @@ def apply_key_corrections(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:
     """Write late or corrected keys into stored questions and show how their grades change."""
-    return correct_keys(Workspace(spark, data_dir, bank_dir))
+    work = Workspace(spark, data_dir, bank_dir)
+    return correct_keys(work, keys_in_force(work))
 
 
 def load_figure_tree(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import json
 import uuid
+from collections.abc import Callable
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +31,11 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def size_of(self, name: str) -> list[int]:
+        """How many files and how many bytes a file or folder of this name has."""
+        summary = self._fs.getContentSummary(self._hadoop_path(self / name))
+        return [summary.getFileCount(), summary.getLength()]
+
     def create(self) -> "Folder":
         """Create the folder and its parents if they are absent."""
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -69,3 +77,9 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._hadoop_path(self / name)):
             raise OSError(f"could not create {self / name}")
+
+    def remember(self, name: str, compute: Callable[[], Any]) -> Any:
+        """The value in a small JSON file. Only while that is absent is it computed and written."""
+        if not self.has(name):
+            self.write_text(name, json.dumps(compute()))
+        return json.loads(self.read_text(name))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.sources.scratch import checkpoint
@@ -74,3 +74,12 @@ def join_stored(
         rows = checkpoint(rows)
         stored = narrowed(stored, rows.select(*keys))
     return rows.join(never_broadcast(stored), list(keys), how)
+
+
+def outranking(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The arrived rows that come after the stored row with their key in ``order``, or have none."""
+    rank = F.struct(*order)
+    compared = join_stored(arrived, stored.select(*keys, rank.alias("held")), keys, "left")
+    return compared.where(F.isnull("held") | (rank > F.col("held"))).drop("held")

@@ -72,6 +72,10 @@ class Table:
         """Whether the table has neither a base nor a finished write."""
         return not (self.exists() and (self._definition["base"] or self._commits()))
 
+    def reads_base(self) -> bool:
+        """Whether the table still needs the files that it started with."""
+        return self._live()[1] is not None
+
     def create(self, schema: StructType, base: str | None = None) -> "Table":
         """Create the table if absent. It starts with the Parquet data at ``base``, uncopied."""
         if not self.exists():

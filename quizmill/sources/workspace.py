@@ -5,17 +5,16 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizmill.schemas import DATASETS, FIGURE_KEY, FIGURES
+from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES
 from quizmill.sources import trees
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import stored_bytes, without
+from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
 from quizmill.sources.revisions import Revisions
 from quizmill.sources.scratch import checkpoint, fresh_folder
 from quizmill.sources.tables import Table
 from quizmill.vocabulary import MAX_UPLOAD_BYTES
 
-BANK_TABLES = ("exam_papers", "questions")
-
 _TREE_READERS = {
     "source_files": partial(trees.read_binary, max_bytes=MAX_UPLOAD_BYTES),
     "exam_documents": trees.read_documents,
@@ -33,8 +32,11 @@ class Workspace:
 
     ``data_dir`` holds datasets as ``<name>.parquet``, or is a tree of exam files. ``bank_dir``
     holds the bank's tables and all side outputs. Without one a job is a trial run on a fresh bank
-    in the shared checkpoint folder. A new bank starts from those datasets in ``adopt`` that
-    ``data_dir`` has, without copying them.
+    in the shared checkpoint folder.
+
+    A new bank reads the papers and questions of ``data_dir`` in place. With ``take_over`` it copies
+    those of that folder instead, and with ``start_empty`` it begins without any. The first job
+    that uses either table settles this for both, for good.
     """
 
     def __init__(
@@ -42,13 +44,15 @@ class Workspace:
         spark: SparkSession,
         data_dir: str,
         bank_dir: str | None = None,
-        adopt: Sequence[str] = BANK_TABLES,
+        take_over: str | None = None,
+        start_empty: bool = False,
     ):
         self.spark = spark
         self.data = Folder(spark, data_dir)
+        self.offered_bank = Folder(spark, take_over) if take_over else self.data
         self.is_trial = not bank_dir
         self._bank_dir = bank_dir
-        self._adopt = adopt
+        self._copies, self._starts_empty = bool(take_over), start_empty
 
     @cached_property
     def bank(self) -> Folder:
@@ -61,21 +65,32 @@ class Workspace:
         return Table(self.spark, self.bank / name, key, partition_by)
 
     @cached_property
+    def bank_tables(self) -> BankTables:
+        """The bank's papers and questions, created together if absent."""
+        if self.data.has("model_calls.parquet"):
+            self.revisions.watch_log(self.data.absolute())
+        offered = Origin() if self._starts_empty else Origin.at(self.offered_bank, self._copies)
+        return BankTables(self.bank, offered)
+
+    @property
     def papers(self) -> Table:
-        """The bank's papers, created if absent."""
-        return self._bank_table("exam_papers", "id")
+        """The bank's papers."""
+        return self.bank_tables.papers
 
-    @cached_property
+    @property
     def questions(self) -> Table:
-        """The bank's questions, created if absent."""
-        if self.data.has("model_calls.parquet"):
-            self.revisions.watch_log(self.data.absolute())
-        return self._bank_table("questions", "id")
+        """The bank's questions."""
+        return self.bank_tables.questions
 
     @cached_property
     def calls(self) -> Table:
         """The calls that this bank's own jobs made, with their raw replies; created if absent."""
-        return self._bank_table("model_calls", "call_id")
+        return self.table("model_calls", ["call_id"]).create(DATASETS["model_calls"])
+
+    @cached_property
+    def kept_keys(self) -> Table:
+        """The answer keys of earlier deliveries, if the bank keeps any."""
+        return self.table("answer_keys", ANSWER_KEY)
 
     @cached_property
     def revisions(self) -> Revisions:
@@ -89,6 +104,8 @@ class Workspace:
         """
         if name == "figures":
             return self.figures()
+        if name in BANK_TABLES and self._has_own_tables():
+            return (self.papers if name == "exam_papers" else self.questions).read()
         kept = self._kept(name)
         if kept is None:
             return self.delivered(name, for_parsing)
@@ -144,6 +161,12 @@ class Workspace:
             return self._spread(rows, stored_bytes(self.delivered(name)))
         return rows
 
+    def _has_own_tables(self) -> bool:
+        """A real bank's outputs carry ids, so even reading the offered tables adopts them."""
+        if self._bank_dir and has_origin(self.bank):
+            return True
+        return not self.is_trial and Origin.at(self.offered_bank).folder is not None
+
     def _kept(self, name: str) -> DataFrame | None:
         return table.read() if self._bank_dir and (table := self.table(name)).exists() else None
 
@@ -152,9 +175,3 @@ class Workspace:
         if _BYTES_WORTH_SPREADING < size < cores * _BYTES_PER_SCAN_TASK / 2:
             return rows.repartition(min(cores, size // _BYTES_PER_SPREAD_TASK), rows.columns[0])
         return rows
-
-    def _bank_table(self, name: str, key: str) -> Table:
-        file = f"{name}.parquet"
-        adopted = name in self._adopt and self.data.has(file)
-        base = Folder(self.spark, self.data / file).absolute() if adopted else None
-        return self.table(name, [key]).create(DATASETS[name], base)

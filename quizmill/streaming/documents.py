@@ -12,7 +12,7 @@ from quizmill.functions import times
 from quizmill.operators import answer_keys
 from quizmill.operators import documents as docs
 from quizmill.operators.grading import percent, solved
-from quizmill.operators.groups import Order, combine
+from quizmill.operators.groups import combine
 from quizmill.schemas import (
     ANSWER_KEY,
     INT,
@@ -23,7 +23,7 @@ from quizmill.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from quizmill.sources.lookups import join_stored
+from quizmill.sources.lookups import join_stored, outranking
 from quizmill.sources.scratch import concurrently
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
@@ -60,20 +60,11 @@ KEYED_QUESTIONS = schema_of(
 )
 
 
-def _keep_latest(
-    table: Table, arrived: DataFrame, key: list[str], order: Order, tag: str
-) -> DataFrame:
-    """Upsert the rows that outrank the stored row with their key, and return them."""
-    rank = F.struct(*order)
-    held = table.read().select(*key, rank.alias("held"))
-    compared = join_stored(arrived, held, key, "left")
-    return table.upsert(compared.where(F.isnull("held") | (rank > F.col("held"))), tag)
-
-
 def _take_keys(table: Table, files: DataFrame, tag: str) -> DataFrame:
     """Bring a batch of key files into the keys in force and return those that changed."""
     arrived = answer_keys.read_answer_keys(files)
-    return _keep_latest(table, arrived, ANSWER_KEY, answer_keys.precedence(), tag)
+    winners = outranking(arrived, table.read(), ANSWER_KEY, answer_keys.precedence())
+    return table.upsert(winners, tag)
 
 
 def stream_load_documents(
@@ -88,15 +79,13 @@ def stream_load_documents(
     questions = work.table("live_questions", QUESTION_KEY).create(LIVE_QUESTIONS)
 
     def load(batch: DataFrame, tag: str) -> None:
-        placed = docs.resolve_papers(batch, papers, "left")
-        blocks = docs.segment_questions(placed.where("paper_id IS NOT NULL"))
+        blocks = docs.segment_questions(docs.resolve_papers(batch, papers))
         arrived = docs.parse_blocks(docs.newest_versions(blocks))
-        skipped = placed.where("paper_id IS NULL OR text IS NULL").selectExpr(
-            "path", "if(paper_id IS NULL, 'unregistered', 'unreadable') AS status"
-        )
+        newer = outranking(arrived, questions.read(), QUESTION_KEY, docs.VERSION_ORDER)
+        skipped = docs.skipped_documents(batch, papers)
         concurrently(
             spark,
-            lambda: _keep_latest(questions, arrived, QUESTION_KEY, ["modified_at", "path"], tag),
+            lambda: questions.upsert(newer, tag),
             lambda: work.table("live_skipped_documents").append(skipped, tag),
         )
 

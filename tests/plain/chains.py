@@ -58,3 +58,36 @@ def refresh_bank(t):
         key = keys.get((*papers[q.paper_id], q.question_number), q.correct_answer)
         grades = grade(q.ai_answer, q.correct_answer), grade(answer, key)
         yield *slot, q.id, action, outcome, content, key, answer, *grades
+
+
+def extend_bank(t, deliveries=None):
+    """``deliveries`` have the documents and key files that arrive in turn, if not all at once."""
+    papers = {(p.academic_year, p.code): p.id for p in t.exam_papers}
+    taken_over = set(papers.values())
+    kept = (q for q in t.questions if q.paper_id is None or q.paper_id in taken_over)
+    bank, key_files = [_with(q, stored_id=q.id, delivery=0) for q in kept], []
+    for number, files in enumerate(deliveries or [t], 1):
+        key_files += files.answer_key_files
+        seen = _with(t, exam_documents=files.exam_documents, answer_key_files=key_files)
+        named = ((row[1], row[3]) for row in documents.read_paper_headers(seen) if row[3])
+        papers = {paper: paper for paper in named} | papers
+        for _, paper, status, keyed in list(documents.load(seen, papers, bank)):
+            new = SimpleNamespace(paper_id=paper, stored_id=None, delivery=number, ai_answer=None)
+            for b, key in keyed if status == "loaded" else []:
+                parsed = {"question_number": b.number, "question_content": b.stem}
+                bank.append(_with(new, **parsed, correct_answer=key))
+        keys = {row[:3]: row[3] for row in documents.load_answer_keys(seen)}
+        names = {paper: name for name, paper in papers.items()}
+        for q in bank:
+            key = keys.get((*names.get(q.paper_id, ()), q.question_number))
+            q.correct_answer = key if len(key or "") == 1 else q.correct_answer
+
+    def paper_of(paper):
+        return *names.get(paper, (None, None)), paper if paper in taken_over else None
+
+    for q in bank:
+        answers = q.correct_answer, q.ai_answer
+        history = q.stored_id, q.delivery
+        yield *paper_of(q.paper_id), q.question_number, *history, q.question_content, *answers
+    for paper in names.keys() - {q.paper_id for q in bank}:
+        yield *paper_of(paper), *[None] * 6

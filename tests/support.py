@@ -33,6 +33,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def lay_out(root, files):
+    """A folder tree with these bytes at these relative paths."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 @cache
 def read_tables(folder):
     """All datasets of an input folder as lists of plain rows."""

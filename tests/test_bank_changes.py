@@ -28,7 +28,8 @@ def given_questions(data_dir):
 def test_new_papers_get_the_next_ids_once(spark, awkward_dir, bank_dir):
     first = ingestion.load_exam_papers(spark, awkward_dir, bank_dir)
     added = first.where("is_new").orderBy("academic_year", "code").collect()
-    assert added and [paper.id for paper in added] == list(range(28, 28 + len(added)))
+    # Stored questions name the unknown paper 999, which no new paper may become.
+    assert added and [paper.id for paper in added] == list(range(1000, 1000 + len(added)))
     second = ingestion.load_exam_papers(spark, awkward_dir, bank_dir)
     assert_same_rows(second.where("NOT is_new").drop("is_new"), tuples(first.drop("is_new")))
     documents = read_tables(awkward_dir).exam_documents

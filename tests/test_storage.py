@@ -14,7 +14,7 @@ from quizmill.sources.scratch import shared_folder
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
 from tests.plain import documents as plain
-from tests.support import assert_columns, assert_same_rows, read_tables
+from tests.support import assert_columns, assert_same_rows, lay_out, read_tables
 
 
 def rows(spark, **values):
@@ -25,13 +25,6 @@ def contents(table):
     return dict(table.read().collect())
 
 
-def lay_out(root, files):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    return str(root)
-
-
 @pytest.fixture
 def table(spark, bank_dir):
     return Table(spark, bank_dir, key=["name"])
