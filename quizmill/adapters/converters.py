@@ -1,8 +1,9 @@
 """Converters from uploaded bytes to Markdown."""
 
 import io
+from importlib import metadata
 
-from quizmill.operators.conversion import Converted, Converter
+from quizmill.operators.conversion import Converted, Converter, NamedConverter
 
 
 def _read_text_layer(content: bytes) -> str:
@@ -12,9 +13,11 @@ def _read_text_layer(content: bytes) -> str:
     return pages.replace("\f", "\n\n")
 
 
-def text_layer_converter() -> Converter:
-    """For files that are a ``%PDF-`` line followed by UTF-8 page texts between form feeds."""
-    return _read_text_layer
+# For files that are a ``%PDF-`` line followed by UTF-8 page texts between form feeds. That costs
+# no more than reading them, so tasks are as large as those of a scan.
+text_layer_converter = NamedConverter(
+    lambda: _read_text_layer, "text-layer", "1", bytes_per_task=2**27, files_per_task=2**17
+)
 
 
 def _as_png(image) -> bytes:
@@ -23,11 +26,7 @@ def _as_png(image) -> bytes:
     return buffer.getvalue()
 
 
-def layout_converter() -> Converter:
-    """For scanned PDFs: recognises layout, text and formulas and cuts out the figures.
-
-    Executors need the ``marker-pdf`` package and its model weights.
-    """
+def _load_recogniser() -> Converter:
     try:
         from marker import models, output
         from marker.converters import pdf
@@ -40,3 +39,16 @@ def layout_converter() -> Converter:
         return Converted(markdown, {name: _as_png(image) for name, image in images.items()})
 
     return convert
+
+
+def _installed_version(package: str) -> str:
+    try:
+        return metadata.version(package)
+    except metadata.PackageNotFoundError:
+        return "unknown"
+
+
+# For scanned PDFs: recognises layout, text and formulas and cuts out the figures. Executors need
+# the ``marker-pdf`` package and its model weights. If only they have it, state its version with
+# ``dataclasses.replace``, or an upgrade goes unnoticed.
+layout_converter = NamedConverter(_load_recogniser, "layout", _installed_version("marker-pdf"))

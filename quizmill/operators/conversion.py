@@ -1,30 +1,32 @@
 """Admit uploaded files and convert them to Markdown with a supplied converter."""
 
+import hashlib
+import inspect
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
 from quizmill.functions import markup
 from quizmill.functions.binding import computed_once
 from quizmill.functions.paths import file_name, safe_stem
 from quizmill.functions.text import digest
+from quizmill.operators.groups import bucket_of, sum_before
 from quizmill.schemas import BINARY, STRING, schema_of
 from quizmill.vocabulary import DEFAULT_YEAR, MAX_UPLOAD_BYTES, UPLOAD_EXTENSIONS
 
-CONVERTED = schema_of(
-    path=STRING,
-    stem=STRING,
-    status=STRING,
-    markdown=STRING,
-    error=STRING,
-    figures=MapType(STRING, BINARY),
-)
+FIGURE_MAP = MapType(STRING, BINARY)
+
+_OUTCOME = schema_of(status=STRING, markdown=STRING, error=STRING, figures=FIGURE_MAP)
+_DEALING_BUCKETS = 4096
 
 
 class Converted(NamedTuple):
@@ -37,6 +39,53 @@ class Converted(NamedTuple):
 Converter = Callable[[bytes], str | Converted]
 
 
+@dataclass(frozen=True)
+class NamedConverter:
+    """A converter's factory, with what a store of conversions has to know about it.
+
+    Stored results are reused only under the same ``name`` and ``version``. A task gets about
+    ``bytes_per_task`` or ``files_per_task``, whichever is reached first. Results are stored after
+    every ``tasks_per_wave``, by default four for each core.
+    """
+
+    factory: Callable[[], Converter]
+    name: str
+    version: str
+    bytes_per_task: int = 32 * 1024 * 1024
+    files_per_task: int = 20
+    tasks_per_wave: int | None = None
+
+    def __call__(self) -> Converter:
+        return self.factory()
+
+    @property
+    def identity(self) -> str:
+        """The key under which this converter's results are stored."""
+        return f"{self.name}@{self.version}"
+
+    def cost(self, size: Column) -> Column:
+        """How much of a task a file takes, in bytes; null without a size."""
+        least = max(self.bytes_per_task // self.files_per_task, 1)
+        return F.when(size.isNotNull(), F.greatest(size, F.lit(least)))
+
+
+def describe_converter(factory: Callable[[], Converter]) -> NamedConverter:
+    """Any factory as a named converter.
+
+    A plain one is versioned by what is sent to the tasks and by the source of its module, so every
+    edit there converts all uploads anew. Name it yourself to decide when results are outdated.
+    """
+    if isinstance(factory, NamedConverter):
+        return factory
+    code = getattr(factory, "func", factory)
+    code = code if hasattr(code, "__qualname__") else type(code)
+    version = hashlib.sha256(cloudpickle.dumps(factory))
+    with suppress(OSError, TypeError):
+        version.update(inspect.getsource(inspect.getmodule(code)).encode())
+    name = f"{code.__module__}.{code.__qualname__}"
+    return NamedConverter(factory, name, version.hexdigest()[:16])
+
+
 def admit_files(
     files: DataFrame,
     extensions: Sequence[str] = UPLOAD_EXTENSIONS,
@@ -48,15 +97,37 @@ def admit_files(
     return files.withColumns({"reject_reason": reason, "stem": F.when(allowed, safe_stem("path"))})
 
 
-def _outcome(convert: Converter, content: bytes | None) -> dict[str, Any]:
-    if content is None:
-        return {"status": "failed", "error": "the file could not be read"}
+def without_conversion(
+    admitted: DataFrame,
+    extensions: Sequence[str] = UPLOAD_EXTENSIONS,
+    max_bytes: int = MAX_UPLOAD_BYTES,
+) -> DataFrame:
+    """Add the ``status`` and ``error`` that a file has if it is refused or cannot be read."""
+    error = (
+        F.when(F.col("reject_reason") == "bad_extension", f"not a {' or '.join(extensions)} file")
+        .when(F.col("reject_reason") == "too_large", f"larger than {max_bytes} bytes")
+        .otherwise("the file could not be read")
+    )
+    status = F.coalesce("reject_reason", F.lit("failed"))
+    return admitted.withColumns({"status": status, "error": error})
+
+
+def deal_into_tasks(files: DataFrame, cost: Column, per_task: int) -> DataFrame:
+    """Number tasks from 0 so that none exceeds ``per_task`` by more than its last file's cost."""
+    chunk = bucket_of(["path"], _DEALING_BUCKETS)
+    queued = sum_before(files, "task", F.least(cost, F.lit(per_task)), [], chunk, ["path"])
+    return queued.withColumn("task", F.expr(f"task div {per_task}"))
+
+
+def _outcome(convert: Converter, content: bytes) -> dict[str, Any]:
     try:
         result = convert(content)
         markdown, figures = (result, {}) if isinstance(result, str) else result
-        return {"status": "converted", "markdown": markdown.encode(), "figures": dict(figures)}
+        figures = {name.encode(): bytes(data) for name, data in dict(figures).items()}
+        return {"status": "converted", "markdown": markdown.encode(), "figures": figures}
     except Exception as failure:
-        return {"status": "failed", "error": f"{type(failure).__name__}: {failure}"}
+        message = f"{type(failure).__name__}: {failure}"
+        return {"status": "failed", "error": message.encode(errors="replace")}
 
 
 def convert_documents(
@@ -65,46 +136,41 @@ def convert_documents(
     extensions: Sequence[str] = UPLOAD_EXTENSIONS,
     max_bytes: int = MAX_UPLOAD_BYTES,
 ) -> DataFrame:
-    """One row per file: path, stem, status, markdown, error and figures.
+    """Replace each file's content by its stem, status, markdown, error and figures.
 
     The factory runs once per task, so a recognition model is loaded once. The bytes of refused
     files never reach Python, and an exception fails only the file that raised it.
     """
-    layout = to_arrow_schema(CONVERTED)
-    refusals = {
-        "bad_extension": f"not a {' or '.join(extensions)} file",
-        "too_large": f"larger than {max_bytes} bytes",
-    }
+    content = F.expr("if(reject_reason IS NULL, content, NULL)")
+    admitted = admit_files(files, extensions, max_bytes).withColumn("content", content)
+    waiting = without_conversion(admitted, extensions, max_bytes).drop("reject_reason")
+    carried = waiting.drop("content", "status", "error").schema.toNullable()
+    schema = StructType([*carried, *_OUTCOME])
+    layout = to_arrow_schema(schema)
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = None
         for batch in batches:
-            results = batch.to_pylist()
-            for file in results:
-                if reason := file["reject_reason"]:
-                    file.update(status=reason, error=refusals[reason])
-                else:
+            results = batch.drop_columns("content").to_pylist()
+            for result, data in zip(results, batch["content"]):
+                if data.is_valid:
                     convert = convert or converter_factory()
-                    file.update(_outcome(convert, file["content"]))
+                    result.update({"error": None} | _outcome(convert, data.as_py()))
             yield pa.RecordBatch.from_pylist(results, layout)
 
-    content = "if(reject_reason IS NULL, content, NULL) AS content"
-    return (
-        admit_files(files, extensions, max_bytes)
-        .selectExpr("path", "stem", "reject_reason", content)
-        .mapInArrow(convert_all, CONVERTED)
-    )
+    return waiting.mapInArrow(convert_all, schema)
 
 
 def file_documents(converted: DataFrame) -> DataFrame:
     """The converted uploads that name a paper, as documents in that paper's folder.
 
-    Rows have path, text, upload_path, academic_year and code. A document is named after its whole
-    upload path in hexadecimal, so that names never collide and sort as the uploads do.
+    Rows have path, text, modified_at, upload_path, academic_year and code. A document is named
+    after its whole upload path in hexadecimal, so names never collide and sort as the uploads do.
     """
     named = converted.where("status = 'converted'").select(
         F.col("path").alias("upload_path"),
         F.col("markdown").alias("text"),
+        "modified_at",
         computed_once(
             academic_year=F.coalesce(markup.header_year("markdown"), F.lit(DEFAULT_YEAR)),
             code=markup.header_code("markdown"),

@@ -12,6 +12,7 @@ from quizmill.operators.groups import first_per_group
 from quizmill.operators.inference import CallPolicy, Model
 from quizmill.operators.requests import with_paper
 from quizmill.plans import ingestion
+from quizmill.plans.conversion_steps import Conversion
 from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
 from quizmill.schemas import FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
@@ -108,16 +109,14 @@ def uploads_to_questions(
 ) -> DataFrame:
     """Convert uploads, register the papers that they name, and load their questions and figures.
 
-    The documents are kept in the bank's folder ``uploads``, which every loading job accepts as its
-    input folder. Uploads that fail or name no paper are listed in ``unfiled_uploads``. The result
-    has a row per new question, and one for each upload that gave none.
+    No content is converted twice, as in ``convert_new_uploads``. The documents are kept in the
+    bank's folder ``uploads``, which every loading job accepts as its input folder. Uploads that
+    fail or name no paper are listed in ``unfiled_uploads``. The result has a row per new question,
+    and one for each upload that gave none.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    uploads = work.read("source_files")
-    converted = conversion.convert_documents(uploads, converter)
-    converted = work.table("converted", ["path"]).upsert(converted)
-    times = uploads.selectExpr("path AS upload_path", "modified_at")
-    documents = conversion.file_documents(converted).join(times, "upload_path")
+    converted = Conversion(work, converter).run()
+    documents = conversion.file_documents(converted)
     filed = work.table("uploads/exam_documents", ["upload_path"]).upsert(documents)
     unfiled = work.table("unfiled_uploads").replace(
         converted.join(filed.selectExpr("upload_path AS path"), "path", "left_anti").selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quizmill.operators import answer_keys, documents, loading
 from quizmill.operators.groups import combine
-from quizmill.schemas import ANSWER_KEY, FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
+from quizmill.schemas import ANSWER_KEY, FIGURE_FILES, FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
 from quizmill.sources import trees
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
@@ -190,13 +190,19 @@ def load_figure_tree(spark: SparkSession, data_dir: str, bank_dir: str | None =
     """Store the files below every ``<year>/<code>`` folder in the bank's ``figures``.
 
     Any file but documents and key files is a figure, named by its path below the paper's folder as
-    links name it. Files that cannot be read are listed in ``unreadable_figures``.
+    links name it. ``figure_files`` notes the length and time of each, and while those stay the same
+    a later load neither opens nor stores it. Files that cannot be read are listed in
+    ``unreadable_figures``.
     """
     work = Workspace(spark, data_dir, bank_dir)
     listed = trees.list_figures(spark, data_dir, papers_at_root=True)
-    readable = trees.read_listed(listed, data_dir).where("content IS NOT NULL")
-    stored = work.table("figures", FIGURE_KEY).upsert(readable.select(*FIGURES.names))
-    work.table("unreadable_figures").replace(listed.join(stored, FIGURE_KEY, "left_anti"))
-    return stored.selectExpr(
-        *FIGURE_KEY, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
-    )
+    ledger = work.table("figure_files", FIGURE_KEY).create(FIGURE_FILES)
+    version = [*FIGURE_KEY, "length", "modified_at"]
+    due = checkpoint(listed.join(ledger.read(), version, "left_anti"))
+    if not due.isEmpty():
+        readable = trees.read_listed(due, data_dir).where("content IS NOT NULL")
+        stored = work.table("figures", FIGURE_KEY).upsert(readable.select(*FIGURES.names))
+        facts = "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
+        ledger.upsert(stored.selectExpr(*FIGURE_KEY, *facts).join(due, FIGURE_KEY))
+    work.table("unreadable_figures").replace(due.join(ledger.read(), version, "left_anti"))
+    return ledger.read().join(listed, version).select(*FIGURE_KEY, "size_bytes", "sha256")

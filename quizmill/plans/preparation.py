@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from quizmill.adapters.converters import layout_converter, text_layer_converter
 from quizmill.operators import conversion, slicing
-from quizmill.sources.scratch import measured_checkpoint
+from quizmill.plans.conversion_steps import Conversion
 from quizmill.sources.workspace import Workspace
 
-_SCANS_PER_TASK = 20
-
 
 def slice_source_papers(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
@@ -53,10 +51,33 @@ def convert_source_files(
     bank_dir: str | None = None,
     converter: Callable[[], conversion.Converter] = text_layer_converter,
 ) -> DataFrame:
-    """Convert the admitted uploads to Markdown and store every file's status in ``converted``."""
-    work = Workspace(spark, data_dir, bank_dir)
-    results = conversion.convert_documents(work.read("source_files"), converter)
-    return work.table("converted", key=["path"]).upsert(results).drop("figures")
+    """Convert the admitted uploads to Markdown and store every file's status in ``converted``.
+
+    This is ``convert_new_uploads``, showing each upload's error instead of its history.
+    """
+    converted = Conversion(Workspace(spark, data_dir, bank_dir), converter).run()
+    return converted.select("path", "stem", "status", "markdown", "error")
+
+
+def convert_new_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    bank_dir: str | None = None,
+    converter: Callable[[], conversion.Converter] = text_layer_converter,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Keep ``converted`` current, converting only contents that this converter has not seen.
+
+    Equal files are converted once, whatever their paths, and a changed file again. Refused files
+    are never opened, nor are files of a tree whose length and time are unchanged. Contents that
+    failed are tried again only with ``retry_failed``. Uploads that are no longer delivered stay
+    stored. ``conversion_runs`` says for each run how often the converter was called.
+
+    The result has this run's uploads, each with the run that it was ``converted_in`` and whether
+    it ``reused`` an earlier conversion or that of an equal file.
+    """
+    converted = Conversion(Workspace(spark, data_dir, bank_dir), converter, retry_failed).run()
+    return converted["run_no", "path", "stem", "status", "markdown", "converted_in", "reused"]
 
 
 def convert_scanned_pdfs(
@@ -67,18 +88,13 @@ def convert_scanned_pdfs(
 ) -> DataFrame:
     """Recognise the scans that are not converted yet, and keep their Markdown and figures.
 
-    Recognition takes far longer than reading, so files are dealt out in small tasks, and those
-    that ``converted`` already holds as converted are not done again.
+    Recognition takes far longer than reading, so files are dealt out in small tasks. Scans that
+    failed are tried again. The result leaves out the uploads that earlier runs have converted.
     """
-    work = Workspace(spark, data_dir, bank_dir)
-    converted = work.table("converted", key=["path"]).create(conversion.CONVERTED)
-    done = converted.read().where("status = 'converted'")
-    due, seen = measured_checkpoint(
-        work.read("source_files").join(done, "path", "left_anti"), count=F.count("*")
+    converted = Conversion(Workspace(spark, data_dir, bank_dir), converter, retry_failed=True).run()
+    return converted.where("converted_in IS NULL OR converted_in = run_no").select(
+        "path", "stem", "status", "markdown", "error", F.map_keys("figures").alias("figures")
     )
-    due = due.repartition(1 + seen["count"] // _SCANS_PER_TASK, "path")
-    stored = converted.upsert(conversion.convert_documents(due, converter))
-    return stored.withColumn("figures", F.map_keys("figures"))
 
 
 def output_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

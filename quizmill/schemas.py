@@ -27,6 +27,15 @@ SLICE_MANIFEST = schema_of(
 )
 TEXT_FILES = schema_of(path=STRING, text=STRING, modified_at=TIMESTAMP)
 FIGURES = schema_of(academic_year=STRING, code=STRING, name=STRING, content=BINARY)
+FIGURE_FILES = schema_of(
+    academic_year=STRING,
+    code=STRING,
+    name=STRING,
+    length=LONG,
+    modified_at=TIMESTAMP,
+    size_bytes=LONG,
+    sha256=STRING,
+)
 PAPERS = schema_of(id=LONG, code=STRING, academic_year=STRING, total_questions=INT)
 QUESTIONS = schema_of(
     id=LONG,

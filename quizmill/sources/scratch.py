@@ -50,6 +50,14 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return kept, dict(zip(measures, kept.agg(*measures.values()).collect()[0]))
 
 
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Keep the rows in the shared folder as Parquet, to read single columns or parts of them."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+    gathered.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Unlike a Python list, it is read without Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -1,26 +1,32 @@
 """Folder trees of exam files as DataFrames, one row per file.
 
-Executors do both the listing and the reading. Spark's own file sources would hold the whole
-listing in one process, and they silently pass over empty files and names that start with an
-underscore, all of which a load has to account for. Names that start with a dot are skipped.
+Where PyArrow can open the store, executors do both the listing and the reading. That accounts for
+empty files and names that start with an underscore, and no process holds the whole listing. Other
+stores, and streams, go through Spark's own file source (see :mod:`quizmill.sources.file_source`).
+Either way a filter on path, length or time applies before a file is opened, and a query that does
+not ask for content opens none. Names that start with a dot are skipped, except among figures.
 """
 
+import logging
 import re
 from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quizmill.functions.binding import computed_once
 from quizmill.functions.paths import file_name
-from quizmill.schemas import FIGURE_KEY
+from quizmill.schemas import FIGURE_KEY, TEXT_FILES
+from quizmill.sources import file_source
 from quizmill.sources.folders import Folder
-from quizmill.sources.scratch import measured_checkpoint
+from quizmill.sources.scratch import checkpoint, measured_checkpoint
 
 DOCUMENT_NAMES = r".*\.md"
 KEY_FILE_NAMES = r"result\.(csv|cdv)"
+DOCUMENT_GLOB, KEY_FILE_GLOB = "*.md", "result.{csv,cdv}"
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -41,11 +47,27 @@ def open_tree(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, system)
 
 
+def _direct_address(folder: Folder) -> str | None:
+    """The address by which tasks open a tree themselves, if PyArrow can reach its store."""
+    try:
+        open_tree(folder.uri())
+    except (pa.ArrowException, OSError) as failure:
+        message = "reading %s through Spark's file source, without empty, _* and .* files: %s"
+        logging.getLogger(__name__).warning(message, folder.path, failure)
+        return None
+    return folder.uri()
+
+
 def list_files(
-    spark: SparkSession, root: str, names: str = ".*", folders_per_task: int = FOLDERS_PER_TASK
+    spark: SparkSession,
+    root: str,
+    names: str = ".*",
+    folders_per_task: int = FOLDERS_PER_TASK,
+    with_hidden: bool = False,
 ) -> DataFrame:
     """The files under ``root`` whose name matches ``names``: relative path, length, modified_at."""
-    uri = Folder(spark, root).uri()
+    if not (uri := _direct_address(Folder(spark, root))):
+        return file_source.scan(Folder(spark, root), names).drop("content")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, wanted = open_tree(uri), re.compile(names, re.DOTALL)
@@ -55,7 +77,7 @@ def list_files(
                 return
             files = []
             for entry in tree.get_file_info(fs.FileSelector(waiting.popleft())):
-                if entry.base_name.startswith("."):
+                if entry.base_name.startswith(".") and not with_hidden:
                     continue
                 if entry.type == fs.FileType.Directory:
                     waiting.append(entry.path)
@@ -79,40 +101,49 @@ def list_files(
         folders = entries.where("is_folder").select("path").repartition(tasks, "path")
 
 
-def read_listed(files: DataFrame, root: str, max_bytes: int | None = None) -> DataFrame:
-    """Add the ``content`` of listed files, so that only files that were chosen are opened.
+def _content(uri: str, max_bytes: int | None) -> Column:
+    """The bytes at ``path``. As a plain column, Spark prunes it and moves filters ahead of it."""
 
-    The content is null if the file is over ``max_bytes``, has gone or may not be read. Other faults
-    fail the task, so that Spark tries it again.
-    """
-    spark = files.sparkSession
-    uri = Folder(spark, root).uri()
-
-    def content_of(tree: fs.FileSystem, path: str, length: int) -> bytes | None:
-        if max_bytes is not None and length > max_bytes:
-            return None
+    def read(tree: fs.FileSystem, path: str) -> bytes | None:
         try:
             with tree.open_input_stream(path, compression=None) as stream:
                 return stream.read()
         except (FileNotFoundError, PermissionError):
             return None
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tree = open_tree(uri)
-        for batch in batches:
+        for paths in batches:
             contents, held = [], 0
-            for done, file in enumerate(batch.select(["path", "length"]).to_pylist(), 1):
-                contents.append(content_of(tree, file["path"], file["length"]))
-                held += file["length"]
-                if held >= _BATCH_BYTES or done == len(batch):
-                    part = batch.slice(done - len(contents), len(contents))
-                    yield part.append_column("content", pa.array(contents, pa.binary()))
+            for done, path in enumerate(paths.to_pylist(), 1):
+                contents.append(None if path is None else read(tree, path))
+                held += len(contents[-1] or b"")
+                if held >= _BATCH_BYTES or done == len(paths):
+                    yield pa.array(contents, pa.binary())
                     contents, held = [], 0
 
+    fits = F.lit(True) if max_bytes is None else F.col("length") <= max_bytes
+    return read_files(F.when(fits, F.col("path")))
+
+
+def _shared_out(files: DataFrame) -> DataFrame:
+    """Listed files in as many tasks as their bytes call for."""
     cost = files.agg(F.sum(F.col("length") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    schema = f"{files.schema.toNullable().toDDL()}, content binary"
-    return files.repartition(tasks, "path").mapInArrow(load, schema)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, cost // _BYTES_PER_TASK), "path")
+
+
+def read_listed(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of listed files. Only these are opened, each once per action.
+
+    The content is null if the file has gone or may not be read. Other faults fail the task, so that
+    Spark tries it again.
+    """
+    folder = Folder(files.sparkSession, root)
+    if not (uri := _direct_address(folder)):
+        return file_source.read_listed(files, folder)
+    return _shared_out(files).select("*", computed_once(content=_content(uri, None)))
 
 
 def read_binary(
@@ -122,18 +153,46 @@ def read_binary(
     max_bytes: int | None = None,
     folders_per_task: int = FOLDERS_PER_TASK,
 ) -> DataFrame:
-    """The files under ``root`` whose name matches ``names``: path, length, modified_at, content."""
-    return read_listed(list_files(spark, root, names, folders_per_task), root, max_bytes)
+    """The files under ``root`` whose name matches ``names``: path, length, modified_at, content.
+
+    A file over ``max_bytes`` stays unopened and has null content. A filter on the content itself
+    reads files twice; :func:`read_listed` does not.
+    """
+    if not (uri := _direct_address(Folder(spark, root))):
+        return file_source.scan(Folder(spark, root), names, max_bytes)
+    listed = _shared_out(list_files(spark, root, names, folders_per_task))
+    return listed.withColumn("content", _content(uri, max_bytes))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    text = "try_validate_utf8(CAST(content AS string)) AS text"
+    return files.selectExpr("path", text, "modified_at", "length AS size_bytes")
 
 
 def read_text_files(spark: SparkSession, root: str, names: str) -> DataFrame:
     """Whole files as path, text, modified_at and size_bytes. Text that is not UTF-8 is null."""
-    return read_binary(spark, root, names).selectExpr(
-        "path",
-        "try_validate_utf8(CAST(content AS string)) AS text",
-        "modified_at",
-        "length AS size_bytes",
-    )
+    return _as_text(read_binary(spark, root, names))
+
+
+def stream_text_files(
+    root: Folder, names: str, glob: str, inbox: Folder, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of path, text and modified_at for the files that appear, each path once.
+
+    ``glob`` matches the same ``names``. The files that Spark's source passes over are copied to
+    ``inbox`` now and join the stream from there; later ones of that kind wait for the next start.
+    """
+    spark, table = root.spark, "passed_over.parquet"
+    if _direct_address(root):
+        missed = list_files(spark, root.path, names).where(file_source.is_passed_over())
+        if inbox.has(table):
+            known = spark.read.schema(TEXT_FILES).parquet(inbox / table)
+            missed = checkpoint(missed.join(known, "path", "left_anti"))
+        if not missed.isEmpty():
+            texts = _as_text(read_listed(missed, root.path)).select(*TEXT_FILES.names)
+            texts.write.parquet(inbox / table, mode="append")
+    found = _as_text(file_source.stream(root, glob, files_per_batch)).select(*TEXT_FILES.names)
+    return found.union(file_source.stream_parquet(inbox, table, TEXT_FILES, files_per_batch))
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -149,21 +208,22 @@ def read_key_files(spark: SparkSession, root: str) -> DataFrame:
 def list_figures(spark: SparkSession, root: str, papers_at_root: bool = False) -> DataFrame:
     """Every file below a ``<year>/<code>`` folder but documents and keys, whatever its extension.
 
-    Rows have academic_year, code, name, path and length; the name is the rest of the path. With
-    ``papers_at_root``, year and code are the first two folders. Otherwise deliveries may lie above
-    them: a file then belongs to the nearest folder with a document, else to the nearest that lies
-    in a folder named like a year, else to its own. Of several deliveries the last by path wins.
+    Rows have academic_year, code, name, path, length and modified_at; the name is the rest of the
+    path, and may start with a dot. With ``papers_at_root``, year and code are the first two
+    folders. Otherwise deliveries may lie above them: a file then belongs to the nearest folder with
+    a document, else to the nearest that lies in a folder named like a year, else to its own. Of
+    several deliveries the last by path wins.
     """
     is_document = file_name("path").rlike(rf"(?s)\A(?:{DOCUMENT_NAMES})\z")
     is_key_file = file_name("path").rlike(rf"\A(?:{KEY_FILE_NAMES})\z")
-    files = list_files(spark, root).withColumn("parts", F.split("path", "/"))
+    listed = list_files(spark, root, with_hidden=True)
+    files = listed.withColumn("parts", F.split("path", "/"))
     deepest = "1" if papers_at_root else "size(parts) - 2"
     readings = (
         files.where(~is_document & ~is_key_file & (F.size("parts") > 2))
         .selectExpr("*", f"explode(sequence(1, {deepest})) AS level")
         .selectExpr(
-            "path",
-            "length",
+            *listed.columns,
             "level",
             "slice(parts, 1, level + 1) AS folder",
             "parts[level - 1] AS academic_year",
@@ -172,16 +232,16 @@ def list_figures(spark: SparkSession, root: str, papers_at_root: bool = False) -
         )
     )
     if papers_at_root:
-        return readings.select(*FIGURE_KEY, "path", "length")
+        return readings.select(*FIGURE_KEY, *listed.columns)
     homes = files.where(is_document).selectExpr(
         "slice(parts, 1, size(parts) - 1) AS folder", "true AS has_document"
     )
     likelihood = F.expr("struct(has_document, academic_year RLIKE '^[0-9]{4,}$', level)")
     return (
         readings.join(homes.distinct(), "folder", "left")
-        .groupBy("path", "length")
+        .groupBy(*listed.columns)
         .agg(F.max_by(F.struct(*FIGURE_KEY), likelihood).alias("key"))
-        .select("key.*", F.struct("path", "length").alias("file"))
+        .select("key.*", F.struct(*listed.columns).alias("file"))
         .groupBy(*FIGURE_KEY)
         .agg(F.max("file").alias("file"))
         .select(*FIGURE_KEY, "file.*")

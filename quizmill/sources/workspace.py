@@ -1,12 +1,13 @@
 """Where a job finds its inputs and keeps what it writes."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES
-from quizmill.sources import trees
+from quizmill.sources import file_source, trees
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import stored_bytes, without
 from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
@@ -20,6 +21,10 @@ _TREE_READERS = {
     "exam_documents": trees.read_documents,
     "answer_key_files": trees.read_key_files,
 }
+_TREE_STREAMS = {
+    "exam_documents": (trees.DOCUMENT_NAMES, trees.DOCUMENT_GLOB),
+    "answer_key_files": (trees.KEY_FILE_NAMES, trees.KEY_FILE_GLOB),
+}
 
 # Spark gives a scan at most one task per 4 MiB, which is many seconds of parsing once unpacked.
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
@@ -139,24 +144,38 @@ class Workspace:
         Large tables are never shuffled for this.
         """
         schema, file = DATASETS[name], f"{name}.parquet"
-        if name in _TREE_READERS and not self.data.has(file):
-            if (filed := Table(self.spark, self.data / name)).exists():
-                return filed.read().select(*schema.names)
+        if self.is_tree(name):
             files = _TREE_READERS[name](self.spark, self.data.path).select(*schema.names)
             # Loads read their texts several times, and every reading must see the same content.
             return checkpoint(files) if "text" in schema.names else files
+        if name in _TREE_READERS and not self.data.has(file):
+            return Table(self.spark, self.data / name).read().select(*schema.names)
         rows = self.spark.read.schema(schema).parquet(self.data / file)
         return self._spread(rows, stored_bytes(rows)) if for_parsing else rows
 
+    def is_tree(self, name: str) -> bool:
+        """Whether a dataset that stands for files comes as the files themselves."""
+        is_table = self.data.has(f"{name}.parquet") or Table(self.spark, self.data / name).exists()
+        return name in _TREE_READERS and not is_table
+
     def stream(
         self, name: str, files_per_batch: int | None = None, for_parsing: bool = False
     ) -> DataFrame:
-        """A dataset of the input folder as a stream of its Parquet files, oldest first."""
-        reader, file = self.spark.readStream.schema(DATASETS[name]), f"{name}.parquet"
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob the name may be a single file or a folder of files. No file is too old.
-        rows = reader.option("maxFileAge", "36500d").parquet(self.data / f"{{{file}}}")
+        """A dataset of the input folder as a stream, oldest file first.
+
+        Rows come from the Parquet files in ``<name>.parquet``. Unless that was there when the bank
+        first followed the folder, documents and key files come from the tree itself as well.
+        """
+        schema, file = DATASETS[name], f"{name}.parquet"
+        rows = file_source.stream_parquet(self.data, file, schema, files_per_batch)
+        if name in _TREE_STREAMS:
+            source = hashlib.sha256(f"{self.data.absolute()}/{name}".encode()).hexdigest()[:24]
+            notes = Folder(self.spark, self.bank / f"streams/source-{source}")
+            # A restarted stream must have the sources that it had.
+            if not notes.remember("is_table.json", lambda: self.data.has(file)):
+                names = _TREE_STREAMS[name]
+                files = trees.stream_text_files(self.data, *names, notes, files_per_batch)
+                return rows.unionByName(files.select(*schema.names))
         if for_parsing and self.data.has(file):
             return self._spread(rows, stored_bytes(self.delivered(name)))
         return rows

@@ -91,3 +91,16 @@ def extend_bank(t, deliveries=None):
         yield *paper_of(q.paper_id), q.question_number, *history, q.question_content, *answers
     for paper in names.keys() - {q.paper_id for q in bank}:
         yield *paper_of(paper), *[None] * 6
+
+
+def convert_new_uploads(t, runs=None):
+    """``runs`` are the lists of uploads that arrive in turn, if not all at once."""
+    first_seen = {}
+    for run_no, files in enumerate(runs or [t.source_files], 1):
+        files = sorted(files, key=lambda f: f.path)
+        for f, row in zip(files, documents.convert_source_files(_with(t, source_files=files))):
+            if row[2] == "converted":
+                first = first_seen.setdefault(f.content, (run_no, f.path))
+                yield run_no, *row, first[0], first != (run_no, f.path)
+            else:
+                yield run_no, *row, None, None

@@ -1,5 +1,7 @@
 """Helpers to write small datasets and to compare results."""
 
+import os
+from collections import Counter
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
@@ -41,6 +43,14 @@ def lay_out(root, files):
     return str(root)
 
 
+def lay_out_texts(root, files):
+    """Rows of text files as a tree, each with its time. Null text becomes invalid UTF-8."""
+    for file in files:
+        lay_out(root, {file.path: b"\xff" if file.text is None else file.text.encode()})
+        os.utime(root / file.path, (file.modified_at.timestamp(),) * 2)
+    return str(root)
+
+
 @cache
 def read_tables(folder):
     """All datasets of an input folder as lists of plain rows."""
@@ -55,6 +65,17 @@ def stored(spark, bank_dir, name):
     return Table(spark, f"{bank_dir}/{name}").read()
 
 
+def note(file, value):
+    """Append a line to a file, by which tasks tell a test what they did."""
+    with open(file, "a") as log:
+        print(value, file=log)
+
+
+def notes(file):
+    """How often each line has been noted in a file."""
+    return Counter(file.read_text().splitlines() if file.exists() else [])
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -19,16 +19,11 @@ from quizmill.operators.conversion import Converted
 from quizmill.operators.inference import UNTHROTTLED, CallFailed, CallPolicy, Model, Request
 from quizmill.plans import enrichment, preparation
 from tests.plain import calls as plain
-from tests.support import assert_same_rows, read_tables, stop_at, stored, write_tables
+from tests.support import assert_same_rows, note, read_tables, stop_at, stored, write_tables
 
 PAPER = {"id": 1, "academic_year": "2031", "code": "101"}
 
 
-def note(file, value):
-    with open(file, "a") as log:
-        print(value, file=log)
-
-
 class Scripted(Model):
     """Fails with the words of its question, one per attempt, and then answers."""
 
