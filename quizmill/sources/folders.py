@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The write option that leaves ``_SUCCESS`` in a complete folder, whatever the cluster's default is.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Nothing here deletes or overwrites."""

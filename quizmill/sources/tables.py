@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quizmill.sources.folders import Folder
+from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.lookups import join_stored, with_changes
 from quizmill.sources.scratch import small_frame
 
@@ -204,7 +204,7 @@ class Table:
         if commit is None:
             self._last_number += 1
             commit = _Commit(f"{self._last_number:09d}", kind, uuid.uuid4().hex[:8], tag)
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+            rows.write.option(MARK_SUCCESS, "true").parquet(
                 self.folder / commit.folder, partitionBy=self._definition["partition_by"] or None
             )
         return self._visible(self._scan([commit]))
