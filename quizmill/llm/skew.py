@@ -7,40 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.operators.groups import bucket_of, sum_before
+from quizmill.operators.skew import MAX_PARTS, ROWS_PER_SALT, salted_join
 from quizmill.sources import lookups
 
-# So many of the largest keys are salted. Any other key has under a ten-thousandth of the rows.
-SALTED_KEYS = 10_000
-ROWS_PER_SALT = 256
-
-# The most parts that one key is split into, for a join or for a numbering.
-MAX_PARTS = 4096
-
 _RANKS_PER_BLOCK = 65_536
 
 
-def salted_join(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to the one row of their group, splitting large groups by ``spread_by``.
-
-    The column ``size`` of ``groups`` says how many rows a group has. Only the keys of the largest
-    groups are broadcast. ``groups`` is read twice, and ``how`` is "inner" or "left".
-    """
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_PARTS)).alias("_salts")
-    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key)
-    crowded = F.broadcast(largest.limit(SALTED_KEYS).select(key, salts))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(crowded, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), n_salts)
-    )
-    right = groups.join(crowded, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
-    )
-    right = lookups.never_broadcast(right.drop("_salts"))
-    return left.drop("_salts").join(right, [key, "_salt"], how).drop("_salt")
-
-
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str
 ) -> DataFrame:

@@ -29,9 +29,9 @@ from pyspark.sql.types import StructType
 from quizmill.llm import warc_format
 from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.sieve import join_few
-from quizmill.llm.skew import salted_join
 from quizmill.llm.warc_format import PIECE_BYTES, base32, gzip_member, read_records, record_id
 from quizmill.llm.words import text_slices
+from quizmill.operators.skew import salted_join
 from quizmill.sources.folders import Folder
 from quizmill.sources.trees import list_files, open_tree
 
@@ -64,7 +64,8 @@ def write_archives(
     ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it.
 
     Null html is an empty payload and a null address is ``about:blank``. A repeated row is written
-    again, and a null id is the smallest. Further columns are ignored; no rows give no archives.
+    again, and a null id is the smallest. A page of any length is one record, which a task holds
+    whole. Further columns are ignored; no rows give no archives.
     """
     root = Folder(pages.sparkSession, folder)
     if root.has("."):
@@ -188,7 +189,11 @@ def _whole_file(tree: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index entries of all normalised archives under a folder."""
+    """The index entries of all normalised archives under a folder.
+
+    A repeated record has an entry for each time, a header that it lacks is null, and a folder
+    without archives gives no rows.
+    """
     uri, schema = Folder(spark, folder).uri(), to_arrow_schema(StructType.fromDDL(_INDEX))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +213,9 @@ def _one_per_task(spark: SparkSession, folder: str, names: str) -> DataFrame:
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     """Read the records that some index entries point to, by seeking to each.
 
-    Adds page_id, refers_to_record, and the stored payload with its size and base32 SHA-1.
+    Adds page_id, refers_to_record, and the stored payload with its size and base32 SHA-1. A
+    repeated entry is read again, and headers that a record lacks are null. A record of any length
+    is read whole. Further columns are ignored, and no entries give no rows.
     """
     uri = Folder(entries.sparkSession, folder).uri()
     schema = to_arrow_schema(StructType.fromDDL(_RECORD))

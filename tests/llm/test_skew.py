@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quizmill.llm.frames import in_small_batches, keep_rows, row_key
-from quizmill.llm.skew import number_within, salted_join
+from quizmill.llm.skew import number_within
+from quizmill.operators.skew import salted_join
 from quizmill.sources import lookups
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
