@@ -4,6 +4,7 @@ Groups of about the same size are interchangeable, so the packing is planned on
 classes, which has a fixed greatest length. Executors then deal the groups out by that plan.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from quizmill.llm.avl import BalancedTree
 from quizmill.llm.frames import materialize, unpack, whole_row
-from quizmill.llm.skew import deal_to_runs, number_within, salted_join
+from quizmill.llm.skew import deal_to_runs, number_within
+from quizmill.operators.skew import salted_join
 from quizmill.sources.scratch import small_frame
 
 # Sizes are rounded up to so many leading bits: by under 0.1%, into at most 56,000 classes.
@@ -73,6 +75,47 @@ def capacity_for(histogram: Mapping[int, int], shards: int) -> int:
     return too_small + 1
 
 
+def share_slack(runs: list[Run], shards: int) -> list[Run]:
+    """Best fit leaves all slack in the last shards, so move groups to the emptiest while it helps.
+
+    Afterwards no shard exceeds the emptiest by more than its own smallest group.
+    """
+    contents, loads = [Counter() for _ in range(shards)], [0] * shards
+    for run in runs:
+        contents[run.shard][run.size_class] += run.n_rows
+        loads[run.shard] += run.size_class * run.n_rows
+    takers, givers = BalancedTree(), BalancedTree()
+
+    def enter(shard: int) -> None:
+        takers.add((loads[shard], shard))
+        givers.add((-loads[shard], shard))
+
+    for shard in range(shards):
+        enter(shard)
+    while fullest := givers.pop_ceiling(()):
+        load, giver = -fullest[0], fullest[1]
+        least, taker = takers.pop_ceiling(())
+        gap = load - least if load == loads[giver] else 0
+        sizes = (item for item in contents[giver].items() if item[0] < gap and item[1])
+        moves = [(size, min(max(gap // (2 * size), 1), count)) for size, count in sizes]
+        if not moves:
+            takers.add((least, taker))
+            continue
+        size, count = min(moves, key=lambda move: abs(2 * move[0] * move[1] - gap))
+        takers.pop_ceiling((load, giver))
+        for shard, change in (giver, -count), (taker, count):
+            contents[shard][size] += change
+            loads[shard] += size * change
+            enter(shard)
+
+    shared, dealt = [], Counter()
+    for shard, content in enumerate(contents):
+        for size, count in (+content).items():
+            shared.append(Run(size, dealt[size], count, shard))
+            dealt[size] += count
+    return shared
+
+
 def assign_shards(
     rows: DataFrame,
     group: Column,
@@ -84,7 +127,7 @@ def assign_shards(
 
     Rows with the same ``group`` value share a shard. Give either a ``capacity`` for the sum of
     ``size``, to get as few shards as best fit finds, or a number of ``shards``, to get near-equal
-    sizes. Only a single group ever exceeds the capacity. With few groups some shards stay empty.
+    sizes. Only a single group ever exceeds the capacity. No shard is empty while another has two.
 
     Null is a group like any other, and a null size is 0. Repeated rows get slots of their own. Ties
     are settled by hashes, so the result does not depend on partitioning. No rows give no rows.
@@ -109,6 +152,7 @@ def assign_shards(
 
     histogram = dict(groups.groupBy("size_class").count().collect())
     runs = best_fit_decreasing(histogram, capacity or capacity_for(histogram, shards))
+    runs = share_slack(runs, shards) if shards else runs
     plan = small_frame(rows.sparkSession, runs, StructType.fromDDL(_RUN))
     homes = materialize(deal_to_runs(groups, plan, "size_class", ["group_key"]), "homes")
     placed = salted_join(tagged, homes, "group_key", "n_members", "draw")

@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quizmill.llm.avl import BalancedTree
-from quizmill.llm.sharding import assign_shards, best_fit_decreasing, capacity_for
+from quizmill.llm.sharding import assign_shards, best_fit_decreasing, capacity_for, share_slack
 from tests.llm.corpus import prose, records, table
 
 
@@ -27,17 +29,34 @@ def test_the_tree_acts_like_a_sorted_list_and_stays_shallow():
         assert tree.height <= 1.45 * (len(plain) + 2).bit_length()
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_the_plan_is_best_fit_decreasing_one_group_at_a_time(seed):
-    sizes = sorted(random.Random(seed).choices(range(1, 120, 3), k=400), reverse=True)
-    rooms, expected = [], []
+def plain_best_fit(sizes, capacity):
+    """The shard of each of these sizes, which come in descending order."""
+    rooms, shards = [], []
     for size in sizes:
         fitting = [(room, shard) for shard, room in enumerate(rooms) if room >= size]
         _, shard = min(fitting, default=(None, len(rooms)))
-        rooms[shard : shard + 1] = [(rooms[shard] if fitting else 100) - size]
-        expected.append(shard)
+        rooms[shard : shard + 1] = [(rooms[shard] if fitting else capacity) - size]
+        shards.append(shard)
+    return shards
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_plan_is_best_fit_decreasing_one_group_at_a_time(seed):
+    sizes = sorted(random.Random(seed).choices(range(1, 120, 3), k=400), reverse=True)
     runs = best_fit_decreasing(Counter(sizes), 100)
-    assert [run.shard for run in runs for _ in range(run.n_rows)] == expected
+    assert [run.shard for run in runs for _ in range(run.n_rows)] == plain_best_fit(sizes, 100)
+
+
+@given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**9), max_size=6), st.integers(1, 30))
+def test_no_single_move_makes_shards_more_even(histogram, shards):
+    runs = share_slack(best_fit_decreasing(histogram, capacity_for(histogram, shards)), shards)
+    loads, dealt = [0] * shards, Counter()
+    for run in runs:
+        assert run.first_rank == dealt[run.size_class] and run.n_rows > 0
+        dealt[run.size_class] += run.n_rows
+        loads[run.shard] += run.size_class * run.n_rows
+    assert dealt == Counter(histogram)
+    assert all(loads[run.shard] - min(loads) <= run.size_class for run in runs)
 
 
 def test_capacity_is_an_even_share_of_what_can_be_shared():
@@ -77,3 +96,15 @@ def test_a_capacity_gives_as_few_shards_as_the_bytes_allow(spark):
     assert max(sizes) <= 20_000 and len(sizes) == -(-sum(sizes) // 20_000)
     with pytest.raises(ValueError, match="either"):
         shards_of(spark, ROWS, capacity=1, shards=1)
+
+
+def test_groups_of_one_size_fill_every_shard(spark):
+    sizes = shards_of(spark, [(at, f"{at:03}") for at in range(100)], shards=24)
+    assert Counter(sizes) == {12: 20, 15: 4}
+
+
+def test_rows_get_the_shards_of_a_plain_best_fit(spark):
+    sizes = sorted(random.Random(0).sample(range(1, 900), 300), reverse=True)
+    rows = table(spark, [(size,) for size in sizes], "size long")
+    placed = assign_shards(rows, F.col("size"), F.col("size"), capacity=1000).sort(F.desc("size"))
+    assert [row["shard"] for row in records(placed)] == plain_best_fit(sizes, 1000)
