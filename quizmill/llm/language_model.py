@@ -17,20 +17,26 @@ from pyspark.sql import functions as F
 from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.gru import Learner, Weights, initial_weights, log10_likelihoods
 from quizmill.llm.lexicon import END_KEY, SHAPES, Lexicon, token_keys
-from quizmill.llm.words import text_slices
-from quizmill.operators.groups import bucket_of
+from quizmill.llm.words import places_within, text_slices
 from quizmill.sources.lookups import never_broadcast
+from quizmill.sources.scratch import stage
 
-# A task with few tokens uses fewer lanes, so that it still makes about so many updates.
+# A shard with few tokens uses fewer lanes, so that it still makes about so many updates.
 _FEWEST_UPDATES = 64
 
+# For training, longer documents are dealt to the shards in passages of so many tokens.
+_PASSAGE_TOKENS = 1 << 15
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and how it learns.
 
-    Training is one pass over all documents in ``phases``, each with four times the documents of all
-    before it. In a phase every task learns from its own documents, and the weights are averaged.
+    Training is one pass over all documents, dealt by hash into shards of about ``shard_tokens``.
+    In a round each of its shards is learnt from in one task, and the weights are averaged. Rounds
+    double from one shard up to ``shards_per_round``. The data alone fix all of this, so the model
+    does not depend on files, partitions or cores.
+
     Tasks get the counts of at most ``frequent_words``; that spares joining most tokens.
     """
 
@@ -40,7 +46,8 @@ class Training:
     window: int = 16
     lanes: int = 256
     learning_rate: float = 0.01
-    phases: int = 3
+    shard_tokens: int = 1 << 20
+    shards_per_round: int = 4096
     frequent_words: int = 500_000
     seed: int = 0
 
@@ -65,7 +72,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     """Count and learn from every token of all ``docs``: lower-cased words, then one end per text.
 
     Words are told apart by 64-bit keys. A null text is empty, a repeated row counts again, and ids
-    only decide the phase. Without any rows the model is the untrained one.
+    only decide the shard. Without any rows the model is the untrained one.
     """
     texts = _texts(docs)
     counts = materialize(_count_tokens(texts), "counts")
@@ -81,10 +88,12 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
 
     unigram = (lexicon.mass / lexicon.mass.sum()).reshape(settings.classes, settings.members)
     weights = initial_weights(unigram, settings.hidden, settings.seed)
-    bounds = [0, *(5**phase for phase in range(settings.phases))]
-    lot = bucket_of(["doc_id", F.lit(settings.seed)], bounds[-1])
-    for first, stop in pairwise(bounds):
-        weights = _learn(texts.where(lot.between(first, stop - 1)), lexicon, weights, settings)
+    n_shards = max(-(-n_tokens // settings.shard_tokens), 1)
+    passages = _sharded(texts, lexicon, n_shards, settings)
+    for first, stop in pairwise(_round_bounds(n_shards, settings.shards_per_round)):
+        own = passages.where(f"first_shard = {first}")
+        shards = own.repartitionById(stop - first, F.expr("int(shard - first_shard)"))
+        weights = _learn(shards.sortWithinPartitions("draw"), lexicon, weights, settings)
     return LanguageModel(settings, counts, n_tokens, n_distinct, lexicon, weights)
 
 
@@ -123,26 +132,64 @@ def _frequent_tokens(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarr
     return np.append(END_KEY, keys[words]), np.append(n_ends, frequencies[words])
 
 
-def _learn(texts: DataFrame, lexicon: Lexicon, weights: Weights, settings: Training) -> Weights:
-    """One phase: the mean of the tasks' weights, by their tokens (McDonald et al., NAACL 2010)."""
+def _round_bounds(n_shards: int, most: int) -> list[int]:
+    """The first shard of each round, and then the number of shards."""
+    doubling = (1 << bits for bits in range(min(most, n_shards).bit_length()))
+    return sorted({*doubling, *range(0, n_shards, most), n_shards})
+
+
+def _sharded(texts: DataFrame, lexicon: Lexicon, n_shards: int, settings: Training) -> DataFrame:
+    """All passages as ``symbols``, stored by round, with their ``shard`` and ``draw`` in it."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            keys, lengths = token_keys(part["text"].to_pylist())
+            n_passages = -(-lengths // _PASSAGE_TOKENS)
+            owners = np.repeat(np.arange(len(part)), n_passages)
+            starts = (np.cumsum(lengths) - lengths)[owners]
+            starts += _PASSAGE_TOKENS * places_within(n_passages)
+            passages = [own.tobytes() for own in np.split(lexicon.look_up(keys)[0], starts[1:])]
+            yield pa.record_batch({"doc_id": part["doc_id"].take(owners), "symbols": passages})
+
+    most = settings.shards_per_round
+    first_shard = f"""CASE WHEN shard = 0 OR shard >= {most} THEN shard - shard % {most}
+        ELSE shiftleft(1L, length(bin(shard)) - 1) END"""
+    passages = (
+        texts.mapInArrow(encode, f"{texts.select('doc_id').schema.toDDL()}, symbols binary")
+        .groupBy("doc_id", "symbols")
+        .count()
+        # Repeated rows are numbered, or they would all fall into one shard.
+        .withColumn("copy", F.expr("explode(sequence(1L, count))"))
+        .selectExpr("symbols", f"xxhash64({settings.seed}, doc_id, symbols, copy) AS draw")
+        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        .withColumn("first_shard", F.expr(first_shard))
+    )
+    return stage(passages, "symbols", partition_by="first_shard")
+
+
+def _learn(shards: DataFrame, lexicon: Lexicon, weights: Weights, settings: Training) -> Weights:
+    """One round: the mean of the shards' weights, by their tokens (McDonald et al., NAACL 2010).
+
+    The sum is taken in decimals, where its order does not matter.
+    """
+    symbol_type = lexicon.symbol_type
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, n_tokens = Learner(weights, settings.learning_rate), 0
-        for batch in batches:
-            symbols = np.concatenate([lexicon.look_up(keys)[0] for keys, _ in _tokens(batch)])
+        passages = (passage for batch in batches for passage in batch["symbols"].to_pylist())
+        if len(symbols := np.frombuffer(b"".join(passages), symbol_type)):
+            learner = Learner(weights, settings.learning_rate)
             lanes = min(settings.lanes, 1 + len(symbols) // (settings.window * _FEWEST_UPDATES))
             learner.learn(symbols, lanes, settings.window)
-            n_tokens += len(symbols)
-        if n_tokens:
             flat = np.concatenate([values.ravel() for values in learner.weights.values()])
-            yield pa.record_batch({"n_tokens": [n_tokens], "weights": [flat]})
+            yield pa.record_batch({"n_tokens": [len(symbols)], "weights": [flat]})
 
+    total = "sum(CAST(weight AS decimal(15, 10)) * n_tokens)"
     means = (
-        texts.select("text")
+        shards.select("symbols")
         .mapInArrow(learn, "n_tokens long, weights array<float>")
         .select("n_tokens", F.posexplode("weights").alias("place", "weight"))
         .groupBy("place")
-        .agg(F.expr("CAST(sum(double(weight) * n_tokens) / sum(n_tokens) AS float) AS weight"))
+        .agg(F.expr(f"float(double({total}) / sum(n_tokens)) AS weight"))
         .toArrow()
     )
     if not len(means):

@@ -61,7 +61,8 @@ class Lexicon:
         mass[n_own:] = shape_mass + 1 - np.bincount(own_keys % SHAPES, own_mass, SHAPES)
         # Symbols are numbered by descending mass, so that a class has members of like frequency.
         order = np.append(END, 1 + np.argsort(-mass[1:], kind="stable"))
-        numbers = np.argsort(order).astype(np.min_scalar_type(n_symbols - 1))
+        self.symbol_type = np.min_scalar_type(n_symbols - 1)
+        numbers = np.argsort(order).astype(self.symbol_type)
         self.mass = np.maximum(mass[order], 1e-6)
         self._shape_symbols = numbers[n_own:]
         self._symbols = self._shape_symbols[self._keys % SHAPES]
