@@ -18,6 +18,7 @@ from quizmill.llm.frames import in_small_batches, materialize, text_or_empty, wh
 from quizmill.llm.skew import deal_to_runs
 from quizmill.llm.tokens import Encoder, read_tokenizer
 from quizmill.llm.words import text_slices
+from quizmill.sources.lookups import broadcast_if_small
 from quizmill.sources.scratch import small_frame
 
 MAX_TOKENS = 2048
@@ -122,15 +123,43 @@ def _runs(packing: Packing) -> Iterator[tuple[int, ...]]:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence_id: its ``ids``, and the doc_ids and offsets of its pieces in order."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    """One row per sequence_id: its ``ids``, and its doc_ids, ``pieces`` and offsets in order.
+
+    Null and repeated document ids are listed like any other, further columns are ignored, and no
+    rows give no rows.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return (
-        placed.groupBy("sequence_id")
-        .agg(pieces)
+        # Pieces of one sequence hardly ever share a task, so nothing is gathered ahead of time.
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.reduce("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
+            F.reduce("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.piece").alias("pieces"),
+            F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
+    """From documents to the rows of :func:`assemble_sequences`, here with gaps in sequence_id.
+
+    Token ids are stored once and stay out of the planning. A full piece is a sequence as it is and
+    is never shuffled. Odd rows are treated as :func:`cut_pieces` says.
+    """
+    pieces = cut_pieces(docs, tokenizer_file, max_tokens)
+    pieces = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), "ids")
+    is_full = F.col("length") == max_tokens
+    places = place_pieces(pieces.where(~is_full).select("number", "length"), max_tokens)
+    places = places.selectExpr("number", "2 * sequence_id AS sequence_id", "offset")
+    places = materialize(places, "places")
+    shared = pieces.where(~is_full).join(broadcast_if_small(places, places.count()), "number")
+    alone = pieces.where(is_full).selectExpr(
+        "2 * number + 1", "ids", "array(doc_id)", "array(piece)", "array(0L)"
+    )
+    return assemble_sequences(shared).union(alone)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +17,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _FRAGMENTS_PER_CALL = 128
 
+# Settings under which a special token is found by more than its spelling.
+_SPECIAL_MATCHING = ("single_word", "lstrip", "rstrip")
+
 
 def _byte_class(belongs: Callable[[bytes], bool]) -> Callable[[bytes], np.ndarray]:
     table = bytes(belongs(bytes([value])) for value in range(256))
@@ -43,7 +47,7 @@ class Encoder:
 
     A byte-level BPE first splits text by a fixed pattern and never merges across the splits. So
     texts can be cut where that pattern is sure to split, and each distinct fragment encoded once.
-    Other tokenizers, and texts that spell out a special token, are encoded whole.
+    The same goes for the stretches between special tokens. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -54,12 +58,14 @@ class Encoder:
         self._tokenizer.no_padding()
         setup = json.loads(definition)
         splitter = setup["pre_tokenizer"] or {}
-        self._special = [token["content"].encode() for token in setup["added_tokens"]]
+        added = setup["added_tokens"]
+        self._special = {token["content"].encode(): token["id"] for token in added}
         self._by_fragment = (
             setup["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(token[way] for token in added for way in _SPECIAL_MATCHING)
         )
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
@@ -71,7 +77,14 @@ class Encoder:
             return
         for text, ids in zip(map(pa.BinaryScalar.as_py, texts), self._encode_by_fragment(texts)):
             spells_special = any(special in text for special in self._special)
-            yield self._encode_whole(text) if spells_special else ids
+            yield self._encode_around_special(text) if spells_special else ids
+
+    def _encode_around_special(self, text: bytes) -> np.ndarray:
+        longest_first = sorted(self._special, key=len, reverse=True)
+        parts = re.split(b"(%s)" % b"|".join(map(re.escape, longest_first)), text)
+        stretches = list(self._encode_by_fragment(pa.array(parts[::2], pa.binary())))
+        places = np.cumsum([len(ids) for ids in stretches[:-1]])
+        return np.insert(np.concatenate(stretches), places, [self._special[p] for p in parts[1::2]])
 
     def _encode_whole(self, text: bytes) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
