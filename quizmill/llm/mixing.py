@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizmill.llm.frames import materialize, row_key, text_or_empty, unpack, whole_row
-from quizmill.llm.skew import MAX_PARTS, join_groups, salted_join
+from quizmill.llm.skew import join_groups
 from quizmill.operators.groups import bucket_of, sum_before
+from quizmill.operators.skew import MAX_PARTS, salted_join
 from quizmill.sources.lookups import never_broadcast
 
 # One pass over the sources tries the midpoints of so many successive halvings.
@@ -26,8 +27,9 @@ class MixTarget:
 
     The budget is ``budget_share`` times the tokens of the corpus. The mix is flattened until its
     entropy has gone ``evenness`` of the way from the natural one to the highest possible, or until
-    some source would be read more than ``max_epochs`` times. Sources are shuffled in blocks of
-    about ``block_tokens``.
+    some source would be read more than ``max_epochs`` times. With ``stretch`` that budget is only
+    the least: it grows to the largest that those weights allow within the repetition limit.
+    Sources are shuffled in blocks of about ``block_tokens``.
     """
 
     budget_share: float = 1.0
@@ -35,6 +37,7 @@ class MixTarget:
     max_epochs: float = 4.0
     block_tokens: int = 65_536
     seed: int = 0
+    stretch: bool = False
 
     def __post_init__(self):
         if not 0 < self.budget_share <= self.max_epochs:
@@ -55,11 +58,11 @@ def source_weights(sources: DataFrame, target: MixTarget = MixTarget()) -> DataF
     share = F.col("source_tokens") / F.lit(total or 1)
     exponent = _bisect_exponent(sources.select(share.alias("share")), n_sources, target)
     raised = F.pow(share, exponent)
-    weight = raised / F.lit(sources.agg(F.sum(raised)).first()[0] or 1.0)
-    quota = F.least(
-        F.round(weight * target.budget_share * (total or 0)),
-        F.col("source_tokens") * target.max_epochs,
-    )
+    mass, most_raised = sources.agg(F.sum(raised), F.max(raised / share)).first()
+    weight = raised / F.lit(mass or 1.0)
+    largest = target.max_epochs * mass / most_raised if n_sources else 0.0
+    budget = (largest if target.stretch else target.budget_share) * (total or 0)
+    quota = F.least(F.round(weight * budget), F.col("source_tokens") * target.max_epochs)
     return sources.withColumns(
         {"exponent": F.lit(exponent), "weight": weight, "quota": quota.cast("long")}
     )

@@ -34,6 +34,32 @@ def test_the_exponent_meets_whichever_limit_comes_first(spark):
         MixTarget(budget_share=2, max_epochs=1)
 
 
+def plain_quotas(sizes, target):
+    """Tokens per source, from trying a hundred thousand exponents in turn."""
+    shares = np.array(sizes) / sum(sizes)
+    raised = shares ** np.linspace(0, 1, 100_001)[:, None]
+    weights = raised / raised.sum(axis=1, keepdims=True)
+    entropies, boosts = -(weights * np.log(weights)).sum(axis=1), (weights / shares).max(axis=1)
+    most = entropies[-1] + target.evenness * (math.log(len(sizes)) - entropies[-1])
+    at = np.argmax((entropies <= most) & (boosts * target.budget_share <= target.max_epochs))
+    budget = target.max_epochs / boosts[at] if target.stretch else target.budget_share
+    return weights[at] * budget * sum(sizes)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "target"),
+    [
+        ((2000, 300, 40), MixTarget(evenness=0.5, block_tokens=64)),
+        ((1100, 1000, 900), MixTarget(0.5, max_epochs=1, block_tokens=64, stretch=True)),
+        ((1000,), MixTarget(0.8, max_epochs=1, stretch=True)),
+    ],
+)
+def test_the_draw_has_the_tokens_that_an_exhaustive_search_gives(spark, sizes, target):
+    rows = [(at, "", str(source)) for source, size in enumerate(sizes) for at in range(size)]
+    drawn = Counter(row["source"] for row in records(mix_sources(table(spark, rows), target)))
+    assert [drawn[s] for s in sorted(drawn)] == pytest.approx(plain_quotas(sizes, target), abs=0.6)
+
+
 def test_each_source_is_read_in_whole_epochs_up_to_its_quota(spark):
     sources = ["web"] * 3000 + ["books"] * 400 + [None] * 150 + [""] * 100
     rows = [(at, prose(at, at % 40) or None, source) for at, source in enumerate(sources)]
