@@ -1,15 +1,16 @@
 """Quality rules on how well a text compresses.
 
 Repetitive text compresses far better than prose and encoded noise far worse. What is normal
-depends on the length, so the limits do too. Chunks are judged as well as the whole, because junk
-of both kinds can average out to a normal ratio. Fixed bands have to suit any prose and so are wide;
-:func:`fit_floors` narrows them to what is normal in one corpus.
+depends on the length, so the limits do too. Chunks are judged as well as the whole, because a junk
+section, or junk of both kinds, can average out to a normal ratio. Fixed bands have to suit any
+prose and so are wide; :func:`fit_bands` narrows them to what is normal in one corpus. Ratios are
+those of the single-spaced words, as layout is no sign of junk.
 """
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quizmill.llm import bands
+from quizmill.llm.bands import Bands, Fence
 from quizmill.llm.frames import in_small_batches, text_bytes, unpack, whole_row
+from quizmill.llm.words import SLICE_BYTES, hash_words, scramble, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + _CONTINUATION_BYTES
-
-# The interquartile range of n normal values has a relative standard error of 1.17 / sqrt(n).
-_SPREAD_DOUBT = 3 * 1.17
-
-_PROFILE = pa.struct({"peers": pa.int32(), "n_bytes": pa.int64(), "ratio": pa.float64()})
+_NOT_WORD_CHARACTERS = b" " + _CONTINUATION_BYTES
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 
 _MEASURES = pa.struct(
     {
@@ -49,10 +49,9 @@ _MEASURES = pa.struct(
 class QualityRules:
     """Limits on a text's words and on its compression ratio, compressed over plain size.
 
-    ``bands`` lists a length in bytes with the lowest and the highest ratio allowed there. Between
-    entries the limits follow the logarithm of the length, and beyond them they stay. The defaults
-    leave wide room around prose, which has about 0.5 at one kilobyte; base64 noise has 0.8.
-    ``floors`` adds a lowest ratio for the single-spaced texts of each :func:`peer_class` in it.
+    The default ``bands`` leave wide room around prose, which has about 0.5 at one kilobyte; base64
+    noise has 0.8. ``fitted`` adds narrower ones for whole texts (False) or chunks (True) with so
+    many bytes per character, so that a corpus's main script sets no limits for the others.
     """
 
     min_words: int = 50
@@ -60,7 +59,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: Bands = (
         (128, 0.35, 1.0),
         (256, 0.32, 0.92),
         (512, 0.28, 0.82),
@@ -69,144 +68,178 @@ class QualityRules:
         (65_536, 0.12, 0.68),
         (1_048_576, 0.08, 0.66),
     )
-    floors: Mapping[int, float] = field(default_factory=dict)
+    fitted: Mapping[tuple[bool, int], Bands] = field(default_factory=dict)
 
 
-def peer_class(text: bytes) -> int:
-    """A number below 256 that texts share if they can be expected to compress alike.
+class _Parts(NamedTuple):
+    """Whole texts and their chunks, each with its ``owner`` and the bytes that it stands for."""
+
+    owner: np.ndarray
+    is_chunk: np.ndarray
+    covered: np.ndarray
+    n_bytes: np.ndarray
+    script: np.ndarray
+    ratio: np.ndarray
+
+
+def _single_spaced(text: bytes) -> bytes:
+    spaced = text.translate(_TO_SPACES).strip()
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return spaced
 
-    Peers have lengths in the same half octave and about as many bytes per character, so that a
-    corpus's main script sets no limits for the others.
-    """
-    characters = len(text.translate(None, _CONTINUATION_BYTES))
-    width = min(round(len(text) / characters), 4) if characters else 1
-    return 4 * (len(text) ** 2).bit_length() + width - 1
 
+def _slices(columns: Iterable[pa.Array]) -> Iterator[list[bytes]]:
+    batches = (pa.record_batch({"text": texts}) for texts in columns)
+    return (part["text"].to_pylist() for part in text_slices(batches))
 
-class _Judge:
-    """The rules with a compressor, as one task applies them."""
 
-    def __init__(self, rules: QualityRules):
-        self.rules = rules
-        self.compressor = zstandard.ZstdCompressor(level=rules.level)
-        lengths, self.lows, self.highs = np.array(rules.bands).T
-        self.log_lengths = np.log(lengths)
+def _compress(plain: list[bytes], rules: QualityRules) -> _Parts:
+    """Each text and, if it is longer than one, its chunks. The last chunk ends with the text."""
+    compressor, size = zstandard.ZstdCompressor(level=rules.level), rules.chunk_bytes
 
-    def compress(self, data: bytes) -> tuple[float, str | None]:
-        """The ratio, at most 1, and on which side it leaves the band for its length."""
+    def describe(data: bytes) -> tuple[int, int, float]:
         if not data:
-            return 1.0, None
-        ratio, at = min(len(self.compressor.compress(data)) / len(data), 1.0), math.log(len(data))
-        if ratio < np.interp(at, self.log_lengths, self.lows):
-            return ratio, "repetitive"
-        if ratio > np.interp(at, self.log_lengths, self.highs):
-            return ratio, "incompressible"
-        return ratio, None
-
-    def profile(self, words: list[bytes]) -> tuple[int, int, float]:
-        """Peer class, length and ratio of the single-spaced words: layout is no sign of junk."""
-        plain = b" ".join(words)
-        return peer_class(plain), len(plain), self.compress(plain)[0]
-
-    def measure(self, text: bytes) -> dict:
-        rules, words = self.rules, text.split()
-        lines = [line for line in text.split(b"\n") if line.strip()]
-        n_repeat_words = _repeated_words(words)
-        ratio, out_of_band = self.compress(text)
-        peers, _, plain_ratio = self.profile(words)
-        step = rules.chunk_bytes
-        chunks = (text[start : start + step] for start in range(0, len(text), step))
-        odd_bytes = sum(len(chunk) for chunk in chunks if self.compress(chunk)[1])
-        faults = {
-            "too_short": len(words) < rules.min_words,
-            "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * len(words),
-            out_of_band: out_of_band is not None,
-            "odd_chunks": odd_bytes > rules.max_odd_chunk_share * len(text),
-            "below_peers": plain_ratio < rules.floors.get(peers, 0.0),
-        }
-        return {
-            "n_words": len(words),
-            "word_chars": len(text.translate(None, _NOT_WORD_CHARACTERS)),
-            "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
-            "n_dup_lines": len(lines) - len(set(lines)),
-            "n_repeat_words": n_repeat_words,
-            "base_failed": faults["too_short"] or faults["repeated_words"],
-            "kept": not any(faults.values()),
-            "ratio": ratio,
-            "odd_chunk_share": odd_bytes / max(len(text), 1),
-            "reason": next((name for name, found in faults.items() if found), None),
-        }
-
-
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window of three that occurs more than once."""
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    if len(seen) == len(windows):
-        return 0
-    repeated = np.fromiter(map(seen.get, windows), np.int64, len(windows)) > 1
-    return int(np.count_nonzero(np.convolve(repeated, [1, 1, 1])))
+            return 0, 1, 1.0
+        script = round(len(data) / max(len(data.translate(None, _CONTINUATION_BYTES)), 1))
+        return len(data), min(script, 4), min(len(compressor.compress(data)) / len(data), 1.0)
+
+    parts = []
+    for owner, text in enumerate(plain):
+        parts.append((owner, False, len(text), *describe(text)))
+        for start in range(0, len(text), size) if len(text) > size else ():
+            stop = min(start + size, len(text))
+            parts.append((owner, True, stop - start, *describe(text[stop - size : stop])))
+    return _Parts(*map(np.array, zip(*parts)))
+
+
+def _repeated_words(plain: list[bytes], n_words: np.ndarray) -> np.ndarray:
+    """Per text, how many words lie in a window of three that it has more than once.
+
+    Windows are compared by 64-bit hashes, which are made from a bounded stretch at a time.
+    """
+    stretches = re.finditer(rb"(?s).{1,%d}[^ ]*" % SLICE_BYTES, b" ".join([b"", *plain]))
+    words = np.concatenate([hash_words([s[0]], fold_case=False).hashes for s in stretches])
+    owners = np.repeat(np.arange(len(plain), dtype=np.uint32), n_words)
+    windows = scramble(scramble(scramble(words[:-2] + owners[:-2]) + words[1:-1]) + words[2:])
+    order = np.argsort(windows)
+    order = order[(owners[:-2] == owners[2:])[order]]
+    equal = np.flatnonzero(np.diff(windows[order]) == 0)
+    covered = np.zeros(len(words), bool)
+    for place in range(3):
+        covered[order[equal] + place] = covered[order[equal + 1] + place] = True
+    return np.bincount(owners[covered], minlength=len(plain))
+
+
+def _duplicate_lines(text: bytes) -> int:
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    return len(lines) - len(set(lines))
+
+
+def _measure(texts: list[bytes], rules: QualityRules) -> pa.StructArray:
+    plain = [_single_spaced(text) for text in texts]
+    n_words = np.array([text.count(b" ") + bool(text) for text in plain])
+    n_repeat_words, parts = _repeated_words(plain, n_words), _compress(plain, rules)
+    fixed = bands.sides(rules.bands, parts.n_bytes, parts.ratio)
+    fitted = np.zeros_like(fixed)
+    for (is_chunk, script), limits in rules.fitted.items():
+        peers = (parts.is_chunk == is_chunk) & (parts.script == script)
+        fitted[peers] = bands.sides(limits, parts.n_bytes[peers], parts.ratio[peers])
+    whole, is_odd_chunk = ~parts.is_chunk, parts.is_chunk & ((fixed != 0) | (fitted != 0))
+    odd_bytes = np.bincount(parts.owner, parts.covered * is_odd_chunk)
+    odd_share = odd_bytes / parts.n_bytes[whole].clip(1)
+    faults = {
+        "too_short": n_words < rules.min_words,
+        "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
+        "repetitive": fixed[whole] < 0,
+        "incompressible": fixed[whole] > 0,
+        "below_peers": fitted[whole] < 0,
+        "above_peers": fitted[whole] > 0,
+        "odd_chunks": odd_share > rules.max_odd_chunk_share,
+    }
+    kept = ~np.any(list(faults.values()), axis=0)
+    measures = {
+        "n_words": n_words,
+        "word_chars": [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in plain],
+        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in plain],
+        "n_dup_lines": [_duplicate_lines(text) for text in texts],
+        "n_repeat_words": n_repeat_words,
+        "base_failed": faults["too_short"] | faults["repeated_words"],
+        "kept": kept,
+        "ratio": parts.ratio[whole],
+        "odd_chunk_share": odd_share,
+        "reason": pa.array(np.select(list(faults.values()), list(faults), ""), mask=kept),
+    }
+    return pa.record_batch(measures, pa.schema(_MEASURES)).to_struct_array()
 
 
 def _measures(rules: QualityRules) -> Column:
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        judge = _Judge(rules)
-        for texts in batches:
-            yield pa.array([judge.measure(text.as_py()) for text in texts], _MEASURES)
+        for texts in _slices(batches):
+            yield _measure(texts, rules)
 
     return measure(text_bytes())
 
 
-def _profile(rules: QualityRules) -> Column:
-    @F.arrow_udf(from_arrow_type(_PROFILE))
-    def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        judge = _Judge(rules)
-        for texts in batches:
-            yield pa.array([judge.profile(text.as_py().split()) for text in texts], _PROFILE)
+def ratio_histogram(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The ``votes`` of all texts per is_chunk, script, level of length and ratio in ``permille``.
 
-    return profile(text_bytes())
+    All texts of one exact length share one vote, and so do their chunks. Repeated rows and large
+    groups of copies thus cannot make their own ratio the norm. There are at most 520,000 rows.
+    """
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _slices(batch["text"] for batch in batches):
+            parts = _compress([_single_spaced(text) for text in texts], rules)
+            levels = bands.LEVELS_PER_OCTAVE * np.log2(parts.n_bytes.clip(1))
+            columns = {
+                "is_chunk": parts.is_chunk,
+                "script": parts.script,
+                "level": levels.astype(np.int64),
+                "permille": np.rint(1000 * parts.ratio).astype(np.int64),
+                "voter": parts.n_bytes[~parts.is_chunk][parts.owner],
+            }
+            yield pa.record_batch(columns).filter(parts.n_bytes > 0)
+
+    cell = ["is_chunk", "script", "level", "permille"]
+    # A voter has at most one row for each of the 1001 ratios.
+    vote = F.col("count") / F.sum("count").over(Window.partitionBy("is_chunk", "script", "voter"))
+    return (
+        in_small_batches(docs)
+        .select(text_bytes().alias("text"))
+        .mapInArrow(profile, "is_chunk boolean, script long, level long, permille long, voter long")
+        .groupBy(*cell, "voter")
+        .count()
+        .withColumn("vote", vote.cast("decimal(20, 18)"))
+        .groupBy(*cell)
+        .agg(F.sum("vote").cast("double").alias("votes"))
+    )
 
 
-def fit_floors(
+def fit_bands(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
-    fence: float = 2.0,
-    min_gap: float = 0.07,
-    min_lengths: int = 20,
+    floor: Fence = Fence(ranges=2.0, min_gap=0.07),
+    fence: Fence = Fence(ranges=3.0, min_gap=0.15),
 ) -> QualityRules:
-    """The rules with a lowest ratio per :func:`peer_class`, taken from all texts of a corpus.
-
-    A floor lies ``fence`` interquartile ranges under the lower quartile (Tukey's fence), and at
-    least the share ``min_gap`` under the median. All texts of one exact length share one vote, so
-    repeated rows and large groups of copies cannot make their own ratio the norm. The range is
-    widened by three standard errors, as that of a class with few votes may be narrow by chance.
+    """The rules with bands for whole texts and for chunks, fitted to all texts of a corpus.
 
-    Classes with fewer than ``min_lengths`` votes keep the fixed bands alone. So do null and empty
-    texts, and all classes if there are no rows. Only ``text`` is read, whole at any length.
+    ``floor`` places the lower limit of whole texts, where most junk lies, and ``fence`` the other
+    three. Each script gets curves over all lengths, which are the wider the fewer texts bear on
+    them. Null and empty texts have no vote, and no rows leave the fixed bands alone. Only ``text``
+    is read, whole at any length, and the result does not depend on partitioning.
     """
-    profiles = in_small_batches(docs).select(_profile(rules).alias("profile")).select("profile.*")
-    counts = profiles.groupBy("peers", "n_bytes", F.round("ratio", 3).alias("ratio")).count()
-    # Ratios are in thousandths, so no window below has more than 1001 rows.
-    vote = F.col("count") / F.sum("count").over(Window.partitionBy("peers", "n_bytes"))
-    histogram = (
-        counts.withColumn("vote", vote.cast("decimal(20, 18)"))
-        .groupBy("peers", "ratio")
-        .agg(F.sum("vote").cast("double").alias("votes"))
-    )
-    peers = Window.partitionBy("peers")
-    quartiles = (
-        histogram.withColumn("reached", F.sum("votes").over(peers.orderBy("ratio")))
-        .withColumn("lengths", F.round(F.sum("votes").over(peers)))
-        .where(F.col("lengths") >= min_lengths)
-        .groupBy("peers", "lengths")
-        .agg(*(F.expr(f"min(if(4 * reached >= {n} * lengths, ratio, NULL))") for n in (1, 2, 3)))
-    )
-    floors = {}
-    for key, lengths, lower, median, upper in quartiles.collect():
-        spread = (upper - lower) * (1 + _SPREAD_DOUBT / math.sqrt(lengths))
-        floors[key] = min(lower - fence * spread, median * (1 - min_gap))
-    return replace(rules, floors=floors)
+    histogram = ratio_histogram(docs, rules).toArrow().to_pandas()
+    fitted = {}
+    for (is_chunk, script), cells in histogram.groupby(["is_chunk", "script"]):
+        cells = cells.sort_values(["level", "permille"])
+        columns = cells["level"], cells["permille"] / 1000, cells["votes"]
+        limits = bands.fit(*map(np.asarray, columns), fence if is_chunk else floor, fence)
+        # Chunks have one length, and the levels beside it say nothing about them.
+        limits = (limits[cells["level"].max()],) if is_chunk else limits
+        fitted[bool(is_chunk), int(script)] = limits
+    return replace(rules, fitted=fitted)
 
 
 def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

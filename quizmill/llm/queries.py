@@ -1,12 +1,14 @@
 """The operators applied to whole tables of a folder, with the settings meant for production.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, source) and, for the jobs that name
-them, ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+them, ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quizmill.llm import chat, warc
 from quizmill.llm.clustering import cluster_vectors
 from quizmill.llm.exact_dedup import DigestIndex, find_copies
 from quizmill.llm.frames import text_bytes
@@ -16,7 +18,7 @@ from quizmill.llm.line_dedup import remove_boilerplate
 from quizmill.llm.mixing import mix_sources
 from quizmill.llm.near_dedup import near_duplicate_groups
 from quizmill.llm.packing import cut_pieces, place_pieces
-from quizmill.llm.quality import fit_floors, measure_quality
+from quizmill.llm.quality import fit_bands, measure_quality
 from quizmill.llm.sharding import assign_shards
 from quizmill.llm.substring_dedup import find_repeats
 from quizmill.sources.folders import Folder
@@ -43,6 +45,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all ``pages``, make the archives seekable, and read every record back by offset."""
+    monolithic, seekable = fresh_folder(spark, "warc"), fresh_folder(spark, "warc-seekable")
+    warc.write_archives(read_table(spark, data_dir, "pages"), monolithic)
+    report = warc.normalise_archives(spark, monolithic, seekable)
+    if damaged := report.where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.archive}: {damaged.error}")
+    records = warc.fetch_records(warc.read_index(spark, seekable), seekable)
+    return warc.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def conversation_digests(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Expand all ``conversations``, and any further turns, and digest what the examples read as."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if more_turns is None else turns.unionByName(more_turns)
+    return chat.audit_examples(chat.expand_conversations(turns, keep_unanswered=True))
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many tokens as the corpus has, from sources that are largely evened out."""
     return mix_sources(read_table(spark, data_dir, "documents"))
@@ -112,7 +136,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document's words and compression, and say whether and why it is rejected."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return measure_quality(docs, fit_floors(docs)).drop("text")
+    return measure_quality(docs, fit_bands(docs)).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,10 @@ def places_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def hash_words(texts: Sequence[bytes]) -> Words:
-    """Split UTF-8 texts into words and hash each whole, with A to Z in lower case."""
-    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+def hash_words(texts: Sequence[bytes], fold_case: bool = True) -> Words:
+    """Split UTF-8 texts into words and hash each whole, by default with A to Z in lower case."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    joined = joined.lower() if fold_case else joined
     data = np.frombuffer(joined, np.uint8)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1

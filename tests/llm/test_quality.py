@@ -1,10 +1,16 @@
 """Word measures against plain counting, and verdicts on made-up junk."""
 
 import base64
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import NormalDist
 
-from quizmill.llm.quality import filter_quality, fit_floors, measure_quality
+import numpy as np
+import zstandard
+
+from quizmill.llm import bands
+from quizmill.llm.quality import filter_quality, fit_bands, measure_quality, ratio_histogram
 from tests.llm.corpus import prose, records, table, words_of
 from tests.support import assert_same_rows
 
@@ -60,7 +66,7 @@ def test_junk_is_rejected_for_its_reason_and_prose_of_any_length_stays(spark):
 
 
 def rejected(docs):
-    measured = measure_quality(docs, fit_floors(docs)).where("NOT kept")
+    measured = measure_quality(docs, fit_bands(docs)).where("NOT kept")
     return {row["doc_id"]: row["reason"] for row in records(measured.select("doc_id", "reason"))}
 
 
@@ -72,8 +78,8 @@ def test_fitted_floors_catch_padding_that_the_fixed_bands_allow(spark):
     docs = table(spark, rows, "doc_id long, text string", ["peers", "ratio", "profile", "count"])
     assert filter_quality(docs).where("doc_id = -1").count() == 1
     assert rejected(docs) == {-1: "below_peers", -2: "too_short", -3: "too_short"}
-    assert fit_floors(docs.repartition(5)) == fit_floors(docs)
-    assert fit_floors(docs.limit(0)).floors == {}
+    assert fit_bands(docs.repartition(5)) == fit_bands(docs)
+    assert fit_bands(docs.limit(0)).fitted == {}
 
 
 def test_neither_copies_nor_the_main_script_set_the_norm_for_others(spark):
@@ -82,4 +88,79 @@ def test_neither_copies_nor_the_main_script_set_the_norm_for_others(spark):
     rows = [(at, prose(at, 300 + at)) for at in range(400)]
     rows += [(1000 + at, f"{dense} {at}") for at in range(2000)]
     rows += [(-at, prose(at, 280).translate(cyrillic)) for at in range(1, 4)]
-    assert rejected(table(spark, rows, "doc_id long, text string")) == {}
+    # The copies hold encoded noise, and their number does not make that normal.
+    assert rejected(table(spark, rows, "doc_id long, text string")).keys() == set(range(1000, 3000))
+
+
+def plain_ratios(text):
+    """Length, script and ratio of a single-spaced text, then of its chunks with their weights."""
+
+    def describe(data):
+        script = round(len(data) / sum(byte // 64 != 2 for byte in data))
+        return len(data), script, min(len(zstandard.compress(data, 3)) / len(data), 1)
+
+    plain = " ".join(words_of(text)).encode()
+    stops = [*range(1024, len(plain), 1024), len(plain)] if len(plain) > 1024 else []
+    chunks = [(describe(plain[stop - 1024 : stop]), (stop - 1) % 1024 + 1) for stop in stops]
+    return describe(plain), chunks
+
+
+def plain_verdict(text, rules):
+    def is_odd(is_chunk, n_bytes, script, ratio):
+        for limits in rules.bands, rules.fitted[is_chunk, script]:
+            knots, *curves = zip(*limits)
+            low, high = (np.interp(math.log(n_bytes), np.log(knots), curve) for curve in curves)
+            if not low <= ratio <= high:
+                return True
+        return False
+
+    if plain_measures(text)[-1]:
+        return False
+    whole, chunks = plain_ratios(text)
+    odd_bytes = sum(weight for chunk, weight in chunks if is_odd(True, *chunk))
+    return not is_odd(False, *whole) and odd_bytes <= 0.3 * whole[0]
+
+
+def plain_votes(texts):
+    ballots, votes = defaultdict(list), Counter()
+    for whole, chunks in map(plain_ratios, filter(words_of, texts)):
+        for is_chunk, (n_bytes, script, ratio) in [(False, whole), *((True, c) for c, _ in chunks)]:
+            cell = is_chunk, script, int(4 * math.log2(n_bytes)), round(1000 * ratio)
+            ballots[is_chunk, script, whole[0]].append(cell)
+    for cells in ballots.values():
+        for cell in cells:
+            votes[cell] += 1 / len(cells)
+    return [(*cell, total) for cell, total in votes.items()]
+
+
+def test_votes_and_verdicts_match_plain_ones_and_a_junk_section_is_found_by_its_chunks(spark):
+    draw = random.Random(0)
+    padding = " ".join(f"{word}$$$$$$" for word in prose(-1, 250).split())
+    codes = " ".join(draw.randbytes(3).hex() for _ in range(300))
+    sectioned = f"{prose(-2, 300)} {padding} {codes}"
+    texts = [sectioned, None, "", "short", *[prose(0, 90)] * 30]
+    texts += [prose(at, draw.randint(40, 1500)) for at in range(500)]
+    texts += [f"{prose(n, 300)} {junk[: 80 * n]}" for n in range(40) for junk in (padding, codes)]
+    docs = table(spark, list(enumerate(texts)), "doc_id long, text string")
+    assert_same_rows(ratio_histogram(docs), plain_votes(texts))
+    rules = fit_bands(docs)
+    measured = records(measure_quality(docs, rules).orderBy("doc_id"))
+    assert [row["kept"] for row in measured] == [plain_verdict(text, rules) for text in texts]
+    assert {"below_peers", "above_peers"} < {row["reason"] for row in measured}
+    assert measured[0]["reason"] == "odd_chunks" and filter_quality(docs.limit(1)).count() == 1
+    assert sum(not (row["kept"] or row["base_failed"]) for row in measured[1:534]) <= 2
+
+
+def test_limits_move_steadily_with_the_number_of_peers_and_thin_lengths_borrow():
+    fence = bands.Fence(2, 0.07)
+
+    def usual(count):
+        return NormalDist(0.5, 0.01).quantiles(count + 1)
+
+    def floor(ratios, levels):
+        fitted = bands.fit(np.array(levels), np.array(ratios), np.ones(len(ratios)), fence, fence)
+        return fitted[40][1]
+
+    floors = [floor([*usual(n), 0.35], [40] * (n + 1)) for n in range(6, 40)]
+    assert min(floors) > 0.35 and np.abs(np.diff(floors)).max() < 0.03
+    assert floor([0.35], [40]) < 0.35 < floor([*usual(999), 0.35], [38, 39, 41] * 333 + [40])

@@ -1,16 +1,19 @@
 """The whole-table queries against their SQL and on an empty table, and the pipeline end to end."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quizmill.llm import queries
-from quizmill.llm.frames import materialize
+from quizmill.llm.tokens import read_tokenizer
 from tests.llm.corpus import prose, records, table
 from tests.support import assert_same_rows, tuples
 
@@ -20,10 +23,11 @@ STATEMENTS = sorted(Path(queries.__file__).with_name("sql").glob("*.sql"))
 @pytest.mark.parametrize("file", STATEMENTS, ids=lambda file: file.stem)
 def test_query_matches_its_sql(spark, sample_dir, file):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "conversations"):
+        for name in ("documents", "benchmark", "conversations", "embeddings"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = database.sql(file.read_text(encoding="utf-8")).to_arrow_table()
-    result = getattr(queries, file.stem)(spark, sample_dir).toArrow()
+    # The length of formatted text depends on the template, which the SQL does not restate.
+    result = getattr(queries, file.stem)(spark, sample_dir).drop("formatted_chars").toArrow()
     assert result.column_names == expected.column_names
     assert_same_rows(result, tuples(expected.cast(result.schema)))
 
@@ -44,6 +48,7 @@ def test_sample_documents_fill_all_shards_evenly(spark, sample_dir):
     "query",
     [
         corpus_pipeline.run,
+        queries.temperature_mix,
         queries.without_boilerplate,
         queries.balanced_shards,
         queries.exact_duplicates,
@@ -57,7 +62,23 @@ def test_no_documents_give_no_rows(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).count() == 0
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+def decoded(sequences):
+    """The text of every document, put together from its pieces in the sequences."""
+    pieces = defaultdict(dict)
+    for row in records(sequences):
+        ids = np.frombuffer(row["ids"], "<u4")
+        assert row["offsets"][0] == 0 and len(ids) <= 2048
+        parts = np.split(ids, row["offsets"][1:])
+        for doc_id, piece, part in zip(row["doc_ids"], row["pieces"], parts, strict=True):
+            assert pieces[doc_id].setdefault(piece, part) is part
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    for doc_id, own in pieces.items():
+        *ids, end = np.concatenate([own[piece] for piece in range(len(own))])
+        assert end == 0
+        yield doc_id, tokenizer.decode(ids)
+
+
+def test_each_stage_acts_on_what_the_one_before_kept_and_is_done_once(spark, tmp_path, monkeypatch):
     clean = [(at, prose(at, 100), "web" if at < 240 else None) for at in range(300)]
     clean += [(None, prose("no id", 100), None), (300, prose("long", 3000), None)]
     near = [(400, f"{clean[0][1]} more", "web"), (401, clean[1][1].replace("a", "A"), "web")]
@@ -65,16 +86,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     junk = [(600, None, "web"), (601, "", "web"), (602, "buy now " * 100, "web")]
     clashing = ["kept", "row", "epoch", "n_tokens", "length"]
     docs = table(spark, clean + near + copies + junk, clashing=clashing)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    stages = corpus_pipeline.STAGES
+    broken = [(name, lambda *_: docs.selectExpr("int(raise_error('lost'))")) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="lost"):
+        run()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    sequences = run()
 
-    ids, columns = [], docs.columns
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
-        assert docs.select(clashing).distinct().collect() == [tuple(clashing)]
-        docs = materialize(stage(spark, docs, ""), name)
-        ids.append(Counter(docs.toArrow()["doc_id"].to_pylist()))
-    good, distinct, unlike, mixed, packed = ids
+    ids = []
+    for name, _ in stages[:-1]:
+        kept = spark.read.parquet(f"{tmp_path}/out/{name}/*")
+        assert kept.columns == docs.columns
+        assert kept.select(clashing).distinct().collect() == [tuple(clashing)]
+        ids.append(Counter(kept.toArrow()["doc_id"].to_pylist()))
+    good, distinct, unlike, mixed = ids
     assert good == Counter(row[0] for row in clean + near + copies)
     assert distinct == Counter(row[0] for row in clean + near)
     assert unlike == Counter(row[0] for row in clean)
     assert mixed < unlike and all(doc_id < 240 for doc_id in unlike - mixed)
-    assert packed.keys() == mixed.keys() and packed[300] > 1
+    assert_same_rows(kept["doc_id", "text"], decoded(sequences))
+    assert sequences.select("sequence_id").distinct().count() == sequences.count()
+    assert sequences.where("array_contains(doc_ids, 300)").count() > 1
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        run()
+
+
+def test_a_corpus_with_nothing_to_even_out_passes_the_mixing_stage_whole(spark):
+    rows = [(at, prose(at, 60), "web") for at in range(1000)]
+    assert_same_rows(corpus_pipeline.even_out_sources(spark, table(spark, rows), ""), rows)
