@@ -7,27 +7,28 @@ tie, null ids and sources are ordinary values, and an empty table passes through
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quizmill.llm.exact_dedup import DigestIndex, drop_copies
-from quizmill.llm.frames import materialize
 from quizmill.llm.mixing import MixTarget, draw_mix
 from quizmill.llm.near_dedup import drop_near_duplicates
-from quizmill.llm.packing import cut_pieces, place_pieces
-from quizmill.llm.quality import filter_quality, fit_floors
+from quizmill.llm.packing import pack_documents
+from quizmill.llm.quality import filter_quality, fit_bands
 from quizmill.llm.queries import read_table
 from quizmill.session import build_session
+from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.scratch import fresh_folder
 
-# Repeats would undo the deduplication, so sources are evened out by leaving some of the large out.
-MIX = MixTarget(budget_share=0.8, max_epochs=1.0)
+# Repeats would undo the deduplication, so sources are evened out by leaving some of the large out:
+# no more than the weights call for, and never more than a fifth of the tokens.
+MIX = MixTarget(budget_share=0.8, max_epochs=1.0, stretch=True)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, incompressible, or repetitive for their length."""
-    return filter_quality(docs, fit_floors(docs))
+    return filter_quality(docs, fit_bands(docs))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +42,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, as evenly over the sources as is possible without repeats."""
+    """Draw as many tokens as evened-out weights allow without repeats: all of an even corpus."""
     return draw_mix(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence, with a checksum of its ids."""
-    return place_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Tokenise the documents and pack them into sequences of ids that are ready to train on."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -59,17 +60,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and return the stored sequences.
+
+    Each stage writes below ``<output_dir>/<stage>``, by default in a fresh part of the shared
+    folder. A second call with the same folders skips the stages that have finished.
+    """
+    data, output = Folder(spark, sf_dir), Folder(spark, output_dir or fresh_folder(spark, "corpus"))
+    source = [data.absolute(), data.size_of("documents.parquet")]
+    if output.remember("_input.json", lambda: source) != source:
+        raise ValueError(f"{output.path} holds the stages of other documents")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        attempts = Folder(spark, output / name)
+        if not attempts.marked():
+            writer = stage(spark, docs, sf_dir).write.option(MARK_SUCCESS, "true")
+            writer.parquet(attempts / uuid.uuid4().hex)
+        docs = spark.read.parquet(attempts / attempts.marked()[0])
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="new folder for the packing")
+    parser.add_argument("output_dir", help="folder for all stages; name it again to continue")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    sequences = run(build_session(), arguments.data_dir, arguments.output_dir)
+    print(f"{sequences.count()} sequences are below {arguments.output_dir}/{STAGES[-1][0]}")
