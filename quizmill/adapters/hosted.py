@@ -17,7 +17,8 @@ class HostedModel(Model):
     """Posts each prompt with its figures to ``url`` and returns the first choice's text.
 
     The key is read on the executors from the environment variable ``key_variable``, so it is never
-    part of a task or a log. HTTP errors keep their status code, which the retry policy reads.
+    part of a task or a log. HTTP errors keep their status code, which the retry policy reads. Each
+    request's key goes along as its Idempotency-Key.
     """
 
     url: str
@@ -38,7 +39,8 @@ class HostedModel(Model):
             inline = f"data:{image['mime_type']};base64,{base64.b64encode(image['data']).decode()}"
             parts.append({"type": "image_url", "image_url": {"url": inline}})
         body = {"model": self.name, "messages": [{"role": "user", "content": parts}]}
-        post = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+        once = {"Idempotency-Key": request.key} if request.key else {}
+        post = urllib.request.Request(self.url, json.dumps(body).encode(), headers | once)
         try:
             with self.send(post, timeout=self.timeout_seconds) as response:
                 text = response.read().decode(errors="replace")

@@ -1,5 +1,6 @@
 """Models that need no network: a replay of recorded calls and a guessing baseline."""
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ def _offered(options: str | None) -> dict[str, str]:
     return {label: decoded[label] for label in LETTERS if label in decoded}
 
 
-def _pick_longest(request: Request) -> str:
+def _pick_longest(request: Request, **further: str) -> str:
     offered = _offered(request.options)
     if not offered:
         raise CallFailed("the question has no options to choose from")
@@ -72,7 +73,7 @@ def _pick_longest(request: Request) -> str:
         "correct_answer": max(offered, key=lambda label: len(offered[label])),
         "category": GEOMETRY if request.images else ALGEBRA,
     }
-    return json.dumps(reply, ensure_ascii=False)
+    return json.dumps(reply | further, ensure_ascii=False)
 
 
 class LongestOptionModel(Model):
@@ -86,3 +87,18 @@ class LongestOptionModel(Model):
 
     def connect(self) -> Client:
         return _pick_longest
+
+
+def _pick_with_receipt(request: Request) -> str:
+    receipt = hashlib.sha256((request.content or "").encode()).hexdigest()
+    return _pick_longest(request, answer_explanation=receipt)
+
+
+class ReceiptModel(LongestOptionModel):
+    """The same baseline, explaining itself with the SHA-256 of the question that it was sent.
+
+    After a rehearsal with it, the bank shows which wording each answer was given for.
+    """
+
+    def connect(self) -> Client:
+        return _pick_with_receipt

@@ -20,11 +20,11 @@ from quizmill.plans import (
     quality,
     replies,
 )
-from quizmill.streaming import calls, documents
+from quizmill.streaming import answers, calls, documents
 
 _MODULES = (
     *(end_to_end, deliveries, preparation, parsing, ingestion, enrichment, replies, evaluation),
-    *(maintenance, quality, monitoring, comparison, learning, documents, calls),
+    *(maintenance, quality, monitoring, comparison, learning, documents, answers, calls),
 )
 
 # A job is a public function whose first parameters are the session and the input folder.

@@ -1,5 +1,7 @@
 """Send requests to a model from the executors, with pauses and retries, and log every attempt."""
 
+import hashlib
+import json
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -13,16 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quizmill.functions.retry import MAX_ATTEMPTS, PAUSE_SECONDS, seconds_before_retry
-from quizmill.schemas import MODEL_CALLS
+from quizmill.schemas import OWN_CALLS
 
 _MAX_TASKS = 2**24
 
+# Throttling never slows a job to less than one question a minute.
+_LOWEST_RATE = 1 / 60
+
 
 class Request(NamedTuple):
     """What a client gets for one attempt. It never holds the answer key.
 
     ``images`` are dicts of name, mime_type and data. ``attempt`` counts from 1 through all passes
-    of a job. ``context`` is whatever :meth:`Model.prepare` added.
+    of a job. ``context`` is whatever :meth:`Model.prepare` added, and ``content`` the question as
+    the prompt holds it. ``key`` is the same for every retry, and after a lost task or a restart, so
+    a provider that honours it charges once.
     """
 
     question_id: int
@@ -31,6 +38,8 @@ class Request(NamedTuple):
     images: list[dict[str, Any]]
     attempt: int
     context: Any = None
+    content: str | None = None
+    key: str | None = None
 
 
 Client = Callable[[Request], str | None]
@@ -52,6 +61,11 @@ class CallPolicy:
     ``pause_seconds`` after a question, and as many tasks run as the rate then allows. Replies are
     stored in waves of about ``questions_per_task`` for every task, which bounds the paid calls that
     a stop or a lost executor repeats. Without a rate there is one wave in any number of tasks.
+
+    The rate follows the provider's quota by additive increase and multiplicative decrease (Chiu and
+    Jain, 1989). It is halved after a wave in which more than ``tolerated_share`` of the attempts
+    were throttled. After any other it rises, by a step that makes up for the last halving in
+    ``recovery_waves``.
     """
 
     rate: float | None = 5.0
@@ -59,6 +73,8 @@ class CallPolicy:
     max_attempts: int = MAX_ATTEMPTS
     questions_per_task: int = 100
     sleep: Callable[[float], None] = time.sleep
+    tolerated_share: float = 0.02
+    recovery_waves: int = 8
 
     @property
     def tasks(self) -> int | None:
@@ -70,6 +86,13 @@ class CallPolicy:
         """A task's wait after each question. It is longer if even one task would be too fast."""
         return max(self.pause_seconds, 1 / self.rate) if self.rate else self.pause_seconds
 
+    def adjust(self, rate: float, step: float, throttled_share: float) -> tuple[float, float]:
+        """The rate and the step for the next wave, from those of the last and how that went."""
+        if throttled_share <= self.tolerated_share:
+            return min(rate + step, self.rate), step
+        halved = max(rate / 2, min(_LOWEST_RATE, self.rate))
+        return halved, halved / self.recovery_waves
+
 
 def _skip_wait(seconds: float) -> None:
     """Stands in for sleeping where calls cost nothing."""
@@ -111,6 +134,7 @@ def _attempt(client: Client, request: Request) -> dict[str, Any]:
     return {
         "question_id": request.question_id,
         "prompt": request.prompt,
+        "request_key": request.key,
         "response": _storable(response),
         "error": error and _storable(error).decode(),
         "called_at": started // 1000,
@@ -119,14 +143,20 @@ def _attempt(client: Client, request: Request) -> dict[str, Any]:
     }
 
 
-def _ask(client: Client, row: dict[str, Any], policy: CallPolicy) -> Iterator[dict[str, Any]]:
+def _request(row: dict[str, Any], model: str) -> Request:
+    """A request before its first attempt in a pass. A later pass wants a new reply and key."""
+    earlier = row.get("earlier_attempts", 0)
+    key = hashlib.sha256(json.dumps([model, row["id"], row["prompt"], earlier]).encode())
+    for image in row["images"]:
+        key.update(image["data"])
+    sent = row["id"], row["prompt"], row["options"], row["images"]
+    return Request(*sent, earlier, row.get("context"), row.get("question_content"), key.hexdigest())
+
+
+def _ask(client: Client, request: Request, policy: CallPolicy) -> Iterator[dict[str, Any]]:
     """The attempts for one question. Only temporary errors are retried, with no wait at the end."""
     for attempt in range(1, policy.max_attempts + 1):
-        overall = row.get("earlier_attempts", 0) + attempt
-        request = Request(
-            row["id"], row["prompt"], row["options"], row["images"], overall, row.get("context")
-        )
-        call = _attempt(client, request)
+        call = _attempt(client, request._replace(attempt=request.attempt + attempt))
         yield call | {"attempt": attempt}
         wait = seconds_before_retry(call["error"], attempt)
         if wait is None or attempt == policy.max_attempts:
@@ -146,7 +176,7 @@ def infer(
     Every action on the result asks again, so store it once and work from the stored copy. Call
     ids lie above ``last_call_id``; tasks interleave theirs, so none is used twice.
     """
-    stride, layout = policy.tasks or _MAX_TASKS, to_arrow_schema(MODEL_CALLS)
+    stride, layout = policy.tasks or _MAX_TASKS, to_arrow_schema(OWN_CALLS)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, call_id = None, last_call_id + 1 + TaskContext.get().partitionId()
@@ -154,8 +184,9 @@ def infer(
             calls = []
             for row in batch.to_pylist():
                 client = client or model.connect()
-                for call in _ask(client, row, policy):
-                    calls.append(call | {"call_id": call_id, "run_id": run_id, "model": model.name})
+                origin = {"run_id": run_id, "model": model.name, "wording": row.get("wording")}
+                for call in _ask(client, _request(row, model.name), policy):
+                    calls.append(call | origin | {"call_id": call_id})
                     call_id += stride
                 policy.sleep(policy.pause)
             yield pa.RecordBatch.from_pylist(calls, layout)
@@ -163,4 +194,4 @@ def infer(
     if policy.tasks:
         # Partitioning by id itself could be merged with an earlier join's and lose the count.
         requests = requests.repartition(policy.tasks, F.xxhash64("id"))
-    return requests.mapInArrow(ask_all, MODEL_CALLS)
+    return requests.mapInArrow(ask_all, OWN_CALLS)

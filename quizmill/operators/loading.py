@@ -12,7 +12,7 @@ from quizmill.operators.groups import first_per_group, join_summary
 from quizmill.operators.integrity import assign_ids, to_question_rows
 from quizmill.operators.requests import with_paper
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
-from quizmill.sources.lookups import broadcast_if_small, is_large, narrowed, never_broadcast
+from quizmill.sources.lookups import broadcast_if_small, never_broadcast
 from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS, LETTERS
 
 _NO_KEY = "\n"
@@ -58,8 +58,6 @@ def screen_documents(
         .withColumn("question_number", F.expr("try_cast(digits AS int)"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "correct_answer")))
-    if is_large(stored):
-        stored = narrowed(stored, docs.resolve_papers(documents, papers).select("paper_id"))
     taken = stored.selectExpr(*QUESTION_KEY, "true AS taken").dropna().distinct()
     per_document = (
         join_summary(attach_answer_keys(slots, keys), taken, QUESTION_KEY, "left")
@@ -162,11 +160,14 @@ def spell_out(questions: DataFrame) -> DataFrame:
     )
 
 
-def compare_revisions(documents: DataFrame, papers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest delivered version of each question, with ``action`` insert, update or keep."""
+def newest_questions(documents: DataFrame, papers: DataFrame) -> DataFrame:
+    """The newest delivered version of each question that the bank can hold, parsed."""
     blocks = docs.segment_questions(docs.resolve_papers(documents, papers))
-    storable = blocks.where(~_stem_too_long(F.col("block")))
-    delivered = docs.parse_blocks(docs.newest_versions(storable))
+    return docs.parse_blocks(docs.newest_versions(blocks.where(~_stem_too_long(F.col("block")))))
+
+
+def compare_revisions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each parsed question the ``action`` that it calls for: insert, update or keep."""
     known = stored.dropna(subset=QUESTION_KEY).selectExpr(
         *QUESTION_KEY,
         "id AS stored_id",

@@ -100,7 +100,7 @@ def route_replies(calls: DataFrame) -> DataFrame:
     )
 
 
-def reply_records(routed: DataFrame) -> DataFrame:
+def reply_records(routed: DataFrame, *further: str) -> DataFrame:
     """Routed calls as they are filed: ``outcome`` 'update', or 'failure' with the raw response."""
     return routed.selectExpr(
         "call_id",
@@ -115,6 +115,7 @@ def reply_records(routed: DataFrame) -> DataFrame:
         f"if({IS_USABLE}, NULL, response) AS response",
         "error",
         f"if({IS_USABLE}, 'update', 'failure') AS outcome",
+        *further,
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.functions.prompts import TEMPLATE, build_prompt
+from quizmill.functions.wording import wording
 from quizmill.operators.figures import attach_images
 from quizmill.schemas import PAPER_KEY
 
@@ -33,9 +34,9 @@ def next_batch(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 
 def build_requests(items: DataFrame, figures: DataFrame, template: str = TEMPLATE) -> DataFrame:
-    """Add to each work item its prompt, its images and the count of ``missing`` figures."""
+    """Add to each work item its prompt, ``wording``, images and count of ``missing`` figures."""
     prompt = build_prompt(
         F.col("question_content"), F.col("options"), F.expr("size(images) > 0"), template
     )
-    requests = attach_images(items, figures).withColumn("prompt", prompt)
-    return requests.drop("question_number", "question_content", "image_urls", *PAPER_KEY)
+    requests = attach_images(items, figures).withColumns({"prompt": prompt, "wording": wording()})
+    return requests.drop("question_number", "image_urls", *PAPER_KEY)

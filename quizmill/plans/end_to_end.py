@@ -16,6 +16,7 @@ from quizmill.plans.conversion_steps import Conversion
 from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
 from quizmill.schemas import FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
+from quizmill.sources.scratch import concurrently
 from quizmill.sources.workspace import Workspace
 
 _GRADE = "if(ai_answer IS NULL, NULL, ai_answer <=> correct_answer)"
@@ -56,15 +57,18 @@ def refresh_bank(
 ) -> DataFrame:
     """Take in revised questions and keys, answer what is then pending, and grade the bank again.
 
-    Logged replies are reused only for questions whose wording stands. The result has every question
+    Logged replies are reused only for questions whose wording stands. The questions are written
+    twice at most: once for wordings and keys, and once for answers. The result has every question
     of a registered paper: what the delivery did to it, where its answer comes from, and its grade
     before and after. A trial run without a model guesses the longest option.
     """
     work = Workspace(spark, data_dir, bank_dir)
     model = model or guess_for_trial(work)
     before = work.questions.read().selectExpr("id", "id AS stored_id", f"{_GRADE} AS was_correct")
-    revisions = ingestion.revise_questions(work, work.read("exam_documents", for_parsing=True))
-    ingestion.correct_keys(work, ingestion.keys_in_force(work))
+    (revisions, revised), keys = concurrently(
+        spark, lambda: ingestion.delivered_revisions(work), lambda: ingestion.keys_in_force(work)
+    )
+    ingestion.store_revisions(work, revised, keys)
     outcomes = Enrichment(work, model, policy, use_input_log=True).resume()
     questions = work.questions.read()
     publish_evaluation(work, questions)

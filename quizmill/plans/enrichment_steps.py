@@ -2,22 +2,36 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
-from quizmill.functions.retry import will_retry
+from quizmill.functions.retry import RATE_LIMITED, mentions, will_retry
+from quizmill.functions.wording import wording
 from quizmill.operators import replies, requests
 from quizmill.operators.figures import figure_links
 from quizmill.operators.groups import bucket_of
 from quizmill.operators.inference import CallPolicy, Model, infer
-from quizmill.sources.lookups import narrowed, without
-from quizmill.sources.scratch import checkpoint, fresh_folder
+from quizmill.schemas import DOUBLE, LONG, STRING, schema_of
+from quizmill.sources.lookups import narrowed, never_broadcast, without
+from quizmill.sources.scratch import checkpoint, small_frame, stage
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import MODEL_COLUMNS
 
+# One row per wave of calls: the rate that it had, how it went, and what follows from that.
+CALL_RATES = schema_of(
+    model=STRING,
+    last_call_id=LONG,
+    rate=DOUBLE,
+    attempts=LONG,
+    throttled=LONG,
+    next_rate=DOUBLE,
+    step=DOUBLE,
+)
+
 # A bank numbers its own calls and runs from here on, apart from those of any log it is given.
 OWN_IDS_START = 2**62
 
@@ -27,23 +41,49 @@ def reply_table(work: Workspace) -> Table:
     return work.table("routed_replies", key=["call_id"], partition_by=["outcome"])
 
 
-def _require_trial(work: Workspace) -> None:
+def require_trial(work: Workspace) -> None:
+    """Refuse to give a real bank the answers of a stand-in that nobody has asked for."""
     if not work.is_trial:
         raise ValueError("name the model whose answers should be written into this bank")
 
 
 def replay_for_trial(work: Workspace) -> Model:
-    """A stand-in that replays the input folder's calls. A real bank never gets it by default."""
-    _require_trial(work)
+    """A stand-in that replays the input folder's calls."""
+    require_trial(work)
     return ReplayModel(work.delivered("model_calls"))
 
 
 def guess_for_trial(work: Workspace) -> Model:
-    """A stand-in that picks the longest option. A real bank never gets it by default."""
-    _require_trial(work)
+    """A stand-in that picks the longest option."""
+    require_trial(work)
     return LongestOptionModel()
 
 
+class RateControl:
+    """The rate at which all tasks together ask one model, kept in ``call_rates`` across runs."""
+
+    def __init__(self, work: Workspace, model: str, policy: CallPolicy):
+        self._model, self._policy, self._log = model, policy, work.table("call_rates")
+        self._rate, self._step = policy.rate, 0.0
+        if policy.rate and not self._log.is_new():
+            throttled_once = self._log.read().where((F.col("model") == model) & (F.col("step") > 0))
+            for last in throttled_once.orderBy(F.desc("last_call_id")).take(1):
+                self._rate, self._step = min(last.next_rate, policy.rate), last.step
+
+    @property
+    def policy(self) -> CallPolicy:
+        """The policy for the next wave."""
+        return replace(self._policy, rate=self._rate)
+
+    def record(self, last_call_id: int, attempts: int, throttled: int) -> None:
+        """Adjust the rate to how a wave went."""
+        if self._rate and attempts:
+            following = self._policy.adjust(self._rate, self._step, throttled / attempts)
+            entry = self._model, last_call_id, self._rate, attempts, throttled, *following
+            self._log.append(small_frame(self._log.spark, [entry], CALL_RATES))
+            self._rate, self._step = following
+
+
 class Enrichment:
     """The steps of an enrichment: ask, store the raw replies, file them by outcome, merge.
 
@@ -60,31 +100,22 @@ class Enrichment:
         use_input_log: bool = False,
     ):
         self.work, self.model, self.policy = work, model, policy or model.policy
-        self._resumes = not work.calls.is_new()
+        self._has_calls = not work.calls.is_new()
+        self._may_have_unfiled = self._has_calls
         self._uses_input_log = use_input_log and work.data.has("model_calls.parquet")
-        marks = work.calls.highest("call_id", "run_id").first() if self._resumes else (0, 0)
+        marks = work.calls.highest("call_id", "run_id").first() if self._has_calls else (0, 0)
         self._last_call_id, self._last_run_id = (max(mark, OWN_IDS_START) for mark in marks)
-        self._last_wave: DataFrame | None = None
+        self._rates = RateControl(work, model.name, self.policy)
+        self._unread_wave: DataFrame | None = None
 
     def items(self) -> DataFrame:
         """The questions that need an answer now."""
         return requests.work_items(self.work.questions.read(), self.work.papers.read())
 
     def recover(self) -> None:
-        """Merge the logged replies to the present wording of pending questions.
-
-        While few questions are pending, only their calls are parsed. Otherwise the log is reduced
-        to one reply per question first, so that raw replies are not shuffled by question.
-        """
-        if self._resumes:
-            filed, unfiled = reply_table(self.work), self.work.calls.read()
-            self._file(without(unfiled, filed.read()[["call_id"]]) if filed.exists() else unfiled)
-        if self._resumes or self._uses_input_log:
-            waiting = self.items().select("id")
-            logged = self.work.current_calls() if self._uses_input_log else self._own_calls()
-            calls = narrowed(logged, waiting.toDF("question_id"))
-            usable = replies.to_enrichments(replies.route_replies(calls))
-            self.merge(checkpoint(usable.join(waiting, "id")))
+        """Merge the logged replies to the present wording of pending questions."""
+        if (recovered := self._recovered(self.items())) is not None:
+            self.merge(recovered)
 
     def ask(self, prepared: DataFrame) -> DataFrame:
         """Ask about each work item once, with retries; return each one's last attempt as filed.
@@ -93,12 +124,12 @@ class Enrichment:
         """
         self._last_run_id += 1
         built = requests.build_requests(prepared, self.work.figures(figure_links(prepared)))
-        wave_size = self.policy.tasks and self.policy.tasks * self.policy.questions_per_task
-        waves = math.ceil(prepared.count() / wave_size) if wave_size else 1
-        if waves <= 1:
+        tasks = self._rates.policy.tasks
+        lots = tasks and math.ceil(prepared.count() / self.policy.questions_per_task)
+        if not tasks or lots <= tasks:
             calls = self._store_wave(built)
         else:
-            for wave in self._waves(built, waves):
+            for wave in self._waves(built, lots):
                 self._store_wave(wave)
             calls = self.work.calls.read().where(f"run_id = {self._last_run_id}")
         ended = ~will_retry(F.col("error"), F.col("attempt"), self.policy.max_attempts)
@@ -109,19 +140,24 @@ class Enrichment:
         self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
 
     def run(self, retry_failed: bool = True) -> DataFrame:
-        """Recover, ask about all that is still pending, merge, and return the last attempts.
+        """Recover, ask about all that is still pending, merge both, and return the last attempts.
 
         Without ``retry_failed``, a question is not asked again until its wording is revised.
         """
-        self.recover()
-        items = self.items()
-        if self._resumes and not retry_failed:
-            asked = self._own_calls().selectExpr("question_id AS id").distinct()
-            items = items.join(asked, "id", "left_anti")
-        ended = self.ask(self.model.prepare(checkpoint(items), self.policy.max_attempts))
-        self.merge(ended.where(replies.IS_USABLE))
+        chosen, ended = self._replies(checkpoint(self.items()), retry_failed)
+        self.merge(chosen)
         return ended
 
+    def answer(self, questions: DataFrame, maybe_asked: bool) -> None:
+        """Answer the pending ones among these stored rows, without reading the rest of the bank.
+
+        Each wording is asked once. The log is searched only if some are ``maybe_asked`` already.
+        """
+        items = checkpoint(requests.work_items(questions, self.work.papers.read()))
+        chosen, _ = self._replies(items, retry_failed=False, search_log=maybe_asked)
+        answered = questions.drop(*MODEL_COLUMNS).join(never_broadcast(chosen), "id")
+        self.work.questions.upsert(answered)
+
     def resume(self) -> DataFrame:
         """Run, and say of each pending question whether it was recovered, asked or failed."""
         waiting = self.items().select("id")
@@ -138,23 +174,70 @@ class Enrichment:
             )
         )
 
-    def _own_calls(self) -> DataFrame:
-        return self.work.revisions.current(self.work.calls.read())
+    def _replies(
+        self, items: DataFrame, retry_failed: bool, search_log: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        """A usable reply for each work item that gets one, and the last attempts of those asked."""
+        recovered = self._recovered(items) if search_log else None
+        if recovered is not None:
+            items = items.join(recovered.where("ai_answer IS NOT NULL"), "id", "left_anti")
+            if not retry_failed:
+                asked = self.work.calls.read().selectExpr("question_id AS id", "wording")
+                items = items.select("*", wording()).join(asked, ["id", "wording"], "left_anti")
+            items = checkpoint(items)
+        ended = self.ask(self.model.prepare(items, self.policy.max_attempts))
+        chosen = ended.where(replies.IS_USABLE).select("id", *MODEL_COLUMNS)
+        if recovered is not None:
+            chosen = chosen.unionByName(recovered.join(chosen, "id", "left_anti"))
+        return chosen, ended
+
+    def _recovered(self, items: DataFrame) -> DataFrame | None:
+        """The logged reply, if any, to each work item's present wording; None without a log.
+
+        While the items are few, only their calls are parsed. Otherwise the log is reduced to one
+        reply per question first, so that raw replies are not shuffled by question.
+        """
+        work = self.work
+        if self._may_have_unfiled:
+            filed, unfiled = reply_table(work), work.calls.read()
+            self._file(without(unfiled, filed.read()[["call_id"]]) if filed.exists() else unfiled)
+            self._may_have_unfiled = False
+        if not (self._has_calls or self._uses_input_log):
+            return None
+        waiting = items.select("id")
+        logged = work.all_calls(for_parsing=True) if self._uses_input_log else work.calls.read()
+        calls = narrowed(logged, waiting.toDF("question_id"))
+        routed = replies.route_replies(work.revisions.current(calls, set_aside=True))
+        usable = replies.to_enrichments(routed)
+        return checkpoint(usable.join(waiting, "id").select("id", *MODEL_COLUMNS))
 
     def _file(self, calls: DataFrame) -> DataFrame:
         return reply_table(self.work).append(replies.reply_records(replies.route_replies(calls)))
 
-    def _waves(self, built: DataFrame, waves: int) -> Iterator[DataFrame]:
-        folder = fresh_folder(self.work.spark, "requests")
-        numbered = built.withColumn("wave", bucket_of(["id"], waves))
-        numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
-        stored = self.work.spark.read.schema(numbered.schema).parquet(folder)
-        return (stored.where(f"wave = {wave}") for wave in range(waves))
+    def _waves(self, built: DataFrame, lots: int) -> Iterator[DataFrame]:
+        """Requests in lots for one task each. A wave takes as many as the rate then allows."""
+        per_part, first = self.policy.tasks, 0
+        numbered = built.withColumn("lot", bucket_of(["id"], lots))
+        stored = stage(numbered.selectExpr("*", f"lot div {per_part} AS part"), "requests", "part")
+        while first < lots:
+            last = first + self._rates.policy.tasks - 1
+            parts = stored.where(F.col("part").between(first // per_part, last // per_part))
+            yield parts.where(F.col("lot").between(first, last))
+            first = last + 1
 
     def _store_wave(self, wave: DataFrame) -> DataFrame:
-        if self._last_wave is not None:
-            highest = self._last_wave.agg(F.max("call_id")).collect()[0][0]
-            self._last_call_id = highest or self._last_call_id
-        calls = infer(wave, self.model, self.policy, self._last_run_id, self._last_call_id)
-        self._last_wave = self.work.calls.append(calls)
-        return self._last_wave
+        self._read_wave()
+        calls = infer(wave, self.model, self._rates.policy, self._last_run_id, self._last_call_id)
+        stored = self._unread_wave = self.work.calls.append(calls)
+        self._has_calls = True
+        if self.policy.rate:
+            self._read_wave()
+        return stored
+
+    def _read_wave(self) -> None:
+        """Take note of the last wave's ids and throttling. Without a rate that can wait."""
+        if (wave := self._unread_wave) is not None:
+            throttled = F.count_if(mentions(F.col("error"), RATE_LIMITED))
+            highest, *counts = wave.agg(F.max("call_id"), F.count("*"), throttled).first()
+            self._last_call_id, self._unread_wave = highest or self._last_call_id, None
+            self._rates.record(self._last_call_id, *counts)

@@ -7,6 +7,7 @@ from quizmill.operators import answer_keys, documents, loading
 from quizmill.operators.groups import combine
 from quizmill.schemas import ANSWER_KEY, FIGURE_FILES, FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
 from quizmill.sources import trees
+from quizmill.sources.lookups import only, with_changes, without
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 
@@ -51,7 +52,9 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
 
 def _screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     keys = keys_in_force(work) if keys is None else keys
-    screened = loading.screen_documents(delivered, keys, work.papers.read(), work.questions.read())
+    papers = work.papers.read()
+    stored = work.questions_of(documents.resolve_papers(delivered, papers).select("paper_id"))
+    screened = loading.screen_documents(delivered, keys, papers, stored)
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
 
@@ -72,25 +75,51 @@ def append_documents(
     return added, outcomes
 
 
-def revise_questions(work: Workspace, delivered: DataFrame) -> DataFrame:
-    """Upsert the newest version of each delivered question and return what was done with it.
+def find_revisions(
+    work: Workspace, parsed: DataFrame, paper_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What parsed questions of these papers would do to the bank, and the rows to store for it."""
+    revisions = checkpoint(loading.compare_revisions(parsed, work.questions_of(paper_ids)))
+    return revisions, loading.revised_questions(revisions, work.questions.highest("id").scalar())
 
-    Earlier calls are voided first, so no stop can leave a new wording with its old replies.
-    """
-    papers = work.papers.read()
+
+def delivered_revisions(work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """:func:`find_revisions` for the input folder's documents. Those without use are listed."""
+    delivered, papers = work.read("exam_documents", for_parsing=True), work.papers.read()
     work.table("skipped_documents").replace(documents.skipped_documents(delivered, papers))
-    revisions = checkpoint(loading.compare_revisions(delivered, papers, work.questions.read()))
-    last_id = work.questions.highest("id").scalar()
-    revised = checkpoint(loading.revised_questions(revisions, last_id))
-    if not revised.isEmpty():
-        work.revisions.supersede(revised)
+    paper_ids = documents.resolve_papers(delivered, papers).select("paper_id")
+    revisions, rows = find_revisions(work, loading.newest_questions(delivered, papers), paper_ids)
+    return revisions, checkpoint(rows)
+
+
+def store_revisions(work: Workspace, revised: DataFrame, keys: DataFrame | None = None) -> None:
+    """Upsert new and reworded questions, and in the same write all that ``keys`` correct.
+
+    Earlier versions are retired first, so no stop can leave a new wording with its old replies.
+    """
+    if is_due := not revised.isEmpty():
+        replaced = work.questions_of(revised.select("paper_id"))
+        work.revisions.supersede(revised.select("id"), replaced)
+    if keys is not None:
+        others = without(_keyed_questions(work, keys), revised.select("id"))
+        corrections = loading.key_corrections(combine(revised, others), work.papers.read(), keys)
+        changes = checkpoint(corrections.selectExpr("id", "new_answer AS correct_answer"))
+        touched = combine(revised, only(others, changes.select("id")))
+        revised, is_due = with_changes(touched, changes, ["id"]), is_due or not changes.isEmpty()
+    if is_due:
         work.questions.upsert(revised)
-    return revisions
+
+
+def _keyed_questions(work: Workspace, keys: DataFrame) -> DataFrame:
+    """Stored questions that include all of the papers which these keys are for."""
+    keyed = work.papers.read().join(keys.select(*PAPER_KEY).distinct(), PAPER_KEY)
+    return work.questions_of(keyed.selectExpr("id AS paper_id"))
 
 
 def correct_keys(work: Workspace, keys: DataFrame) -> DataFrame:
     """Write these keys into the stored questions and return those that change."""
-    changed = checkpoint(loading.key_corrections(work.questions.read(), work.papers.read(), keys))
+    stored = _keyed_questions(work, keys)
+    changed = checkpoint(loading.key_corrections(stored, work.papers.read(), keys))
     work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
     return changed
 
@@ -170,11 +199,12 @@ def reload_revised_documents(
 ) -> DataFrame:
     """Upsert the questions of resent documents. Changed ones go back to the model.
 
-    The calls that were made about them so far are listed in ``superseded_calls`` and never answer
-    them again. Documents without a paper or without readable text go to ``skipped_documents``.
+    What they were is kept in ``replaced_wordings``, and no reply to that answers them again.
+    Documents without a paper or without readable text go to ``skipped_documents``.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    revisions = revise_questions(work, work.read("exam_documents", for_parsing=True))
+    revisions, revised = delivered_revisions(work)
+    store_revisions(work, revised)
     return revisions.select(*QUESTION_KEY, "stored_id", "action", "question_content", "ai_answer")
 
 

@@ -41,16 +41,17 @@ def route_replies(spark: SparkSession, data_dir: str, bank_dir: str | None = Non
 def merge_replies(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Update pending questions from the call log in one write. Answered ones never change.
 
-    Calls about a wording that has since been revised are passed over.
+    Calls about a wording that has since been revised go to ``outdated_replies`` instead.
     The result is the whole bank afterwards, with the call_id that each update came from.
     """
     work = Workspace(spark, data_dir, bank_dir)
-    usable = replies.to_enrichments(replies.route_replies(work.current_calls()))
-    chosen = checkpoint(usable.join(pending(work.questions.read()), "id", "left_semi"))
-    work.questions.update(chosen.drop("call_id"))
+    waiting = pending(work.questions.read())
+    usable = replies.to_enrichments(replies.route_replies(work.current_calls(set_aside=True)))
+    chosen = checkpoint(usable.join(waiting, "id", "left_semi"))
+    changed = work.questions.update(chosen.drop("call_id"))
     return (
         work.questions.read()
-        .join(broadcast_if_small(chosen.select("id", "call_id"), chosen.count()), "id", "left")
+        .join(broadcast_if_small(chosen.select("id", "call_id"), changed), "id", "left")
         .select("id", "call_id", "correct_answer", "ai_answer", "prompt", *REPLY_COLUMNS[1:])
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -11,7 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-BINARY, INT, LONG = BinaryType(), IntegerType(), LongType()
+BINARY, DOUBLE, INT, LONG = BinaryType(), DoubleType(), IntegerType(), LongType()
 STRING, TIMESTAMP = StringType(), TimestampType()
 
 
@@ -76,6 +77,8 @@ MODEL_CALLS = schema_of(
     error=STRING,
     logged_at=TIMESTAMP,
 )
+# A bank logs its own calls with the fingerprint of the wording and the key that the client got.
+OWN_CALLS = StructType([*MODEL_CALLS, *schema_of(wording=LONG, request_key=STRING)])
 
 DATASETS = {
     "source_files": SOURCE_FILES,

@@ -1,30 +1,50 @@
 """Keep replies to a question's earlier wording from ever answering its new one.
 
-Clocks and logged prompts cannot be relied on for this. Instead a revision lists, by id, every call
-about the question that has been logged so far.
+Clocks cannot be relied on for this. A call is outdated in one of three ways:
+
+- 'other_wording': the bank made it itself, and logged it with the fingerprint of another wording.
+- 'logged_before': it stood in an input log when the question was revised.
+- 'replaced_prompt': it reached an input log later, but its prompt holds a replaced wording.
+
+A late call of an input log that has no prompt cannot be told from a new one, and counts.
 """
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quizmill.functions.wording import prompt_evidence, wording
+from quizmill.operators.groups import combine, join_summary
 from quizmill.schemas import MODEL_CALLS
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import only, without
-from quizmill.sources.scratch import small_frame
+from quizmill.sources.lookups import join_stored, never_broadcast, only, without
+from quizmill.sources.scratch import checkpoint, small_frame
 from quizmill.sources.tables import Table
+from quizmill.vocabulary import MODEL_COLUMNS
 
 _LOCATION = "location"
+_CALL = ["question_id", "call_key"]
+
+# What belongs to one wording of a question and goes with it.
+_VERSION = ["question_content", "options", "image_urls", *MODEL_COLUMNS]
+
+
+def call_key() -> Column:
+    """What a call is known by. Ids repeat across logs, and one log may lie in several folders."""
+    return F.xxhash64(*MODEL_CALLS.names).alias("call_key")
 
 
 class Revisions:
-    """The table ``superseded_calls`` of a bank, and the input logs that the bank has met."""
+    """A bank's ``replaced_wordings`` and ``superseded_calls``, and the input logs it has met."""
 
     def __init__(self, bank: Folder):
         self._spark = bank.spark
-        self._own_log = Table(bank.spark, bank / "model_calls")
         self._input_logs = Folder(bank.spark, bank / "input_logs")
+        self._questions = Table(bank.spark, bank / "questions")
+        self._replaced = Table(bank.spark, bank / "replaced_wordings", ["id", "wording"])
         self._superseded = Table(bank.spark, bank / "superseded_calls")
+        self._set_aside = Table(bank.spark, bank / "outdated_replies")
 
     def watch_log(self, data_dir: str) -> None:
         """Remember a folder with ``model_calls``, since revisions may come from another one."""
@@ -32,21 +52,100 @@ class Revisions:
         if not self._input_logs.has(entry):
             self._input_logs.write_text(entry, data_dir)
 
-    def supersede(self, questions: DataFrame) -> None:
-        """Void the logged calls about these question ids. Do this before storing new wordings."""
-        self._superseded.append(only(self._logged(), questions.selectExpr("id AS question_id")))
+    def supersede(self, ids: DataFrame, stored: DataFrame) -> None:
+        """Retire the ``stored`` versions with these ids. Do this before storing new wordings."""
+        self._replaced.upsert(only(stored, ids).select("id", wording(), *_VERSION))
+        logged = only(self._logged(), ids.toDF("question_id"))
+        self._superseded.append(logged.select("question_id", "call_id", call_key()))
+
+    def restore(self, revised: DataFrame) -> DataFrame:
+        """Give the questions that return to an earlier wording all that they had then.
+
+        ``returned`` marks them.
+        """
+        if self._replaced.is_new():
+            return revised.withColumn("returned", F.lit(False))
+        key = ["id", "wording"]
+        earlier = self._replaced.read().select(*key, F.struct(*_VERSION).alias("earlier"))
+        matched = join_stored(revised.select("*", wording()), earlier, key, "left")
+        values = {name: F.expr(f"if(earlier IS NULL, {name}, earlier.{name})") for name in _VERSION}
+        returned = F.isnotnull("earlier").alias("returned")
+        return matched.withColumns(values).select(*revised.columns, returned)
 
-    def current(self, calls: DataFrame) -> DataFrame:
-        """The rows whose call_id has not been superseded."""
-        if not self._superseded.exists():
+    def current(self, calls: DataFrame, set_aside: bool = False) -> DataFrame:
+        """The calls that are not outdated. With ``set_aside`` the rest go to ``outdated_replies``.
+
+        Only the calls about revised questions are looked at, and no raw reply is shuffled for it
+        unless the outdated calls are too many to broadcast.
+        """
+        if self._superseded.is_new():
             return calls
-        return without(calls, self._superseded.read().select("call_id"))
+        keyed = calls.select("*", call_key())
+        outdated = checkpoint(self._outdated(keyed))
+        if set_aside:
+            self._list(keyed, outdated)
+        return without(keyed, outdated.drop("reason")).select(*calls.columns)
+
+    def standing(self, answers: DataFrame) -> DataFrame:
+        """Of merged answers with question ``id`` and ``call_key``, those not voided since."""
+        if self._superseded.is_new():
+            return answers
+        return without(answers, self._superseded.read().selectExpr("question_id AS id", "call_key"))
+
+    def _outdated(self, calls: DataFrame) -> DataFrame:
+        """The question_id, call_key and ``reason`` of each outdated call, once."""
+        revised = checkpoint(self._replaced.read().select("id").distinct())
+        present = only(self._questions.read(), revised).select("id", wording(), *_VERSION[:2])
+        versions = combine(
+            checkpoint(present).withColumn("is_present", F.lit(True)),
+            self._replaced.read().select(*present.columns, F.lit(False).alias("is_present")),
+        ).withColumnRenamed("id", "question_id")
+        if "wording" not in calls.columns:
+            calls = calls.withColumn("wording", F.lit(None).cast("long"))
+        suspects = only(calls, revised.toDF("question_id")).select(*_CALL, "wording", "prompt")
+        own = suspects.where("wording IS NOT NULL")
+        given = suspects.where("wording IS NULL AND prompt IS NOT NULL")
+        found = {
+            "other_wording": own.join(
+                versions.where("is_present"), ["question_id", "wording"], "left_anti"
+            ),
+            "logged_before": only(calls, self._superseded.read().select(_CALL)),
+            "replaced_prompt": _with_replaced_prompt(given, versions.drop("wording")),
+        }
+        reasons = (rows.select(*_CALL, F.lit(name).alias("why")) for name, rows in found.items())
+        return combine(*reasons).groupBy(_CALL).agg(F.min("why").alias("reason"))
+
+    def _list(self, calls: DataFrame, outdated: DataFrame) -> None:
+        if not self._set_aside.is_new():
+            outdated = outdated.join(self._set_aside.read(), _CALL, "left_anti")
+        if not outdated.isEmpty():
+            chosen = only(calls, outdated.select(_CALL)).dropDuplicates(_CALL)
+            listed = chosen.join(never_broadcast(outdated), _CALL)
+            self._set_aside.append(listed.select(*MODEL_CALLS.names, "call_key", "reason"))
 
     def _logged(self) -> DataFrame:
-        own, file = self._own_log, "model_calls.parquet"
-        calls = own.read() if own.exists() else small_frame(self._spark, [], MODEL_CALLS)
+        calls, file = small_frame(self._spark, [], MODEL_CALLS), "model_calls.parquet"
         for name in self._input_logs.marked(_LOCATION):
             folder = Folder(self._spark, self._input_logs.read_text(f"{name}/{_LOCATION}"))
             if folder.has(file):
                 calls = calls.union(self._spark.read.schema(MODEL_CALLS).parquet(folder / file))
-        return calls.select("question_id", "call_id")
+        return calls
+
+
+def _with_replaced_prompt(calls: DataFrame, versions: DataFrame) -> DataFrame:
+    """The calls whose prompt fits a replaced version of their question better than the present one.
+
+    A question that is asked again and again has the same prompt each time, which is judged once.
+    """
+    evidence = prompt_evidence(F.col("prompt"), F.col("question_content"), F.col("options"))
+    asked = ["question_id", F.xxhash64("prompt").alias("prompt_key")]
+    replaced = (
+        calls.select("question_id", "prompt")
+        .distinct()
+        .join(never_broadcast(versions), "question_id")
+        .select(*asked, evidence.alias("evidence"), "is_present")
+        .groupBy("question_id", "prompt_key")
+        .agg(F.expr("max(struct(evidence, is_present)).is_present AS is_present"))
+        .where("NOT is_present")
+    )
+    return join_summary(calls.select(*asked, "call_key"), replaced, ["question_id", "prompt_key"])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.lookups import join_stored, with_changes
-from quizmill.sources.scratch import small_frame
+from quizmill.sources.scratch import concurrently, small_frame
 
 _DEFINITION = "_table.json"
 
@@ -109,19 +109,19 @@ class Table:
             self.compact()
         return self._write("upsert", rows, tag)
 
-    def update(self, changes: DataFrame, tag: str = "") -> None:
+    def update(self, changes: DataFrame, tag: str = "") -> int:
         """Set the columns of ``changes``, nulls included, in the stored rows with the same key.
 
-        ``changes`` is read twice and should be stored or cheap.
+        ``changes`` is read twice and should be stored or cheap. Their number is returned.
         """
         key = self._definition["key"]
-        if not (changed := changes.count()):
-            return
-        if changed >= REWRITE_SHARE * self._scan(*self._live()).count():
+        changed, size = concurrently(self.spark, changes.count, self._scan(*self._live()).count)
+        if changed >= max(REWRITE_SHARE * size, 1):
             self._write("snapshot", with_changes(self._current().drop("commit"), changes, key), tag)
-        else:
+        elif changed:
             kept = self.read().drop(*(name for name in changes.columns if name not in key))
             self.upsert(join_stored(changes, kept, key), tag)
+        return changed
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""

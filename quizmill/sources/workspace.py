@@ -6,10 +6,10 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES
+from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES, OWN_CALLS
 from quizmill.sources import file_source, trees
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import stored_bytes, without
+from quizmill.sources.lookups import is_large, narrowed, stored_bytes, without
 from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
 from quizmill.sources.revisions import Revisions
 from quizmill.sources.scratch import checkpoint, fresh_folder
@@ -87,10 +87,16 @@ class Workspace:
         """The bank's questions."""
         return self.bank_tables.questions
 
+    def questions_of(self, paper_ids: DataFrame) -> DataFrame:
+        """Stored questions that include all of these papers, and in a large bank few others."""
+        if not is_large(questions := self.questions.read()):
+            return questions
+        return narrowed(questions, checkpoint(paper_ids.distinct()))
+
     @cached_property
     def calls(self) -> Table:
         """The calls that this bank's own jobs made, with their raw replies; created if absent."""
-        return self.table("model_calls", ["call_id"]).create(DATASETS["model_calls"])
+        return self.table("model_calls", ["call_id"]).create(OWN_CALLS)
 
     @cached_property
     def kept_keys(self) -> Table:
@@ -111,16 +117,22 @@ class Workspace:
             return self.figures()
         if name in BANK_TABLES and self._has_own_tables():
             return (self.papers if name == "exam_papers" else self.questions).read()
+        if name == "model_calls":
+            return self.all_calls(for_parsing).select(*DATASETS[name].names)
         kept = self._kept(name)
-        if kept is None:
-            return self.delivered(name, for_parsing)
-        if name == "model_calls" and self.data.has("model_calls.parquet"):
-            return kept.unionByName(self.delivered(name, for_parsing))
-        return kept
-
-    def current_calls(self) -> DataFrame:
-        """The calls of both logs, less those that a revision of their question has superseded."""
-        return self.revisions.current(self.read("model_calls", for_parsing=True))
+        return self.delivered(name, for_parsing) if kept is None else kept
+
+    def all_calls(self, for_parsing: bool = False) -> DataFrame:
+        """The calls of the input folder's log, and the bank's own with their further columns."""
+        own = self._kept("model_calls")
+        if own is not None and not self.data.has("model_calls.parquet"):
+            return own
+        given = self.delivered("model_calls", for_parsing)
+        return given if own is None else own.unionByName(given, allowMissingColumns=True)
+
+    def current_calls(self, set_aside: bool = False) -> DataFrame:
+        """The calls of both logs, less those about a wording that has been replaced."""
+        return self.revisions.current(self.all_calls(for_parsing=True), set_aside)
 
     def figures(self, wanted: DataFrame | None = None) -> DataFrame:
         """The bank's figures and, under other names, those of the input folder.

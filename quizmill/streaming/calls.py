@@ -11,6 +11,7 @@ from quizmill.operators.groups import first_per_group
 from quizmill.operators.streaks import STREAKS, advance_streaks, out_of_order
 from quizmill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from quizmill.sources.lookups import join_stored, narrowed, only, without
+from quizmill.sources.revisions import call_key
 from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 from quizmill.streaming.runner import Pace, start, wait_for
@@ -19,6 +20,7 @@ from quizmill.vocabulary import MODEL_COLUMNS, REPLY_COLUMNS
 STREAMED_ANSWERS = schema_of(
     id=LONG,
     call_id=LONG,
+    call_key=LONG,
     model=STRING,
     answered_at=TIMESTAMP,
     **dict.fromkeys(MODEL_COLUMNS, STRING),
@@ -46,29 +48,30 @@ def stream_merge_replies(
     """Write each pending question's earliest valid answer into the bank as replies are logged.
 
     ``streamed_answers`` remembers which call answered a question, so an earlier call that is
-    logged late still wins. Once a question is revised, only calls logged afterwards count. Failed
-    calls are kept in ``quarantined_replies``.
+    logged late still wins. Calls about a replaced wording go to ``outdated_replies``, and failed
+    ones to ``quarantined_replies``.
     """
     work = Workspace(spark, data_dir, bank_dir)
     answers = work.table("streamed_answers", ["id"]).create(STREAMED_ANSWERS)
     quarantine = work.table("quarantined_replies", ["call_id"])
-    current = work.revisions.current
+    standing = work.revisions.standing
 
     def answer(records: DataFrame, tag: str) -> None:
-        valid = current(records.where(replies.IS_ANSWERED)).selectExpr(
-            "question_id AS id", "call_id", "model", "called_at AS answered_at", *MODEL_COLUMNS
+        valid = records.where(replies.IS_ANSWERED).withColumnsRenamed(
+            {"question_id": "id", "called_at": "answered_at"}
         )
         states = work.questions.read().selectExpr("id", "ai_answer IS NULL AS pending")
-        held = current(answers.read()).selectExpr("id", "struct(answered_at, call_id) AS held")
-        earliest = first_per_group(valid, ["id"], ["answered_at", "call_id"])
+        held = standing(answers.read()).selectExpr("id", "struct(answered_at, call_id) AS held")
+        earliest = first_per_group(valid.to(STREAMED_ANSWERS), ["id"], ["answered_at", "call_id"])
         winners = join_stored(join_stored(earliest, states, ["id"]), held, ["id"], "left").where(
             "if(held IS NULL, pending, struct(answered_at, call_id) < held)"
         )
         work.questions.update(answers.upsert(winners, tag).select("id", *MODEL_COLUMNS), tag)
 
     def merge(batch: DataFrame, tag: str) -> None:
-        routed = replies.route_replies(replies.distinct_calls(batch))
-        records = checkpoint(replies.reply_records(routed))
+        calls = replies.distinct_calls(work.revisions.current(batch, set_aside=True))
+        routed = replies.route_replies(calls.select("*", call_key()))
+        records = checkpoint(replies.reply_records(routed, "call_key"))
         concurrently(
             spark,
             lambda: answer(records, tag),
@@ -76,7 +79,7 @@ def stream_merge_replies(
         )
 
     wait_for(start(work, "merge_replies", _calls_to_parse(work, pace), merge, pace))
-    return current(answers.read()).select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
+    return standing(answers.read()).select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
 
 
 def stream_model_accuracy(

@@ -1,8 +1,10 @@
 """The jobs that chain several others."""
 
+from hashlib import sha256
 from types import SimpleNamespace
 
 from tests.plain import calls, documents, is_right
+from tests.plain.text import stored_options
 
 
 def _with(tables, **replaced):
@@ -104,3 +106,23 @@ def convert_new_uploads(t, runs=None):
                 yield run_no, *row, first[0], first != (run_no, f.path)
             else:
                 yield run_no, *row, None, None
+
+
+def stream_answer_questions(t):
+    def asked(content, options):
+        if answer := documents.longest(options):
+            return "asked", content, answer, sha256(content.encode()).hexdigest()
+        return "failed", content, None, None
+
+    blocks, reworded = dict(documents.newest_storable(t)), set()
+    for *slot, stored_id, action, _, _ in documents.reload_revised_documents(t):
+        if action != "keep":
+            block = blocks[tuple(slot)][1]
+            reworded.add(stored_id)
+            yield *slot, stored_id, *asked(block.stem, block.options)
+    papers = {p.id for p in t.exam_papers}
+    for q in t.questions:
+        if q.paper_id in papers and q.id not in reworded:
+            kept = "kept", q.question_content, q.ai_answer, q.answer_explanation
+            pending = q.ai_answer is None and asked(q.question_content, stored_options(q.options))
+            yield q.paper_id, q.question_number, q.id, *(pending or kept)

@@ -11,15 +11,18 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quizmill.adapters.converters import layout_converter
 from quizmill.adapters.hosted import HostedModel
 from quizmill.adapters.offline import ReplayModel
 from quizmill.operators.conversion import Converted
-from quizmill.operators.inference import UNTHROTTLED, CallFailed, CallPolicy, Model, Request
+from quizmill.operators.inference import UNTHROTTLED, CallFailed, CallPolicy, Model, Request, infer
+from quizmill.operators.requests import build_requests, work_items
 from quizmill.plans import enrichment, preparation
+from quizmill.sources.workspace import Workspace
 from tests.plain import calls as plain
-from tests.support import assert_same_rows, note, read_tables, stop_at, stored, write_tables
+from tests.support import assert_same_rows, note, notes, read_tables, stop_at, stored, write_tables
 
 PAPER = {"id": 1, "academic_year": "2031", "code": "101"}
 
@@ -101,6 +104,57 @@ def test_tasks_follow_the_rate_and_never_exceed_it(rate):
     assert rate / 2 < policy.tasks / policy.pause <= rate
 
 
+class Rationed(Model):
+    """A provider that serves only so many connections at a time and throttles the others."""
+
+    def __init__(self, connections):
+        self.connections = connections
+
+    def connect(self):
+        def ask(request):
+            if TaskContext.get().partitionId() >= self.connections:
+                raise OSError("429")
+            return '{"correct_answer": "A"}'
+
+        return ask
+
+
+def test_the_rate_falls_under_throttling_and_recovers_in_later_runs(spark, tmp_path, bank_dir):
+    policy = CallPolicy(1.6, questions_per_task=20, sleep=UNTHROTTLED.sleep, recovery_waves=1)
+    data_dir = scripted_bank(tmp_path, *[[]] * 600)
+    run = partial(enrichment.resume_enrichment, spark, data_dir, bank_dir)
+    run(Rationed(2), policy)
+    assert run(Rationed(99), policy).where("outcome != 'asked'").isEmpty()
+    waves = stored(spark, bank_dir, "call_rates").sort("last_call_id").collect()
+    assert [wave.rate for wave in waves] == pytest.approx([1.6, 0.8, 0.4, 0.2, 0.4, 0.6, 0.8, 1.0])
+    shares = [wave.throttled / wave.attempts for wave in waves]
+    assert shares[0] > shares[1] > shares[2] > 0 == max(shares[3:])
+    answered = stored(spark, bank_dir, "model_calls").where("error IS NULL")
+    assert_same_rows(answered[["question_id"]], [(n,) for n in range(600)])
+
+
+def test_the_rate_stays_between_its_limits():
+    policy = CallPolicy(rate=4)
+    assert policy.adjust(4, 0, 0.02) == (4, 0) and policy.adjust(3.9, 0.25, 0) == (4, 0.25)
+    assert policy.adjust(4, 0, 0.03) == (2, 0.25) and policy.adjust(0.02, 1, 1)[0] == 1 / 60
+
+
+def test_a_repeated_task_sends_the_same_keys(spark, tmp_path):
+    class Noting(Scripted):
+        def connect(self):
+            ask = Scripted().connect()
+            return lambda request: note(tmp_path / "keys", request.key) or ask(request)
+
+    work = Workspace(spark, scripted_bank(tmp_path, [], ["503"], [], image_urls='["a"]'))
+    built = build_requests(work_items(work.read("questions"), work.papers.read()), work.figures())
+    first, again = (infer(built.repartition(n), Noting(), UNTHROTTLED).collect() for n in (1, 3))
+    assert notes(tmp_path / "keys") == Counter(call.request_key for call in first + again)
+    assert sorted(notes(tmp_path / "keys").values()) == [2, 2, 4]
+    for change in "'other' AS prompt", "slice(images, 1, 0) AS images", "3 AS earlier_attempts":
+        infer(built.withColumn(change.split()[-1], F.expr(change)), Noting(), UNTHROTTLED).collect()
+    assert len(notes(tmp_path / "keys")) == 12
+
+
 def test_draining_stores_answers_and_leftovers(spark, awkward_dir, bank_dir, monkeypatch):
     monkeypatch.setattr(enrichment, "_PASSES_PREPARED", 2)
     passes = plain.drain_backlog(read_tables(awkward_dir))
@@ -115,11 +169,13 @@ def test_hosted_model_posts_prompt_figures_and_key(monkeypatch):
     monkeypatch.setenv("QUIZMILL_API_KEY", "made-up")
     send = MagicMock(return_value=io.BytesIO(b'{"choices": [{"message": {"content": "{}"}}]}'))
     ask = HostedModel("https://models.invalid/chat", "solver", send=send).connect()
-    assert ask(Request(1, "đề", None, [{"mime_type": "image/png", "data": b"1"}], 1)) == "{}"
+    figures = [{"mime_type": "image/png", "data": b"1"}]
+    assert ask(Request(1, "đề", None, figures, 1, key="once")) == "{}"
     post = send.call_args.args[0]
     text, image = json.loads(post.data)["messages"][0]["content"]
     assert (text["text"], image["image_url"]["url"]) == ("đề", "data:image/png;base64,MQ==")
     assert post.headers["Authorization"] == "Bearer made-up"
+    assert post.get_header("Idempotency-key") == "once"
     send.return_value = io.BytesIO(b"<html>")
     with pytest.raises(CallFailed, match="no completion"):
         ask(Request(1, "đề", None, [], 1))

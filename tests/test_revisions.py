@@ -78,6 +78,48 @@ def test_only_replies_logged_after_a_revision_are_merged(spark, tmp_path, bank_d
     assert stored(spark, bank_dir, "questions").first().ai_answer == "B"
 
 
+def test_a_late_reply_counts_unless_its_prompt_holds_a_replaced_wording(spark, tmp_path, bank_dir):
+    old, swapped = '{"A": "long", "B": "x"}', "\nA. x\nB. long"
+    same = "\nA. long\nB. x"
+    # The new text of a question that was "old wording", a late prompt, and if its reply counts.
+    cases = [
+        ("new wording" + same, f"Solve: old wording {old}", False),
+        ("new wording" + same, "Solve: new wording", True),
+        ("new wording" + same, "Solve question 3", True),
+        ("new wording" + same, None, True),
+        ("old wording, longer" + same, "Solve: old wording, longer", True),
+        ("old wording, longer" + same, "Solve: old wording", False),
+        ("old" + same, "Solve: old wording", False),
+        ("old" + same, "Solve: old", True),
+        ("old wording" + swapped, f"old wording {old}", False),
+        ("old wording" + swapped, f"old wording {same}", False),
+        ("old wording" + swapped, f"old wording {swapped}", True),
+    ]
+    question = {"paper_id": 1, "question_content": "old wording", "options": old}
+    data_dir = delivery(
+        tmp_path / "1",
+        "\n\n".join(f"Câu {n}. {case[0]}" for n, case in enumerate(cases)),
+        exam_papers=[{"id": 1, "academic_year": "2031", "code": "101"}],
+        questions=[question | {"id": n, "question_number": n} for n in range(len(cases))],
+        model_calls=(earlier := [reply(n, "A", n) for n in range(len(cases))]),
+    )
+    JOBS["reload_revised_documents"](spark, data_dir, bank_dir)
+    # Another log numbers its calls anew, and also holds a copy of one call of the first.
+    late = [reply(n, "B", n) | {"prompt": case[1]} for n, case in enumerate(cases)]
+    log_dir = write_tables(tmp_path / "2", model_calls=[*late, earlier[0]])
+    for _ in range(2):
+        merged = JOBS["merge_replies"](spark, log_dir, bank_dir).sort("id").collect()
+    assert [row.ai_answer for row in merged] == ["B" if case[2] else None for case in cases]
+    outdated = [(n, "replaced_prompt") for n, case in enumerate(cases) if not case[2]]
+    set_aside = stored(spark, bank_dir, "outdated_replies")["question_id", "reason"]
+    assert_same_rows(set_aside, [*outdated, (0, "logged_before")])
+
+
+def test_a_refresh_writes_the_questions_twice_at_most(spark, awkward_dir, bank_dir):
+    JOBS["refresh_bank"](spark, awkward_dir, bank_dir, LongestOptionModel())
+    assert len(list(Path(bank_dir, "questions").glob("commit=*"))) == 2
+
+
 def test_a_stopped_enrichment_does_not_hide_the_input_log(spark, sample_dir, bank_dir):
     with stop_at("model_calls"):
         JOBS["enrich_pending_questions"](spark, sample_dir, bank_dir, LongestOptionModel())
