@@ -4,8 +4,8 @@
 2. Nodes that agree in a band of their signatures share a bucket. Every member is verified against
    the bucket's pivot only, so a bucket of n near copies costs n comparisons.
 3. A bucket whose other members are still in different groups may hide more links. Its members go
-   through an exact prefix filter (Xiao et al., WWW 2008), which proposes only pairs from different
-   groups that could reach the threshold. No bucket is capped and none is expanded into all pairs.
+   through an exact prefix filter, which proposes only pairs from different groups that could reach
+   the threshold. No bucket is capped and none is expanded into all pairs.
 """
 
 from collections.abc import Iterator
@@ -18,19 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.llm.frames import in_small_batches, keep_rows, materialize, row_key, text_bytes
+from quizmill.llm.prefix_filter import possible_links
 from quizmill.llm.sieve import join_few
-from quizmill.llm.skew import salted_join
 from quizmill.llm.superminhash import band_keys, overlap, shingle_sets, signatures
 from quizmill.llm.words import text_slices
 from quizmill.operators.components import connected_components
-from quizmill.operators.pairing import join_on_signature
+from quizmill.operators.skew import salted_join
 from quizmill.sources.lookups import broadcast_if_small
 
 # One call verifies at most so many pairs, and so holds at most twice as many texts. It takes fewer
 # pairs of long texts, down to one, so that their sizes add up to at most so many shingles.
 PAIRS_PER_CELL = 512
 SHINGLES_PER_CELL = 1 << 21
-_NODES_PER_TILE = 16
 
 
 @dataclass(frozen=True)
@@ -132,7 +131,8 @@ def _group_nodes(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFr
     links = _verify(_pivot_pairs(spokes, nodes), candidates, rule)
     groups = _label(links)
     unsettled = join_few(candidates, _unsettled_nodes(spokes, groups), "node")
-    more_links = _verify(_possible_links(unsettled, rule), candidates, rule)
+    pairs = possible_links(unsettled, rule.shingle_words, rule.percent)
+    more_links = _verify(pairs, candidates, rule)
     return groups if more_links.isEmpty() else _label(links.union(more_links))
 
 
@@ -230,87 +230,3 @@ def _unsettled_nodes(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     )
     unsettled = salted_join(labelled, mixed, "bucket", "n_members", "node")
     return materialize(unsettled.select("node", "label", "group_size").distinct(), "unsettled")
-
-
-def _possible_links(nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs (node, partner) that include every link between nodes of different groups."""
-    prefixes = materialize(_prefixes(nodes, rule), "prefixes")
-    columns = ("node", "label", "group_size", "size", "reach")
-    # The group that dominates a shingle never meets itself there: only the others look it up.
-    smaller = prefixes.where(f"{100 + rule.percent} * reach >= {2 * rule.percent} * size").select(
-        F.xxhash64("shingle", "dominant").alias("signature"),
-        *(F.col(name).alias(f"other_{name}") for name in columns),
-    )
-    sides = F.expr("if(dominant, array(false), array(false, true))")
-    larger = prefixes.withColumn("side", F.explode(sides)).select(
-        F.xxhash64("shingle", "side").alias("signature"), *columns
-    )
-    needed = f"{rule.percent} * (size + other_size)"
-    one = F.expr("struct(group_size, label, node)")
-    other = F.expr("struct(other_group_size AS group_size, other_label label, other_node node)")
-    # Pairs are at home with a tile of the larger group, which its outsiders then visit together.
-    tile = f"pmod(xxhash64(big.node), ceil(big.group_size / {_NODES_PER_TILE}))"
-    return (
-        join_on_signature(smaller, larger)
-        .where("label != other_label AND other_size <= size")
-        .where(f"{100 + rule.percent} * least(reach, other_reach) >= {needed}")
-        .select(F.least(one, other).alias("small"), F.greatest(one, other).alias("big"), "size")
-        .selectExpr(
-            f"xxhash64(big.label, {tile}) AS home", "small.node", "big.node AS partner", "size"
-        )
-        .distinct()
-    )
-
-
-def _prefixes(nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """The rarest shingles of each node, one of which any link to another group must include.
-
-    Shingles that only one group has cannot contribute, so ``reach`` counts the others from this one
-    on. It bounds the overlap with any node that shares no rarer shingle. Nodes that have only a
-    passage in common fall short of the threshold and have no prefix at all.
-    """
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"].to_pylist(), rule.shingle_words)
-            signed = pa.array([shingles.view(np.int64) for shingles in sets])
-            yield batch.drop_columns("text").append_column("shingles", signed)
-
-    sets = nodes.select("node", "label", "group_size", "text").mapInArrow(
-        shingle, "node long, label long, group_size long, shingles array<long>"
-    )
-    sets = materialize(sets.withColumn("size", F.size("shingles").cast("long")), "sets")
-    postings = sets.withColumn("shingle", F.explode("shingles"))
-    contested = (
-        postings.groupBy("shingle")
-        .agg(
-            F.count("*").alias("holders"),
-            F.max_by("label", "group_size").alias("top_label"),
-            F.expr("min(label) != max(label) AS contested"),
-        )
-        .where("contested")
-    )
-    shared = salted_join(
-        postings.select("node", "shingle"),
-        materialize(contested, "contested"),
-        "shingle",
-        "holders",
-        "node",
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "top_label")))
-    return (
-        shared.groupBy("node")
-        .agg(by_rarity.alias("shared"), F.count("*").alias("n_shared"))
-        .join(sets.drop("shingles"), "node")
-        .select("*", F.posexplode("shared").alias("place", "entry"))
-        .selectExpr(
-            "node",
-            "label",
-            "group_size",
-            "size",
-            "n_shared - place AS reach",
-            "entry.shingle",
-            "entry.top_label = label AS dominant",
-        )
-        .where(f"100 * reach >= {rule.percent} * size")
-    )

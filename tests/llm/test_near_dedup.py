@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 from unittest.mock import patch
 
-from quizmill.llm import near_dedup
+from quizmill.llm import near_dedup, prefix_filter
+from quizmill.llm.frames import text_bytes
 from quizmill.llm.near_dedup import near_duplicate_groups
+from quizmill.operators.pairing import join_on_signature
 from tests.llm.corpus import prose, records, table, words_of
 from tests.support import assert_same_rows
 
@@ -57,6 +59,43 @@ def test_groups_equal_those_of_all_pairs_at_a_fraction_of_the_comparisons(spark)
     assert sum(call.args[0].count() for call in verify.call_args_list) < pairs_in_crowds / 3
 
 
+def templated(count, values):
+    """Pages of one template whose ten fields each take one of so many values."""
+    draw, words = random.Random(0), prose("template", 200).split()
+    for _ in range(count):
+        words[10::20] = (f"field{at}={draw.randrange(values)}" for at in range(10))
+        yield " ".join(words)
+
+
+def test_dividing_crowded_buckets_saves_work_and_loses_no_link(spark, monkeypatch):
+    texts = [*templated(800, 24), *(prose("apart", 99) + f" {end}" for end in range(9))]
+    texts += [text[: -20 * cut] for cut, text in enumerate(texts[:10], 1)]
+    # Pages that take half their fields from each of two others are linked with both, but barely.
+    pages = [text.split() for text in texts[:200]]
+    texts += [" ".join(one[:100] + other[100:]) for one, other in zip(pages[::2], pages[1::2])]
+    labels = [at if at % 7 else -1 for at in range(len(texts))]
+    rows = [(at, labels[at], labels.count(labels[at]), text) for at, text in enumerate(texts)]
+    nodes = table(spark, rows, "node long, label long, group_size long, text string")
+    sets = [set(map(hash, shingles(text))) for text in texts]
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if labels[a] != labels[b]
+        and 175 * len(sets[a] & sets[b]) >= 75 * (len(sets[a]) + len(sets[b]))
+    }
+
+    def meetings(crowd):
+        monkeypatch.setattr(prefix_filter, "CROWD", crowd)
+        with patch.object(prefix_filter, "join_on_signature", wraps=join_on_signature) as join:
+            found = prefix_filter.possible_links(nodes.withColumn("text", text_bytes()), 5, 75)
+        pairs = {tuple(sorted((row["node"], row["partner"]))) for row in records(found)}
+        assert len(links) > 100 and links <= pairs and len(pairs) < len(texts) ** 2 / 100
+        left, right = join.call_args.args
+        return left.join(right, "signature").where("node < other_node").count()
+
+    assert meetings(crowd=2) < meetings(crowd=len(texts)) / 2
+
+
 def test_a_cell_takes_fewer_pairs_the_longer_their_texts_are(spark):
     sizes = [10, 4096, 5000, 300_000, 9_000_000]
     rows = [(0, at, -1, sizes[at // 1500]) for at in range(7500)]
