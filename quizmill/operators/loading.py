@@ -131,10 +131,13 @@ def load_report(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def new_questions(documents: DataFrame, outcomes: DataFrame, last_id: Column | int) -> DataFrame:
-    """The question rows of the documents that load. Each document gets one range of ids."""
+def new_questions(
+    documents: DataFrame, outcomes: DataFrame, last_id: Column | int
+) -> tuple[DataFrame, int]:
+    """The question rows of the documents that load, in one id range each, and their number."""
     loading = outcomes.where("status = 'loaded'").select("path", "paper_id", "blocks", "answers")
-    weight = loading.agg(F.sum(F.ceil(F.col("blocks") / _ANSWERS_PER_SLIM_ROW))).first()[0] or 0
+    sums = F.sum("blocks"), F.sum(F.ceil(F.col("blocks") / _ANSWERS_PER_SLIM_ROW))
+    n_rows, weight = (total or 0 for total in loading.agg(*sums).first())
     ranges = broadcast_if_small(assign_ids(loading, last_id, ["path"], F.col("blocks")), weight)
     blocks = docs.segment_questions(documents.select("path", "text").join(ranges, "path"))
     keyed = blocks.selectExpr(
@@ -144,7 +147,7 @@ def new_questions(documents: DataFrame, outcomes: DataFrame, last_id: Column | i
         "block",
     )
     encoded = {"options": encode_json(F.col("options")), "image_urls": encode_json(F.col("images"))}
-    return to_question_rows(docs.parse_blocks(keyed).withColumns(encoded))
+    return to_question_rows(docs.parse_blocks(keyed).withColumns(encoded)), n_rows
 
 
 def spell_out(questions: DataFrame) -> DataFrame:

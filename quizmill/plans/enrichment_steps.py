@@ -205,7 +205,9 @@ class Enrichment:
         if not (self._has_calls or self._uses_input_log):
             return None
         waiting = items.select("id")
-        logged = work.all_calls(for_parsing=True) if self._uses_input_log else work.calls.read()
+        logged = work.calls.read()
+        if self._uses_input_log:
+            logged = work.kept_and_delivered("model_calls", for_parsing=True)
         calls = narrowed(logged, waiting.toDF("question_id"))
         routed = replies.route_replies(work.revisions.current(calls, set_aside=True))
         usable = replies.to_enrichments(routed)

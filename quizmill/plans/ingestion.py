@@ -71,8 +71,8 @@ def append_documents(
         entries = entries.join(loaded, ["path", "paper_id"], "left_anti")
     ledger.upsert(entries)
     last_id = work.questions.highest("id").scalar()
-    added = work.questions.append(loading.new_questions(delivered, outcomes, last_id), tag)
-    return added, outcomes
+    rows, n_rows = loading.new_questions(delivered, outcomes, last_id)
+    return work.questions.append(rows, tag, n_rows), outcomes
 
 
 def find_revisions(
@@ -120,7 +120,7 @@ def correct_keys(work: Workspace, keys: DataFrame) -> DataFrame:
     """Write these keys into the stored questions and return those that change."""
     stored = _keyed_questions(work, keys)
     changed = checkpoint(loading.key_corrections(stored, work.papers.read(), keys))
-    work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"))
+    work.questions.update(changed.selectExpr("id", "new_answer AS correct_answer"), among=stored)
     return changed
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quizmill.operators.integrity import check_references
 from quizmill.schemas import DATASETS, PAPER_KEY
 from quizmill.sources.folders import Folder
+from quizmill.sources.lookups import is_large
 from quizmill.sources.scratch import concurrently, small_frame
 from quizmill.sources.tables import Table
 
@@ -59,7 +60,8 @@ class BankTables:
         if offered.folder not in (None, self.origin.folder):
             message = "the papers and questions in %s are ignored: this bank started from %s"
             logging.getLogger(__name__).warning(message, offered.folder, self._describe_origin())
-        self.papers, self.questions = self._open("exam_papers"), self._open("questions")
+        self.papers = self._open("exam_papers")
+        self.questions = self._open("questions", shelve_by="paper_id")
         if self.origin.copied:
             bank.remember(_COPIED, self.copy_origin)
 
@@ -83,10 +85,11 @@ class BankTables:
         shared = papers.select(identity).intersect(self.papers.read().select(identity))
         questions = _never_stored(self._offered("questions"), self.questions)
         offered = check_references(questions, shared)
+        n_rows = questions.count() if is_large(questions) else 0
         orphans = Table(self._spark, self._bank / "orphan_questions")
         concurrently(
             self._spark,
-            lambda: self.questions.append(offered.where("NOT orphan")),
+            lambda: self.questions.append(offered.where("NOT orphan"), n_rows=n_rows),
             lambda: orphans.replace(offered.where("orphan").drop("orphan")),
         )
 
@@ -107,9 +110,10 @@ class BankTables:
     def _describe_origin(self) -> str:
         return self.origin.folder or "empty tables"
 
-    def _open(self, name: str) -> Table:
+    def _open(self, name: str, shelve_by: str | None = None) -> Table:
         base = None if self.origin.copied else self.origin.path_of(name)
-        table = Table(self._spark, self._bank / name, ["id"]).create(DATASETS[name], base)
+        table = Table(self._spark, self._bank / name, ["id"], shelve_by=shelve_by)
+        table.create(DATASETS[name], base)
         if base and not self._is_unchanged(name) and table.reads_base():
             raise RuntimeError(f"{base} has changed or gone, but the bank still reads it in place")
         return table

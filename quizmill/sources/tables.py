@@ -8,8 +8,8 @@ overwritten or removed. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import MARK_SUCCESS, Folder
+from quizmill.sources.layout import Layout, shelves_of
 from quizmill.sources.lookups import join_stored, with_changes
 from quizmill.sources.scratch import concurrently, small_frame
 
@@ -44,12 +45,17 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return "commit=" + "-".join(self)
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(*map(int, self.attempt.split("x")[1:]))
+
 
 class Table:
     """A table at ``path``. ``key`` names the columns by which rows are updated and deleted.
 
     Writes return the rows as they were stored. A write with a ``tag`` happens once: repeating it
-    returns the rows of the first time, which makes a replayed micro-batch harmless.
+    returns the rows of the first time, which makes a replayed micro-batch harmless. With
+    ``shelve_by``, large appends and snapshots get a :class:`Layout`.
     """
 
     def __init__(
@@ -58,10 +64,11 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        shelve_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._layout = {"key": list(key), "partition_by": list(partition_by)}
+        self._design = {"key": key, "partition_by": partition_by, "shelve_by": shelve_by}
         self._last_number: int | None = None
 
     def exists(self) -> bool:
@@ -79,26 +86,32 @@ class Table:
     def create(self, schema: StructType, base: str | None = None) -> "Table":
         """Create the table if absent. It starts with the Parquet data at ``base``, uncopied."""
         if not self.exists():
-            self._definition = {"schema": schema.jsonValue(), "base": base, **self._layout}
-            self.folder.write_text(_DEFINITION, json.dumps(self._definition))
+            text = json.dumps({"schema": schema.jsonValue(), "base": base, **self._design})
+            self.folder.write_text(_DEFINITION, text)
+            self._definition = json.loads(text)
         return self
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         return self._visible(self._current())
 
+    def read_shelves(self, values: DataFrame) -> DataFrame:
+        """Rows that include all with these values in ``shelve_by``, from as few files as can be."""
+        return self._visible(self._current(partial(self._scan, shelves=shelves_of(values))))
+
     def deleted(self) -> DataFrame:
         """The keys of the rows that have been removed."""
         return self._current().where("_deleted").select(*self._definition["key"])
 
     def highest(self, *columns: str) -> DataFrame:
         """One row with each column's maximum, at least 0. Keys of deleted rows count too."""
-        maxima = (f"greatest(max({column}), 0) AS {column}" for column in columns)
-        return self._scan(*self._live()).selectExpr(*maxima)
+        floors = (max([0, *self._noted("max", column)]) for column in columns)
+        maxima = (f"greatest(max({name}), {low}) AS {name}" for name, low in zip(columns, floors))
+        return self._scan_plain().selectExpr(*maxima)
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add rows."""
-        return self._write("append", self._conform(rows), tag)
+    def append(self, rows: DataFrame, tag: str = "", n_rows: int = 0) -> DataFrame:
+        """Add rows, laid out for about ``n_rows``."""
+        return self._write("append", self._conform(rows), tag, n_rows)
 
     def upsert(self, rows: DataFrame, tag: str = "", clear: DataFrame | None = None) -> DataFrame:
         """Add rows in place of all stored ones with their keys or with a key in ``clear``."""
@@ -109,17 +122,20 @@ class Table:
             self.compact()
         return self._write("upsert", rows, tag)
 
-    def update(self, changes: DataFrame, tag: str = "") -> int:
+    def update(self, changes: DataFrame, tag: str = "", among: DataFrame | None = None) -> int:
         """Set the columns of ``changes``, nulls included, in the stored rows with the same key.
 
-        ``changes`` is read twice and should be stored or cheap. Their number is returned.
+        ``changes`` is read twice and should be stored or cheap. Their number is returned. If the
+        rows are known to be ``among`` some stored ones, a small update reads no others.
         """
         key = self._definition["key"]
-        changed, size = concurrently(self.spark, changes.count, self._scan(*self._live()).count)
+        changed, size = concurrently(self.spark, changes.count, self._size)
         if changed >= max(REWRITE_SHARE * size, 1):
-            self._write("snapshot", with_changes(self._current().drop("commit"), changes, key), tag)
+            stored = self._current(self._scan_buckets).drop("commit")
+            self._write("snapshot", with_changes(stored, changes, key), tag, size)
         elif changed:
-            kept = self.read().drop(*(name for name in changes.columns if name not in key))
+            stored = self.read() if among is None else among
+            kept = stored.drop(*(name for name in changes.columns if name not in key))
             self.upsert(join_stored(changes, kept, key), tag)
         return changed
 
@@ -133,7 +149,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which no older subfolder is read."""
-        self._write("snapshot", self._current().drop("commit"))
+        size = self._size() if self._definition.get("shelve_by") else 0
+        self._write("snapshot", self._current(self._scan_buckets).drop("commit"), "", size)
 
     @cached_property
     def _definition(self) -> dict:
@@ -155,33 +172,72 @@ class Table:
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :], None if snapshots else self._definition["base"]
 
-    def _scan(self, commits: list[_Commit], base: str | None = None) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_deleted", "boolean").add("commit", "string")
+    @cached_property
+    def _file_schema(self) -> StructType:
+        return StructType(list(self._schema)).add("_deleted", "boolean")
+
+    def _noted(self, aggregate: str, column: str) -> list[int]:
+        """An aggregate of each laid-out commit, which is noted there so that it is scanned once."""
+
+        def compute(commit: _Commit) -> int:
+            return self._scan([commit]).selectExpr(f"{aggregate}({column})").first()[0] or 0
+
+        return [
+            self.folder.remember(f"{commit.folder}/_{aggregate}.{column}", partial(compute, commit))
+            for commit in self._live()[0]
+            if commit.layout.shelves
+        ]
+
+    def _scan_plain(self) -> DataFrame:
+        commits, base = self._live()
+        return self._scan([commit for commit in commits if not commit.layout.shelves], base)
+
+    def _size(self) -> int:
+        return sum(self._noted("count", "commit")) + self._scan_plain().count()
+
+    def _scan(
+        self, commits: list[_Commit], base: str | None = None, shelves: list[int] | None = None
+    ) -> DataFrame:
+        schema = StructType(list(self._file_schema)).add("commit", "string")
         parts = []
         if base:
             rows = self.spark.read.schema(schema).parquet(base)
             parts.append(rows.withColumn("commit", F.lit("")))
-        if commits:
-            reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-            parts.append(reader.parquet(*(self.folder / commit.folder for commit in commits)))
+        for layout in sorted({commit.layout for commit in commits}):
+            folders = [commit.folder for commit in commits if commit.layout == layout]
+            parts.append(layout.read(self.folder, folders, schema, shelves))
         if not parts:
             return small_frame(self.spark, [], schema)
         return reduce(lambda rows, more: rows.unionByName(more), parts)
 
-    def _current(self) -> DataFrame:
+    def _scan_buckets(self, commits: list[_Commit], base: str | None = None) -> DataFrame:
+        """A scan in the buckets of the largest live commit. Only the other rows are shuffled."""
+        largest = max(self._live()[0], key=lambda commit: commit.layout, default=None)
+        if not (largest and largest.layout.buckets):
+            return self._scan(commits, base)
+        layout, key = largest.layout, self._definition["key"]
+        rest = layout.align(self._scan([c for c in commits if c != largest], base), key)
+        if largest not in commits:
+            return rest
+        folder = Folder(self.spark, self.folder / largest.folder)
+        rows = layout.read_buckets(folder, self._file_schema, key)
+        rows = rows.withColumn("commit", F.lit("-".join(largest)))
+        return rest.unionByName(rows, allowMissingColumns=True)
+
+    def _current(self, scan: Callable[..., DataFrame] | None = None) -> DataFrame:
         """The rows and tombstones that no later upsert has superseded."""
-        commits, base = self._live()
+        scan, (commits, base) = scan or self._scan, self._live()
         upserts = [commit for commit in commits if commit.kind == "upsert"]
         last = commits.index(upserts[-1]) if upserts else 0
         if not upserts or not (base or last):
-            return self._scan(commits, base)
+            return scan(commits, base)
         key = self._definition["key"]
-        older, changed = self._scan(commits[:last], base), self._scan(upserts)
+        older, changed = scan(commits[:last], base), self._scan(upserts)
         if len(upserts) > 1:
             changed = changed.groupBy(*key).agg(F.max("commit").alias("commit"))
         superseded = [older[name] == changed[name] for name in key]
         kept = older.join(changed, [*superseded, older.commit < changed.commit], "left_anti")
-        return kept.unionByName(self._scan(commits[last:]))
+        return kept.unionByName(scan(commits[last:]))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         columns = (f"`{name}`" for name in self._schema.names)
@@ -195,7 +251,7 @@ class Table:
     def _tombstones(self, keys: DataFrame) -> DataFrame:
         return keys.selectExpr(*self._definition["key"], "true AS _deleted")
 
-    def _write(self, kind: str, rows: DataFrame, tag: str = "") -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, tag: str = "", n_rows: int = 0) -> DataFrame:
         if kind == "upsert" and not self._definition["key"]:
             raise ValueError(f"the table at {self.folder.path} has no key to change rows by")
         # Only a table's first write, and one that may be a repeat, looks at the earlier ones.
@@ -203,8 +259,14 @@ class Table:
         commit = next((done for done in earlier if tag and done.tag == tag), None)
         if commit is None:
             self._last_number += 1
-            commit = _Commit(f"{self._last_number:09d}", kind, uuid.uuid4().hex[:8], tag)
-            rows.write.option(MARK_SUCCESS, "true").parquet(
-                self.folder / commit.folder, partitionBy=self._definition["partition_by"] or None
-            )
+            design = self._definition
+            layout = Layout.for_rows(n_rows if design.get("shelve_by") else 0)
+            attempt = "x".join([uuid.uuid4().hex[:8], *map(str, filter(None, layout))])
+            commit = _Commit(f"{self._last_number:09d}", kind, attempt, tag)
+            folder = Folder(self.spark, self.folder / commit.folder)
+            if layout.shelves:
+                layout.write(rows, folder, design["key"], design["shelve_by"])
+            else:
+                writer = rows.write.option(MARK_SUCCESS, "true")
+                writer.parquet(folder.path, partitionBy=design["partition_by"] or None)
         return self._visible(self._scan([commit]))

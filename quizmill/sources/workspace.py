@@ -91,7 +91,8 @@ class Workspace:
         """Stored questions that include all of these papers, and in a large bank few others."""
         if not is_large(questions := self.questions.read()):
             return questions
-        return narrowed(questions, checkpoint(paper_ids.distinct()))
+        wanted = checkpoint(paper_ids.distinct())
+        return narrowed(self.questions.read_shelves(wanted), wanted)
 
     @cached_property
     def calls(self) -> Table:
@@ -111,28 +112,29 @@ class Workspace:
     def read(self, name: str, for_parsing: bool = False) -> DataFrame:
         """A dataset from the bank if it is kept there, else from the input folder.
 
-        Figures and model calls come from both.
+        Figures, model calls and the slice manifest come from both.
         """
         if name == "figures":
             return self.figures()
         if name in BANK_TABLES and self._has_own_tables():
             return (self.papers if name == "exam_papers" else self.questions).read()
-        if name == "model_calls":
-            return self.all_calls(for_parsing).select(*DATASETS[name].names)
+        if name in ("model_calls", "slice_manifest"):
+            return self.kept_and_delivered(name, for_parsing).select(*DATASETS[name].names)
         kept = self._kept(name)
         return self.delivered(name, for_parsing) if kept is None else kept
 
-    def all_calls(self, for_parsing: bool = False) -> DataFrame:
-        """The calls of the input folder's log, and the bank's own with their further columns."""
-        own = self._kept("model_calls")
-        if own is not None and not self.data.has("model_calls.parquet"):
+    def kept_and_delivered(self, name: str, for_parsing: bool = False) -> DataFrame:
+        """The rows of the input folder, and the bank's own with any further columns."""
+        own = self._kept(name)
+        if own is not None and not self.data.has(f"{name}.parquet"):
             return own
-        given = self.delivered("model_calls", for_parsing)
+        given = self.delivered(name, for_parsing)
         return given if own is None else own.unionByName(given, allowMissingColumns=True)
 
     def current_calls(self, set_aside: bool = False) -> DataFrame:
         """The calls of both logs, less those about a wording that has been replaced."""
-        return self.revisions.current(self.all_calls(for_parsing=True), set_aside)
+        calls = self.kept_and_delivered("model_calls", for_parsing=True)
+        return self.revisions.current(calls, set_aside)
 
     def figures(self, wanted: DataFrame | None = None) -> DataFrame:
         """The bank's figures and, under other names, those of the input folder.
