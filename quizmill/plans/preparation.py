@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.adapters.converters import layout_converter, text_layer_converter
-from quizmill.operators import conversion, slicing
+from quizmill.operators import boundaries, conversion, slicing
 from quizmill.plans.conversion_steps import Conversion
+from quizmill.schemas import SLICE_MANIFEST
+from quizmill.sources.scratch import checkpoint
 from quizmill.sources.workspace import Workspace
 
 
+def derive_slice_manifest(
+    spark: SparkSession, data_dir: str, bank_dir: str | None = None
+) -> DataFrame:
+    """Find each paper's pages in the bundled sources from the codes in its headers.
+
+    The ranges go to the bank's ``slice_manifest``, in place of earlier ones for the same sources,
+    and ``slice_source_papers`` cuts by them together with any hand-written ones. Sources that name
+    no code are listed in ``sources_without_papers``. The result has a row per paper found.
+    """
+    work = Workspace(spark, data_dir, bank_dir)
+    stretches = checkpoint(boundaries.page_stretches(work.read("source_pages")))
+    ranges = checkpoint(boundaries.paper_ranges(stretches))
+    work.table("sources_without_papers").replace(boundaries.sources_without_papers(stretches))
+    manifest = work.table("slice_manifest", ["source_id"]).create(SLICE_MANIFEST)
+    earlier = manifest.read().join(stretches.select("source_id").distinct(), "source_id")
+    entries_used = manifest.read().selectExpr("coalesce(-min(entry_id), 0)").scalar()
+    manifest.upsert(boundaries.to_manifest(ranges, earlier, entries_used))
+    return ranges
+
+
 def slice_source_papers(
     spark: SparkSession, data_dir: str, bank_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from datetime import timedelta
 from functools import cache
+from itertools import accumulate
 from types import SimpleNamespace
 
 from tests.plain import grouped, is_right, once, ratio
@@ -103,6 +104,37 @@ def _pages(t):
     return grouped(sorted(pages, key=lambda p: p.page_no), lambda p: p.source_id)
 
 
+def _finds(text):
+    """The codes of a page in order, with "marker" or "option" for what stands between them."""
+    text = text.replace("\r\n", "\n").replace("\r", "\n")
+    starts = set(accumulate((-len(b.text) for b in reversed(blocks(text))), initial=len(text)))
+    for at, letter in enumerate(text):
+        if letter in "mM" and (code := header("m" + text[at + 1 :].lower().partition("m")[0])[1]):
+            yield code
+        elif at in starts:
+            yield "marker"
+        elif letter in "ABCD" and f"\n{text}"[at : at + 3] == f"\n{letter}.":
+            yield "option"
+
+
+def derive_slice_manifest(t):
+    for source, pages in _pages(t).items():
+        papers = []
+        for page in pages:
+            for place, find in enumerate(_finds(page.text or "")):
+                if find.isdigit() and (not papers or papers[-1].code != find):
+                    if papers and place:
+                        papers[-1].end, papers[-1].shares = page.page_no, True
+                    year = header(page.text)[0] or "2025"
+                    span = {"start": page.page_no, "end": page.page_no, "shares": False}
+                    papers.append(SimpleNamespace(year=year, code=find, **span, questions=0))
+                elif papers:
+                    papers[-1].questions += find == "marker"
+            if papers:
+                papers[-1].end = page.page_no
+        yield from ((source, no, *vars(paper).values()) for no, paper in enumerate(papers, 1))
+
+
 def slice_source_papers(t):
     pages = _pages(t)
     for e in _entries(t):
