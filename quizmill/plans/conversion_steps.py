@@ -112,7 +112,7 @@ class Conversion:
         facts = {"digest": digest(content), "size": F.length(content).cast("long")}
         if not self.work.is_tree("source_files"):
             files = conversion.admit_files(self.work.delivered("source_files"))
-            return files.withColumns(facts).drop("content"), files
+            return files.withColumns(facts).drop("content"), files.where("reject_reason IS NULL")
         listed = conversion.admit_files(trees.list_files(self.work.spark, self.work.data.path))
         known = self._uploads.read().where(self._is_settled).select(*_FILE_VERSION, "digest")
         listed = checkpoint(listed.join(known, _FILE_VERSION, "left"))

@@ -53,7 +53,7 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
 def _screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     keys = keys_in_force(work) if keys is None else keys
     papers = work.papers.read()
-    stored = work.questions_of(documents.resolve_papers(delivered, papers).select("paper_id"))
+    stored = work.questions.read_for(documents.resolve_papers(delivered, papers))
     screened = loading.screen_documents(delivered, keys, papers, stored)
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
@@ -70,7 +70,7 @@ def append_documents(
         loaded = ledger.read().where("status = 'loaded'")
         entries = entries.join(loaded, ["path", "paper_id"], "left_anti")
     ledger.upsert(entries)
-    last_id = work.questions.highest("id").scalar()
+    last_id = work.bank_tables.last_question_id()
     rows, n_rows = loading.new_questions(delivered, outcomes, last_id)
     return work.questions.append(rows, tag, n_rows), outcomes
 
@@ -79,8 +79,8 @@ def find_revisions(
     work: Workspace, parsed: DataFrame, paper_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """What parsed questions of these papers would do to the bank, and the rows to store for it."""
-    revisions = checkpoint(loading.compare_revisions(parsed, work.questions_of(paper_ids)))
-    return revisions, loading.revised_questions(revisions, work.questions.highest("id").scalar())
+    revisions = checkpoint(loading.compare_revisions(parsed, work.questions.read_for(paper_ids)))
+    return revisions, loading.revised_questions(revisions, work.bank_tables.last_question_id())
 
 
 def delivered_revisions(work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +98,7 @@ def store_revisions(work: Workspace, revised: DataFrame, keys: DataFrame | None
     Earlier versions are retired first, so no stop can leave a new wording with its old replies.
     """
     if is_due := not revised.isEmpty():
-        replaced = work.questions_of(revised.select("paper_id"))
-        work.revisions.supersede(revised.select("id"), replaced)
+        work.revisions.supersede(revised.select("id"), work.questions.read_for(revised))
     if keys is not None:
         others = without(_keyed_questions(work, keys), revised.select("id"))
         corrections = loading.key_corrections(combine(revised, others), work.papers.read(), keys)
@@ -113,7 +112,7 @@ def store_revisions(work: Workspace, revised: DataFrame, keys: DataFrame | None
 def _keyed_questions(work: Workspace, keys: DataFrame) -> DataFrame:
     """Stored questions that include all of the papers which these keys are for."""
     keyed = work.papers.read().join(keys.select(*PAPER_KEY).distinct(), PAPER_KEY)
-    return work.questions_of(keyed.selectExpr("id AS paper_id"))
+    return work.questions.read_for(keyed.selectExpr("id AS paper_id"))
 
 
 def correct_keys(work: Workspace, keys: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ from quizmill.sources.tables import Table
 
 BANK_TABLES = ("exam_papers", "questions")
 
-_RECORD, _COPIED, _LAST_REFERENCE = "_origin.json", "_origin.copied", "_origin.last_reference"
+_RECORD, _COPIED = "_origin.json", "_origin.copied"
+
+# Counting never gets this far, so such a stray reference need not be stepped over.
+_UNREACHABLE_ID = 2**62
 
 
 @dataclass(frozen=True)
@@ -96,16 +99,32 @@ class BankTables:
     def last_paper_id(self) -> Column:
         """The id after which new papers are numbered.
 
-        An origin that is read in place may hold questions of unknown papers. Those ids are never
-        handed out, or a new paper would inherit their questions.
+        The origin may hold questions of unknown papers. Those ids are never handed out, or a new
+        paper would inherit their questions.
         """
+        reserved = self._highest_in_origin("questions", "paper_id")
+        return F.greatest(self.papers.highest("id").scalar(), F.lit(reserved))
+
+    def last_question_id(self) -> Column:
+        """The id after which new questions are numbered.
+
+        The origin's log may hold calls about questions that are gone. Those ids are never handed
+        out, or a new question would inherit their replies.
+        """
+        reserved = self._highest_in_origin("model_calls", "question_id")
+        return F.greatest(self.questions.highest("id").scalar(), F.lit(reserved))
+
+    def _highest_in_origin(self, name: str, column: str) -> int:
+        """The highest id that a dataset of the origin refers to, which is looked up only once."""
 
-        def last_reference() -> int:
-            return self._offered("questions").agg(F.max("paper_id")).first()[0] or 0
+        def look_up() -> int:
+            folder, file = Folder(self._spark, self.origin.folder), f"{name}.parquet"
+            if not folder.has(file):
+                return 0
+            rows = self._spark.read.schema(DATASETS[name]).parquet(folder / file)
+            return rows.where(F.col(column) < _UNREACHABLE_ID).agg(F.max(column)).first()[0] or 0
 
-        in_place = self.origin.path_of("questions") and not self.origin.copied
-        referenced = self._bank.remember(_LAST_REFERENCE, last_reference) if in_place else 0
-        return F.greatest(self.papers.highest("id").scalar(), F.lit(referenced))
+        return self._bank.remember(f"_origin.{column}", look_up) if self.origin.folder else 0
 
     def _describe_origin(self) -> str:
         return self.origin.folder or "empty tables"

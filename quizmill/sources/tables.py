@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.layout import Layout, shelves_of
-from quizmill.sources.lookups import join_stored, with_changes
-from quizmill.sources.scratch import concurrently, small_frame
+from quizmill.sources.lookups import is_large, join_stored, narrowed, with_changes
+from quizmill.sources.scratch import checkpoint, concurrently, small_frame
 
 _DEFINITION = "_table.json"
 
@@ -95,9 +95,13 @@ class Table:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         return self._visible(self._current())
 
-    def read_shelves(self, values: DataFrame) -> DataFrame:
-        """Rows that include all with these values in ``shelve_by``, from as few files as can be."""
-        return self._visible(self._current(partial(self._scan, shelves=shelves_of(values))))
+    def read_for(self, values: DataFrame) -> DataFrame:
+        """All rows with these values in ``shelve_by``, and of a large table few others."""
+        if not is_large(rows := self.read()):
+            return rows
+        wanted = checkpoint(values.select(self._definition["shelve_by"]).distinct())
+        shelved = self._current(partial(self._scan, shelves=shelves_of(wanted)))
+        return narrowed(self._visible(shelved), wanted)
 
     def deleted(self) -> DataFrame:
         """The keys of the rows that have been removed."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES, OWN_CALLS
 from quizmill.sources import file_source, trees
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import is_large, narrowed, stored_bytes, without
+from quizmill.sources.lookups import stored_bytes, without
 from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
 from quizmill.sources.revisions import Revisions
 from quizmill.sources.scratch import checkpoint, fresh_folder
@@ -65,9 +65,15 @@ class Workspace:
         self._bank_dir = self._bank_dir or fresh_folder(self.spark, "bank")
         return Folder(self.spark, self._bank_dir)
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        shelve_by: str | None = None,
+    ) -> Table:
         """An output table in the bank folder, which its first write creates."""
-        return Table(self.spark, self.bank / name, key, partition_by)
+        return Table(self.spark, self.bank / name, key, partition_by, shelve_by)
 
     @cached_property
     def bank_tables(self) -> BankTables:
@@ -87,13 +93,6 @@ class Workspace:
         """The bank's questions."""
         return self.bank_tables.questions
 
-    def questions_of(self, paper_ids: DataFrame) -> DataFrame:
-        """Stored questions that include all of these papers, and in a large bank few others."""
-        if not is_large(questions := self.questions.read()):
-            return questions
-        wanted = checkpoint(paper_ids.distinct())
-        return narrowed(self.questions.read_shelves(wanted), wanted)
-
     @cached_property
     def calls(self) -> Table:
         """The calls that this bank's own jobs made, with their raw replies; created if absent."""
@@ -117,7 +116,8 @@ class Workspace:
         if name == "figures":
             return self.figures()
         if name in BANK_TABLES and self._has_own_tables():
-            return (self.papers if name == "exam_papers" else self.questions).read()
+            rows = (self.papers if name == "exam_papers" else self.questions).read()
+            return self._spread(rows, stored_bytes(rows)) if for_parsing else rows
         if name in ("model_calls", "slice_manifest"):
             return self.kept_and_delivered(name, for_parsing).select(*DATASETS[name].names)
         kept = self._kept(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quizmill.adapters.offline import ReceiptModel
 from quizmill.functions.wording import wording
 from quizmill.operators import loading
-from quizmill.operators.documents import VERSION_ORDER, skipped_documents
+from quizmill.operators.documents import VERSION_ORDER, resolve_papers, skipped_documents
 from quizmill.operators.inference import CallPolicy, Model
 from quizmill.operators.requests import with_paper
 from quizmill.plans import ingestion
@@ -28,14 +28,16 @@ class _Answering:
 
     def __init__(self, work: Workspace, enrichment: Enrichment):
         self._work, self._enrichment = work, enrichment
-        self._sources = work.table("question_sources", QUESTION_KEY).create(QUESTION_SOURCES)
+        self._sources = work.table("question_sources", QUESTION_KEY, shelve_by="paper_id")
+        self._sources.create(QUESTION_SOURCES)
         self._caught_up = False
 
     def take(self, documents: DataFrame, tag: str) -> None:
         """Store the questions that these documents add or reword, then have them answered."""
         work, papers = self._work, self._work.papers.read()
         arrived = loading.newest_questions(documents, papers)
-        winners = outranking(arrived, self._sources.read(), QUESTION_KEY, VERSION_ORDER)
+        held = self._sources.read_for(resolve_papers(documents, papers))
+        winners = outranking(arrived, held, QUESTION_KEY, VERSION_ORDER)
         skipped = work.table("unanswered_documents")
         newer, _ = concurrently(
             work.spark,

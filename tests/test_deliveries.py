@@ -83,6 +83,14 @@ def test_a_stop_between_the_tables_is_harmless(spark, awkward_dir, tmp_path, ban
     assert owners(spark, bank_dir) == expected
 
 
+def test_a_new_question_inherits_no_reply_to_a_deleted_one(spark, tmp_path, bank_dir):
+    # Made-up replies to questions that the old bank no longer has.
+    calls = [{"question_id": n, "response": '{"correct_answer": "A"}'} for n in (1, 2, 2**63 - 1)]
+    old = write_tables(tmp_path / "old", model_calls=calls)
+    extend_bank(spark, lay_out(tmp_path / "delivery", NEW_PAPER), bank_dir, existing_bank=old)
+    assert JOBS["merge_replies"](spark, old, bank_dir)["id", "ai_answer"].collect() == [(3, None)]
+
+
 def test_a_second_bank_is_not_mixed_in(spark, awkward_dir, empty_dir, bank_dir):
     JOBS["next_pending_batch"](spark, empty_dir, bank_dir)
     with pytest.raises(ValueError, match="cannot take over"):
