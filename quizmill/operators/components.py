@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizmill.operators.skew import salted_join
 from quizmill.sources.scratch import checkpoint, measured_checkpoint
 
 # Once the contracted graph has no more edges than this, one task finishes it.
@@ -37,24 +38,27 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
         .groupBy("node")
-        .agg(F.expr(f"min_by(lower, xxhash64({step}, lower)) AS component"))
+        .agg(F.expr(f"min_by(lower, xxhash64({step}, lower))"), F.count("*"))
+        .toDF("node", "component", "degree")
     )
 
 
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges between merged nodes. The edges of a hub are spread over tasks."""
+    for end, other in ("a", "b"), ("b", "a"):
+        targets = merged.toDF(end, f"from_{end}", "degree")
+        edges = salted_join(edges, targets, end, "degree", other).drop("degree")
+    ends = "least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b"
+    return edges.where("from_a != from_b").selectExpr(*ends).distinct()
+
+
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Every ``node`` of the edges (a, b) with its ``component``, named after one of its nodes."""
     merges, edges = [], checkpoint(edges)
     while True:
         merged = checkpoint(_merge_targets(edges, len(merges)))
-        merges.append(merged)
-        edges, seen = measured_checkpoint(
-            edges.join(merged.toDF("a", "from_a"), "a")
-            .join(merged.toDF("b", "from_b"), "b")
-            .where("from_a != from_b")
-            .selectExpr("least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b")
-            .distinct(),
-            count=F.count("*"),
-        )
+        merges.append(merged.drop("degree"))
+        edges, seen = measured_checkpoint(_contracted(edges, merged), count=F.count("*"))
         if seen["count"] <= finish_edges:
             break
     if seen["count"]:
@@ -62,6 +66,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
     components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "final"), "component", "left")
+        final, sizes = components.toDF("component", "final"), merged.groupBy("component").count()
+        components = salted_join(merged, final, "component", "count", "node", "left", sizes)
         components = components.selectExpr("node", "coalesce(final, component) AS component")
     return components
