@@ -38,7 +38,7 @@ class _Answering:
         arrived = loading.newest_questions(documents, papers)
         held = self._sources.read_for(resolve_papers(documents, papers))
         winners = outranking(arrived, held, QUESTION_KEY, VERSION_ORDER)
-        skipped = work.table("unanswered_documents")
+        skipped = work.table("skipped_arrivals")
         newer, _ = concurrently(
             work.spark,
             lambda: checkpoint(winners),
@@ -77,7 +77,7 @@ def stream_answer_questions(
     question loses its answer and is asked again, unless it returns to an earlier wording, whose
     answer it then gets back. Stored questions that are pending are asked too, and a failure is not
     repeated until the wording changes. Replies to a replaced wording go to ``outdated_replies``,
-    and unregistered or unreadable documents to ``unanswered_documents``.
+    and unregistered or unreadable documents to ``skipped_arrivals``.
 
     The result has every question of a registered paper. It is 'kept' if it has the wording and the
     answer that it had when the stream first started, and else 'asked' or 'failed'. A trial run

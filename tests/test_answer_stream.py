@@ -84,7 +84,7 @@ def test_batches_and_stops_lose_nothing_and_repeat_no_call(spark, awkward_dir, t
     calls = stored(spark, bank_dir, "model_calls")
     assert calls.count() == calls["question_id", "wording"].distinct().count()
     assert calls.count() == stored(spark, bank_dir, "routed_replies").count()
-    skipped = stored(spark, bank_dir, "unanswered_documents")
+    skipped = stored(spark, bank_dir, "skipped_arrivals")
     assert {row.status for row in skipped.collect()} == {"unregistered", "unreadable"}
 
 
