@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizmill.llm.frames import in_small_batches, materialize
-from quizmill.llm.simplex import Simplex, exact_type
+from quizmill.llm.simplex import Simplex, exact_type, principal_pivots
 from quizmill.sources.scratch import small_frame
 
 # Centroids go to every task, so they may have at most so many components in all.
@@ -30,7 +30,8 @@ class KMeans:
     """What to fit. A component x becomes the integer floor(``scale`` * x).
 
     The first centroids are the vectors with the lowest SHA-256 of ``<seed>:<vec_id>``, in that
-    order. Up to ``pivots`` of them span the base; their number changes the work, never the result.
+    order. Up to ``pivots`` points span the base. They are placed by the first ``pivot_sample``
+    vectors in that order. Both numbers change the work, never the result.
     """
 
     dimensions: int = 64
@@ -38,13 +39,14 @@ class KMeans:
     rounds: int = 5
     scale: int = 256
     seed: int = 2
-    pivots: int = 32
+    pivots: int = 48
+    pivot_sample: int = 2048
 
     def __post_init__(self):
-        if min(self.dimensions, self.clusters, self.pivots) < 1:
-            raise ValueError("dimensions, clusters and pivots must be positive")
-        if self.clusters * self.dimensions > MAX_MODEL_CELLS:
-            raise ValueError(f"centroids may have at most {MAX_MODEL_CELLS} components in all")
+        if min(self.dimensions, self.clusters, self.pivots, self.pivot_sample) < 1:
+            raise ValueError("dimensions, clusters, pivots and their sample must be positive")
+        if max(self.clusters, self.pivot_sample) * self.dimensions > MAX_MODEL_CELLS:
+            raise ValueError(f"centroids and sample may have {MAX_MODEL_CELLS} components at most")
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,11 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
     null. Further columns are ignored, and no rows give no clusters.
     """
     points = _quantise(in_small_batches(vectors), settings)
-    centroids = _first_centroids(points, settings)
-    base = centroids if len(centroids) else np.zeros((1, settings.dimensions), np.int64)
-    simplex = Simplex(base, settings.pivots)
+    drawn = _first_drawn(points, settings)
+    centroids = drawn[: settings.clusters]
+    sample = drawn[: settings.pivot_sample] if len(drawn) else np.zeros((1, settings.dimensions))
+    pivots = principal_pivots(sample[: settings.clusters], sample, settings.pivots)
+    simplex = Simplex(pivots, settings.pivots)
     projected = materialize(_project(points, simplex), "apexes")
     for _ in range(settings.rounds):
         moved = _move(projected, simplex, centroids)
@@ -93,10 +97,10 @@ def _quantise(vectors: DataFrame, settings: KMeans) -> DataFrame:
     )
 
 
-def _first_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
+def _first_drawn(points: DataFrame, settings: KMeans) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = points.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "point")
-    first = [row.point for row in drawn.take(settings.clusters)]
+    first = [row.point for row in drawn.take(max(settings.clusters, settings.pivot_sample))]
     return np.array(first, np.int64).reshape(-1, settings.dimensions)
 
 
@@ -111,10 +115,10 @@ def _lists(values: pa.Array, rows: int) -> pa.Array:
 def _project(points: DataFrame, simplex: Simplex) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            apexes = simplex.project(_matrix(batch["point"]))
+            apexes = simplex.project(_matrix(batch["point"])).astype(np.float32)
             yield batch.append_column("apex", _lists(pa.array(apexes.ravel()), len(batch)))
 
-    return points.mapInArrow(project, f"{points.schema.toDDL()}, apex array<double>")
+    return points.mapInArrow(project, f"{points.schema.toDDL()}, apex array<float>")
 
 
 def _assigned(

@@ -9,6 +9,9 @@ import numpy as np
 # A pivot is taken only if it stands out of the base so far by this share of the base's diameter.
 _MIN_ALTITUDE = 0.02
 
+# Exact distances are computed for about so many components at a time.
+_CELLS_PER_STEP = 1 << 17
+
 
 def exact_type(*points: np.ndarray) -> type:
     """64-bit integers if sums of squared distances between these points fit them, else Python's."""
@@ -25,6 +28,19 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (differences * differences).sum(axis=1)
 
 
+def principal_pivots(centres: np.ndarray, sample: np.ndarray, count: int) -> np.ndarray:
+    """The sample's mean, and a point on each main axis of the centres and then of the sample.
+
+    Bounds are as tight as centres are close to the base. As they gather points, centres move
+    towards the mean and along the data's main axes, and so stay near this base.
+    """
+    mean = sample.mean(axis=0)
+    deviations = np.vstack([centres - mean, (sample - mean) / np.sqrt(len(sample))])
+    _, extents, axes = np.linalg.svd(deviations, full_matrices=False)
+    pivots = np.vstack([mean, mean + extents[0] * axes[: count - 1]])
+    return pivots.clip(-(2.0**62), 2.0**62).round().astype(np.int64)
+
+
 class Simplex:
     """A base of up to ``n_pivots`` candidates, each the furthest from the span of those before."""
 
@@ -40,6 +56,8 @@ class Simplex:
         # An altitude is the root of a difference, so it keeps only half the digits of the rest.
         condition = np.linalg.cond(self._base) if self._base.size else 1
         self._doubt = 8 * np.sqrt(np.finfo(float).eps * len(self.pivots) * condition)
+        # Apexes may be stored in single precision.
+        self._doubt += 4 * float(np.finfo(np.float32).eps)
 
     def project(self, points: np.ndarray) -> np.ndarray:
         """Each point's apex, from its distances to the pivots alone. The altitude comes last."""
@@ -52,6 +70,7 @@ class Simplex:
 
     def bounds(self, apexes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds on all squared distances, widened to allow for rounding."""
+        apexes = apexes.astype(float, copy=False)
         norms = (apexes * apexes).sum(axis=1)[:, None] + (others * others).sum(axis=1)
         middle = norms - 2 * apexes[:, :-1] @ others[:, :-1].T
         spread = 2 * np.outer(apexes[:, -1], others[:, -1]) + self._doubt * norms
@@ -67,13 +86,15 @@ class Simplex:
         """
         lower, upper = self.bounds(apexes, of_centres)
         likeliest = upper.argmin(axis=1)
-        chosen = likeliest.copy()
-        least = squared_distances(points, centres[chosen]).astype(exact_type(points, centres))
-        compared = np.ones(len(points), np.int32)
-        for number, centre in enumerate(centres):
-            rows = np.flatnonzero((lower[:, number] <= least.astype(float)) & (likeliest != number))
-            found = squared_distances(points[rows], centre[None])
-            better = (found < least[rows]) | ((found == least[rows]) & (number < chosen[rows]))
-            chosen[rows[better]], least[rows[better]] = number, found[better]
-            compared[rows] += 1
+        first = squared_distances(points, centres[likeliest]).astype(exact_type(points, centres))
+        survives = lower <= first.astype(float)[:, None]
+        survives[np.arange(len(points)), likeliest] = True
+        rows, numbers = np.nonzero(survives)
+        found, others = first[rows], np.flatnonzero(numbers != likeliest[rows])
+        for at in np.array_split(others, 1 + len(others) * points.shape[1] // _CELLS_PER_STEP):
+            found[at] = squared_distances(points[rows[at]], centres[numbers[at]])
+        compared = survives.sum(axis=1, dtype=np.int32)
+        starts = np.cumsum(compared) - compared
+        least = np.minimum.reduceat(found, starts)
+        chosen = np.minimum.reduceat(np.where(found == least[rows], numbers, len(centres)), starts)
         return chosen, least, compared

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from quizmill.llm import queries
 from quizmill.llm.clustering import KMeans, cluster_vectors
-from quizmill.llm.simplex import Simplex
+from quizmill.llm.simplex import Simplex, principal_pivots
 from tests.llm.corpus import records, table
 from tests.support import assert_same_rows
 
@@ -50,12 +50,14 @@ def plain_clustering(rows, fit):
 
 
 @given(st.data(), st.sampled_from([3, 1000, 10**9, 2**62]), st.integers(1, 6))
-@settings(deadline=None)
+@settings(deadline=None, max_examples=400)
 def test_bounds_enclose_the_distance_and_keep_the_first_nearest(data, reach, n_pivots):
     point = st.lists(st.integers(-reach, reach), min_size=4, max_size=4)
     points, centres = (data.draw(st.lists(point, min_size=1, max_size=12)) for _ in range(2))
-    simplex = Simplex(np.array(centres), n_pivots)
+    placed = principal_pivots(np.array(centres), np.array(points), n_pivots)
+    simplex = Simplex(placed if data.draw(st.booleans()) else np.array(centres), n_pivots)
     apexes, of_centres = simplex.project(np.array(points)), simplex.project(np.array(centres))
+    apexes = apexes.astype(np.float32)
     exact = [[distance(one, centre) for centre in centres] for one in points]
     lower, upper = simplex.bounds(apexes, of_centres)
     assert (lower <= np.array(exact, float)).all() and (np.array(exact, float) <= upper).all()
@@ -93,6 +95,11 @@ def test_bounds_spare_most_comparisons(spark):
     assert fitted.members.selectExpr("avg(n_compared)").first()[0] < 5
 
 
+def test_bounds_also_spare_most_comparisons_in_many_dimensions(spark, sample_dir):
+    fitted = cluster_vectors(spark.read.parquet(f"{sample_dir}/embeddings.parquet"))
+    assert fitted.members.selectExpr("avg(n_compared)").first()[0] < KMeans.clusters / 5
+
+
 def test_distances_beyond_64_bits_are_null(spark):
     rows = [(1, [0.0, 1.0]), (2, [1e7, 0.0]), (3, [-3e38, 3e38]), (4, [1e12, 0.0]), (5, [2.0, 1.0])]
     fit = KMeans(dimensions=2, clusters=2)
