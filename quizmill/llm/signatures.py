@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from quizmill.llm.words import hash_words, scramble
 
@@ -26,7 +27,7 @@ _IN_TERM = bytes(value > 127 or bytes([value]).isalnum() for value in range(256)
 
 BLOCK_COLUMNS = (
     "lengths array<long>, top_counts array<long>, stripe_sizes array<long>, slices binary,"
-    " terms array<binary>, holders array<int>, postings array<int>, counts array<int>"
+    " terms array<binary>, holders array<int>, postings binary"
 )
 
 
@@ -68,6 +69,20 @@ def _slice_numbers(fractions: np.ndarray, firsts: np.ndarray, sizes: np.ndarray)
     return firsts + (fractions * sizes.astype(np.uint64) >> _HALF).view(np.int64)
 
 
+def _pack(gaps: np.ndarray, counts: np.ndarray) -> bytes:
+    """Two columns of small numbers as one value, so that Spark need not handle them one by one.
+
+    Bytes of like significance are put together, where the many zeros among them compress well.
+    """
+    planes = np.stack([gaps, counts], axis=1).astype("<u4").view(np.uint8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return planes.T.copy().view("<u4").T
+
+
 def build_block(doc_ids: pa.Array, texts: Sequence[bytes]) -> pa.RecordBatch | None:
     """The texts that have terms as one row: doc_ids and the ``BLOCK_COLUMNS``."""
     terms, lengths = split_terms(texts)
@@ -108,8 +123,7 @@ def build_block(doc_ids: pa.Array, texts: Sequence[bytes]) -> pa.RecordBatch | N
             "slices": [slices.tobytes()],
             "terms": one_list(coded.dictionary),
             "holders": one_list(np.bincount(codes), pa.int32()),
-            "postings": one_list(docs, pa.int32()),
-            "counts": one_list(counts, pa.int32()),
+            "postings": [_pack(np.diff(cells, prepend=0), counts)],
         }
     )
 
@@ -126,10 +140,10 @@ class Block:
         # Per tier and document, the highest count that a term can have if it gets no further.
         next_tiers = np.append(TIERS[1:], np.iinfo(np.int64).max)[:, None]
         self.count_limits = np.minimum(next_tiers - 1, numbers("top_counts"))
-        self._sizes, self._counts = numbers("stripe_sizes"), numbers("counts")
+        self._sizes = numbers("stripe_sizes")
         self._slices = np.frombuffer(blocks["slices"][row].as_py(), "<u8")
-        codes = np.repeat(np.arange(len(self._terms)), numbers("holders"))
-        self._cells = codes * len(self.lengths) + numbers("postings")
+        gaps, self._counts = _unpack(blocks["postings"][row].as_py())
+        self._cells = np.cumsum(gaps, dtype=np.int64)
 
     def bitmaps(self, fractions: np.ndarray) -> np.ndarray:
         """From :func:`probes` for all tiers: per tier and term, a bit for each possible holder."""
