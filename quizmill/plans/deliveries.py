@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.operators import answer_keys
+from quizmill.operators.documents import with_path_keys
 from quizmill.operators.groups import combine
 from quizmill.plans import ingestion
 from quizmill.schemas import ANSWER_KEY, INT, LONG, PAPER_KEY, STRING, schema_of
-from quizmill.sources.lookups import outranking
+from quizmill.sources.lookups import is_large, narrowed, only, outranking
+from quizmill.sources.scratch import concurrently
 from quizmill.sources.workspace import Workspace
 
 # A delivery's number, what it held, and the highest ids of the bank when it began.
@@ -34,30 +36,43 @@ def extend_bank(
     into stored questions. Keys stay in ``answer_keys`` for documents that come later.
 
     ``deliveries`` numbers each delivery and knows it by its content, so the same call continues a
-    stopped one and a repeated one changes nothing. ``document_loads`` says what became of every
-    document, and ``delivered_key_rejects`` lists the unusable key files and lines of all
-    deliveries. The result is the whole bank: a row per question, with the delivery that loaded it
+    stopped one and a repeated one changes nothing. For every delivery, ``delivered_documents`` says
+    what became of each document and why, and ``delivered_key_rejects`` lists the unusable key files
+    and lines. The result is the whole bank: a row per question, with the delivery that loaded it
     or 0 if it was taken over, and a row per paper without questions.
     """
     work = Workspace(spark, data_dir, bank_dir, take_over=existing_bank or data_dir)
     if existing_bank:
-        work.bank_tables.require_origin(work.offered_bank)
+        work.require_take_over()
     documents = work.read("exam_documents", for_parsing=True)
     key_files = work.read("answer_key_files", for_parsing=True)
     number = _enter(work, combine(documents, key_files))
-    tag, delivery = f"delivery.{number}", F.lit(number).alias("delivery")
-
-    changed_keys = _keep_keys(work, key_files, tag)
-    rejects = work.table("answer_key_rejects").read().select(delivery, "*")
-    work.table("delivered_key_rejects").append(rejects, tag)
-    ingestion.register_papers(work, documents)
-    added, _ = ingestion.append_documents(work, documents, work.kept_keys.read(), tag)
-    work.table("delivered_questions", ["id"]).append(added.select("id", delivery), tag)
+    tag = f"delivery.{number}"
+
+    def record(name: str, rows: DataFrame) -> None:
+        work.table(name).append(rows.select(F.lit(number).alias("delivery"), "*"), tag)
+
+    changed_keys, _ = concurrently(
+        spark,
+        lambda: _keep_keys(work, key_files, tag),
+        lambda: ingestion.register_papers(work, documents),
+    )
+    record("delivered_key_rejects", work.table("answer_key_rejects").read())
+    keys = work.kept_keys.read()
+    outcomes = ingestion.screen(work, documents, _keys_of(keys, with_path_keys(documents)))
+    record("delivered_documents", outcomes.drop("numbers", "answers"))
+    added, _ = ingestion.append_documents(work, documents, outcomes, tag)
+    record("delivered_questions", added.select("id"))
     # Every other key was written into its question when the later of the two arrived.
-    ingestion.correct_keys(work, changed_keys)
+    ingestion.correct_keys(work, only(keys, changed_keys.select(*ANSWER_KEY)))
     return _contents(work)
 
 
+def _keys_of(keys: DataFrame, papers: DataFrame) -> DataFrame:
+    """Kept keys that include all of these papers, so that a small delivery shuffles few."""
+    return narrowed(keys, papers.select(*PAPER_KEY).distinct()) if is_large(keys) else keys
+
+
 def _enter(work: Workspace, files: DataFrame) -> int:
     """The number of the delivery that consists of these files. A new one is entered first."""
     ledger = work.table("deliveries", ["delivery"]).create(DELIVERIES)
@@ -79,7 +94,7 @@ def _enter(work: Workspace, files: DataFrame) -> int:
 
 
 def _keep_keys(work: Workspace, key_files: DataFrame, tag: str) -> DataFrame:
-    """Bring delivered keys into those that the bank keeps, and return the ones that now count.
+    """Bring delivered keys into those that the bank keeps, and return the ones that won.
 
     Kept keys have line 0, so a file that is sent again under its old path overrides its old self.
     """

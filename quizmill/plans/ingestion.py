@@ -50,7 +50,8 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """What a load would do with each document, by default under the keys in force."""
     keys = keys_in_force(work) if keys is None else keys
     papers = work.papers.read()
     stored = work.questions.read_for(documents.resolve_papers(delivered, papers))
@@ -59,10 +60,10 @@ def _screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None
 
 
 def append_documents(
-    work: Workspace, delivered: DataFrame, keys: DataFrame | None = None, tag: str = ""
+    work: Workspace, delivered: DataFrame, outcomes: DataFrame | None = None, tag: str = ""
 ) -> tuple[DataFrame, DataFrame]:
     """Append the questions of all documents that load; return those rows and all outcomes."""
-    outcomes = _screen(work, delivered, keys)
+    outcomes = screen(work, delivered) if outcomes is None else outcomes
     ledger = work.table("document_loads", key=["path"], partition_by=["status"])
     entries = outcomes.drop("numbers", "answers")
     if not ledger.is_new():
@@ -167,7 +168,7 @@ def question_load_report(
 ) -> DataFrame:
     """Say what a load would do with each document, and store the totals in ``load_totals``."""
     work = Workspace(spark, data_dir, bank_dir)
-    outcomes = _screen(work, work.read("exam_documents", for_parsing=True))
+    outcomes = screen(work, work.read("exam_documents", for_parsing=True))
     work.table("load_totals").replace(loading.load_totals(outcomes))
     return outcomes.select("path", "paper_id", "status", "blocks", "loaded")
 
@@ -175,7 +176,7 @@ def question_load_report(
 def paper_load_report(spark: SparkSession, data_dir: str, bank_dir: str | None = None) -> DataFrame:
     """Say per paper how many files a load would take or refuse, and how many questions it adds."""
     work = Workspace(spark, data_dir, bank_dir)
-    return loading.load_report(_screen(work, work.read("exam_documents", for_parsing=True)))
+    return loading.load_report(screen(work, work.read("exam_documents", for_parsing=True)))
 
 
 def unregistered_documents(

@@ -9,6 +9,8 @@ SETTINGS = {
     # Split a hot join key even where the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Python workers hold several copies of a batch, and rows may be whole files.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording call sites costs a dozen JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more stages than the default cache of compiled code can hold.

@@ -50,10 +50,11 @@ def read_listed(files: DataFrame, root: Folder) -> DataFrame:
     """Add the ``content`` at each listed path.
 
     Paths that a count finds few enough become a filter on the listing, so no other file is opened.
-    Beyond that all files are read and the others dropped by the join.
+    Beyond that all files up to the greatest listed length are read, and the join drops the others.
     """
-    contents = scan(root).select("path", "content")
-    if files.count() <= lookups.MAX_BROADCAST_ROWS:
+    count, longest = files.agg(F.count("*"), F.max("length")).first()
+    contents = scan(root).where(F.col("length") <= longest).select("path", "content")
+    if count <= lookups.MAX_BROADCAST_ROWS:
         hashes = files.select(F.xxhash64("path")).toArrow().column(0).to_pylist()
         contents = contents.where(f"xxhash64(path) IN ({', '.join(map(str, hashes)) or 'NULL'})")
     return files.join(lookups.never_broadcast(contents), "path", "left")

@@ -30,22 +30,26 @@ _UNREACHABLE_ID = 2**62
 class Origin:
     """The ``folder`` that a bank starts from, if any, and whether its rows are ``copied``.
 
-    ``sizes`` has the number of files and bytes of each table that the folder held at the time.
+    ``sizes`` has the number of files and bytes of each Parquet table that it held at the time.
     """
 
     folder: str | None = None
     copied: bool = False
     sizes: dict[str, list[int]] = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        return f"this bank started from {self.folder or 'empty tables'}"
+
     @classmethod
     def at(cls, folder: Folder, copied: bool = False) -> "Origin":
-        """What a folder offers. One with neither table offers an empty start."""
+        """What a folder offers: Parquet tables, for a copy also those of a bank, or nothing."""
         present = (name for name in BANK_TABLES if folder.has(f"{name}.parquet"))
         sizes = {name: folder.size_of(f"{name}.parquet") for name in present}
-        return cls(folder.absolute(), copied, sizes) if sizes else cls()
+        is_offered = sizes or (copied and has_origin(folder))
+        return cls(folder.absolute(), copied, sizes) if is_offered else cls()
 
     def path_of(self, name: str) -> str | None:
-        """Where one of the two tables lies, if the origin has it."""
+        """Where one of the two tables lies, if the origin has it as Parquet."""
         return f"{self.folder}/{name}.parquet" if name in self.sizes else None
 
 
@@ -61,20 +65,13 @@ class BankTables:
         self._bank, self._spark = bank, bank.spark
         self.origin = Origin(**bank.remember(_RECORD, lambda: asdict(offered)))
         if offered.folder not in (None, self.origin.folder):
-            message = "the papers and questions in %s are ignored: this bank started from %s"
-            logging.getLogger(__name__).warning(message, offered.folder, self._describe_origin())
+            message = "the papers and questions in %s are ignored: %s"
+            logging.getLogger(__name__).warning(message, offered.folder, self.origin)
         self.papers = self._open("exam_papers")
         self.questions = self._open("questions", shelve_by="paper_id")
         if self.origin.copied:
             bank.remember(_COPIED, self.copy_origin)
 
-    def require_origin(self, folder: Folder) -> None:
-        """Refuse to go on unless the bank descends from this folder, whose ids it then shares."""
-        if folder.absolute() != self.origin.folder:
-            raise ValueError(
-                f"cannot take over {folder.path}: this bank started from {self._describe_origin()}"
-            )
-
     def copy_origin(self) -> None:
         """Append the origin's papers, then its questions, except those that the bank has had.
 
@@ -126,9 +123,6 @@ class BankTables:
 
         return self._bank.remember(f"_origin.{column}", look_up) if self.origin.folder else 0
 
-    def _describe_origin(self) -> str:
-        return self.origin.folder or "empty tables"
-
     def _open(self, name: str, shelve_by: str | None = None) -> Table:
         base = None if self.origin.copied else self.origin.path_of(name)
         table = Table(self._spark, self._bank / name, ["id"], shelve_by=shelve_by)
@@ -144,7 +138,8 @@ class BankTables:
     def _offered(self, name: str) -> DataFrame:
         if path := self.origin.path_of(name):
             return self._spark.read.schema(DATASETS[name]).parquet(path)
-        return small_frame(self._spark, [], DATASETS[name])
+        table = Table(self._spark, f"{self.origin.folder}/{name}")
+        return table.read() if table.exists() else small_frame(self._spark, [], DATASETS[name])
 
 
 def _never_stored(rows: DataFrame, table: Table) -> DataFrame:

@@ -83,6 +83,13 @@ class Workspace:
         offered = Origin() if self._starts_empty else Origin.at(self.offered_bank, self._copies)
         return BankTables(self.bank, offered)
 
+    def require_take_over(self) -> None:
+        """Refuse to go on unless the bank descends from the offered one and so shares its ids."""
+        if not (has_origin(self.bank) or Origin.at(self.offered_bank, copied=True).folder):
+            raise FileNotFoundError(f"{self.offered_bank.path} holds no papers or questions")
+        if (origin := self.bank_tables.origin).folder != self.offered_bank.absolute():
+            raise ValueError(f"cannot take over {self.offered_bank.path}: {origin}")
+
     @property
     def papers(self) -> Table:
         """The bank's papers."""

@@ -100,6 +100,16 @@ def test_a_second_bank_is_not_mixed_in(spark, awkward_dir, empty_dir, bank_dir):
     assert owners(spark, bank_dir) == {}
 
 
+def test_a_bank_in_use_is_taken_over_after_a_wrong_path(spark, awkward_dir, tmp_path, bank_dir):
+    in_use = str(tmp_path / "in use")
+    JOBS["load_questions"](spark, awkward_dir, in_use)
+    with pytest.raises(FileNotFoundError, match="no papers or questions"):
+        JOBS["create_bank_tables"](spark, f"{in_use} misspelt", bank_dir)
+    JOBS["create_bank_tables"](spark, in_use, bank_dir)
+    orphans = {row.id: None for row in stored(spark, bank_dir, "orphan_questions").collect()}
+    assert orphans and owners(spark, bank_dir) | orphans == owners(spark, in_use)
+
+
 def test_an_origin_may_change_only_once_the_bank_has_its_own_copy(spark, awkward_dir, tmp_path):
     data_dir = str(shutil.copytree(awkward_dir, tmp_path / "old"))
     in_place, compacted = str(tmp_path / "in place"), str(tmp_path / "compacted")
@@ -137,10 +147,13 @@ def test_deliveries_give_the_same_bank_wherever_they_stop(spark, awkward_dir, tm
     assert_same_rows(rejects, plain.answer_key_rejects(data))
 
 
-def test_kept_keys_outlive_a_file_of_the_same_path_and_serve_other_jobs(spark, tmp_path, bank_dir):
+def test_deliveries_may_reuse_paths_and_come_again_in_any_order(spark, tmp_path, bank_dir):
     keys = [{"2099/result.csv": KEY_HEADER + lines} for lines in (b"777,1,A\n777,2,B", b"777,1,C")]
-    extend_bank(spark, lay_out(tmp_path / "1", keys[0]), bank_dir)
-    second = extend_bank(spark, lay_out(tmp_path / "2", keys[1] | NEW_PAPER), bank_dir)
-    assert_same_rows(second, [("2099", "777", None, 1, None, 2, "new", "C", None)])
+    first, second = (lay_out(tmp_path / str(n), own | NEW_PAPER) for n, own in enumerate(keys))
+    for folder in first, second, first:
+        contents = extend_bank(spark, folder, bank_dir)
+    assert_same_rows(contents, [("2099", "777", None, 1, None, 1, "new", "C", None)])
+    outcomes = stored(spark, bank_dir, "delivered_documents")["delivery", "status", "reasons"]
+    assert_same_rows(outcomes, [(1, "loaded", None), (2, "rejected", "number_taken")])
     third = lay_out(tmp_path / "3", {"2099/777/b.md": "Câu 2. later".encode()})
     assert JOBS["load_questions"](spark, third, bank_dir).first().correct_answer == "B"
