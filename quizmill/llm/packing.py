@@ -18,7 +18,7 @@ from quizmill.llm.frames import in_small_batches, materialize, text_or_empty, wh
 from quizmill.llm.skew import deal_to_runs
 from quizmill.llm.tokens import Encoder, read_tokenizer
 from quizmill.llm.words import text_slices
-from quizmill.sources.lookups import broadcast_if_small
+from quizmill.sources.lookups import never_broadcast
 from quizmill.sources.scratch import small_frame
 
 MAX_TOKENS = 2048
@@ -150,15 +150,14 @@ def pack_documents(
     """From documents to the rows of :func:`assemble_sequences`, here with gaps in sequence_id.
 
     Token ids are stored once and stay out of the planning. A full piece is a sequence as it is and
-    is never shuffled. Odd rows are treated as :func:`cut_pieces` says.
+    is never shuffled; the others are shuffled twice. Odd rows are as in :func:`cut_pieces`.
     """
     pieces = cut_pieces(docs, tokenizer_file, max_tokens)
     pieces = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), "ids")
     is_full = F.col("length") == max_tokens
     places = place_pieces(pieces.where(~is_full).select("number", "length"), max_tokens)
     places = places.selectExpr("number", "2 * sequence_id AS sequence_id", "offset")
-    places = materialize(places, "places")
-    shared = pieces.where(~is_full).join(broadcast_if_small(places, places.count()), "number")
+    shared = pieces.where(~is_full).join(never_broadcast(places), "number")
     alone = pieces.where(is_full).selectExpr(
         "2 * number + 1", "ids", "array(doc_id)", "array(piece)", "array(0L)"
     )
