@@ -101,12 +101,15 @@ def _repeats(strings: DataFrame, lengths: Sequence[int], width: int) -> DataFram
     wanted = _shared_segments(_segments(strings, length, width), can_refine=bool(longer))
     suspects, _ = split_by_keys(strings, wanted, "key")
     cuts = materialize(_cut(suspects.join(never_broadcast(wanted), "key"), width), "cuts")
-    pieces = cuts.groupBy("piece", "home").agg(
-        F.first("text", ignorenulls=True).alias("text"), F.sum("copies").alias("copies")
-    )
-    found = _search_blocks(pieces.where("home IS NOT NULL"), width)
-    if not cuts.where("home IS NULL").isEmpty():
-        crowded = pieces.where("home IS NULL").selectExpr("piece AS key", "text", "copies")
+    housed, homeless = cuts.where("home IS NOT NULL"), cuts.where("home IS NULL")
+    if longer:
+        # These homes take few copies of anything, so equal pieces need no shuffle of their own.
+        by_home = _distinct(housed.repartition("home"))
+    else:
+        by_home = _distinct(housed).repartition("home")
+    found = _search_blocks(by_home.sortWithinPartitions("home"), width)
+    if not homeless.isEmpty():
+        crowded = _distinct(homeless).selectExpr("piece AS key", "text", "copies")
         found = found.union(_repeats(materialize(crowded, "crowded"), longer, width))
 
     stretches = found.groupBy("piece").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
@@ -120,6 +123,12 @@ def _repeats(strings: DataFrame, lengths: Sequence[int], width: int) -> DataFram
     )
 
 
+def _distinct(cuts: DataFrame) -> DataFrame:
+    """Equal pieces as one, with its ``text`` and all their ``copies``."""
+    text = F.first("text", ignorenulls=True).alias("text")
+    return cuts.groupBy("home", "piece").agg(text, F.sum("copies").alias("copies"))
+
+
 def _segments(strings: DataFrame, length: int, width: int) -> DataFrame:
     """Each string that has a window, with a short ``number`` and its runs of windows."""
     fields = {"minimizer": "long", "start": "int", "n_windows": "int", "recurs": "boolean"}
@@ -147,7 +156,8 @@ def _shared_segments(divided: DataFrame, can_refine: bool) -> DataFrame:
         .agg(
             F.count("*").alias("occurrences"),
             F.expr("sum(copies) > 1 OR bool_or(recurs) AS recurs"),
-            F.expr(f"min(xxhash64(number, start div {HOME_BYTES})) AS stretch"),
+            # Stretches that get the same number merely share a home.
+            F.expr(f"min(number ^ shiftleft(start div {HOME_BYTES}, 20)) AS stretch"),
         )
         .where("recurs")
         .select("minimizer", "occurrences", F.when(has_room, F.col("stretch")).alias("home"))
@@ -216,7 +226,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
 
 
 def _search_blocks(pieces: DataFrame, width: int) -> DataFrame:
-    """The stretches (piece, start, stop) that repeat within a block."""
+    """The stretches (piece, start, stop) that repeat within a block of pieces sorted by home."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -227,8 +237,7 @@ def _search_blocks(pieces: DataFrame, width: int) -> DataFrame:
                 {"piece": digests, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
             )
 
-    by_home = pieces.repartition("home").sortWithinPartitions("home")
-    return by_home.mapInArrow(search, "piece binary, start int, stop int")
+    return pieces.mapInArrow(search, "piece binary, start int, stop int")
 
 
 def _maximal_runs(stretches: DataFrame) -> DataFrame:
