@@ -18,6 +18,8 @@ from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.gru import Learner, Weights, initial_weights, log10_likelihoods
 from quizmill.llm.lexicon import END_KEY, SHAPES, Lexicon, token_keys
 from quizmill.llm.words import places_within, text_slices
+from quizmill.operators.groups import bucket_of
+from quizmill.operators.skew import salted_join
 from quizmill.sources.lookups import never_broadcast
 from quizmill.sources.scratch import stage
 
@@ -27,6 +29,8 @@ _FEWEST_UPDATES = 64
 # For training, longer documents are dealt to the shards in passages of so many tokens.
 _PASSAGE_TOKENS = 1 << 15
 
+_ROWS_PER_PROBE = 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -209,9 +213,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     read = _read(_texts(docs), model)
     read = materialize(read.withColumn("row_id", F.monotonically_increasing_id()), "scores")
+    uses = read.select("row_id", F.explode("rare_keys").alias("key"))
+    # A word that was rare in training may be common here. A share of the rows shows which to salt.
+    probed = uses.where(bucket_of(["row_id"], _ROWS_PER_PROBE) == 0)
+    sizes = probed.groupBy("key").agg((_ROWS_PER_PROBE * F.count("*")).alias("n_uses"))
     rare = (
-        read.select("row_id", F.explode("rare_keys").alias("key"))
-        .join(never_broadcast(model.counts), "key")
+        salted_join(uses, model.counts, "key", "n_uses", "row_id", sizes=sizes)
         .groupBy("row_id")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
     )
