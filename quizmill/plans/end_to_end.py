@@ -16,7 +16,8 @@ from quizmill.plans.conversion_steps import Conversion
 from quizmill.plans.enrichment_steps import Enrichment, guess_for_trial
 from quizmill.plans.evaluation import publish_evaluation
 from quizmill.schemas import FIGURE_KEY, FIGURES, PAPER_KEY, QUESTION_KEY
-from quizmill.sources.scratch import concurrently
+from quizmill.sources.lookups import only
+from quizmill.sources.scratch import checkpoint, concurrently
 from quizmill.sources.workspace import Workspace
 
 _GRADE = "if(ai_answer IS NULL, NULL, ai_answer <=> correct_answer)"
@@ -91,6 +92,19 @@ def refresh_bank(
     )
 
 
+def _store_documents(work: Workspace, documents: DataFrame) -> DataFrame:
+    """Write the documents that are new or changed, and return all of them as they are stored."""
+    table = work.table("uploads/exam_documents", ["upload_path"])
+    if table.is_new():
+        return table.upsert(documents)
+    version = "upload_path", F.xxhash64("text", "modified_at").alias("version")
+    offered = checkpoint(documents.select(*version))
+    changed = checkpoint(offered.subtract(table.read().select(*version)).select("upload_path"))
+    if not changed.isEmpty():
+        table.upsert(only(documents, changed))
+    return only(table.read(), offered.select("upload_path"))
+
+
 def _store_figures(work: Workspace, converted: DataFrame, filed: DataFrame) -> None:
     """Add the figures whose name is still free in their paper; loaded documents choose first."""
     table = work.table("figures", FIGURE_KEY).create(FIGURES)
@@ -120,8 +134,7 @@ def uploads_to_questions(
     """
     work = Workspace(spark, data_dir, bank_dir)
     converted = Conversion(work, converter).run()
-    documents = conversion.file_documents(converted)
-    filed = work.table("uploads/exam_documents", ["upload_path"]).upsert(documents)
+    filed = _store_documents(work, conversion.file_documents(converted))
     unfiled = work.table("unfiled_uploads").replace(
         converted.join(filed.selectExpr("upload_path AS path"), "path", "left_anti").selectExpr(
             "path", "if(status = 'converted', 'no_paper', status) AS status", "error"

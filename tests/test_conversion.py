@@ -138,6 +138,16 @@ def test_only_a_new_version_or_a_retry_converts_again(spark, tmp_path, bank_dir,
     assert notes(calls) == {"fine": 2, "torn": 3}
 
 
+def test_uploads_are_filed_again_only_if_they_have_changed(spark, tmp_path, bank_dir, converter):
+    texts = {name: f"Mã đề {code} Câu 1. x" for name, code in (("a.pdf", 101), ("b.pdf", 102))}
+    for run, change in enumerate([{}, {}, {"b.pdf": "Mã đề 102 Câu 2. y"}]):
+        contents = {name: text.encode() for name, text in (texts | change).items()}
+        data_dir = uploads(tmp_path / str(run), contents)
+        result = JOBS["uploads_to_questions"](spark, data_dir, bank_dir, converter)
+    assert_same_rows(result["path", "question_number"], [("a.pdf", None), ("b.pdf", 2)])
+    assert spark.read.parquet(f"{bank_dir}/uploads/exam_documents/commit=*").count() == 3
+
+
 def test_plain_factories_are_told_apart_by_code_and_settings():
     factories = [lambda: bytes.decode, lambda: bytes.hex, partial(shout, 1), partial(shout, 2)]
     identities = [describe_converter(factory).identity for factory in factories * 2]
