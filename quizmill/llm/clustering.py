@@ -74,7 +74,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
     null. Further columns are ignored, and no rows give no clusters.
     """
     points = _quantise(in_small_batches(vectors), settings)
-    drawn = _first_drawn(points, settings)
+    drawn = _first_drawn(points, vectors.count(), settings)
     centroids = drawn[: settings.clusters]
     sample = drawn[: settings.pivot_sample] if len(drawn) else np.zeros((1, settings.dimensions))
     pivots = principal_pivots(sample[: settings.clusters], sample, settings.pivots)
@@ -97,11 +97,20 @@ def _quantise(vectors: DataFrame, settings: KMeans) -> DataFrame:
     )
 
 
-def _first_drawn(points: DataFrame, settings: KMeans) -> np.ndarray:
+def _first_drawn(points: DataFrame, n_rows: int, settings: KMeans) -> np.ndarray:
+    """The points with the lowest draws, in order.
+
+    Every task would send its own lowest ones, so draws are first narrowed to those with as many
+    leading zeros as ``n_rows`` promise enough of. If too few turn up, one zero less is asked for.
+    """
     draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = points.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "point")
-    first = [row.point for row in drawn.take(max(settings.clusters, settings.pivot_sample))]
-    return np.array(first, np.int64).reshape(-1, settings.dimensions)
+    drawn, count = points.withColumn("draw", draw), max(settings.clusters, settings.pivot_sample)
+    for zeros in reversed(range(len(f"{n_rows // (2 * count):x}"))):
+        low = drawn.where(F.col("draw").startswith("0" * zeros)) if zeros else drawn
+        first = low.orderBy(F.asc_nulls_last("draw"), "point").take(count)
+        if len(first) == count:
+            break
+    return np.array([row.point for row in first], np.int64).reshape(-1, settings.dimensions)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

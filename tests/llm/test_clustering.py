@@ -90,6 +90,14 @@ def test_odd_rows(spark, rows):
     assert fitted.inertia == sum(far for _, _, far in members)
 
 
+@pytest.mark.parametrize("usable", [3000, 5])
+def test_narrowing_the_draw_keeps_the_first_centroids(spark, usable):
+    rows = [(at, vector if at < usable else None) for at, vector in blobs(3000)]
+    fit = KMeans(dimensions=6, clusters=4, rounds=0, pivot_sample=4)
+    fitted = cluster_vectors(table(spark, rows, VECTORS), fit)
+    assert [row["centroid"] for row in records(fitted.clusters)] == plain_clustering(rows, fit)[1]
+
+
 def test_bounds_spare_most_comparisons(spark):
     fitted = cluster_vectors(table(spark, blobs(600), VECTORS), KMeans(6, 24, pivots=4))
     assert fitted.members.selectExpr("avg(n_compared)").first()[0] < 5
