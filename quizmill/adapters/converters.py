@@ -51,4 +51,6 @@ def _installed_version(package: str) -> str:
 # For scanned PDFs: recognises layout, text and formulas and cuts out the figures. Executors need
 # the ``marker-pdf`` package and its model weights. If only they have it, state its version with
 # ``dataclasses.replace``, or an upgrade goes unnoticed.
-layout_converter = NamedConverter(_load_recogniser, "layout", _installed_version("marker-pdf"))
+layout_converter = NamedConverter(
+    _load_recogniser, "layout", _installed_version("marker-pdf"), seconds_per_file=1800
+)

@@ -4,8 +4,9 @@ import hashlib
 import inspect
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from quizmill.functions.binding import computed_once
 from quizmill.functions.paths import file_name, safe_stem
 from quizmill.functions.text import digest
 from quizmill.operators.groups import bucket_of, sum_before
+from quizmill.operators.isolation import Aborted, Isolated
 from quizmill.schemas import BINARY, STRING, schema_of
 from quizmill.vocabulary import DEFAULT_YEAR, MAX_UPLOAD_BYTES, UPLOAD_EXTENSIONS
 
@@ -46,6 +48,9 @@ class NamedConverter:
     Stored results are reused only under the same ``name`` and ``version``. A task gets about
     ``bytes_per_task`` or ``files_per_task``, whichever is reached first. Results are stored after
     every ``tasks_per_wave``, by default four for each core.
+
+    With ``seconds_per_file`` the converter runs in a process of its own. A file that takes longer,
+    or crashes that process, then fails like one that raises an exception.
     """
 
     factory: Callable[[], Converter]
@@ -54,6 +59,7 @@ class NamedConverter:
     bytes_per_task: int = 32 * 1024 * 1024
     files_per_task: int = 20
     tasks_per_wave: int | None = None
+    seconds_per_file: float | None = None
 
     def __call__(self) -> Converter:
         return self.factory()
@@ -130,6 +136,24 @@ def _outcome(convert: Converter, content: bytes) -> dict[str, Any]:
         return {"status": "failed", "error": message.encode(errors="replace")}
 
 
+def _isolated_outcome(isolated: Isolated, content: bytes) -> dict[str, Any]:
+    try:
+        return isolated(content)
+    except Aborted as failure:
+        return {"status": "failed", "error": f"the converter {failure}"}
+
+
+@contextmanager
+def _converting(factory: Callable[[], Converter]) -> Iterator[Callable[[bytes], dict[str, Any]]]:
+    """One task's way from bytes to their outcome. The converter is loaded for the first of them."""
+    if seconds := getattr(factory, "seconds_per_file", None):
+        with closing(Isolated(lambda: partial(_outcome, factory()), seconds)) as isolated:
+            yield partial(_isolated_outcome, isolated)
+    else:
+        loaded = cache(factory)
+        yield lambda content: _outcome(loaded(), content)
+
+
 def convert_documents(
     files: DataFrame,
     converter_factory: Callable[[], Converter],
@@ -149,14 +173,13 @@ def convert_documents(
     layout = to_arrow_schema(schema)
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = None
-        for batch in batches:
-            results = batch.drop_columns("content").to_pylist()
-            for result, data in zip(results, batch["content"]):
-                if data.is_valid:
-                    convert = convert or converter_factory()
-                    result.update({"error": None} | _outcome(convert, data.as_py()))
-            yield pa.RecordBatch.from_pylist(results, layout)
+        with _converting(converter_factory) as outcome_of:
+            for batch in batches:
+                results = batch.drop_columns("content").to_pylist()
+                for result, data in zip(results, batch["content"]):
+                    if data.is_valid:
+                        result.update({"error": None} | outcome_of(data.as_py()))
+                yield pa.RecordBatch.from_pylist(results, layout)
 
     return waiting.mapInArrow(convert_all, schema)
 
