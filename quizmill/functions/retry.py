@@ -12,6 +12,9 @@ UNAVAILABLE = ("503", "UNAVAILABLE")
 REFUSED = (*UNAVAILABLE, "high demand")
 RETRYABLE = (*RATE_LIMITED, *REFUSED)
 
+# How a provider says that it does not accept the caller's credentials.
+DENIED = r"\b(?:401|403|UNAUTHENTICATED|PERMISSION_DENIED)\b"
+
 # Attempts per question, and waits in seconds: between questions, before a retry, per attempt
 # during an outage, and on top of the provider's own hint.
 MAX_ATTEMPTS = 3
@@ -32,6 +35,11 @@ def is_retryable(error: Column) -> Column:
     return mentions(error, RETRYABLE)
 
 
+def was_turned_away(error: Column) -> Column:
+    """Whether a call failed on quota, outage or credentials, not on its question. Never null."""
+    return (is_retryable(error) | error.rlike(DENIED)).eqNullSafe(True)
+
+
 def will_retry(error: Column, attempt: Column, max_attempts: int = MAX_ATTEMPTS) -> Column:
     """Whether another attempt follows this one. Never null."""
     return (is_retryable(error) & (attempt < max_attempts)).eqNullSafe(True)

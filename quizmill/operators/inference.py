@@ -53,6 +53,10 @@ class CallFailed(Exception):
         self.partial_reply = partial_reply
 
 
+class ModelUnavailable(Exception):
+    """The provider turns every call away. All replies so far are stored, so start again later."""
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How fast a model is asked.
@@ -66,6 +70,9 @@ class CallPolicy:
     Jain, 1989). It is halved after a wave in which more than ``tolerated_share`` of the attempts
     were throttled. After any other it rises, by a step that makes up for the last halving in
     ``recovery_waves``.
+
+    Once whole waves in a row have been turned away, ``patience`` attempts or more in all, the job
+    raises :class:`ModelUnavailable` instead of sending the next wave. That too needs a rate.
     """
 
     rate: float | None = 5.0
@@ -75,6 +82,7 @@ class CallPolicy:
     sleep: Callable[[float], None] = time.sleep
     tolerated_share: float = 0.02
     recovery_waves: int = 8
+    patience: int = 1000
 
     @property
     def tasks(self) -> int | None:

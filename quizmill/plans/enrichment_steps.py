@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.adapters.offline import LongestOptionModel, ReplayModel
-from quizmill.functions.retry import RATE_LIMITED, mentions, will_retry
+from quizmill.functions.retry import RATE_LIMITED, mentions, was_turned_away, will_retry
 from quizmill.functions.wording import wording
 from quizmill.operators import replies, requests
 from quizmill.operators.figures import figure_links
 from quizmill.operators.groups import bucket_of
-from quizmill.operators.inference import CallPolicy, Model, infer
+from quizmill.operators.inference import CallPolicy, Model, ModelUnavailable, infer
 from quizmill.schemas import DOUBLE, LONG, STRING, schema_of
 from quizmill.sources.lookups import narrowed, never_broadcast, without
 from quizmill.sources.scratch import checkpoint, small_frame, stage
@@ -107,6 +107,7 @@ class Enrichment:
         self._last_call_id, self._last_run_id = (max(mark, OWN_IDS_START) for mark in marks)
         self._rates = RateControl(work, model.name, self.policy)
         self._unread_wave: DataFrame | None = None
+        self._turned_away = 0
 
     def items(self) -> DataFrame:
         """The questions that need an answer now."""
@@ -142,7 +143,8 @@ class Enrichment:
     def run(self, retry_failed: bool = True) -> DataFrame:
         """Recover, ask about all that is still pending, merge both, and return the last attempts.
 
-        Without ``retry_failed``, a question is not asked again until its wording is revised.
+        Without ``retry_failed``, a question is not asked again until its wording is revised. Calls
+        that the provider turned away do not count, as the model never saw them.
         """
         chosen, ended = self._replies(checkpoint(self.items()), retry_failed)
         self.merge(chosen)
@@ -182,7 +184,8 @@ class Enrichment:
         if recovered is not None:
             items = items.join(recovered.where("ai_answer IS NOT NULL"), "id", "left_anti")
             if not retry_failed:
-                asked = self.work.calls.read().selectExpr("question_id AS id", "wording")
+                heard = self.work.calls.read().where(~was_turned_away(F.col("error")))
+                asked = heard.selectExpr("question_id AS id", "wording")
                 items = items.select("*", wording()).join(asked, ["id", "wording"], "left_anti")
             items = checkpoint(items)
         ended = self.ask(self.model.prepare(items, self.policy.max_attempts))
@@ -229,6 +232,8 @@ class Enrichment:
 
     def _store_wave(self, wave: DataFrame) -> DataFrame:
         self._read_wave()
+        if self.policy.rate and self._turned_away >= self.policy.patience:
+            raise ModelUnavailable(f"{self.model.name} turned {self._turned_away} calls away")
         calls = infer(wave, self.model, self._rates.policy, self._last_run_id, self._last_call_id)
         stored = self._unread_wave = self.work.calls.append(calls)
         self._has_calls = True
@@ -237,9 +242,14 @@ class Enrichment:
         return stored
 
     def _read_wave(self) -> None:
-        """Take note of the last wave's ids and throttling. Without a rate that can wait."""
+        """Take note of the last wave's ids and refusals. Without a rate that can wait."""
         if (wave := self._unread_wave) is not None:
-            throttled = F.count_if(mentions(F.col("error"), RATE_LIMITED))
-            highest, *counts = wave.agg(F.max("call_id"), F.count("*"), throttled).first()
+            highest, attempts, throttled, turned_away = wave.agg(
+                F.max("call_id"),
+                F.count("*"),
+                F.count_if(mentions(F.col("error"), RATE_LIMITED)),
+                F.count_if(was_turned_away(F.col("error"))),
+            ).first()
             self._last_call_id, self._unread_wave = highest or self._last_call_id, None
-            self._rates.record(self._last_call_id, *counts)
+            self._turned_away = self._turned_away + attempts if turned_away == attempts else 0
+            self._rates.record(self._last_call_id, attempts, throttled)
