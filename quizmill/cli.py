@@ -24,7 +24,7 @@ _OPTIONS = {
 # Parameters that are put together from several options.
 _GROUPS = {
     "policy": (CallPolicy, {"rate": float, "pause_seconds": float, "questions_per_task": int}),
-    "pace": (Pace, {"files_per_batch": int, "every": str}),
+    "pace": (Pace, {"files_per_batch": int, "every": str, "sweep_seconds": int}),
 }
 
 

@@ -164,35 +164,15 @@ def read_binary(
     return listed.withColumn("content", _content(uri, max_bytes))
 
 
-def _as_text(files: DataFrame) -> DataFrame:
+def as_text(files: DataFrame) -> DataFrame:
+    """Files with their content as ``text`` and their length as ``size_bytes``."""
     text = "try_validate_utf8(CAST(content AS string)) AS text"
     return files.selectExpr("path", text, "modified_at", "length AS size_bytes")
 
 
 def read_text_files(spark: SparkSession, root: str, names: str) -> DataFrame:
     """Whole files as path, text, modified_at and size_bytes. Text that is not UTF-8 is null."""
-    return _as_text(read_binary(spark, root, names))
-
-
-def stream_text_files(
-    root: Folder, names: str, glob: str, inbox: Folder, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of path, text and modified_at for the files that appear, each path once.
-
-    ``glob`` matches the same ``names``. The files that Spark's source passes over are copied to
-    ``inbox`` now and join the stream from there; later ones of that kind wait for the next start.
-    """
-    spark, table = root.spark, "passed_over.parquet"
-    if _direct_address(root):
-        missed = list_files(spark, root.path, names).where(file_source.is_passed_over())
-        if inbox.has(table):
-            known = spark.read.schema(TEXT_FILES).parquet(inbox / table)
-            missed = checkpoint(missed.join(known, "path", "left_anti"))
-        if not missed.isEmpty():
-            texts = _as_text(read_listed(missed, root.path)).select(*TEXT_FILES.names)
-            texts.write.parquet(inbox / table, mode="append")
-    found = _as_text(file_source.stream(root, glob, files_per_batch)).select(*TEXT_FILES.names)
-    return found.union(file_source.stream_parquet(inbox, table, TEXT_FILES, files_per_batch))
+    return as_text(read_binary(spark, root, names))
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:

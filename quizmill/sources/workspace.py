@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.schemas import ANSWER_KEY, DATASETS, FIGURE_KEY, FIGURES, OWN_CALLS
 from quizmill.sources import file_source, trees
 from quizmill.sources.folders import Folder
+from quizmill.sources.following import FollowedTree
 from quizmill.sources.lookups import stored_bytes, without
 from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
 from quizmill.sources.revisions import Revisions
@@ -182,25 +183,25 @@ class Workspace:
     def stream(
         self, name: str, files_per_batch: int | None = None, for_parsing: bool = False
     ) -> DataFrame:
-        """A dataset of the input folder as a stream, oldest file first.
-
-        Rows come from the Parquet files in ``<name>.parquet``. Unless that was there when the bank
-        first followed the folder, documents and key files come from the tree itself as well.
-        """
+        """The Parquet files in the input folder's ``<name>.parquet`` as a stream, oldest first."""
         schema, file = DATASETS[name], f"{name}.parquet"
         rows = file_source.stream_parquet(self.data, file, schema, files_per_batch)
-        if name in _TREE_STREAMS:
-            source = hashlib.sha256(f"{self.data.absolute()}/{name}".encode()).hexdigest()[:24]
-            notes = Folder(self.spark, self.bank / f"streams/source-{source}")
-            # A restarted stream must have the sources that it had.
-            if not notes.remember("is_table.json", lambda: self.data.has(file)):
-                names = _TREE_STREAMS[name]
-                files = trees.stream_text_files(self.data, *names, notes, files_per_batch)
-                return rows.unionByName(files.select(*schema.names))
         if for_parsing and self.data.has(file):
             return self._spread(rows, stored_bytes(self.delivered(name)))
         return rows
 
+    def followed_tree(self, name: str, stream: str) -> FollowedTree | None:
+        """The documents or key files of the input folder's tree, as one stream follows them.
+
+        There is none if ``<name>.parquet`` was there when that stream first started.
+        """
+        source = hashlib.sha256(f"{self.data.absolute()}/{name}".encode()).hexdigest()[:24]
+        notes = Folder(self.spark, self.bank / f"streams/{stream}/tree-{source}")
+        # A restarted stream must have the sources that it had.
+        if notes.remember("is_table.json", lambda: self.data.has(f"{name}.parquet")):
+            return None
+        return FollowedTree(self.data, *_TREE_STREAMS[name], notes)
+
     def _has_own_tables(self) -> bool:
         """A real bank's outputs carry ids, so even reading the offered tables adopts them."""
         if self._bank_dir and has_origin(self.bank):

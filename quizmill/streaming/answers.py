@@ -17,7 +17,7 @@ from quizmill.schemas import INT, LONG, QUESTION_KEY, STRING, TIMESTAMP, schema_
 from quizmill.sources.lookups import outranking
 from quizmill.sources.scratch import checkpoint, concurrently, measured_checkpoint
 from quizmill.sources.workspace import Workspace
-from quizmill.streaming.runner import Pace, start, wait_for
+from quizmill.streaming.runner import Arrivals, Pace
 
 # The document that each question has its wording from.
 QUESTION_SOURCES = schema_of(paper_id=LONG, question_number=INT, modified_at=TIMESTAMP, path=STRING)
@@ -95,8 +95,7 @@ def stream_answer_questions(
     answering = _Answering(work, Enrichment(work, model, policy))
     # What has arrived goes first, so that no wording is paid for which is already replaced.
     for stage in dict.fromkeys([replace(pace, every=None), pace]):
-        arrivals = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
-        wait_for(start(work, "answer_questions", arrivals, answering.take, stage))
+        Arrivals(work, "answer_questions", ["exam_documents"]).run(answering.take, stage)
         answering.catch_up()
 
     outcome = F.when(F.isnull("ai_answer"), "failed")

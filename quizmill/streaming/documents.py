@@ -1,7 +1,8 @@
 """Streams of exam documents and answer key files.
 
 Which version wins is decided by comparing rows, never by their order of arrival, so there is no
-watermark and no file is too late.
+watermark and no file is too late. A file that is overwritten in a tree arrives again, as a later
+version. It replaces the questions and keys that it names, and leaves any others in force.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,11 @@ from quizmill.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from quizmill.sources.lookups import join_stored, outranking
+from quizmill.sources.lookups import join_stored, only, outranking, without
 from quizmill.sources.scratch import concurrently
 from quizmill.sources.tables import Table
 from quizmill.sources.workspace import Workspace
-from quizmill.streaming.runner import Pace, start, wait_for
+from quizmill.streaming.runner import Arrivals, Pace
 
 LIVE_QUESTIONS = schema_of(
     paper_id=LONG,
@@ -63,7 +64,8 @@ KEYED_QUESTIONS = schema_of(
 def _take_keys(table: Table, files: DataFrame, tag: str) -> DataFrame:
     """Bring a batch of key files into the keys in force and return those that changed."""
     arrived = answer_keys.read_answer_keys(files)
-    winners = outranking(arrived, table.read(), ANSWER_KEY, answer_keys.precedence())
+    *file, line = answer_keys.precedence()
+    winners = outranking(arrived, table.read(), ANSWER_KEY, [*file, "modified_at", line])
     return table.upsert(winners, tag)
 
 
@@ -89,8 +91,7 @@ def stream_load_documents(
             lambda: work.table("live_skipped_documents").append(skipped, tag),
         )
 
-    arrivals = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
-    wait_for(start(work, "load_documents", arrivals, load, pace))
+    Arrivals(work, "load_documents", ["exam_documents"]).run(load, pace)
     return questions.read().selectExpr(
         *QUESTION_KEY,
         "path",
@@ -133,8 +134,7 @@ def stream_regrade_papers(
         due = papers if scores.is_new() else papers.join(changed, PAPER_KEY, "left_semi")
         scores.upsert(_paper_grades(due, answers, keys.read()), tag)
 
-    arrivals = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)
-    wait_for(start(work, "regrade_papers", arrivals, regrade, pace))
+    Arrivals(work, "regrade_papers", ["answer_key_files"]).run(regrade, pace)
     if scores.is_new():
         scores.upsert(_paper_grades(papers, answers, keys.read()))
     return scores.read()
@@ -156,22 +156,21 @@ def stream_questions_with_keys(
     """Pair questions with their keys in ``keyed_questions``, whichever of the two arrives first.
 
     A question is stored at once and updated when its key or a correction comes. Both inputs share
-    one query, so a batch always sees every earlier arrival of either kind.
+    one query, so a batch always sees every earlier arrival of either kind. A document that comes
+    again replaces all its earlier blocks.
     """
     work = Workspace(spark, data_dir, bank_dir)
     keys = work.table("arrived_keys", ANSWER_KEY).create(KEYS_IN_FORCE)
     questions = work.table("keyed_questions", ["path", "block_no"]).create(KEYED_QUESTIONS)
 
     def pair(batch: DataFrame, tag: str) -> None:
-        changed = _take_keys(keys, batch.where("is_key_file"), tag)
-        blocks = docs.segment_questions(docs.with_path_keys(batch.where("NOT is_key_file")))
-        questions.upsert(_paired(blocks, keys.read(), changed, questions.read()), tag)
-
-    documents = work.stream("exam_documents", pace.files_per_batch, for_parsing=True)
-    key_files = work.stream("answer_key_files", pace.files_per_batch, for_parsing=True)
-    arrivals = combine(
-        documents.selectExpr("*", "false AS is_key_file"),
-        key_files.selectExpr("*", "true AS is_key_file"),
-    )
-    wait_for(start(work, "questions_with_keys", arrivals, pair, pace))
+        changed = _take_keys(keys, batch.where("dataset = 'answer_key_files'"), tag)
+        documents = batch.where("dataset = 'exam_documents'")
+        blocks = docs.segment_questions(docs.with_path_keys(documents))
+        old, replaced = questions.read(), None
+        if not questions.is_new():
+            old, replaced = without(old, documents[["path"]]), only(old, documents[["path"]])
+        questions.upsert(_paired(blocks, keys.read(), changed, old), tag, clear=replaced)
+
+    Arrivals(work, "questions_with_keys", ["exam_documents", "answer_key_files"]).run(pair, pace)
     return questions.read().drop(*PAPER_KEY, "modified_at")

@@ -1,13 +1,15 @@
 """Run streams into the bank's tables so that a restart loses and repeats nothing."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quizmill.sources.scratch import is_local
+from quizmill.operators.groups import combine
+from quizmill.sources.scratch import checkpoint, is_local
 from quizmill.sources.workspace import Workspace
 
 # Takes a micro-batch and the tag under which all of its writes are made.
@@ -28,10 +30,12 @@ class Pace:
     """How a stream is consumed: by default everything that has arrived, and then the job ends.
 
     With ``every``, such as '1 minute', it keeps running and looks for new files at that interval.
+    A tree is then also searched for overwritten files, once in ``sweep_seconds``.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    sweep_seconds: int = 300
 
 
 @contextmanager
@@ -78,3 +82,54 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+class Arrivals:
+    """The stream ``name`` of documents, key files or both, from tables or from a folder tree.
+
+    Batches have path, text, modified_at and ``dataset``. A file of a tree is opened once for each
+    version, comes again if it is overwritten, and is never twice in one batch.
+    """
+
+    def __init__(self, work: Workspace, name: str, datasets: Sequence[str]):
+        self._work, self._name, self._datasets = work, name, datasets
+        followed = {dataset: work.followed_tree(dataset, name) for dataset in datasets}
+        self._trees = {dataset: tree for dataset, tree in followed.items() if tree}
+
+    def run(self, handle: BatchHandler, pace: Pace) -> None:
+        """Hand all batches to ``handle`` until the stream ends."""
+        self._sweep(caught_up=False)
+        query = self._start(handle, pace)
+        if not pace.every:
+            wait_for(query)
+            if self._sweep(caught_up=True):
+                wait_for(self._start(handle, pace))
+            return
+        try:
+            while not query.awaitTermination(pace.sweep_seconds):
+                is_idle = query.lastProgress is not None and not query.status["isDataAvailable"]
+                self._sweep(caught_up=is_idle)
+        finally:
+            query.stop()
+
+    def _sweep(self, caught_up: bool) -> bool:
+        return any([tree.sweep(caught_up) for tree in self._trees.values()])
+
+    def _start(self, handle: BatchHandler, pace: Pace) -> StreamingQuery:
+        def take(batch: DataFrame, tag: str) -> None:
+            handle(self._new_versions(batch, tag) if self._trees else batch, tag)
+
+        stream = combine(*(self._stream(name, pace.files_per_batch) for name in self._datasets))
+        return start(self._work, self._name, stream, take, pace)
+
+    def _stream(self, dataset: str, files_per_batch: int | None) -> DataFrame:
+        rows = self._work.stream(dataset, files_per_batch, for_parsing=True)
+        if tree := self._trees.get(dataset):
+            rows = rows.unionByName(tree.stream(files_per_batch))
+        return rows.withColumn("dataset", F.lit(dataset))
+
+    def _new_versions(self, batch: DataFrame, tag: str) -> DataFrame:
+        stored = checkpoint(batch.withColumn("arrival", F.monotonically_increasing_id()))
+        parts = {name: stored.where(F.col("dataset") == name) for name in self._datasets}
+        parts |= {name: tree.take(parts[name], tag) for name, tree in self._trees.items()}
+        return combine(*parts.values()).drop("arrival")
