@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quizmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +40,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkingFolder(Folder):
+    """A fresh part of the shared folder. As it names itself, it can remove nobody else's files."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, fresh_folder(spark, purpose))
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
