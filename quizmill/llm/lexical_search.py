@@ -4,9 +4,14 @@ The index is a table with one row per block of documents, written without a shuf
 the blocks in groups of bounded size. A task sums each query's weighted slices into an upper bound
 for every document, and scores exactly all those whose bound reaches the lowest of the best scores
 that it has so far. So the ranking is that of scoring everything.
+
+Blocks hold nothing that depends on the rest of the corpus. An index therefore grows by segments of
+further blocks, without rewriting any, and ranks as if it had been built at once.
 """
 
+import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,6 +26,7 @@ from quizmill.llm.frames import in_small_batches, materialize, text_bytes
 from quizmill.llm.signatures import Block
 from quizmill.llm.words import text_slices
 from quizmill.operators.groups import bucket_of, sum_before, top_per_group
+from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.lookups import broadcast_if_small, never_broadcast
 from quizmill.sources.scratch import fresh_folder
 
@@ -61,10 +67,13 @@ class BM25:
 
 
 class SignatureIndex:
-    """The index of a corpus, stored in a folder that all executors can reach."""
+    """The complete segments that a folder holds now. All executors must be able to reach it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.blocks = in_small_batches(spark.read.parquet(folder))
+        self._folder = Folder(spark, folder)
+        if not (segments := [self._folder / name for name in self._folder.marked()]):
+            raise FileNotFoundError(f"{folder} holds no index")
+        self.blocks = in_small_batches(spark.read.parquet(*segments))
         lengths = self.blocks.select(F.explode("lengths").alias("n"))
         self.n_docs, self.n_terms = lengths.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
 
@@ -77,18 +86,23 @@ class SignatureIndex:
         Any other row is a document, also if it is repeated or its doc_id is null. Further columns
         are ignored, and no rows give an index that finds nothing.
         """
+        home = Folder(docs.sparkSession, folder or fresh_folder(docs.sparkSession, "signatures"))
+        if home.marked():
+            raise FileExistsError(f"{home.path} already holds an index")
+        _write_segment(docs, home, "first")
+        return cls(docs.sparkSession, home.path)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, BLOCK_TEXT_BYTES):
-                if block := signatures.build_block(batch["doc_id"], batch["text"].to_pylist()):
-                    yield block
+    def add(self, docs: DataFrame, delivery: str) -> "SignatureIndex":
+        """The index with further documents, which are taken as in :meth:`build`.
 
-        folder = folder or fresh_folder(docs.sparkSession, "signatures")
-        texts = in_small_batches(docs).select("doc_id", text_bytes().alias("text"))
-        ids = texts.schema["doc_id"].dataType.simpleString()
-        blocks = texts.mapInArrow(index, f"doc_ids array<{ids}>, {signatures.BLOCK_COLUMNS}")
-        blocks.write.options(**_ROW_GROUPS).parquet(folder)
-        return cls(docs.sparkSession, folder)
+        A ``delivery`` counts once it is complete, and only once, so the same call continues after a
+        stop. Ids get the type of the earlier ones. This object goes on searching what it had.
+        """
+        name = hashlib.sha256(delivery.encode()).hexdigest()[:24]
+        if not any(segment.startswith(name) for segment in self._folder.marked()):
+            doc_id = F.col("doc_id").cast(self.blocks.schema["doc_ids"].dataType.elementType)
+            _write_segment(docs.select(doc_id, "text"), self._folder, name)
+        return SignatureIndex(docs.sparkSession, self._folder.path)
 
     def search(self, items: DataFrame, top: int = 50, scoring: BM25 = BM25()) -> DataFrame:
         """Each item's ``top`` documents with a positive score: item_id, rank, doc_id and score.
@@ -148,6 +162,21 @@ class SignatureIndex:
         return hits if len(sent.value) else hits.limit(0)
 
 
+def _write_segment(docs: DataFrame, folder: Folder, name: str) -> None:
+    """Store the blocks of some documents. Every attempt has a subfolder of its own."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BLOCK_TEXT_BYTES):
+            if block := signatures.build_block(batch["doc_id"], batch["text"].to_pylist()):
+                yield block
+
+    texts = in_small_batches(docs).select("doc_id", text_bytes().alias("text"))
+    ids = texts.schema["doc_id"].dataType.simpleString()
+    blocks = texts.mapInArrow(index, f"doc_ids array<{ids}>, {signatures.BLOCK_COLUMNS}")
+    writer = blocks.write.options(**_ROW_GROUPS).option(MARK_SUCCESS, "true")
+    writer.parquet(folder / f"{name}-{uuid.uuid4().hex}")
+
+
 def _in_passes(items: DataFrame, top: int) -> DataFrame:
     """Each item's distinct ``terms``, and the number of the ``pass`` that serves it."""
 

@@ -76,6 +76,26 @@ def test_full_filters_small_blocks_and_many_passes_change_nothing(spark, monkeyp
     assert_same_rows(result, plain_ranking(DOCS, asked, 3, 12, 100))
 
 
+def test_an_index_that_grew_by_deliveries_ranks_like_one_built_at_once(spark, tmp_path):
+    folder, asked = str(tmp_path / "index"), [item for item in ASKED if item[0] != 21]
+    first = SignatureIndex.build(table(spark, DOCS[:100]), folder)
+    march = table(spark, DOCS[100:430], "doc_id int, text string, source string").repartition(3)
+    torn = march.selectExpr("doc_id", "if(doc_id = 300, raise_error('stopped'), text) AS text")
+    with pytest.raises(Exception, match="stopped"):
+        first.add(torn, "2031/march")
+    assert SignatureIndex(spark, folder).n_docs == 100
+
+    grown = first.add(march, "2031/march").add(march, "2031/march").add(table(spark, []), "")
+    grown = grown.add(table(spark, DOCS[430:]), "2031/april")
+    items = table(spark, asked, ITEMS)
+    assert_same_rows(grown.search(items), plain_ranking(DOCS, asked, 50))
+    assert_same_rows(first.search(items), plain_ranking(DOCS[:100], asked, 50))
+    with pytest.raises(FileExistsError):
+        SignatureIndex.build(march, folder)
+    with pytest.raises(FileNotFoundError):
+        SignatureIndex(spark, str(tmp_path / "elsewhere"))
+
+
 @pytest.mark.parametrize("docs, items", [([], ASKED[:2]), (DOCS[:2], [])])
 def test_no_rows_find_nothing(spark, docs, items):
     assert SignatureIndex.build(table(spark, docs)).search(table(spark, items, ITEMS)).isEmpty()
