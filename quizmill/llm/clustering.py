@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quizmill.llm.frames import in_small_batches, materialize
+from quizmill.llm.frames import distil, in_small_batches, materialize
 from quizmill.llm.simplex import Simplex, exact_type, principal_pivots
 from quizmill.sources.scratch import small_frame
 
@@ -62,11 +62,15 @@ class Clustering:
     inertia: int | None
 
 
-def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clustering:
+def cluster_vectors(
+    vectors: DataFrame, settings: KMeans = KMeans(), start: DataFrame | None = None
+) -> Clustering:
     """Cluster the ``embedding`` of every row by Lloyd's rounds, then assign all once more.
 
     A vector goes to the nearest centroid, of several to the first. A centroid moves to the floor of
     its vectors' mean, and stays if it has none. With fewer vectors than clusters each starts one.
+    With the ``clusters`` of an earlier fit as ``start``, the rounds go on from its centroids, which
+    keep their numbers. Without rounds that sorts new vectors into the old clusters.
 
     Vectors that are null, have another length or a component that is null or not finite are left
     out. A repeated row counts again, and null ids are the last to start a cluster. Components stop
@@ -75,17 +79,36 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
     """
     points = _quantise(in_small_batches(vectors), settings)
     drawn = _first_drawn(points, vectors.count(), settings)
-    centroids = drawn[: settings.clusters]
+    centroids = drawn[: settings.clusters] if start is None else _centroids_of(start, settings)
     sample = drawn[: settings.pivot_sample] if len(drawn) else np.zeros((1, settings.dimensions))
     pivots = principal_pivots(sample[: settings.clusters], sample, settings.pivots)
     simplex = Simplex(pivots, settings.pivots)
-    projected = materialize(_project(points, simplex), "apexes")
-    for _ in range(settings.rounds):
-        moved = _move(projected, simplex, centroids)
-        if np.array_equal(moved, centroids):
-            break
-        centroids = moved
-    return _summarise(materialize(_assign(projected, simplex, centroids), "members"), centroids)
+
+    def fit() -> DataFrame:
+        nonlocal centroids
+        projected = materialize(_project(points, simplex), "apexes")
+        for _ in range(settings.rounds):
+            moved = _move(projected, simplex, centroids)
+            if np.array_equal(moved, centroids):
+                break
+            centroids = moved
+        return _assign(projected, simplex, centroids)
+
+    members = distil(fit, "members")
+    return _summarise(members, centroids)
+
+
+def _centroids_of(clusters: DataFrame, settings: KMeans) -> np.ndarray:
+    """An earlier fit's centroids. At most one more is fetched than the settings allow."""
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").take(settings.clusters + 1)
+    shapes = [(row.cluster, len(row.centroid or [])) for row in rows]
+    allowed = [(number, settings.dimensions) for number in range(settings.clusters)]
+    if not rows or shapes != allowed[: len(rows)]:
+        raise ValueError(
+            f"start from 1 to {settings.clusters} centroids of {settings.dimensions} components,"
+            " numbered from 0"
+        )
+    return np.array([row.centroid for row in rows], np.int64)
 
 
 def _quantise(vectors: DataFrame, settings: KMeans) -> DataFrame:

@@ -1,13 +1,20 @@
 """What the operators share: stored intermediate tables, and verdicts applied to whole rows."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.llm.sieve import join_few
-from quizmill.sources.scratch import fresh_folder
+from quizmill.sources.scratch import WorkingFolder
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
+# The removals that are due when the innermost call of distil ends.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Limit the batches that go to Python workers, unless the session has a limit of its own.
@@ -22,10 +29,25 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back without their lineage."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = WorkingFolder(rows.sparkSession, purpose)
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def distil(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it materialized on the way.
+
+    They are removed after a failure too, so nothing but the result may be used afterwards.
+    """
+    with ExitStack() as removals:
+        outer = _removals.set(removals)
+        try:
+            rows = compute()
+        finally:
+            _removals.reset(outer)
+        return materialize(rows, purpose)
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quizmill.llm.burrows_wheeler import repeated_windows
 from quizmill.llm.frames import (
+    distil,
     in_small_batches,
     materialize,
     row_key,
@@ -82,7 +83,7 @@ def _with_spans(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     key = row_key().alias("key")
     texts = docs.select(key, text_bytes().alias("text"), F.lit(1).alias("copies"))
     lengths = sorted({-(-width // 3), width - width // 8, width})
-    spans = materialize(_maximal_runs(_repeats(texts, lengths, width)), "spans")
+    spans = distil(lambda: _maximal_runs(_repeats(texts, lengths, width)), "spans")
     marked, clean = split_by_keys(docs.select(key, whole_row()), spans, "key")
     none = F.array().cast(_SPANS)
     marked = marked.join(never_broadcast(spans), "key", "left")

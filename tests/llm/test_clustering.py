@@ -98,6 +98,30 @@ def test_narrowing_the_draw_keeps_the_first_centroids(spark, usable):
     assert [row["centroid"] for row in records(fitted.clusters)] == plain_clustering(rows, fit)[1]
 
 
+def test_a_fit_goes_on_from_stored_centroids_and_takes_new_vectors(spark, tmp_path):
+    old, new = blobs(500)[:300], blobs(500)[300:] + ODD
+    begun = cluster_vectors(table(spark, old, VECTORS), KMeans(6, 15, rounds=1))
+    begun.clusters.write.parquet(str(tmp_path / "clusters"))
+    start = spark.read.parquet(str(tmp_path / "clusters"))
+    fitted = cluster_vectors(table(spark, old, VECTORS), KMeans(6, 15, rounds=2), start)
+    members, centroids = plain_clustering(old, KMeans(6, 15, rounds=3))
+    assert_same_rows(fitted.members.drop("n_compared"), members)
+
+    placed = cluster_vectors(table(spark, new, VECTORS), KMeans(6, 15, rounds=0), fitted.clusters)
+    points = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in new[:-7]]
+    nearest = [(n, min((distance(p, c), at) for at, c in enumerate(centroids))) for n, p in points]
+    assert_same_rows(placed.members.drop("n_compared"), [(n, to, far) for n, (far, to) in nearest])
+
+
+@pytest.mark.parametrize(
+    "start", [[], [(0, [1])], [(1, [1, 2])], [(0, None)], [(at, [1, 2]) for at in range(3)]]
+)
+def test_centroids_that_do_not_fit_the_settings_are_refused(spark, start):
+    clusters = table(spark, start, "cluster int, centroid array<long>")
+    with pytest.raises(ValueError, match="1 to 2 centroids of 2 components"):
+        cluster_vectors(table(spark, [], VECTORS), KMeans(2, 2), clusters)
+
+
 def test_bounds_spare_most_comparisons(spark):
     fitted = cluster_vectors(table(spark, blobs(600), VECTORS), KMeans(6, 24, pivots=4))
     assert fitted.members.selectExpr("avg(n_compared)").first()[0] < 5
