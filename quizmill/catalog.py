@@ -14,6 +14,7 @@ from quizmill.plans import (
     ingestion,
     learning,
     maintenance,
+    merging,
     monitoring,
     parsing,
     preparation,
@@ -24,7 +25,7 @@ from quizmill.streaming import answers, calls, documents
 
 _MODULES = (
     *(end_to_end, deliveries, preparation, parsing, ingestion, enrichment, replies, evaluation),
-    *(maintenance, quality, monitoring, comparison, learning, documents, answers, calls),
+    *(maintenance, merging, quality, monitoring, comparison, learning, documents, answers, calls),
 )
 
 # A job is a public function whose first parameters are the session and the input folder.

@@ -8,7 +8,7 @@ finishes from that record what a stop has left undone.
 import logging
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.operators.integrity import check_references
@@ -52,6 +52,13 @@ class Origin:
         """Where one of the two tables lies, if the origin has it as Parquet."""
         return f"{self.folder}/{name}.parquet" if name in self.sizes else None
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """One of the two tables as it is now, without rows if the origin lacks it."""
+        if path := self.path_of(name):
+            return spark.read.schema(DATASETS[name]).parquet(path)
+        table = Table(spark, f"{self.folder}/{name}")
+        return table.read() if table.exists() else small_frame(spark, [], DATASETS[name])
+
 
 def has_origin(bank: Folder) -> bool:
     """Whether it is settled what the bank in this folder descends from."""
@@ -78,12 +85,12 @@ class BankTables:
         A question whose paper the bank does not hold under the same id, year and code goes to
         ``orphan_questions``, so no question ever ends up with another paper.
         """
-        papers = self._offered("exam_papers")
+        papers = self.origin.read(self._spark, "exam_papers")
         absent = _never_stored(papers, self.papers).join(self.papers.read(), PAPER_KEY, "left_anti")
         self.papers.append(absent)
         identity = ["id", *PAPER_KEY]
         shared = papers.select(identity).intersect(self.papers.read().select(identity))
-        questions = _never_stored(self._offered("questions"), self.questions)
+        questions = _never_stored(self.origin.read(self._spark, "questions"), self.questions)
         offered = check_references(questions, shared)
         n_rows = questions.count() if is_large(questions) else 0
         orphans = Table(self._spark, self._bank / "orphan_questions")
@@ -135,12 +142,6 @@ class BankTables:
         folder, file = Folder(self._spark, self.origin.folder), f"{name}.parquet"
         return folder.has(file) and folder.size_of(file) == self.origin.sizes[name]
 
-    def _offered(self, name: str) -> DataFrame:
-        if path := self.origin.path_of(name):
-            return self._spark.read.schema(DATASETS[name]).parquet(path)
-        table = Table(self._spark, f"{self.origin.folder}/{name}")
-        return table.read() if table.exists() else small_frame(self._spark, [], DATASETS[name])
-
 
 def _never_stored(rows: DataFrame, table: Table) -> DataFrame:
     """The rows whose id the table neither holds nor has deleted. A first copy shuffles nothing."""
