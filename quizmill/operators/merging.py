@@ -61,7 +61,9 @@ def _versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
 def _with_targets(versions: DataFrame, last_id: Column | int) -> DataFrame:
     """The offered versions with the ``target`` id that each has or gets, unless it is displaced."""
     slotted = versions.selectExpr("*", "version.slot", "holder.id AS first_id")
-    slots = slotted.groupBy("slot").agg(F.count("*").alias("rivals"), F.min("holder").alias("owner"))
+    slots = slotted.groupBy("slot").agg(
+        F.count("*").alias("rivals"), F.min("holder").alias("owner")
+    )
     claims = salted_join(slotted.where("offers > 0"), slots, "slot", "rivals", "first_id")
     is_new = F.expr("holder.is_offer AND holder = owner")
     numbered = assign_ids(checkpoint(claims), last_id, ["holder"], is_new)
