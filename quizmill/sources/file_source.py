@@ -24,9 +24,9 @@ def _as_glob(folder: Folder) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.absolute())
 
 
-def _load(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, root: Folder, glob: str = "") -> DataFrame:
     """Relative path, length, modified_at and content from a batch or a stream reader."""
-    files = reader.load(_as_glob(root), "binaryFile", _SCHEMA, recursiveFileLookup="true")
+    files = reader.load(glob or _as_glob(root), "binaryFile", _SCHEMA, recursiveFileLookup="true")
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.substr(decoded, F.lit(len(root.absolute().rstrip("/")) + 2)).alias("path"),
@@ -76,6 +76,15 @@ def stream(root: Folder, glob: str, files_per_batch: int | None = None) -> DataF
     return _load(_stream_reader(root, files_per_batch).option("pathGlobFilter", glob), root)
 
 
+def idle_stream(root: Folder, notes: Folder) -> DataFrame:
+    """A source that lists nothing, but can replay a batch that :func:`stream` has begun.
+
+    A restarted stream must have the sources that it had. This one looks for an unused name in
+    the small folder ``notes``.
+    """
+    return _load(_stream_reader(root, None), root, f"{_as_glob(notes)}/{{nothing}}")
+
+
 def stream_parquet(
     folder: Folder, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

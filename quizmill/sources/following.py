@@ -3,20 +3,27 @@
 Spark's file source takes each path once, and never an empty file or one named ``_*``. So the stream
 keeps a ledger of the versions that it has taken. A sweep compares the tree's listing with that and
 copies only what was missed to an inbox of Parquet files, which is the stream's second source.
+
+The file source also gathers the whole listing on the driver, whereas a sweep leaves it with the
+executors. So only a small tree is watched by the file source. A large one comes by sweeps alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizmill.functions.paths import file_name
 from quizmill.schemas import STRING, TEXT_FILES, TIMESTAMP, schema_of
 from quizmill.sources import file_source, trees
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import join_stored, only
+from quizmill.sources.lookups import join_stored, never_broadcast, only
 from quizmill.sources.scratch import checkpoint
 from quizmill.sources.tables import Table
 
 TAKEN = schema_of(path=STRING, modified_at=TIMESTAMP, taken_in=STRING)
 
+# The most files, of any name, in a tree that the file source watches.
+MAX_WATCHED_FILES = 1000
+
 _VERSION = ["path", "modified_at"]
 _INBOX = "missed.parquet"
 
@@ -25,17 +32,29 @@ class FollowedTree:
     """The files under ``root`` that match ``names``, or equally ``glob``, as one stream sees them.
 
     A version is known by path and modification time. Ledger and inbox are kept in ``notes``.
+    Each sweep finds out whether the tree ``is_large``; a stream that starts while it is not, or
+    before any sweep, ``is_watched`` by the file source.
     """
 
-    def __init__(self, root: Folder, names: str, glob: str, notes: Folder):
+    def __init__(
+        self, root: Folder, names: str, glob: str, notes: Folder, files_per_batch: int | None = None
+    ):
         self._root, self._names, self._glob, self._notes = root, names, glob, notes
         self._taken = Table(root.spark, notes / "taken").create(TAKEN)
+        self._files_per_batch = files_per_batch
+        self.is_large = self.is_watched = False
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """Path, text and modified_at from both sources. Pass each batch through :meth:`take`."""
-        found = trees.as_text(file_source.stream(self._root, self._glob, files_per_batch))
-        missed = file_source.stream_parquet(self._notes, _INBOX, TEXT_FILES, files_per_batch)
-        return found.select(*TEXT_FILES.names).union(missed)
+        self.is_watched = not self.is_large
+        if self.is_watched:
+            found = file_source.stream(self._root, self._glob, self._files_per_batch)
+        else:
+            found = file_source.idle_stream(self._root, self._notes)
+        # Under a limit, each file of the inbox holds one batch.
+        parts = 1 if self._files_per_batch else None
+        missed = file_source.stream_parquet(self._notes, _INBOX, TEXT_FILES, parts)
+        return trees.as_text(found).select(*TEXT_FILES.names).union(missed)
 
     def take(self, batch: DataFrame, tag: str) -> DataFrame:
         """Of a stored batch with numbered ``arrival``s, each file's last version if that is new.
@@ -54,23 +73,28 @@ class FollowedTree:
         """Copy the versions that the file source will not bring to the inbox; say if there are any.
 
         Until the source has ``caught_up``, ordinary new paths are left to it. After that they are
-        taken too, as it may have met them while they were still empty.
+        taken too, as it may have met them while they were still empty. Those of a large tree are
+        always taken.
         """
         spark, taken = self._root.spark, self._taken.read()
+        files = trees.list_files(spark, self._root.path)
+        self.is_large = files.count() > MAX_WATCHED_FILES
         # The file source knows times to the millisecond only.
-        listed = trees.list_files(spark, self._root.path, self._names).withColumn(
+        listed = files.where(file_name("path").rlike(rf"(?s)\A(?:{self._names})\z")).withColumn(
             "modified_at", F.timestamp_millis(F.unix_millis("modified_at"))
         )
-        missed = listed.join(taken, _VERSION, "left_anti")
+        missed = listed.join(never_broadcast(taken), _VERSION, "left_anti")
         if self._notes.has(_INBOX):
             waiting = spark.read.schema(TEXT_FILES).parquet(self._notes / _INBOX)
-            missed = missed.join(waiting, _VERSION, "left_anti")
-        if not caught_up:
-            met = taken.selectExpr("path", "true AS overwritten").distinct()
+            missed = missed.join(never_broadcast(waiting), _VERSION, "left_anti")
+        if not (caught_up or self.is_large):
+            met = never_broadcast(taken.selectExpr("path", "true AS overwritten").distinct())
             is_lost = F.col("overwritten") | file_source.is_passed_over()
             missed = missed.join(met, "path", "left").where(is_lost).drop("overwritten")
         if (missed := checkpoint(missed)).isEmpty():
             return False
         texts = trees.as_text(trees.read_listed(missed, self._root.path))
-        texts.select(*TEXT_FILES.names).write.parquet(self._notes / _INBOX, mode="append")
+        limit = {"maxRecordsPerFile": self._files_per_batch} if self._files_per_batch else {}
+        writer = texts.select(*TEXT_FILES.names).write.options(**limit)
+        writer.parquet(self._notes / _INBOX, mode="append")
         return True

@@ -190,7 +190,9 @@ class Workspace:
             return self._spread(rows, stored_bytes(self.delivered(name)))
         return rows
 
-    def followed_tree(self, name: str, stream: str) -> FollowedTree | None:
+    def followed_tree(
+        self, name: str, stream: str, files_per_batch: int | None = None
+    ) -> FollowedTree | None:
         """The documents or key files of the input folder's tree, as one stream follows them.
 
         There is none if ``<name>.parquet`` was there when that stream first started.
@@ -200,7 +202,7 @@ class Workspace:
         # A restarted stream must have the sources that it had.
         if notes.remember("is_table.json", lambda: self.data.has(f"{name}.parquet")):
             return None
-        return FollowedTree(self.data, *_TREE_STREAMS[name], notes)
+        return FollowedTree(self.data, *_TREE_STREAMS[name], notes, files_per_batch)
 
     def _has_own_tables(self) -> bool:
         """A real bank's outputs carry ids, so even reading the offered tables adopts them."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quizmill.operators.groups import combine
+from quizmill.sources.following import FollowedTree
 from quizmill.sources.scratch import checkpoint, is_local
 from quizmill.sources.workspace import Workspace
 
@@ -30,7 +31,8 @@ class Pace:
     """How a stream is consumed: by default everything that has arrived, and then the job ends.
 
     With ``every``, such as '1 minute', it keeps running and looks for new files at that interval.
-    A tree is then also searched for overwritten files, once in ``sweep_seconds``.
+    A tree is then also searched for overwritten files, once in ``sweep_seconds``. In a large tree
+    one search finds both kinds, at the shorter of the two intervals.
     """
 
     files_per_batch: int | None = None
@@ -84,6 +86,12 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _seconds(spark: SparkSession, interval: str) -> int:
+    """The whole seconds in an interval such as '1 minute', and at least one."""
+    ends = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(spark.range(1).select(F.unix_seconds(ends)).first()[0], 1)
+
+
 class Arrivals:
     """The stream ``name`` of documents, key files or both, from tables or from a folder tree.
 
@@ -93,11 +101,13 @@ class Arrivals:
 
     def __init__(self, work: Workspace, name: str, datasets: Sequence[str]):
         self._work, self._name, self._datasets = work, name, datasets
-        followed = {dataset: work.followed_tree(dataset, name) for dataset in datasets}
-        self._trees = {dataset: tree for dataset, tree in followed.items() if tree}
+        self._trees: dict[str, FollowedTree] = {}
 
     def run(self, handle: BatchHandler, pace: Pace) -> None:
         """Hand all batches to ``handle`` until the stream ends."""
+        for dataset in self._datasets:
+            if tree := self._work.followed_tree(dataset, self._name, pace.files_per_batch):
+                self._trees[dataset] = tree
         self._sweep(caught_up=False)
         query = self._start(handle, pace)
         if not pace.every:
@@ -106,12 +116,20 @@ class Arrivals:
                 wait_for(self._start(handle, pace))
             return
         try:
-            while not query.awaitTermination(pace.sweep_seconds):
+            soon = min(pace.sweep_seconds, _seconds(self._work.spark, pace.every))
+            while not query.awaitTermination(pace.sweep_seconds if self._is_watched() else soon):
                 is_idle = query.lastProgress is not None and not query.status["isDataAvailable"]
-                self._sweep(caught_up=is_idle)
+                self._sweep(caught_up=is_idle or not self._is_watched())
+                is_outgrown = any(t.is_watched and t.is_large for t in self._trees.values())
+                if is_outgrown and is_idle and query.isActive:
+                    query.stop()
+                    query = self._start(handle, pace)
         finally:
             query.stop()
 
+    def _is_watched(self) -> bool:
+        return all(tree.is_watched for tree in self._trees.values())
+
     def _sweep(self, caught_up: bool) -> bool:
         return any([tree.sweep(caught_up) for tree in self._trees.values()])
 
@@ -125,7 +143,7 @@ class Arrivals:
     def _stream(self, dataset: str, files_per_batch: int | None) -> DataFrame:
         rows = self._work.stream(dataset, files_per_batch, for_parsing=True)
         if tree := self._trees.get(dataset):
-            rows = rows.unionByName(tree.stream(files_per_batch))
+            rows = rows.unionByName(tree.stream())
         return rows.withColumn("dataset", F.lit(dataset))
 
     def _new_versions(self, batch: DataFrame, tag: str) -> DataFrame:
