@@ -19,6 +19,9 @@ from quizmill.schemas import OWN_CALLS
 
 _MAX_TASKS = 2**24
 
+# As Python objects, requests and replies take many times their size, so a task holds only so many.
+_REQUESTS_AT_ONCE = 256
+
 # Throttling never slows a job to less than one question a minute.
 _LOWEST_RATE = 1 / 60
 
@@ -172,6 +175,12 @@ def _ask(client: Client, request: Request, policy: CallPolicy) -> Iterator[dict[
         policy.sleep(wait)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _REQUESTS_AT_ONCE):
+            yield batch.slice(start, _REQUESTS_AT_ONCE)
+
+
 def infer(
     requests: DataFrame,
     model: Model,
@@ -188,7 +197,7 @@ def infer(
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, call_id = None, last_call_id + 1 + TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in _in_slices(batches):
             calls = []
             for row in batch.to_pylist():
                 client = client or model.connect()
