@@ -65,6 +65,7 @@ def attach_images(items: DataFrame, figures: DataFrame) -> DataFrame:
     """Add ``images``, the found figures in link order, and the number of ``missing`` ones.
 
     Unless the links are very many they go to the figures, so that only linked bytes are shuffled.
+    Items without links are not shuffled at all.
     """
     links = figure_links(items)
     image = f"struct(place, name, '{MIME_TYPE}' AS mime_type, content AS data)"
@@ -76,7 +77,9 @@ def attach_images(items: DataFrame, figures: DataFrame) -> DataFrame:
     )
     linked = F.coalesce(F.array_size(decode_image_refs(F.col("image_urls"))), F.lit(0))
     return (
-        items.join(never_broadcast(per_question), "id", "left")
+        items.where("image_urls IS NOT NULL")
+        .join(never_broadcast(per_question), "id", "left")
+        .unionByName(items.where("image_urls IS NULL"), allowMissingColumns=True)
         .withColumn("images", F.expr("coalesce(images, array())"))
         .withColumn("missing", linked - F.size("images"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quizmill.functions import markup, rules
 from quizmill.functions.json_text import decode_options, encode_json
+from quizmill.functions.text import digest
 from quizmill.operators import documents as docs
 from quizmill.operators.answer_keys import attach_answer_keys
 from quizmill.operators.claims import granted_claims
@@ -171,18 +172,18 @@ def newest_questions(documents: DataFrame, papers: DataFrame) -> DataFrame:
 
 def compare_revisions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each parsed question the ``action`` that it calls for: insert, update or keep."""
-    known = stored.dropna(subset=QUESTION_KEY).selectExpr(
+    known = stored.dropna(subset=QUESTION_KEY).select(
         *QUESTION_KEY,
-        "id AS stored_id",
-        "question_content AS stored_content",
-        "options AS stored_options",
+        F.col("id").alias("stored_id"),
+        digest("question_content").alias("stored_digest"),
+        F.col("options").alias("stored_options"),
         "correct_answer",
         "ai_answer",
     )
     same_options = F.col("options").eqNullSafe(F.to_json(decode_options(F.col("stored_options"))))
     action = (
         F.when(F.isnull("stored_id"), "insert")
-        .when(F.expr("question_content = stored_content") & same_options, "keep")
+        .when((digest("question_content") == F.col("stored_digest")) & same_options, "keep")
         .otherwise("update")
     )
     return (

@@ -15,9 +15,9 @@ from quizmill.operators.figures import figure_links
 from quizmill.operators.groups import bucket_of
 from quizmill.operators.inference import CallPolicy, Model, ModelUnavailable, infer
 from quizmill.schemas import DOUBLE, LONG, STRING, schema_of
-from quizmill.sources.lookups import narrowed, never_broadcast, without
+from quizmill.sources.lookups import narrowed, never_broadcast, without, without_ids
 from quizmill.sources.scratch import checkpoint, small_frame, stage
-from quizmill.sources.tables import Table
+from quizmill.sources.tables import TEXT_CODEC, Table
 from quizmill.sources.workspace import Workspace
 from quizmill.vocabulary import MODEL_COLUMNS
 
@@ -38,7 +38,7 @@ OWN_IDS_START = 2**62
 
 def reply_table(work: Workspace) -> Table:
     """Where routed calls are filed, in the folders ``outcome=update`` and ``outcome=failure``."""
-    return work.table("routed_replies", key=["call_id"], partition_by=["outcome"])
+    return work.table("routed_replies", key=["call_id"], partition_by=["outcome"], codec=TEXT_CODEC)
 
 
 def require_trial(work: Workspace) -> None:
@@ -146,7 +146,7 @@ class Enrichment:
         Without ``retry_failed``, a question is not asked again until its wording is revised. Calls
         that the provider turned away do not count, as the model never saw them.
         """
-        chosen, ended = self._replies(checkpoint(self.items()), retry_failed)
+        chosen, ended = self._replies(self.items(), retry_failed)
         self.merge(chosen)
         return ended
 
@@ -155,7 +155,7 @@ class Enrichment:
 
         Each wording is asked once. The log is searched only if some are ``maybe_asked`` already.
         """
-        items = checkpoint(requests.work_items(questions, self.work.papers.read()))
+        items = requests.work_items(questions, self.work.papers.read())
         chosen, _ = self._replies(items, retry_failed=False, search_log=maybe_asked)
         answered = questions.drop(*MODEL_COLUMNS).join(never_broadcast(chosen), "id")
         self.work.questions.upsert(answered)
@@ -182,13 +182,12 @@ class Enrichment:
         """A usable reply for each work item that gets one, and the last attempts of those asked."""
         recovered = self._recovered(items) if search_log else None
         if recovered is not None:
-            items = items.join(recovered.where("ai_answer IS NOT NULL"), "id", "left_anti")
+            items = without_ids(items, recovered.where("ai_answer IS NOT NULL").select("id"))
             if not retry_failed:
                 heard = self.work.calls.read().where(~was_turned_away(F.col("error")))
                 asked = heard.selectExpr("question_id AS id", "wording")
                 items = items.select("*", wording()).join(asked, ["id", "wording"], "left_anti")
-            items = checkpoint(items)
-        ended = self.ask(self.model.prepare(items, self.policy.max_attempts))
+        ended = self.ask(self.model.prepare(checkpoint(items), self.policy.max_attempts))
         chosen = ended.where(replies.IS_USABLE).select("id", *MODEL_COLUMNS)
         if recovered is not None:
             chosen = chosen.unionByName(recovered.join(chosen, "id", "left_anti"))
@@ -207,7 +206,7 @@ class Enrichment:
             self._may_have_unfiled = False
         if not (self._has_calls or self._uses_input_log):
             return None
-        waiting = items.select("id")
+        waiting = checkpoint(items.select("id"))
         logged = work.calls.read()
         if self._uses_input_log:
             logged = work.kept_and_delivered("model_calls", for_parsing=True)

@@ -101,10 +101,12 @@ def store_revisions(work: Workspace, revised: DataFrame, keys: DataFrame | None
     if is_due := not revised.isEmpty():
         work.revisions.supersede(revised.select("id"), work.questions.read_for(revised))
     if keys is not None:
-        others = without(_keyed_questions(work, keys), revised.select("id"))
+        stored, revised_ids = _keyed_questions(work, keys), revised.select("id")
+        others = without(stored, revised_ids)
         corrections = loading.key_corrections(combine(revised, others), work.papers.read(), keys)
         changes = checkpoint(corrections.selectExpr("id", "new_answer AS correct_answer"))
-        touched = combine(revised, only(others, changes.select("id")))
+        rekeyed = checkpoint(without(changes.select("id"), revised_ids))
+        touched = combine(revised, only(stored, rekeyed))
         revised, is_due = with_changes(touched, changes, ["id"]), is_due or not changes.isEmpty()
     if is_due:
         work.questions.upsert(revised)

@@ -47,10 +47,12 @@ class Layout(NamedTuple):
         shelves = 1 << (shelves.bit_length() - 1) if shelves > 1 else 0
         return cls(shelves * BUCKETS_PER_SHELF, shelves)
 
-    def write(self, rows: DataFrame, folder: Folder, key: Sequence[str], shelve_by: str) -> None:
+    def write(
+        self, rows: DataFrame, folder: Folder, key: Sequence[str], shelve_by: str, **options: str
+    ) -> None:
         """Write rows to a new folder. Those that are in their buckets already are not shuffled."""
         shelved = self.align(rows, key).select("*", _shelf(shelve_by, self.shelves))
-        options = {"path": folder.absolute(), MARK_SUCCESS: "true"}
+        options |= {"path": folder.absolute(), MARK_SUCCESS: "true"}
         writer = shelved.write.partitionBy(SHELF).bucketBy(self.buckets, *key)
         writer.saveAsTable(_table_name(folder), "parquet", **options)
 

@@ -55,6 +55,19 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_anti")
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """:func:`without` by ``id``. However many the ids are, only rows in their range are shuffled.
+
+    New rows are numbered above all earlier ones, so they pass by any ids that were known before.
+    """
+    count, low, high = ids.agg(F.count("id"), F.min("id"), F.max("id")).first()
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(ids), "id", "left_anti")
+    in_range = F.col("id").between(low, high).eqNullSafe(True)
+    left = rows.where(in_range).join(never_broadcast(ids), "id", "left_anti")
+    return left.unionByName(rows.where(~in_range))
+
+
 def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows after a keyed update in which nulls overwrite too. Nothing is inserted."""
     names = [name for name in changes.columns if name not in keys]

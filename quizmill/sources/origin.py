@@ -16,7 +16,7 @@ from quizmill.schemas import DATASETS, PAPER_KEY
 from quizmill.sources.folders import Folder
 from quizmill.sources.lookups import is_large
 from quizmill.sources.scratch import concurrently, small_frame
-from quizmill.sources.tables import Table
+from quizmill.sources.tables import TEXT_CODEC, Table
 
 BANK_TABLES = ("exam_papers", "questions")
 
@@ -75,7 +75,7 @@ class BankTables:
             message = "the papers and questions in %s are ignored: %s"
             logging.getLogger(__name__).warning(message, offered.folder, self.origin)
         self.papers = self._open("exam_papers")
-        self.questions = self._open("questions", shelve_by="paper_id")
+        self.questions = self._open("questions", shelve_by="paper_id", codec=TEXT_CODEC)
         if self.origin.copied:
             bank.remember(_COPIED, self.copy_origin)
 
@@ -130,9 +130,9 @@ class BankTables:
 
         return self._bank.remember(f"_origin.{column}", look_up) if self.origin.folder else 0
 
-    def _open(self, name: str, shelve_by: str | None = None) -> Table:
+    def _open(self, name: str, shelve_by: str | None = None, codec: str | None = None) -> Table:
         base = None if self.origin.copied else self.origin.path_of(name)
-        table = Table(self._spark, self._bank / name, ["id"], shelve_by=shelve_by)
+        table = Table(self._spark, self._bank / name, ["id"], shelve_by=shelve_by, codec=codec)
         table.create(DATASETS[name], base)
         if base and not self._is_unchanged(name) and table.reads_base():
             raise RuntimeError(f"{base} has changed or gone, but the bank still reads it in place")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quizmill.sources.folders import Folder
 from quizmill.sources.scratch import concurrently
+from quizmill.sources.tables import TEXT_CODEC
 
 
 def publish_report(
@@ -18,8 +19,10 @@ def publish_report(
     editions = root.marked()
     number = int(editions[-1].partition("-")[0]) + 1 if editions else 1
     edition = Folder(spark, root / f"{number:09d}-{uuid.uuid4().hex[:8]}")
+    options = {"compression": TEXT_CODEC} if file_format == "parquet" else {}
     writes = (
-        partial(rows.write.save, edition / name, file_format) for name, rows in tables.items()
+        partial(rows.write.save, edition / name, file_format, **options)
+        for name, rows in tables.items()
     )
     concurrently(spark, *writes)
     edition.write_text("_SUCCESS", "")

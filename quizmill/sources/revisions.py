@@ -14,11 +14,12 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quizmill.functions.binding import computed_once
 from quizmill.functions.wording import prompt_evidence, wording
 from quizmill.operators.groups import combine, join_summary
 from quizmill.schemas import MODEL_CALLS
 from quizmill.sources.folders import Folder
-from quizmill.sources.lookups import join_stored, never_broadcast, only, without
+from quizmill.sources.lookups import join_stored, narrowed, never_broadcast, only, without
 from quizmill.sources.scratch import checkpoint, small_frame
 from quizmill.sources.tables import Table
 from quizmill.vocabulary import MODEL_COLUMNS
@@ -35,6 +36,12 @@ def call_key() -> Column:
     return F.xxhash64(*MODEL_CALLS.names).alias("call_key")
 
 
+def _identities(calls: DataFrame) -> DataFrame:
+    """Calls without their texts. Spark would move a lookup ahead of a plain selection."""
+    ids = {name: F.col(name) for name in ("question_id", "call_id")}
+    return calls.select(computed_once(**ids, call_key=call_key()))
+
+
 class Revisions:
     """A bank's ``replaced_wordings`` and ``superseded_calls``, and the input logs it has met."""
 
@@ -54,9 +61,10 @@ class Revisions:
 
     def supersede(self, ids: DataFrame, stored: DataFrame) -> None:
         """Retire the ``stored`` versions with these ids. Do this before storing new wordings."""
-        self._replaced.upsert(only(stored, ids).select("id", wording(), *_VERSION))
-        logged = only(self._logged(), ids.toDF("question_id"))
-        self._superseded.append(logged.select("question_id", "call_id", call_key()))
+        # New questions have no version to retire, and must not make the ids too many to broadcast.
+        held = checkpoint(only(stored.select("id"), ids))
+        self._replaced.upsert(only(stored, held).select("id", wording(), *_VERSION))
+        self._superseded.append(only(_identities(self._logged()), ids.toDF("question_id")))
 
     def restore(self, revised: DataFrame) -> DataFrame:
         """Give the questions that return to an earlier wording all that they had then.
@@ -109,7 +117,7 @@ class Revisions:
             "other_wording": own.join(
                 versions.where("is_present"), ["question_id", "wording"], "left_anti"
             ),
-            "logged_before": only(calls, self._superseded.read().select(_CALL)),
+            "logged_before": only(_identities(calls), self._superseded.read().select(_CALL)),
             "replaced_prompt": _with_replaced_prompt(given, versions.drop("wording")),
         }
         reasons = (rows.select(*_CALL, F.lit(name).alias("why")) for name, rows in found.items())
@@ -119,7 +127,8 @@ class Revisions:
         if not self._set_aside.is_new():
             outdated = outdated.join(self._set_aside.read(), _CALL, "left_anti")
         if not outdated.isEmpty():
-            chosen = only(calls, outdated.select(_CALL)).dropDuplicates(_CALL)
+            suspects = narrowed(calls, outdated.select("question_id").distinct())
+            chosen = only(suspects, outdated.select(_CALL)).dropDuplicates(_CALL)
             listed = chosen.join(never_broadcast(outdated), _CALL)
             self._set_aside.append(listed.select(*MODEL_CALLS.names, "call_key", "reason"))
 

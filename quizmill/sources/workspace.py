@@ -14,7 +14,7 @@ from quizmill.sources.lookups import stored_bytes, without
 from quizmill.sources.origin import BANK_TABLES, BankTables, Origin, has_origin
 from quizmill.sources.revisions import Revisions
 from quizmill.sources.scratch import checkpoint, fresh_folder
-from quizmill.sources.tables import Table
+from quizmill.sources.tables import TEXT_CODEC, Table
 from quizmill.vocabulary import MAX_UPLOAD_BYTES
 
 _TREE_READERS = {
@@ -72,9 +72,10 @@ class Workspace:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         shelve_by: str | None = None,
+        codec: str | None = None,
     ) -> Table:
         """An output table in the bank folder, which its first write creates."""
-        return Table(self.spark, self.bank / name, key, partition_by, shelve_by)
+        return Table(self.spark, self.bank / name, key, partition_by, shelve_by, codec)
 
     @cached_property
     def bank_tables(self) -> BankTables:
@@ -104,7 +105,7 @@ class Workspace:
     @cached_property
     def calls(self) -> Table:
         """The calls that this bank's own jobs made, with their raw replies; created if absent."""
-        return self.table("model_calls", ["call_id"]).create(OWN_CALLS)
+        return self.table("model_calls", ["call_id"], codec=TEXT_CODEC).create(OWN_CALLS)
 
     @cached_property
     def kept_keys(self) -> Table:

@@ -65,6 +65,24 @@ def stored(spark, bank_dir, name):
     return Table(spark, f"{bank_dir}/{name}").read()
 
 
+def exchanges(rows, kind="Exchange"):
+    """Compute the rows and give the columns and row count of each shuffle, or other ``kind``."""
+
+    def visit(node):
+        if node.nodeName() == kind:
+            counter = "shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows"
+            yield set(node.schema().fieldNames()), node.metrics().apply(counter).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from visit(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from visit(node.plan())
+        for child in range(node.children().size()):
+            yield from visit(node.children().apply(child))
+
+    rows.collect()
+    return list(visit(rows._jdf.queryExecution().executedPlan()))
+
+
 def note(file, value):
     """Append a line to a file, by which tasks tell a test what they did."""
     with open(file, "a") as log:
