@@ -170,8 +170,11 @@ def newest_questions(documents: DataFrame, papers: DataFrame) -> DataFrame:
     return docs.parse_blocks(docs.newest_versions(blocks.where(~_stem_too_long(F.col("block")))))
 
 
-def compare_revisions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each parsed question the ``action`` that it calls for: insert, update or keep."""
+def compare_revisions(delivered: DataFrame, stored: DataFrame, *further: str) -> DataFrame:
+    """Add to each parsed question the ``action`` that it calls for: insert, update or keep.
+
+    The ``further`` columns of ``delivered`` are passed on.
+    """
     known = stored.dropna(subset=QUESTION_KEY).select(
         *QUESTION_KEY,
         F.col("id").alias("stored_id"),
@@ -199,6 +202,7 @@ def compare_revisions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
             "options",
             "image_urls",
             "correct_answer",
+            *further,
         )
     )
 

@@ -77,10 +77,11 @@ def append_documents(
 
 
 def find_revisions(
-    work: Workspace, parsed: DataFrame, paper_ids: DataFrame
+    work: Workspace, parsed: DataFrame, paper_ids: DataFrame, *further: str
 ) -> tuple[DataFrame, DataFrame]:
     """What parsed questions of these papers would do to the bank, and the rows to store for it."""
-    revisions = checkpoint(loading.compare_revisions(parsed, work.questions.read_for(paper_ids)))
+    stored = work.questions.read_for(paper_ids)
+    revisions = checkpoint(loading.compare_revisions(parsed, stored, *further))
     return revisions, loading.revised_questions(revisions, work.bank_tables.last_question_id())
 
 

@@ -15,7 +15,7 @@ from quizmill.plans import ingestion
 from quizmill.plans.enrichment_steps import Enrichment, require_trial
 from quizmill.schemas import INT, LONG, QUESTION_KEY, STRING, TIMESTAMP, schema_of
 from quizmill.sources.lookups import outranking
-from quizmill.sources.scratch import checkpoint, concurrently, measured_checkpoint
+from quizmill.sources.scratch import concurrently, measured_checkpoint
 from quizmill.sources.workspace import Workspace
 from quizmill.streaming.runner import Arrivals, Pace
 
@@ -36,21 +36,20 @@ class _Answering:
         """Store the questions that these documents add or reword, then have them answered."""
         work, papers = self._work, self._work.papers.read()
         arrived = loading.newest_questions(documents, papers)
-        held = self._sources.read_for(resolve_papers(documents, papers))
-        winners = outranking(arrived, held, QUESTION_KEY, VERSION_ORDER)
+        paper_ids = resolve_papers(documents, papers).select("paper_id")
+        newer = outranking(arrived, self._sources.read_for(paper_ids), QUESTION_KEY, VERSION_ORDER)
         skipped = work.table("skipped_arrivals")
-        newer, _ = concurrently(
+        (taken, revised), _ = concurrently(
             work.spark,
-            lambda: checkpoint(winners),
+            lambda: ingestion.find_revisions(work, newer, paper_ids, *VERSION_ORDER),
             lambda: skipped.append(skipped_documents(documents, papers), tag),
         )
-        _, revised = ingestion.find_revisions(work, newer, newer.select("paper_id"))
         revised, seen = measured_checkpoint(
             work.revisions.restore(revised), changed=F.count("*"), returned=F.count_if("returned")
         )
         ingestion.store_revisions(work, revised)
         # Only now do the documents count as taken, or a stop could lose their wordings.
-        self._sources.upsert(newer, tag)
+        self._sources.upsert(taken, tag)
         if not self._caught_up:
             self.catch_up()
         elif seen["changed"]:
