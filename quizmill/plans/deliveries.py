@@ -8,7 +8,7 @@ from quizmill.operators.documents import with_path_keys
 from quizmill.operators.groups import combine
 from quizmill.plans import ingestion
 from quizmill.schemas import ANSWER_KEY, INT, LONG, PAPER_KEY, STRING, schema_of
-from quizmill.sources.lookups import is_large, narrowed, only, outranking
+from quizmill.sources.lookups import is_large, narrowed, never_broadcast, only, outranking
 from quizmill.sources.scratch import concurrently
 from quizmill.sources.workspace import Workspace
 
@@ -111,7 +111,7 @@ def _contents(work: Workspace) -> DataFrame:
     papers = work.papers.read().selectExpr("id AS paper_id", *PAPER_KEY, taken_over)
     stored = work.questions.read()
     questions = (
-        stored.join(work.table("delivered_questions").read(), "id", "left")
+        stored.join(never_broadcast(work.table("delivered_questions").read()), "id", "left")
         .withColumn("stored_id", F.when(F.col("id") <= first.last_question_id, F.col("id")))
         .join(papers, "paper_id", "left")
         .selectExpr(

@@ -12,13 +12,20 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quizmill.sources import lookups
 from quizmill.sources.folders import MARK_SUCCESS, Folder
 from quizmill.sources.layout import Layout, shelves_of
-from quizmill.sources.lookups import is_large, join_stored, narrowed, with_changes
+from quizmill.sources.lookups import (
+    broadcast_if_small,
+    is_large,
+    narrowed,
+    never_broadcast,
+    with_changes,
+)
 from quizmill.sources.scratch import checkpoint, concurrently, small_frame
 
 _DEFINITION = "_table.json"
@@ -75,6 +82,7 @@ class Table:
         self.folder = Folder(spark, path)
         self._design = dict(key=key, partition_by=partition_by, shelve_by=shelve_by, codec=codec)
         self._last_number: int | None = None
+        self._last_changes: tuple[list[_Commit], DataFrame | None] = [], None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -134,8 +142,8 @@ class Table:
     def update(self, changes: DataFrame, tag: str = "", among: DataFrame | None = None) -> int:
         """Set the columns of ``changes``, nulls included, in the stored rows with the same key.
 
-        ``changes`` is read twice and should be stored or cheap. Their number is returned. If the
-        rows are known to be ``among`` some stored ones, a small update reads no others.
+        ``changes`` is read repeatedly and should be stored or cheap. Their number is returned. If
+        the rows are known to be ``among`` some stored ones, a small update reads no others.
         """
         key = self._definition["key"]
         changed, size = concurrently(self.spark, changes.count, self._size)
@@ -148,7 +156,8 @@ class Table:
         elif changed:
             stored = self.read() if among is None else among
             kept = stored.drop(*(name for name in changes.columns if name not in key))
-            self.upsert(join_stored(changes, kept, key), tag)
+            kept = kept.join(broadcast_if_small(changes.select(*key), changed), key, "left_semi")
+            self.upsert(changes.join(never_broadcast(kept), key), tag)
         return changed
 
     def delete(self, keys: DataFrame) -> None:
@@ -243,13 +252,36 @@ class Table:
         last = commits.index(upserts[-1]) if upserts else 0
         if not upserts or not (base or last):
             return scan(commits, base)
-        key = self._definition["key"]
-        older, changed = scan(commits[:last], base), self._scan(upserts)
+        older, changed = scan(commits[:last], base), self._changes(commits[: last + 1], base)
+        kept = older.alias("older").join(changed.alias("changed"), self._supersedes(), "left_anti")
+        return kept.unionByName(scan(commits[last:]))
+
+    def _supersedes(self) -> Column:
+        same_key = (f"older.`{name}` = changed.`{name}`" for name in self._definition["key"])
+        return F.expr(" AND ".join([*same_key, "older.commit < changed.commit"]))
+
+    def _changes(self, commits: list[_Commit], base: str | None) -> DataFrame:
+        """The upserted keys that may replace a row, each with the last ``commit`` that wrote it.
+
+        Keys pack so well that Spark would broadcast millions of them, so they are counted. Many
+        are cut down to those that do replace a row, which spares the older rows a shuffle if most
+        were new. The outcome serves all reads until the next upsert.
+        """
+        known, changed = self._last_changes
+        if known == commits:
+            return changed
+        key, upserts = self._definition["key"], [c for c in commits if c.kind == "upsert"]
+        changed = self._scan(upserts).select(*key, "commit")
+        are_many = changed.count() > lookups.MAX_BROADCAST_ROWS
         if len(upserts) > 1:
             changed = changed.groupBy(*key).agg(F.max("commit").alias("commit"))
-        superseded = [older[name] == changed[name] for name in key]
-        kept = older.join(changed, [*superseded, older.commit < changed.commit], "left_anti")
-        return kept.unionByName(scan(commits[last:]))
+        if are_many:
+            older = never_broadcast(self._scan(commits[:-1], base)).alias("older")
+            replacing = changed.alias("changed").join(older, self._supersedes(), "left_semi")
+            changed = checkpoint(replacing)
+            changed = broadcast_if_small(changed, changed.count())
+        self._last_changes = commits, changed
+        return changed
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         columns = (f"`{name}`" for name in self._schema.names)
