@@ -14,6 +14,7 @@ from quizmill.operators.integrity import assign_ids, to_question_rows
 from quizmill.operators.requests import with_paper
 from quizmill.schemas import ANSWER_KEY, PAPER_KEY, QUESTION_KEY
 from quizmill.sources.lookups import broadcast_if_small, never_broadcast
+from quizmill.sources.scratch import checkpoint
 from quizmill.vocabulary import ALGEBRA, DEFAULT_TOTAL_QUESTIONS, LETTERS
 
 _NO_KEY = "\n"
@@ -38,13 +39,37 @@ def _stem_too_long(block: Column) -> Column:
     return rules.text_too_long(block) & rules.text_too_long(stem)
 
 
+def _slots(outlines: DataFrame) -> DataFrame:
+    """One row per marker with its ``place`` and question_number, or one without either."""
+    slots = outlines.selectExpr("*", "posexplode_outer(markers) AS (place, digits)")
+    return slots.withColumn("question_number", F.expr("try_cast(digits AS int)"))
+
+
+def _slots_with_long_keys(outlines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Slots with a correct_answer only where it is too long, as no other key refuses a document.
+
+    The slots of papers without such a key are not shuffled to the keys.
+    """
+    answers = keys.select(*ANSWER_KEY, "correct_answer")
+    long_keys = checkpoint(answers.where(rules.answer_too_long("correct_answer")))
+    papers = long_keys.select(*PAPER_KEY).distinct().withColumn("has_long_key", F.lit(True))
+    marked = checkpoint(join_summary(outlines, never_broadcast(papers), PAPER_KEY, "left"))
+    keyed = attach_answer_keys(_slots(marked.where("has_long_key")), long_keys)
+    return keyed.unionByName(_slots(marked.where("has_long_key IS NULL")), allowMissingColumns=True)
+
+
 def screen_documents(
-    documents: DataFrame, keys: DataFrame, papers: DataFrame, stored: DataFrame
+    documents: DataFrame,
+    keys: DataFrame,
+    papers: DataFrame,
+    stored: DataFrame,
+    with_answers: bool = True,
 ) -> DataFrame:
     """One slim row per document: its paper, ``numbers``, ``answers`` and ``reasons``.
 
     Only markers are read here. Stems and options are parsed later, for the documents that load.
     The answers are one character per question, in order, with a line feed where there is no key.
+    Only a load needs them. Unless ``with_answers``, they are null and all else is the same.
     """
     long_stem = F.exists(markup.question_blocks("text"), _stem_too_long)
     outlines = documents.select(
@@ -53,15 +78,16 @@ def screen_documents(
         (rules.text_too_long("text") & long_stem).alias("long_stem"),
         markup.marker_digits("text").alias("markers"),
     )
-    slots = (
-        docs.resolve_papers(outlines, papers, "left")
-        .selectExpr("*", "posexplode_outer(markers) AS (place, digits)")
-        .withColumn("question_number", F.expr("try_cast(digits AS int)"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "correct_answer")))
+    outlines = docs.resolve_papers(outlines, papers, "left")
+    if with_answers:
+        slots = attach_answer_keys(_slots(outlines), keys)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "correct_answer")))
+        answers = F.array_join(in_order.correct_answer, "", _NO_KEY)
+    else:
+        slots, answers = _slots_with_long_keys(outlines, keys), F.lit(None).cast("string")
     taken = stored.selectExpr(*QUESTION_KEY, "true AS taken").dropna().distinct()
     per_document = (
-        join_summary(attach_answer_keys(slots, keys), taken, QUESTION_KEY, "left")
+        join_summary(slots, taken, QUESTION_KEY, "left")
         .groupBy("path", "paper_id", "readable", "long_stem")
         .agg(
             F.count("digits").alias("blocks"),
@@ -69,7 +95,7 @@ def screen_documents(
             F.bool_or("taken").alias("taken"),
             F.bool_or(rules.answer_too_long("correct_answer")).alias("long_answer"),
             F.collect_set("question_number").alias("numbers"),
-            F.array_join(in_order.correct_answer, "", _NO_KEY).alias("answers"),
+            answers.alias("answers"),
         )
     )
     reasons = rules.broken_rules(

@@ -50,12 +50,17 @@ def register_papers(work: Workspace, delivered: DataFrame) -> DataFrame:
     )
 
 
-def screen(work: Workspace, delivered: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """What a load would do with each document, by default under the keys in force."""
+def screen(
+    work: Workspace, delivered: DataFrame, keys: DataFrame | None = None, with_answers: bool = True
+) -> DataFrame:
+    """What a load would do with each document, by default under the keys in force.
+
+    Outcomes that are only reported, and not loaded, do not need to come ``with_answers``.
+    """
     keys = keys_in_force(work) if keys is None else keys
     papers = work.papers.read()
     stored = work.questions.read_for(documents.resolve_papers(delivered, papers))
-    screened = loading.screen_documents(delivered, keys, papers, stored)
+    screened = loading.screen_documents(delivered, keys, papers, stored, with_answers)
     return checkpoint(loading.load_outcomes(checkpoint(screened)))
 
 
@@ -171,7 +176,7 @@ def question_load_report(
 ) -> DataFrame:
     """Say what a load would do with each document, and store the totals in ``load_totals``."""
     work = Workspace(spark, data_dir, bank_dir)
-    outcomes = screen(work, work.read("exam_documents", for_parsing=True))
+    outcomes = screen(work, work.read("exam_documents", for_parsing=True), with_answers=False)
     work.table("load_totals").replace(loading.load_totals(outcomes))
     return outcomes.select("path", "paper_id", "status", "blocks", "loaded")
 

@@ -69,14 +69,12 @@ def stream_merge_replies(
         work.questions.update(answers.upsert(winners, tag).select("id", *MODEL_COLUMNS), tag)
 
     def merge(batch: DataFrame, tag: str) -> None:
-        calls = replies.distinct_calls(work.revisions.current(batch, set_aside=True))
+        calls = work.revisions.current(batch, set_aside=True)
         routed = replies.route_replies(calls.select("*", call_key()))
         records = checkpoint(replies.reply_records(routed, "call_key"))
-        concurrently(
-            spark,
-            lambda: answer(records, tag),
-            lambda: quarantine.upsert(records.where(f"NOT {replies.IS_ANSWERED}"), tag),
-        )
+        # Copies of an answered call fall away when each question's earliest is chosen.
+        failed = replies.distinct_calls(records.where(f"NOT {replies.IS_ANSWERED}"))
+        concurrently(spark, lambda: answer(records, tag), lambda: quarantine.upsert(failed, tag))
 
     wait_for(start(work, "merge_replies", _calls_to_parse(work, pace), merge, pace))
     return standing(answers.read()).select("id", "call_id", "model", "answered_at", *REPLY_COLUMNS)
