@@ -140,14 +140,14 @@ class Enrichment:
         """Write one usable reply per question ``id`` into the bank."""
         self.work.questions.update(chosen.select("id", *MODEL_COLUMNS))
 
-    def run(self, retry_failed: bool = True, waiting: DataFrame | None = None) -> DataFrame:
+    def run(self, retry_failed: bool = True, items: DataFrame | None = None) -> DataFrame:
         """Recover, ask about all that is still pending, merge both, and return the last attempts.
 
         Without ``retry_failed``, a question is not asked again until its wording is revised. Calls
         that the provider turned away do not count, as the model never saw them. A caller that has
-        stored the ids of the work items passes them as ``waiting``.
+        stored the work ``items`` passes them, so that the bank is not searched for them again.
         """
-        chosen, ended = self._replies(self.items(), retry_failed, waiting=waiting)
+        chosen, ended = self._replies(self.items() if items is None else items, retry_failed)
         self.merge(chosen)
         return ended
 
@@ -163,10 +163,11 @@ class Enrichment:
 
     def resume(self) -> DataFrame:
         """Run, and say of each pending question whether it was recovered, asked or failed."""
-        waiting = checkpoint(self.items().select("id"))
-        asked = self.run(waiting=waiting).select("id", "attempt")
+        items = checkpoint(self.items())
+        asked = self.run(items=items).select("id", "attempt")
         return (
-            waiting.join(self.work.questions.read(), "id")
+            items.select("id")
+            .join(self.work.questions.read(), "id")
             .join(asked, "id", "left")
             .selectExpr(
                 "id",
@@ -178,14 +179,10 @@ class Enrichment:
         )
 
     def _replies(
-        self,
-        items: DataFrame,
-        retry_failed: bool,
-        search_log: bool = True,
-        waiting: DataFrame | None = None,
+        self, items: DataFrame, retry_failed: bool, search_log: bool = True
     ) -> tuple[DataFrame, DataFrame]:
         """A usable reply for each work item that gets one, and the last attempts of those asked."""
-        recovered = self._recovered(items, waiting) if search_log else None
+        recovered = self._recovered(items) if search_log else None
         if recovered is not None:
             items = without_ids(items, recovered.where("ai_answer IS NOT NULL").select("id"))
             if not retry_failed:
@@ -198,7 +195,7 @@ class Enrichment:
             chosen = chosen.unionByName(recovered.join(chosen, "id", "left_anti"))
         return chosen, ended
 
-    def _recovered(self, items: DataFrame, waiting: DataFrame | None = None) -> DataFrame | None:
+    def _recovered(self, items: DataFrame) -> DataFrame | None:
         """The logged reply, if any, to each work item's present wording; None without a log.
 
         While the items are few, only their calls are parsed. Otherwise the log is reduced to one
@@ -211,7 +208,7 @@ class Enrichment:
             self._may_have_unfiled = False
         if not (self._has_calls or self._uses_input_log):
             return None
-        waiting = checkpoint(items.select("id")) if waiting is None else waiting
+        waiting = checkpoint(items.select("id"))
         logged = work.calls.read()
         if self._uses_input_log:
             logged = work.kept_and_delivered("model_calls", for_parsing=True)

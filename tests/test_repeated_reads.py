@@ -59,3 +59,19 @@ def test_outcomes_do_not_look_for_the_pending_questions_again(spark, tmp_path, b
     outcomes = Enrichment(work, LongestOptionModel(), use_input_log=True).resume()
     assert not any(data_dir in file for file in outcomes.inputFiles())
     assert_same_rows(outcomes, [(1, "recovered", "A", 0), (2, "asked", "B", 1)])
+
+
+def test_a_resumed_run_searches_the_bank_for_work_once(spark, tmp_path, bank_dir):
+    question = {"paper_id": 1, "question_content": "x", "options": '{"A": "1", "B": "22"}'}
+    call = {"call_id": 7, "question_id": 1, "response": '{"correct_answer": "A"}'}
+    data_dir = write_tables(
+        tmp_path / "data",
+        exam_papers=[{"id": 1, "academic_year": "2031", "code": "101"}],
+        questions=[*(question | {"id": n} for n in (1, 1, 2, None)), {"id": 3}],
+        model_calls=[call, call, {"call_id": 8}],
+    )
+    job = Enrichment(Workspace(spark, data_dir, bank_dir), LongestOptionModel(), use_input_log=True)
+    with patch.object(job, "items", wraps=job.items) as items:
+        outcomes = job.resume()
+    assert_same_rows(outcomes, [*[(1, "recovered", "A", 0)] * 8, (2, "asked", "B", 1)])
+    assert items.call_count == 1
